@@ -59,6 +59,11 @@ class _Commit(NamedTuple):
     def name(self) -> str:
         return f"commit={self.generation:06}-{self.first:010}-{self.last:010}-{self.tag}"
 
+    @property
+    def recency(self) -> tuple[int, int, int]:
+        """Orders folders as they were begun: a compaction follows the last write that it holds."""
+        return self.generation, self.last, -self.first
+
 
 class KeyedTable:
     """A Parquet table with one row per key. It is created if it is absent."""
@@ -182,12 +187,10 @@ class KeyedTable:
     def superseded(self) -> list[str]:
         """Folders that new readers don't use; they can be removed once older readers are done."""
         live = self._live()
-        newest = (live[-1].generation, live[-1].last) if live else (0, 0)
         return [
             f"{self.path}/{commit.name}"
             for commit in sorted(self._commits())
-            if commit not in live
-            and (self._is_complete(commit) or (commit.generation, commit.last) < newest)
+            if live and commit not in live and commit.recency <= live[-1].recency
         ]
 
     def _fitted(self, rows: DataFrame) -> DataFrame:
@@ -208,7 +211,7 @@ class KeyedTable:
     def _live(self) -> list[_Commit]:
         """The widest complete folders of the latest generation, oldest first."""
         live: list[_Commit] = []
-        for commit in sorted(self._commits(), key=lambda c: (-c.generation, -c.last, c.first)):
+        for commit in sorted(self._commits(), key=lambda commit: commit.recency, reverse=True):
             precedes = not live or (
                 commit.generation == live[0].generation and commit.last < live[0].first
             )

@@ -70,6 +70,13 @@ def deliver_payloads(
     return start(stream, payloads.upsert, "payloads", checkpoint, interval)
 
 
+def publish_stream(
+    readings: DataFrame, target: Topic, checkpoint: str, interval: str | None = DEFAULT_INTERVAL
+) -> StreamingQuery:
+    """Publish typed readings as they come. After a crash some may be sent twice; ingest copes."""
+    return start(encode_readings(readings), target.publish, "publish", checkpoint, interval)
+
+
 def archive_topic(
     messages: DataFrame, archive: str, checkpoint: str, interval: str | None = DEFAULT_INTERVAL
 ) -> StreamingQuery:

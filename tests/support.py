@@ -1,17 +1,46 @@
-"""Running SQL in DuckDB and comparing results."""
+"""Building small inputs, running SQL in DuckDB and comparing results."""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from heatledger.operators.points import points
 from heatledger.sources.tables import INPUT_SCHEMAS
+from tests.odd_tables import arrow_table
+
+
+def frame(spark: SparkSession, table: str, rows: list[tuple]) -> DataFrame:
+    """Rows of the named input table."""
+    return spark.createDataFrame(arrow_table(table, rows))
+
+
+def points_from(spark: SparkSession, series: dict[str, list[tuple]], home=lambda _: (1, 2)):
+    """Points from each device's list of (second, temperature)."""
+    rows = [(device, t, home(device), s) for device, pairs in series.items() for s, t in pairs]
+    return points(frame(spark, "sensor_readings", [(i, *row) for i, row in enumerate(rows)]))
+
+
+def series_of(points: DataFrame) -> dict[str, list[tuple]]:
+    """Each device's (second, temperature) pairs in time order."""
+    series = {}
+    for device, *pair in sorted(tuples(points.select("device_id", "epoch_s", "temperature"))):
+        series.setdefault(device, []).append(tuple(pair))
+    return series
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text; the final one if the rows have been collected."""
+    with redirect_stdout(StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
 
 
 def duck(data_dir: Path | str, sql: str) -> pa.Table:
