@@ -234,7 +234,8 @@ def _replay_quarantine(spark: SparkSession, args: Namespace) -> DataFrame:
 def _migrate_times(spark: SparkSession, args: Namespace) -> None:
     """Rewrite a text store's local times into the pattern with an offset."""
     store = KeyedTable.open(spark, args.store)
-    store.rewrite(maintenance.migrate_time_text(store.read()))
+    read_at = store.progress
+    store.rewrite(maintenance.migrate_time_text(store.read()), read_at)
 
 
 def _expire(spark: SparkSession, args: Namespace) -> DataFrame:

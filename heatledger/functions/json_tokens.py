@@ -132,7 +132,7 @@ def _single_object(text: str, item_type: str, guard_name: str, dialect: Dialect)
     exactly one value, and no message can imitate them, because all its own strings are marked.
     """
     guard = f'{{"{guard_name}":"guard"}}'
-    guard_as_read = f"'{guard}'" if item_type == "string" else f"from_json('{guard}', '{item_type}')"
+    as_read = f"'{guard}'" if item_type == "string" else f"from_json('{guard}', '{item_type}')"
     options = f"""map(
         'allowSingleQuotes', '{dialect.single_quotes}',
         'allowUnquotedFieldNames', '{dialect.unquoted_names}',
@@ -143,7 +143,7 @@ def _single_object(text: str, item_type: str, guard_name: str, dialect: Dialect)
         THEN concat('{{"items":[{guard},', {_mark_scalars(text)}, ',{guard}]}}') END"""
     parsed = f"from_json({document}, 'items array<{item_type}>, damaged string', {options})"
     intact = f"""parsed.damaged IS NULL AND size(parsed.items) = 3
-        AND get(parsed.items, 0) = {guard_as_read} AND get(parsed.items, 2) = {guard_as_read}"""
+        AND get(parsed.items, 0) = {as_read} AND get(parsed.items, 2) = {as_read}"""
     return let("parsed", parsed, f"CASE WHEN {intact} THEN get(parsed.items, 1) END")
 
 

@@ -1,7 +1,8 @@
 """Epoch seconds, calendar days and the two stored time patterns.
 
-Clock times are zone-less timestamps and are printed by a cast. ``date_format`` would first move
-them into the session's zone, which shifts the times that fall into its daylight-saving gap.
+A *clock time* is what a wall clock shows, as seconds since it showed 1970-01-01T00:00:00; in UTC it
+equals the epoch seconds. It is printed by way of a zone-less timestamp. ``date_format`` would go
+through the session's zone, and shift the times that fall into its daylight-saving gap.
 """
 
 from heatledger.functions.numbers import floor_div
@@ -45,24 +46,19 @@ def utc_hour(epoch_s: str) -> str:
     return f"CAST(pmod({epoch_s}, {DAY_S}) DIV {HOUR_S} AS INT)"
 
 
-def clock_time(epoch_s: str, zone: str = "UTC") -> str:
+def clock_time(epoch_s: str, zone: str) -> str:
     """What a clock in the named zone shows at an instant."""
-    utc = f"({_EPOCH_CLOCK} + CAST({epoch_s} AS INTERVAL SECOND))"
-    return utc if zone == "UTC" else f"convert_timezone('UTC', {literal(zone)}, {utc})"
-
-
-def clock_as_epoch(clock: str) -> str:
-    """A clock time read as UTC, in epoch seconds."""
-    return f"CAST(CAST({clock} - {_EPOCH_CLOCK} AS INTERVAL SECOND) AS BIGINT)"
+    shifted = f"from_utc_timestamp(timestamp_seconds({epoch_s}), {literal(zone)})"
+    return epoch_s if zone == "UTC" else f"unix_seconds({shifted})"
 
 
 def local_text(clock: str) -> str:
-    """A whole-second clock time as ``yyyy-MM-dd'T'HH:mm:ss.SSS``."""
+    """A clock time as ``yyyy-MM-dd'T'HH:mm:ss.SSS``."""
     return f"concat({_clock_text(clock)}, '.000')"
 
 
 def offset_text(clock: str, offset_minutes: str) -> str:
-    """A whole-second clock time as ``yyyy-MM-dd'T'HH:mm:ssXXX``."""
+    """A clock time as ``yyyy-MM-dd'T'HH:mm:ssXXX``."""
     hours = f"lpad(CAST(abs({offset_minutes}) DIV 60 AS STRING), 2, '0')"
     minutes = f"lpad(CAST(abs({offset_minutes}) % 60 AS STRING), 2, '0')"
     offset = f"concat(if({offset_minutes} < 0, '-', '+'), {hours}, ':', {minutes})"
@@ -72,7 +68,8 @@ def offset_text(clock: str, offset_minutes: str) -> str:
 def parse_local_text(text: str) -> str:
     """The inverse of :func:`local_text`; null for any other text."""
     well_formed = matches(text, _DATE + _WHOLE_SECOND)
-    return f"CASE WHEN {well_formed} THEN try_cast({text} AS TIMESTAMP_NTZ) END"
+    seconds = f"timestampdiff(SECOND, {_EPOCH_CLOCK}, try_cast({text} AS TIMESTAMP_NTZ))"
+    return f"CASE WHEN {well_formed} THEN {seconds} END"
 
 
 def leading_date(text: str) -> str:
@@ -82,4 +79,5 @@ def leading_date(text: str) -> str:
 
 
 def _clock_text(clock: str) -> str:
-    return f"replace(CAST({clock} AS STRING), ' ', 'T')"
+    zoneless = f"{_EPOCH_CLOCK} + CAST({clock} AS INTERVAL SECOND)"
+    return f"replace(CAST({zoneless} AS STRING), ' ', 'T')"

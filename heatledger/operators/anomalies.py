@@ -53,7 +53,7 @@ def anomaly_scores(points: DataFrame, fixes: DataFrame) -> DataFrame:
 def _daily_traits(points: DataFrame, fixes: DataFrame) -> DataFrame:
     along = over(DEVICE_DAY, "epoch_s")
     temperatures = (
-        points.selectExpr(*DEVICE_DAY, "epoch_s", f"if({IS_PLAUSIBLE}, temperature, NULL) AS degrees")
+        points.selectExpr("*", f"if({IS_PLAUSIBLE}, temperature, NULL) AS degrees")
         .selectExpr(
             "*",
             f"abs(degrees - lag(degrees) IGNORE NULLS {along}) AS step",

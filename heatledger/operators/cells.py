@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heatledger.functions.sql_text import named
-from heatledger.operators.skew import join_skewed, runs, with_slices
+from heatledger.operators.skew import runs, semi_join, with_slices
 from heatledger.schemas import CELL_OF_COLUMN
 from heatledger.sources.tables import write_table
+from heatledger.sources.workspace import materialize
 
 CELL = ("row_key", "col_family", "qualifier")
 
-# Keys drawn to place the borders of key ranges. A range's share then errs by about 0.3% of all keys.
+# The borders of key ranges are placed with a sample of one to two times this many keys. A range's
+# share then errs by about 0.3% of all keys.
 BORDER_SAMPLE = 20_000
 
 
@@ -48,7 +50,7 @@ def cell_history(cells: DataFrame) -> DataFrame:
         .where("changed")
         .select(*CELL)
     )
-    versions = join_skewed(cells, changed, CELL, "left_semi").distinct()
+    versions = semi_join(cells, changed).distinct()
     sliced = with_slices(versions, CELL, ["written_at"])
     return runs(sliced, CELL, "slice", "written_at", "cell_value").selectExpr(
         *CELL,
@@ -76,6 +78,8 @@ def write_bulk_load(stored_rows: DataFrame, path: str, ranges: int = 5) -> DataF
 
 def _borders(rows: DataFrame, ranges: int) -> list[str]:
     """The first key of each range but the first. Python orders text as its UTF-8 bytes are."""
-    drawn = rows.select("row_key").orderBy(F.xxhash64("row_key"), "row_key").limit(BORDER_SAMPLE)
+    all_keys = materialize(rows.select("row_key"), "row-keys")
+    one_in = max(1, all_keys.count() // BORDER_SAMPLE)
+    drawn = all_keys.where(f"pmod(xxhash64(row_key), {one_in}) = 0")
     keys = sorted(drawn.toArrow()["row_key"].to_pylist())
     return [keys[len(keys) * i // ranges] for i in range(1, ranges)] if keys else []

@@ -132,12 +132,13 @@ def _chunks(points: DataFrame, chunk_points: int) -> DataFrame:
     )
     return (
         points.join(days, list(DEVICE_DAY))
+        .selectExpr("*", "CAST(temperature AS BIGINT) - baseline AS off_by")
         .groupBy(*DEVICE, "chunk", "baseline")
         .agg(
             *named(
                 next_chunk="max(next_chunk)",
-                series="sort_array(collect_list(struct(epoch_s, 0L + temperature - baseline AS d)))",
+                series="sort_array(collect_list(struct(epoch_s, off_by)))",
             )
         )
-        .selectExpr("* EXCEPT (series)", "series.epoch_s AS seconds", "series.d AS offsets")
+        .selectExpr("* EXCEPT (series)", "series.epoch_s AS seconds", "series.off_by AS offsets")
     )

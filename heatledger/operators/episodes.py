@@ -1,8 +1,8 @@
 """Periods in a device's life: sessions, overheating, record highs and silences.
 
-Sessions and heat episodes come in two steps. The first cuts each device's day into a few pieces; the
-second joins pieces across days. A stream stores the pieces, and redoes the first step only for the
-days that a batch touches.
+Sessions and heat episodes come in two steps. The first cuts each device's day into a few pieces;
+the second joins pieces across days. A stream stores the pieces, and redoes the first step only for
+the days that a batch touches.
 """
 
 from __future__ import annotations
@@ -42,8 +42,9 @@ def sessions(pieces: DataFrame) -> DataFrame:
 def heat_pieces(points: DataFrame) -> DataFrame:
     """The stretches of each day that could be part of an episode.
 
-    A stretch is the warm points after a cool one, up to the next cool one, which clears it. Only its
-    points from the first hot one on count, unless an episode is already open when the day begins.
+    A stretch is the warm points after a cool one, up to the next cool one, which clears it. Only
+    its points from the first hot one on count, unless an episode is already open when the day
+    begins.
     """
     is_cool, is_hot = f"temperature < {CLEAR_BELOW}", f"temperature >= {HOT_FROM}"
     last_cool = f"max(if({is_cool}, epoch_s, NULL)) {over(DEVICE_DAY, 'epoch_s', EARLIER_ROWS)}"
@@ -74,7 +75,9 @@ def heat_episodes(pieces: DataFrame) -> DataFrame:
     is_open = "coalesce(opened_s > after_s, opened_s IS NOT NULL)"
     return (
         pieces.selectExpr("*", f"{lane('reading_day', 'at_edge')} AS lane")
-        .selectExpr("*", f"max(cleared_s) {earlier} AS after_s", f"max(start_s) {earlier} AS opened_s")
+        .selectExpr(
+            "*", f"max(cleared_s) {earlier} AS after_s", f"max(start_s) {earlier} AS opened_s"
+        )
         .groupBy("device_id", "lane", "after_s")
         .agg(
             *named(

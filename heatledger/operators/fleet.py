@@ -48,7 +48,7 @@ def fleet_activity(readings: DataFrame) -> DataFrame:
 
 def daily_peaks(points: DataFrame, zone: str) -> DataFrame:
     """Each device's high by calendar day in ``zone``, with when and where it first occurred."""
-    # One number that orders by heat and then by earliness; a day's seconds differ by less than 2^20.
+    # One number that orders by heat and then by earliness, as a day is shorter than 2^20 seconds.
     peak_order = f"CAST(temperature AS BIGINT) * {2**20} - epoch_s"
     return (
         with_day(points, zone, "local_day")

@@ -32,14 +32,14 @@ PRIOR_EXAMPLES = 300
 
 
 def forecast_hourly_max(points: DataFrame, train_before_s: int) -> DataFrame:
-    """Train on the hours before an instant, and predict each later hour that follows a known one."""
+    """Train on the hours before an instant, and predict the later ones that follow a known one."""
     examples = materialize(hourly_examples(points), "forecast-examples")
     model = train(examples.where(f"hour_s + {HOUR_S} <= {train_before_s}"))
     return predict(model, examples.where(f"hour_s >= {train_before_s}"))
 
 
 def hourly_examples(points: DataFrame) -> DataFrame:
-    """One row per device and hour that directly follows another. Features see earlier hours only."""
+    """One row per device and hour that directly follows another; features see only the past."""
     along = over(["device_id"], "hour_s")
     earlier = over(["device_id"], "hour_s", EARLIER_ROWS)
     last_six = over(["device_id"], "hour_s", "ROWS BETWEEN 6 PRECEDING AND 1 PRECEDING")

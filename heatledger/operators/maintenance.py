@@ -12,14 +12,13 @@ from pyspark.sql import functions as F
 
 from heatledger.functions.sql_text import matches, named
 from heatledger.functions.times import (
-    clock_as_epoch,
     in_calendar,
     leading_date,
     offset_text,
     parse_local_text,
     utc_day,
 )
-from heatledger.operators.decode import accepted, decode_enveloped
+from heatledger.operators.decode import accepted, decode_enveloped, rejected
 from heatledger.operators.overwrite import last_write_wins
 from heatledger.operators.rows import (
     KEY_SUFFIX,
@@ -29,12 +28,14 @@ from heatledger.operators.rows import (
     with_raw_value,
     with_row_key,
 )
+from heatledger.operators.skew import semi_join
 from heatledger.schemas import ARRIVAL_ORDER, DEVICE_DAY, DEVICE_SECOND, READINGS, TEXT_COLUMNS
 from heatledger.sources.files import beside
 from heatledger.sources.keyed_table import KeyedTable, Layout
 from heatledger.sources.stores import ARRIVAL_COLUMNS
+from heatledger.sources.workspace import materialize
 
-MAX_ZONE_OFFSET_S = 18 * 3600
+MAX_OFFSET_S = 18 * 3600
 
 REJECTED_READINGS = Layout(f"{READINGS}, reason string", key=["reading_id"])
 
@@ -81,7 +82,8 @@ def upsert_readings(readings: DataFrame, store: KeyedTable) -> DataFrame:
         .join(replaced, _STORE_KEY, "left")
         .withColumn("revision", F.expr("coalesce(revision + 1, 0)"))
     )
-    outcomes = store.upsert(revised, unique=True).selectExpr(
+    store.upsert(revised, unique=True)
+    outcomes = store.last_written().selectExpr(
         *_STORE_KEY, "if(revision = 0, 'inserted', 'replaced') AS outcome"
     )
     return (
@@ -95,7 +97,8 @@ def backfill(decoded: DataFrame, store: KeyedTable) -> DataFrame:
     """Insert the decoded messages whose keys a text store lacks, and return the inserted rows."""
     latest = last_write_wins(with_row_key(accepted(decoded)), ["row_key"], ARRIVAL_ORDER)
     missing = latest.join(store.read(), "row_key", "left_anti")
-    return store.upsert(to_text_rows(missing), unique=True).select(*TEXT_COLUMNS)
+    store.upsert(to_text_rows(missing), unique=True)
+    return store.last_written().select(*TEXT_COLUMNS)
 
 
 def migrate_time_text(stored_rows: DataFrame) -> DataFrame:
@@ -104,12 +107,12 @@ def migrate_time_text(stored_rows: DataFrame) -> DataFrame:
     Rows where that is no possible offset, and rows already migrated, stay as they are.
     """
     key_s = f"if({matches('_suffix', '-?[0-9]++')}, try_cast(_suffix AS BIGINT), NULL)"
-    is_offset = f"_shift_s % 60 = 0 AND _shift_s BETWEEN -{MAX_ZONE_OFFSET_S} AND {MAX_ZONE_OFFSET_S}"
+    is_offset = f"_shift_s % 60 = 0 AND _shift_s BETWEEN -{MAX_OFFSET_S} AND {MAX_OFFSET_S}"
     return (
         stored_rows.selectExpr(
             "*", f"{KEY_SUFFIX} AS _suffix", f"{parse_local_text('time_text')} AS _clock"
         )
-        .selectExpr("*", f"try_subtract({clock_as_epoch('_clock')}, {key_s}) AS _shift_s")
+        .selectExpr("*", f"try_subtract(_clock, {key_s}) AS _shift_s")
         .selectExpr("*", f"CAST(if({is_offset}, _shift_s DIV 60, NULL) AS INT) AS offset_minutes")
         .withColumns(
             {
@@ -132,13 +135,11 @@ def expire_rows(store: KeyedTable, before: date) -> DataFrame:
     """
     is_expired = f"coalesce({leading_date('time_text')} < DATE '{before.isoformat()}', false)"
     summaries = KeyedTable(store.spark, beside(store.path, "daily"), DAILY_SUMMARIES)
-    rows = store.read()
+    read_at, rows = store.progress, store.read()
     expired = _add_up(rows_as_summaries(rows.where(is_expired)))
-    written = summaries.upsert(
-        expired.withColumn("generation", F.lit(store.generation)), unique=True
-    )
-    if not written.isEmpty():
-        store.rewrite(rows.where(f"NOT {is_expired}"))
+    summaries.upsert(expired.withColumn("generation", F.lit(read_at.generation)), unique=True)
+    if not summaries.last_written().isEmpty():
+        store.rewrite(rows.where(f"NOT {is_expired}"), read_at)
     return _add_up(summaries.read())
 
 
@@ -158,13 +159,17 @@ def replay_quarantine(quarantine: KeyedTable, ingested: DataFrame, path: str) ->
 
     ``ingested`` holds the devices and seconds that the store has, in order to mark the duplicates.
     """
-    retried = decode_enveloped(quarantine.read().withColumnRenamed("reason", "first_reason"))
+    read_at = quarantine.progress
+    waiting = quarantine.read().withColumnRenamed("reason", "first_reason")
+    retried = materialize(decode_enveloped(waiting), "retried")
     latest = last_write_wins(accepted(retried), DEVICE_SECOND, ARRIVAL_ORDER)
-    known = ingested.select(*DEVICE_SECOND).distinct().withColumn("already_ingested", F.lit(True))
-    marked = latest.join(known, list(DEVICE_SECOND), "left").fillna(False, ["already_ingested"])
+    wanted = accepted(retried).select(*DEVICE_SECOND).distinct()
+    known = semi_join(ingested.select(*DEVICE_SECOND), wanted).distinct()
+    marked = latest.join(known.selectExpr("*", "true AS already_ingested"), wanted.columns, "left")
+
     recovered = KeyedTable(quarantine.spark, path, RECOVERED_READINGS)
-    recovered.upsert(marked, unique=True)
-    quarantine.rewrite(retried.where("reason IS NOT NULL").withColumn("reason", F.col("first_reason")))
+    recovered.upsert(marked.fillna(False, ["already_ingested"]), unique=True)
+    quarantine.rewrite(rejected(retried).withColumn("reason", F.col("first_reason")), read_at)
     return recovered.read().drop("arrived_at")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from heatledger.functions.times import MICROS
 from heatledger.operators.decode import decode_enveloped, decode_readings, extract_payload
-from heatledger.operators.skew import join_skewed, with_earlier_max, with_slices
+from heatledger.operators.skew import semi_join, with_earlier_max, with_slices
 from heatledger.schemas import DEVICE_SECOND, POSITION
 
 # Holds both 64-bit whole degrees and fractions of 15 places.
@@ -28,14 +28,15 @@ def decode_both(flat_messages: DataFrame, envelope_messages: DataFrame) -> DataF
 def match_formats(readings: DataFrame, tolerance_s: int = 600) -> DataFrame:
     """For each enveloped reading, whether its flat twin has the same temperature.
 
-    ``readings`` has one row per accepted message of either format. The twin is the last flat message
-    of the same device and second to arrive within ``tolerance_s``, before or after. A device with a
-    stuck clock sends any number of messages for one second, so they are never paired up: each
-    enveloped one is sorted in at the end of its waiting time, and takes the last flat one before it.
+    ``readings`` has one row per accepted message of either format. The twin is the last flat
+    message of the same device and second to arrive within ``tolerance_s``, before or after. A
+    device with a stuck clock sends any number of messages for one second, so they are never paired
+    up: each enveloped one is sorted in at the end of its waiting time, and takes the last flat one
+    before it.
     """
     wait = tolerance_s * MICROS
     asked = readings.where("is_enveloped").select(*DEVICE_SECOND).distinct()
-    events = join_skewed(readings, asked, DEVICE_SECOND, "left_semi").selectExpr(
+    events = semi_join(readings, asked).selectExpr(
         *DEVICE_SECOND,
         *POSITION,
         "temperature",
@@ -46,7 +47,7 @@ def match_formats(readings: DataFrame, tolerance_s: int = 600) -> DataFrame:
     flat = "if(is_enveloped, NULL, struct(due, msg_partition, msg_offset, temperature))"
     sliced = with_slices(events, DEVICE_SECOND, order)
     return (
-        with_earlier_max(sliced, DEVICE_SECOND, "slice", order, flat, "twin")
+        with_earlier_max(sliced, DEVICE_SECOND, order, flat, "twin")
         .where("is_enveloped")
         .selectExpr(
             *POSITION,

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heatledger.functions.sql_text import named
-from heatledger.operators.skew import broadcast_if_small, lane, over
+from heatledger.operators.skew import broadcast_if_small, join_skewed, lane, over
 from heatledger.schemas import POSITION
 
 # A partition is cut into blocks of 2 ** BLOCK_BITS offsets, which bounds the messages in each.
@@ -32,7 +32,7 @@ def from_offsets(messages: DataFrame, offsets: DataFrame) -> DataFrame:
     """The messages, of a table or a stream, at or above their partition's ``next_offset``."""
     starts = broadcast_if_small(offsets.select("msg_partition", "next_offset"))
     return (
-        messages.join(starts, "msg_partition", "left")
+        join_skewed(messages, starts, ["msg_partition"], "left")
         .where("next_offset IS NULL OR msg_offset >= next_offset")
         .select(messages.columns)
     )
@@ -47,10 +47,10 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
         f"lag({this}) {in_block} AS lower",
         f"lag(msg_offset) {in_block} IS NULL OR lead(msg_offset) {in_block} IS NULL AS at_edge",
     )
-    across_blocks = over(["msg_partition", lane("block", "at_edge")], "msg_offset")
+    in_lane = over(["msg_partition", lane("block", "at_edge")], "msg_offset")
     return (
         neighbours.where("at_edge OR msg_offset - 1 > lower.msg_offset")
-        .selectExpr(*POSITION, "arrived_at", f"coalesce(lower, lag({this}) {across_blocks}) AS lower")
+        .selectExpr(*POSITION, "arrived_at", f"coalesce(lower, lag({this}) {in_lane}) AS lower")
         .where("msg_offset - 1 > lower.msg_offset")
         .selectExpr(
             "msg_partition",

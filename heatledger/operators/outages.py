@@ -36,9 +36,9 @@ def estimate_missing_hours(
 ) -> DataFrame:
     """One row per device and hour of an outage, with ``estimated_temperature``.
 
-    An outage is ``min_hours`` to ``max_hours`` silent hours between two with points. A longer gap is
-    taken for a wrong clock or a device out of service: the decades up to a reading dated 1970 are
-    no outage. ``neighbours`` counts the devices at the same home that reported in that hour.
+    An outage is ``min_hours`` to ``max_hours`` silent hours between two with points. A longer gap
+    is taken for a wrong clock or a device out of service: the decades up to a reading dated 1970
+    are no outage. ``neighbours`` counts the devices at the same home that reported in that hour.
     """
     hours = materialize(_off_cycle(points), "hourly-means")
     places = (
@@ -93,7 +93,7 @@ def _off_cycle(points: DataFrame) -> DataFrame:
 
 
 def _fit_remainders(hours: DataFrame) -> DataFrame:
-    """Add how strongly the device ``follows`` its neighbours, the ``remainder`` and its ``fade``."""
+    """Add how much the device ``follows`` its neighbours, the ``remainder`` and its ``fade``."""
     is_next_hour = f"hour_s - lag(hour_s) {_ALONG} = {HOUR_S}"
     return (
         hours.selectExpr("*", "coalesce((place_sum - off_cycle) / place_devices, 0) AS others")

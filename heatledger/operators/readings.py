@@ -46,11 +46,12 @@ def overwrite_loss(readings: DataFrame) -> DataFrame:
 def _seconds(readings: DataFrame) -> DataFrame:
     return (
         flatten_readings(readings.where("device_id IS NOT NULL AND epoch_s IS NOT NULL"))
+        .distinct()
         .groupBy(*DEVICE_SECOND)
         .agg(
             *named(
                 **_of_last_reading("reading_id", "temperature", "latitude", "longitude"),
-                writes="count(DISTINCT reading_id)",
+                writes="count(*)",
                 coolest="min(temperature)",
                 hottest="max(temperature)",
             )

@@ -20,7 +20,7 @@ PASSES_PER_JOB = 12
 
 
 def temperature_outliers(points: DataFrame, deviations: int = 5) -> DataFrame:
-    """Points more than ``deviations`` median deviations (of at least 1) from the device's median."""
+    """Points more than so many median deviations (of at least 1) from the device's median."""
     whole_device = over(DEVICE)
     distances = with_ranks(histogram(points, "temperature"), "temperature").selectExpr(
         *DEVICE,

@@ -12,7 +12,6 @@ from heatledger.functions.numbers import cell_integer
 from heatledger.functions.sql_text import literal
 from heatledger.functions.times import (
     calendar_epoch,
-    clock_as_epoch,
     clock_time,
     epoch_of,
     leading_date,
@@ -67,9 +66,7 @@ def with_offset_time(readings: DataFrame, zone: str = "UTC", name: str = "time_t
 
 def with_day(readings: DataFrame, zone: str = "UTC", name: str = "reading_day") -> DataFrame:
     """Add the calendar day of the reading in ``zone``; null outside years 1 to 9999."""
-    epoch_s = calendar_epoch("epoch_s")
-    day = utc_day(epoch_s) if zone == "UTC" else f"CAST({clock_time(epoch_s, zone)} AS DATE)"
-    return readings.withColumn(name, F.expr(day))
+    return readings.withColumn(name, F.expr(utc_day(clock_time(calendar_epoch("epoch_s"), zone))))
 
 
 def with_arrival_day(messages: DataFrame) -> DataFrame:
@@ -96,7 +93,7 @@ def in_zones(readings: DataFrame, zones: Sequence[str]) -> DataFrame:
             "*",
             f"{local_text('clock')} AS local_text",
             f"{offset_text('clock', _offset_minutes('clock'))} AS offset_text",
-            "CAST(clock AS DATE) AS local_day",
+            f"{utc_day('clock')} AS local_day",
         )
         .drop("clock")
     )
@@ -143,4 +140,4 @@ def filter_day(rows: DataFrame, day: date) -> DataFrame:
 
 
 def _offset_minutes(clock: str) -> str:
-    return f"(({clock_as_epoch(clock)} - epoch_s) DIV 60)"
+    return f"(({clock} - epoch_s) DIV 60)"

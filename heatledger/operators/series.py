@@ -18,9 +18,9 @@ _ALONG_BLOCK = over(["device_id", "block"], "epoch_s")
 def rolling_temperature(points: DataFrame, window_s: int = HOUR_S) -> DataFrame:
     """For every point, statistics of the device's last ``window_s`` seconds, itself included.
 
-    A sliding frame would add up its 3,600 rows anew for each point. Instead, time is cut into blocks
-    as long as the window. A window is then the start of the point's block plus the end of the block
-    before, and both are running aggregates that cost one step per point.
+    A sliding frame would add up its 3,600 rows anew for each point. Instead, time is cut into
+    blocks as long as the window. A window is then the start of the point's block plus the end of
+    the block before, and both are running aggregates that cost one step per point.
     """
     in_block = ["device_id", "block"]
     own = over(in_block, "second, is_own", UP_TO_THIS_ROW)
@@ -73,16 +73,9 @@ def temperature_jumps(points: DataFrame, min_jump: int = 15, max_gap_s: int = 30
 
 def stuck_sensors(points: DataFrame, min_points: int = 10, min_span_s: int = HOUR_S) -> DataFrame:
     """Long runs of exactly the same temperature. Only a different temperature ends a run."""
-    return (
-        runs(points, ["device_id"], "reading_day", "epoch_s", "temperature")
-        .where(f"run_rows >= {min_points} AND run_end - run_start >= {min_span_s}")
-        .selectExpr(
-            "device_id",
-            "run_start AS start_s",
-            "run_end AS end_s",
-            "run_rows AS points",
-            "temperature",
-        )
+    is_long = f"run_rows >= {min_points} AND run_end - run_start >= {min_span_s}"
+    return runs(points, ["device_id"], "reading_day", "epoch_s", "temperature", is_long).selectExpr(
+        "device_id", "run_start AS start_s", "run_end AS end_s", "run_rows AS points", "temperature"
     )
 
 

@@ -72,7 +72,9 @@ def chatty_keys(messages: DataFrame, one_in: int = 100) -> DataFrame:
     second pass counts only those, lumping all other keys together, and drops the false alarms.
     """
     keys = messages.select("msg_key").where("msg_key IS NOT NULL")
-    (candidates,) = keys.freqItems(["msg_key"], support=0.5 / one_in).first()
+    # The tasks' sketches are merged in one place, so their number is tied to the cores.
+    few_tasks = keys.coalesce(4 * messages.sparkSession.sparkContext.defaultParallelism)
+    (candidates,) = few_tasks.freqItems(["msg_key"], support=0.5 / one_in).first()
     candidate = F.when(F.col("msg_key").isin(candidates), F.col("msg_key")).alias("msg_key")
     return (
         keys.groupBy(candidate)

@@ -1,9 +1,9 @@
 """Joins and ordered computations that stay balanced when one key holds a third of all rows.
 
 A window partitioned by device would send all rows of the busiest device through one task. Ordered
-work is therefore done in two steps: inside *blocks* of bounded size, then across the blocks of a key
-on one or two rows per block. A block is a column that never falls as the order rises, such as the
-day of a one-per-second series; :func:`with_slices` makes one where no natural bound exists.
+work is therefore done in two steps: inside *blocks* of bounded size, then across the blocks of a
+key on one or two rows per block. A block is a column that never falls as the order rises, such as
+the day of a one-per-second series; :func:`with_slices` makes one where no natural bound exists.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from heatledger.functions.times import DAY_S
 from heatledger.sources.workspace import materialize
 
 MAX_BROADCAST_ROWS = 1_000_000
+BITMAP_WORDS = 1_000_000
 
 EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 UP_TO_THIS_ROW = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
@@ -35,13 +36,29 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
 
 def join_skewed(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Join rows that may have a hot key to an aggregate with one row per key.
+    """Join rows that may have a hot key to a lookup with one row per key.
 
-    Adaptive execution splits a skewed partition only if both sides come straight from a shuffle,
-    which an aggregate on the join keys does not. Rebalancing gives it a shuffle of its own and a
-    measured size: if that is small it is broadcast, and otherwise hot partitions are split.
+    Spark broadcasts the lookup if its measured size is small. Otherwise adaptive execution splits
+    the hot partitions, but only if both sides come straight from a shuffle and no later step relies
+    on the join's partitioning. An extra join column, which nothing else knows, guarantees both.
     """
-    return rows.join(lookup.hint("rebalance"), list(keys), how)
+    own_key = F.expr(f"xxhash64({', '.join(keys)})")
+    left, right = rows.withColumn("_hash", own_key), lookup.withColumn("_hash", own_key)
+    return left.join(right, ["_hash", *keys], how).drop("_hash")
+
+
+def semi_join(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows that agree with some row of ``wanted`` in all of its columns.
+
+    Most other rows are dropped at the scan, before any shuffle, by a bitmap of the wanted hashes.
+    It can always be broadcast, since it has at most ``BITMAP_WORDS`` rows of two numbers.
+    """
+    key = f"hash({', '.join(wanted.columns)})"
+    word, bit = f"pmod(shiftright({key}, 6), {BITMAP_WORDS})", f"shiftleft(1L, {key} & 63)"
+    bitmap = wanted.groupBy(*named(_word=word)).agg(*named(_bits=f"bit_or({bit})"))
+    bit_is_set = F.expr(f"_word = {word} AND (_bits & {bit}) != 0")
+    likely = rows.join(F.broadcast(bitmap), bit_is_set, "semi")
+    return join_skewed(likely, wanted, wanted.columns, "semi")
 
 
 def with_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -65,35 +82,47 @@ def with_day_overlap(series: DataFrame, reach_s: int | str) -> DataFrame:
 
 
 def with_earlier_max(
-    rows: DataFrame, keys: Sequence[str], block: str, order: Sequence[str], value: str, name: str
+    sliced: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str
 ) -> DataFrame:
-    """Add ``name``: the greatest ``value`` among the earlier rows of the key, or null."""
-    in_block = [*keys, block]
+    """Add to :func:`with_slices` rows ``name``: the greatest ``value`` of the key's earlier rows.
+
+    Only the last key of a slice can go on in later ones, and only the first can come from earlier
+    ones. So what is carried across, and broadcast, is one row per slice at most.
+    """
+    key = f"struct({', '.join(keys)})"
+    borders = sliced.groupBy("slice").agg(
+        *named(first=f"min({key})", last=f"max(struct({key} AS key, {value} AS value))")
+    )
+    earlier_slices = over(["key"], "slice, is_last", EARLIER_ROWS)
+    ends = "stack(2, false, first, NULL, true, last.key, last.value) AS (is_last, key, value)"
     carried = (
-        rows.groupBy(*in_block)
-        .agg(*named(_block_max=f"max({value})"))
-        .selectExpr(*in_block, f"max(_block_max) {over(keys, block, EARLIER_ROWS)} AS _carried")
+        borders.selectExpr("slice", ends)
+        .selectExpr("key.*", "slice", "is_last", f"max(value) {earlier_slices} AS _carried")
+        .where("NOT is_last")
     )
-    local = f"max({value}) {over(in_block, ', '.join(order), EARLIER_ROWS)}"
-    return rows.join(carried.where("_carried IS NOT NULL"), in_block, "left").selectExpr(
-        *rows.columns, f"greatest(_carried, {local}) AS {name}"
+    in_slice = [*keys, "slice"]
+    local = f"max({value}) {over(in_slice, ', '.join(order), EARLIER_ROWS)}"
+    return sliced.join(F.broadcast(carried), in_slice, "left").selectExpr(
+        *sliced.columns, f"greatest(_carried, {local}) AS {name}"
     )
 
 
 def lane(block: str, at_edge: str) -> str:
     """What to partition by, besides the key, in the step across blocks.
 
-    Only the first and last piece of a block can continue in another, so these meet in the key's null
-    lane. All other pieces stay spread out by block.
+    Only the first and last piece of a block can continue in another, so these meet in the key's
+    null lane. All other pieces stay spread out by block.
     """
     return f"if({at_edge}, NULL, {block})"
 
 
-def runs(rows: DataFrame, keys: Sequence[str], block: str, order: str, value: str) -> DataFrame:
+def runs(
+    rows: DataFrame, keys: Sequence[str], block: str, order: str, value: str, keep: str = "true"
+) -> DataFrame:
     """Maximal runs of consecutive rows with the same ``value``; ``order`` is unique within a key.
 
     Gives the keys, the value, ``run_start``, ``run_end``, ``run_rows`` and ``next_start``, which is
-    null for a key's last run.
+    null for a key's last run. Runs that fail the condition ``keep`` are dropped as early as can be.
     """
     in_block = [*keys, block]
     summary = named(
@@ -116,6 +145,7 @@ def runs(rows: DataFrame, keys: Sequence[str], block: str, order: str, value: st
         .groupBy(*in_block, "run", value)
         .agg(*summary)
         .selectExpr("*", f"{lane(block, 'run <= 1 OR next_start IS NULL')} AS lane")
+        .where(f"lane IS NULL OR ({keep})")
     )
     in_lane = [*keys, "lane"]
     along = over(in_lane, "run_start")
@@ -132,5 +162,6 @@ def runs(rows: DataFrame, keys: Sequence[str], block: str, order: str, value: st
         .selectExpr("*", f"count_if(changed) {over(in_lane, 'run_start', UP_TO_THIS_ROW)} AS run")
         .groupBy(*in_lane, "run", value)
         .agg(*summary)
+        .where(keep)
         .drop("lane", "run")
     )

@@ -17,7 +17,7 @@ RETRY_WINDOW_S = 60
 
 
 def partition_load(messages: DataFrame) -> DataFrame:
-    """Daily load of each partition, its busiest key, and the keys that are not their device's id."""
+    """Daily load of each partition, its busiest key, and keys that are not their device's id."""
     partition_day = ["msg_partition", "arrival_day"]
     once = (
         with_arrival_day(decode_readings(messages, "msg_value"))
@@ -63,7 +63,7 @@ def arrival_delay(messages: DataFrame) -> DataFrame:
     )
     sliced = with_slices(timed, DEVICE, ARRIVAL_ORDER)
     disorder = (
-        with_earlier_max(sliced, DEVICE, "slice", ARRIVAL_ORDER, "epoch_s", "newest_s")
+        with_earlier_max(sliced, DEVICE, ARRIVAL_ORDER, "epoch_s", "newest_s")
         .groupBy(*DEVICE)
         .agg(*named(out_of_order="count_if(epoch_s < newest_s)"))
     )
@@ -102,10 +102,10 @@ def first_sendings(slotted: DataFrame) -> DataFrame:
         .groupBy("digest", "slot")
         .agg(*named(first=f"min(struct({', '.join(ARRIVAL_ORDER)}))", last_at="max(arrived_at)"))
     )
-    own_and_next = "stack(2, slot, first, NULL, slot + 1, NULL, last_at) AS (slot, first, before_at)"
+    handed_on = "stack(2, slot, first, NULL, slot + 1, NULL, last_at) AS (slot, first, before_at)"
     pause = "unix_micros(first.arrived_at) - unix_micros(before_at)"
     return (
-        slots.selectExpr("digest", own_and_next)
+        slots.selectExpr("digest", handed_on)
         .groupBy("digest", "slot")
         .agg(*named(first="max(first)", before_at="max(before_at)"))
         .where(f"first IS NOT NULL AND (before_at IS NULL OR {pause} > {RETRY_WINDOW_S * MICROS})")

@@ -1,7 +1,8 @@
 """Ready-made queries: each wires a job to the tables of a data folder.
 
 A query is a function ``(spark, data_dir) -> DataFrame``. It never changes the data folder; what it
-writes goes to a new folder under ``spark.checkpoint.dir``, and streams run until they have caught up.
+writes goes to a new folder under ``spark.checkpoint.dir``, and streams run until they have caught
+up.
 
 Where SQL can state a query's result, the constant ``<QUERY>_SQL`` beside it does so in DuckDB's
 dialect, in the plainest way and with no thought of scale. The tests compare the two.

@@ -87,6 +87,8 @@ def from_text_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 FROM_TEXT_ROWS_SQL = f"WITH {TYPED_ROWS} SELECT * FROM typed"
 
 
-def _answer(spark: SparkSession, data_dir: str, question: str, day: date | None = None) -> DataFrame:
+def _answer(
+    spark: SparkSession, data_dir: str, question: str, day: date | None = None
+) -> DataFrame:
     catalog.register_readings(read_input(spark, data_dir, "stored_rows"), STORE_NAME)
     return ask(spark, question, STORE_NAME, day)

@@ -17,7 +17,8 @@ def fleet_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 FLEET_ACTIVITY_SQL = f"""WITH {POINTS},
 days AS (
-    SELECT *, reading_day - lag(reading_day) OVER (PARTITION BY device_id ORDER BY reading_day) AS gap
+    SELECT *,
+           reading_day - lag(reading_day) OVER (PARTITION BY device_id ORDER BY reading_day) AS gap
     FROM (SELECT DISTINCT device_id, reading_day FROM dated))
 SELECT reading_day, count(*) AS active_devices, count(*) FILTER (gap IS NULL) AS new_devices,
        count(*) FILTER (gap > 1) AS returning_devices,
@@ -48,7 +49,8 @@ def hottest_devices_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
 HOTTEST_DEVICES_PER_DAY_SQL = f"""WITH {POINTS},
 highs AS (SELECT device_id, reading_day, max(temperature) AS high FROM points GROUP BY ALL)
 SELECT d.reading_day,
-       row_number() OVER (PARTITION BY d.reading_day ORDER BY d.high DESC, d.device_id)::INT AS place,
+       row_number() OVER (PARTITION BY d.reading_day ORDER BY d.high DESC, d.device_id)::INT
+           AS place,
        d.device_id, d.high AS max_temperature, CAST(d.high AS BIGINT) - eve.high AS day_change
 FROM highs d
 LEFT JOIN highs eve ON eve.device_id = d.device_id AND eve.reading_day = d.reading_day - 1
@@ -62,11 +64,13 @@ def temperature_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 TEMPERATURE_ROLLUP_SQL = f"""WITH {POINTS}
 SELECT CASE grouping(device_id, reading_day, reading_hour) WHEN 0 THEN 'device_hour'
-            WHEN 1 THEN 'device_day' WHEN 3 THEN 'device' WHEN 5 THEN 'day' ELSE 'fleet' END AS grain,
+            WHEN 1 THEN 'device_day' WHEN 3 THEN 'device' WHEN 5 THEN 'day'
+            ELSE 'fleet' END AS grain,
        device_id, reading_day, reading_hour, count(*) AS points,
        count(DISTINCT device_id) AS devices, min(temperature) AS min_temperature,
        max(temperature) AS max_temperature, avg(temperature) AS mean_temperature
 FROM (SELECT *, CAST(hour(make_timestamp(epoch_s * 1000000)) AS INT) AS reading_hour FROM points)
 GROUP BY GROUPING SETS (
-    (device_id, reading_day, reading_hour), (device_id, reading_day), (device_id), (reading_day), ())
+    (device_id, reading_day, reading_hour), (device_id, reading_day),
+    (device_id), (reading_day), ())
 HAVING count(*) > 0"""

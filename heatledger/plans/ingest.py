@@ -123,7 +123,8 @@ def stream_both_formats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STREAM_BOTH_FORMATS_SQL = f"""WITH {FLAT}, {ENVELOPED}
 SELECT device_id, epoch_s, message_format, raw_value, temperature,
-       CAST(latitude AS DECIMAL(34, 15)) AS latitude, CAST(longitude AS DECIMAL(34, 15)) AS longitude
+       CAST(latitude AS DECIMAL(34, 15)) AS latitude,
+       CAST(longitude AS DECIMAL(34, 15)) AS longitude
 FROM (SELECT *, 'flat' AS message_format FROM accepted
       UNION ALL BY NAME SELECT *, 'enveloped' AS message_format FROM opened WHERE opened.accepted)
 QUALIFY row_number() OVER (

@@ -40,7 +40,7 @@ FROM decoded"""
 
 
 def decode_readings_strict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each flat message beside its fields, decoded against the typed schema and flagged if unfit."""
+    """Each flat message beside its fields, decoded by the typed schema and flagged if unfit."""
     return decode.decode_readings_strict(_payloads(flat_topic(data_dir).read(spark))).distinct()
 
 

@@ -60,7 +60,8 @@ visits AS (
     SELECT DISTINCT device_id,
            [floor(latitude::DECIMAL(30, 15) * 100), floor(longitude::DECIMAL(30, 15) * 100)] AS cell
     FROM fixes),
-links AS (SELECT DISTINCT a.device_id AS a, b.device_id AS b FROM visits a JOIN visits b USING (cell)),
+links AS (
+    SELECT DISTINCT a.device_id AS a, b.device_id AS b FROM visits a JOIN visits b USING (cell)),
 reached AS (
     SELECT device_id, device_id AS origin FROM visits
     UNION SELECT b, origin FROM reached JOIN links ON a = device_id WHERE origin < b)

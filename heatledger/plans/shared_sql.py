@@ -47,11 +47,19 @@ def with_names_quoted(name_pattern: str) -> str:
     return f"if(json_valid(raw_value), raw_value, {repaired})"
 
 
-LENIENT_OBJECT = json_object(with_names_quoted(r"''?(\w+)''?"))
+def with_fractions_as(text: str, replacement: str) -> str:
+    """Rewrite unquoted fractions, which DuckDB would round; group 2 is the number."""
+    fraction = r'("\s*:\s*)(-?[0-9]+\.[0-9]*[1-9][0-9]*)\b'
+    return rf"regexp_replace({text}, '{fraction}', '\1{replacement}', 'g')"
+
+
+LENIENT_TEXT = with_names_quoted(r"''?(\w+)''?")
+_IN_QUOTES = r'"\2"'
 
 
 def flat_decoding(source: str) -> str:
     """The rows of ``source`` with their ``raw_value`` decoded leniently, and ``reason``."""
+    exact = json_object(with_fractions_as(LENIENT_TEXT, _IN_QUOTES))
     return f"""(
     SELECT * EXCLUDE (doc, id, t, lat, lon, s),
            if(reason IS NULL, id, NULL) AS device_id,
@@ -75,12 +83,12 @@ def flat_decoding(source: str) -> str:
                     WHEN (doc ->> '$.location.latitude') IS NOT NULL AND lat IS NULL
                       OR (doc ->> '$.location.longitude') IS NOT NULL AND lon IS NULL
                         THEN 'bad_coordinate' END AS reason
-        FROM (SELECT *, {LENIENT_OBJECT} AS doc FROM {source})))"""
+        FROM (SELECT *, {exact} AS doc FROM {source})))"""
 
 
 def enveloped_decoding(source: str) -> str:
     """The rows of ``source`` with their ``raw_value`` decoded as an envelope, and ``accepted``."""
-    exact = r"""regexp_replace(raw_value, '(itude"\s*:\s*)(-?[0-9.]+)', '\1"\2"', 'g')"""
+    exact = with_fractions_as("raw_value", _IN_QUOTES)
     return f"""(
     SELECT * EXCLUDE (doc, s), {_scalar("$.data.deviceId")} AS device_id,
            {_whole("$.data.temperature", "INT")} AS temperature,

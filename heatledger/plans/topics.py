@@ -8,10 +8,12 @@ from heatledger.plans.inputs import caught_up, envelope_topic, flat_topic
 from heatledger.plans.shared_sql import (
     ENVELOPED,
     FLAT,
-    LENIENT_OBJECT,
+    LENIENT_TEXT,
     MESSAGES,
     encoding,
+    json_object,
     multiple_below,
+    with_fractions_as,
 )
 from heatledger.schemas import POSITION
 from heatledger.sources.archive import Archive
@@ -133,8 +135,8 @@ def payload_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
 
 PAYLOAD_FIELD_CENSUS_SQL = f"""WITH RECURSIVE {MESSAGES},
 members AS (
-    SELECT msg_partition, msg_offset, arrived_at,
-           NULL::VARCHAR AS field_path, {LENIENT_OBJECT} AS member
+    SELECT msg_partition, msg_offset, arrived_at, NULL::VARCHAR AS field_path,
+           {json_object(with_fractions_as(LENIENT_TEXT, " 0.5"))} AS member
     FROM messages
     UNION ALL
     SELECT msg_partition, msg_offset, arrived_at, concat_ws('.', field_path, name),

@@ -10,7 +10,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._jvm = spark.sparkContext._jvm
-        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._path = self._class("org.apache.hadoop.fs.Path")(path)
         self._fs = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def has(self, name: str = "") -> bool:
@@ -19,7 +19,11 @@ class Folder:
 
     def names(self, subfolder: str = "") -> list[str]:
         """The entries of the folder, or of one of its subfolders."""
-        return [entry.getPath().getName() for entry in self._fs.listStatus(self._child(subfolder))]
+        # Joined inside the JVM, since fetching them singly would take three calls for each.
+        entries = self._fs.listStatus(self._child(subfolder))
+        paths = self._class("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        lines = self._class("scala.Predef").genericWrapArray(paths).mkString("\n")
+        return [line.rpartition("/")[2] for line in lines.splitlines()]
 
     def usage(self, subfolder: str = "") -> tuple[int, int]:
         """The number of files at any depth, and their bytes."""
@@ -46,6 +50,15 @@ class Folder:
         finally:
             stream.close()
 
+    def remove(self, subfolder: str) -> None:
+        """Remove a subfolder. Only for one that the caller has made itself in this run."""
+        if not subfolder:
+            raise ValueError("the folder itself is never removed")
+        self._fs.delete(self._child(subfolder), True)
+
+    def _class(self, name: str):
+        return getattr(self._jvm, name)
+
     def _child(self, name: str):
         return self._path.suffix(f"/{name}") if name else self._path
 

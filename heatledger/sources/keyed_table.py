@@ -1,21 +1,14 @@
 """Upserts on plain Parquet: append the changes, read the latest row per key, compact now and then.
 
 Parquet cannot update a row in place, and rewriting the days that a micro-batch touches would cost
-terabytes per batch. So each write goes to a new folder and costs only as much as it changes::
-
-    table/_layout.json
-    table/commit=000000-0000000001-0000000017-5d0c7be2/reading_day=2020-04-04/part-...parquet
-    table/commit=000000-0000000018-0000000018-93a44f18/...
-
-A folder is named after the table's generation and the range of writes that it holds. It counts once
-Spark has put ``_SUCCESS`` into it, so a write is all or nothing, whatever fails halfway. Files are
-never changed or removed, and running readers are never disturbed. A table has one writer at a time.
+terabytes per batch. So each write goes to a new folder and costs only as much as it changes. A
+table has one writer at a time; a second one gets an error.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass
 from typing import NamedTuple
 from uuid import uuid4
@@ -24,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from heatledger.operators.overwrite import last_write_wins
-from heatledger.operators.skew import join_skewed
+from heatledger.operators.skew import semi_join
+from heatledger.sources.commits import Commit, Commits
 from heatledger.sources.files import Folder
 
 # With more live folders than this, a write is followed by a compaction of the recent ones.
@@ -34,6 +28,10 @@ _LAYOUT_FILE = "_layout.json"
 _NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 
 
+class ConcurrentWriteError(RuntimeError):
+    """Another job wrote to the table meanwhile. The failed write has left no trace."""
+
+
 @dataclass(frozen=True)
 class Layout:
     """What a keyed table holds.
@@ -49,20 +47,11 @@ class Layout:
     day: str | None = None
 
 
-class _Commit(NamedTuple):
-    generation: int
-    first: int
-    last: int
-    tag: str
+class Progress(NamedTuple):
+    """How often a table was rewritten as a whole, and how many writes it has had since."""
 
-    @property
-    def name(self) -> str:
-        return f"commit={self.generation:06}-{self.first:010}-{self.last:010}-{self.tag}"
-
-    @property
-    def recency(self) -> tuple[int, int, int]:
-        """Orders folders as they were begun: a compaction follows the last write that it holds."""
-        return self.generation, self.last, -self.first
+    generation: int
+    writes: int
 
 
 class KeyedTable:
@@ -71,10 +60,12 @@ class KeyedTable:
     def __init__(self, spark: SparkSession, path: str, layout: Layout) -> None:
         self.spark, self.path, self.layout = spark, path.rstrip("/"), layout
         self._folder = Folder(spark, self.path)
+        self._commits = Commits(self._folder)
+        self._last_written: list[Commit] = []
         self._schema = StructType.fromDDL(layout.columns)
         self._columns = [f"`{name}`" for name in self._schema.names]
         self._days = [layout.day] if layout.day else []
-        self._key = list(dict.fromkeys([*self._days, *layout.key]))
+        self._key = list(dict.fromkeys([*layout.key, *self._days]))
 
         declared = json.dumps(asdict(layout))
         stored = self._folder.has(_LAYOUT_FILE) and self._folder.read_text(_LAYOUT_FILE)
@@ -92,50 +83,51 @@ class KeyedTable:
         return cls(spark, path, Layout(**json.loads(folder.read_text(_LAYOUT_FILE))))
 
     @property
-    def is_new(self) -> bool:
-        """Whether nothing has been written yet."""
-        return not self._live()
+    def progress(self) -> Progress:
+        """Where the table stands; it changes with every write, but not with a compaction."""
+        return _progress(self._commits.live())
 
     @property
-    def generation(self) -> int:
-        """How many times :meth:`rewrite` has completed."""
-        return max((commit.generation for commit in self._live()), default=0)
+    def is_new(self) -> bool:
+        """Whether nothing has been written yet."""
+        return not self._commits.live()
 
     def read(self) -> DataFrame:
         """The current rows. Days without recent changes are scanned without any shuffle."""
-        live = self._live()
+        live = self._commits.live()
         if len(live) <= 1 or not self._days:
             return self._current(self._scan(live), live)
-        recent = {
-            name.partition("=")[2]
-            for commit in live[1:]
-            for name in self._folder.names(commit.name)
-            if name.startswith(f"{self.layout.day}=")
-        }
-        settled = self._scan(live[:1]).where(f"NOT {self._on_days(recent)}")
-        changed = self._scan(live).where(self._on_days(recent))
-        return self._current(settled, live[:1]).unionByName(self._current(changed, live))
+        seen: set[str] = set()
+        changed: set[str] = set()
+        for commit in live:
+            days = self._day_folders(commit)
+            changed |= seen & days
+            seen |= days
+        settled = self._current(self._scan(live, seen - changed), live[:1])
+        return settled.unionByName(self._current(self._scan(live, changed), live))
 
     def lookup(self, groups: DataFrame) -> DataFrame:
         """The current rows that agree with some row of ``groups`` in all of its columns.
 
         Those columns must follow from the key. If the day is among them, only its days are read.
         """
-        live = self._live()
-        rows = self._scan(live)
-        if not live:
-            return self._current(rows, live)
-        if self.layout.day in groups.columns:
-            days = groups.selectExpr(self._day_text()).distinct().collect()
-            rows = rows.where(self._on_days({day for (day,) in days}))
-        if groups.columns != self._days:
-            rows = join_skewed(rows, groups, groups.columns, "left_semi")
+        live, days = self._commits.live(), None
+        if live and self.layout.day in groups.columns:
+            dates = groups.selectExpr(f"CAST({self.layout.day} AS STRING)").distinct().collect()
+            days = {f"{self.layout.day}={day or _NO_DAY}" for (day,) in dates}
+        rows = self._scan(live, days)
+        if live and groups.columns != self._days:
+            rows = semi_join(rows, groups)
         return self._current(rows, live)
 
+    def last_written(self) -> DataFrame:
+        """The rows of the last upsert through this object, as read back."""
+        return self._current(self._scan(self._last_written), self._last_written)
+
     def upsert(
         self, rows: DataFrame, *, unique: bool = False, delete: DataFrame | None = None
-    ) -> DataFrame:
-        """Insert or replace rows by key, and return them as written.
+    ) -> None:
+        """Insert or replace rows by key.
 
         ``unique`` promises that no key occurs twice among them, which saves a shuffle. The keys in
         ``delete``, which must be other ones, are removed in the same step.
@@ -147,12 +139,13 @@ class KeyedTable:
         if delete is not None:
             removals = delete.selectExpr(*self._key, *self.layout.version, "true AS _deleted")
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        return self._append(changes)
+        self._append(changes)
 
     def upsert_groups(self, rows: DataFrame, by: Sequence[str]) -> tuple[DataFrame, DataFrame]:
         """Upsert, then return the groups that the rows belong to and all current rows of those."""
         was_new = self.is_new
-        written = self.upsert(rows)
+        self.upsert(rows)
+        written = self.last_written()
         groups = written.select(*by).distinct()
         return groups, written if was_new else self.lookup(groups)
 
@@ -175,79 +168,56 @@ class KeyedTable:
         """Make ``rows`` the whole content of the given groups."""
         self.replace(self.lookup(groups), rows)
 
-    def rewrite(self, rows: DataFrame) -> None:
-        """Make ``rows``, whose keys are unique, the whole content of the table."""
+    def rewrite(self, rows: DataFrame, read_at: Progress) -> None:
+        """Make ``rows`` the whole content, unless the table has been written since ``read_at``."""
         rows = self._fitted(rows).selectExpr("*", "false AS _deleted")
-        self._write(rows, self.generation + 1, 1, 1)
+        self._confirm(self._write(rows, read_at.generation + 1, 1, 1), read_at)
 
     def compact(self) -> None:
         """Fold all changes into one folder, after which no read needs a shuffle."""
-        self._merge(self._live())
+        self._merge(self._commits.live())
 
     def superseded(self) -> list[str]:
         """Folders that new readers don't use; they can be removed once older readers are done."""
-        live = self._live()
-        return [
-            f"{self.path}/{commit.name}"
-            for commit in sorted(self._commits())
-            if live and commit not in live and commit.recency <= live[-1].recency
-        ]
+        return [f"{self.path}/{commit.name}" for commit in self._commits.superseded()]
 
     def _fitted(self, rows: DataFrame) -> DataFrame:
         """The table's columns with its types. A missing column is an error, not a null."""
         return rows.selectExpr(*self._columns).to(self._schema)
 
-    def _commits(self) -> list[_Commit]:
-        fields = (
-            name.removeprefix("commit=").split("-")
-            for name in self._folder.names()
-            if name.startswith("commit=")
-        )
-        return [_Commit(int(gen), int(first), int(last), tag) for gen, first, last, tag in fields]
-
-    def _is_complete(self, commit: _Commit) -> bool:
-        return self._folder.has(f"{commit.name}/_SUCCESS")
-
-    def _live(self) -> list[_Commit]:
-        """The widest complete folders of the latest generation, oldest first."""
-        live: list[_Commit] = []
-        for commit in sorted(self._commits(), key=lambda commit: commit.recency, reverse=True):
-            precedes = not live or (
-                commit.generation == live[0].generation and commit.last < live[0].first
-            )
-            if precedes and self._is_complete(commit):
-                live.insert(0, commit)
-        return live
-
-    def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
+    def _day_folders(self, commit: Commit) -> set[str]:
+        names = self._folder.names(commit.name)
+        return {name for name in names if name.startswith(f"{self.layout.day}=")}
+
+    def _scan(self, commits: Sequence[Commit], days: Collection[str] | None = None) -> DataFrame:
+        if days is None:
+            folders = [commit.name for commit in commits]
+        else:
+            folders = [f"{c.name}/{day}" for c in commits for day in self._day_folders(c) & days]
         columns = f"{self.layout.columns}, _deleted boolean, commit string"
-        if not commits:
+        if not folders:
             return self.spark.sql(f"SELECT inline(CAST(NULL AS array<struct<{columns}>>)) LIMIT 0")
         reader = self.spark.read.schema(columns).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{commit.name}" for commit in commits))
+        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         return last_write_wins(rows, self._key, [*self.layout.version, "commit"])
 
-    def _current(self, rows: DataFrame, commits: Sequence[_Commit]) -> DataFrame:
+    def _current(self, rows: DataFrame, commits: Sequence[Commit]) -> DataFrame:
         latest = self._latest(rows) if len(commits) > 1 else rows
         return latest.where("NOT _deleted").selectExpr(*self._columns)
 
-    def _day_text(self) -> str:
-        return f"coalesce(CAST({self.layout.day} AS STRING), '{_NO_DAY}')"
-
-    def _on_days(self, days: set[str]) -> str:
-        return f"({self._day_text()} IN ({', '.join(map(repr, sorted(days)))}))" if days else "false"
-
-    def _append(self, changes: DataFrame) -> DataFrame:
-        live = self._live()
-        generation, number = (live[-1].generation, live[-1].last + 1) if live else (0, 1)
-        commit = self._write(changes, generation, number, number)
+    def _append(self, changes: DataFrame) -> None:
+        live = self._commits.live()
+        before = _progress(live)
+        commit = self._write(changes, before.generation, before.writes + 1, before.writes + 1)
+        self._confirm(commit, before)
+        self._last_written = [commit]
         if len(live) >= MAX_FOLDERS:
             self._merge(self._worth_merging([*live, commit]))
-        return self._current(self._scan([commit]), [commit])
+            self._commits.tidy()
 
-    def _worth_merging(self, live: list[_Commit]) -> list[_Commit]:
+    def _worth_merging(self, live: list[Commit]) -> list[Commit]:
         """The recent folders, up to one that dwarfs them; a row is thus rewritten only rarely."""
         sizes = [self._folder.usage(commit.name)[1] for commit in live]
         start = len(live) - 2
@@ -255,7 +225,7 @@ class KeyedTable:
             start -= 1
         return live[start:]
 
-    def _merge(self, commits: Sequence[_Commit]) -> None:
+    def _merge(self, commits: Sequence[Commit]) -> None:
         if len(commits) < 2:
             return
         rows = self._latest(self._scan(commits)).drop("commit")
@@ -263,10 +233,20 @@ class KeyedTable:
             rows = rows.where("NOT _deleted")
         self._write(rows, commits[0].generation, commits[0].first, commits[-1].last)
 
-    def _write(self, rows: DataFrame, generation: int, first: int, last: int) -> _Commit:
-        commit = _Commit(generation, first, last, uuid4().hex[:8])
+    def _write(self, rows: DataFrame, generation: int, first: int, last: int) -> Commit:
+        commit = Commit(generation, first, last, uuid4().hex[:8])
         # Rebalancing gathers a small day into one file and spreads a large one over many tasks.
         writer = rows.hint("rebalance", *self._days).write.partitionBy(*self._days)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(f"{self.path}/{commit.name}")
+        self._commits.adopt(commit)
         return commit
+
+    def _confirm(self, commit: Commit, based_on: Progress) -> None:
+        if _progress(self._commits.live(without=commit)) != based_on:
+            self._commits.discard(commit)
+            raise ConcurrentWriteError(f"another job has written to {self.path}")
+
+
+def _progress(live: Sequence[Commit]) -> Progress:
+    return Progress(live[-1].generation, live[-1].last) if live else Progress(0, 0)

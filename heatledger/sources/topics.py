@@ -247,4 +247,6 @@ def origins_from_kafka(records: DataFrame) -> DataFrame:
 def _pinned(offsets: DataFrame, checkpoint: str) -> DataFrame:
     """The start offsets of the stream's first run, which are kept with its checkpoint."""
     table = KeyedTable(offsets.sparkSession, f"{checkpoint}/start_offsets", _START_OFFSETS)
-    return table.upsert(offsets, unique=True) if table.is_new else table.read()
+    if table.is_new:
+        table.upsert(offsets, unique=True)
+    return table.read()

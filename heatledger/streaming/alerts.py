@@ -122,7 +122,8 @@ def silent_devices(
                 )
             )
             widened = heard.union(spans.lookup(heard.select("device_id", "slot"))).drop("slot")
-            devices = spans.upsert(episodes.hearing_spans(widened), unique=True).select("device_id")
+            spans.upsert(episodes.hearing_spans(widened), unique=True)
+        devices = spans.last_written().select("device_id")
         if before is not None:
             run_out = f"unix_micros(last_at) + {episodes.SILENCE_MICROS} BETWEEN {before} AND {now}"
             devices = devices.union(spans.read().where(run_out).select("device_id"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -9,12 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from heatledger.operators.analyst import ask
-from heatledger.operators.decode import (
-    accepted,
-    decode_readings,
-    decode_readings_strict,
-    extract_payload,
-)
+from heatledger.operators.decode import decode_readings, decode_readings_strict, extract_payload
 from heatledger.operators.matching import ANY_DEGREES, decode_both
 from heatledger.operators.offsets import committed_offsets, end_offsets
 from heatledger.operators.overwrite import last_write_wins
@@ -24,15 +20,9 @@ from heatledger.sources.catalog import register_readings
 from heatledger.sources.files import beside
 from heatledger.sources.keyed_table import KeyedTable, Layout
 from heatledger.sources.mapped_table import MappedTable, TableMapping, device_mapping
-from heatledger.sources.stores import (
-    ARRIVAL_COLUMNS,
-    TEXT_STORE,
-    TYPED_STORE,
-    open_quarantine,
-    quarantine_rejected,
-)
+from heatledger.sources.stores import ARRIVAL_COLUMNS, TEXT_STORE, TYPED_STORE, open_quarantine
 from heatledger.sources.topics import Topic
-from heatledger.streaming.runner import cached, start, start_with_quarantine
+from heatledger.streaming.runner import cached, start, start_with_quarantine, store_or_quarantine
 
 DEVICE_TABLE_MAPPING = device_mapping("time_text", "string")
 
@@ -63,11 +53,7 @@ def ingest_stream(
 
     ``zone`` is the zone in which ``time_text`` is written. Keep it the same for one store.
     """
-    table = KeyedTable(messages.sparkSession, store, TEXT_STORE)
-
-    def write(readings: DataFrame) -> None:
-        _store_as_text(readings, table, zone)
-
+    write = _text_writer(KeyedTable(messages.sparkSession, store, TEXT_STORE), zone)
     decoded = decode_readings(extract_payload(messages))
     return start_with_quarantine(decoded, write, "ingest", store, checkpoint, interval)
 
@@ -79,8 +65,7 @@ def ingest_and_report(
     spark = messages.sparkSession
     table = KeyedTable(spark, store, TEXT_STORE)
     with cached(decode_readings(extract_payload(messages))) as decoded:
-        quarantine_rejected(decoded, open_quarantine(spark, store))
-        _store_as_text(accepted(decoded), table)
+        store_or_quarantine(decoded, _text_writer(table), open_quarantine(spark, store))
     register_readings(table.read(), name)
     return ask(spark, "device_report", name, day)
 
@@ -104,8 +89,7 @@ def catch_up_ingest(
 
     def write(batch: DataFrame) -> None:
         with cached(batch):
-            quarantine_rejected(batch, quarantine)
-            _store_as_text(accepted(batch), table)
+            store_or_quarantine(batch, _text_writer(table), quarantine)
             signed = {"reader": F.lit(reader), "committed_at": F.current_timestamp()}
             progress.upsert(end_offsets(batch).withColumns(signed), unique=True)
 
@@ -170,6 +154,6 @@ def _latest(readings: DataFrame) -> DataFrame:
     return last_write_wins(readings, DEVICE_SECOND, ARRIVAL_ORDER)
 
 
-def _store_as_text(readings: DataFrame, store: KeyedTable, zone: str = "UTC") -> None:
-    """Overwrites are settled first, so that the shuffle moves numbers and not their text."""
-    store.upsert(to_text_rows(_latest(readings), zone), unique=True)
+def _text_writer(store: KeyedTable, zone: str = "UTC") -> Callable[[DataFrame], None]:
+    """Overwrites are settled first, so that their shuffle moves numbers and not their text."""
+    return lambda readings: store.upsert(to_text_rows(_latest(readings), zone), unique=True)

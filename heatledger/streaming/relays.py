@@ -33,9 +33,9 @@ _SENT_POSITIONS = _by_position()
 class ForwardOnce:
     """Appends each message to a target once, although the target itself has no key.
 
-    A narrow table of the positions already sent filters out redeliveries. A crash between the append
-    and the entry in that table would send a batch twice; such a batch is always the first after a
-    restart, so that one is also checked against the target itself.
+    A narrow table of the positions already sent filters out redeliveries. A crash between the
+    append and the entry in that table would send a batch twice; such a batch is always the first
+    after a restart, so that one is also checked against the target itself.
     """
 
     def __init__(self, spark: SparkSession, target: Topic | Archive, checkpoint: str) -> None:
@@ -45,7 +45,7 @@ class ForwardOnce:
 
     def __call__(self, messages: DataFrame) -> None:
         dated = with_arrival_day(messages)
-        known = self._sent.lookup(dated.select("arrival_day"))
+        known = self._sent.lookup(dated.select(*POSITION, "arrival_day").distinct())
         with cached(dated.distinct().join(known, list(POSITION), "left_anti")) as fresh:
             unsent = self._not_in_target(fresh) if self._may_be_rerun else fresh
             self._target.forward(unsent.drop("arrival_day"))

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from heatledger.operators.decode import accepted
+from heatledger.sources.keyed_table import KeyedTable
 from heatledger.sources.stores import open_quarantine, quarantine_rejected
 
 DEFAULT_INTERVAL = "1 minute"
@@ -21,11 +24,17 @@ def start(
     stream: DataFrame, write: BatchWriter, name: str, checkpoint: str, interval: str | None
 ) -> StreamingQuery:
     """Call ``write`` on each batch. Spark saves a batch's progress only after it has returned."""
+
+    def on_batch(batch: DataFrame, _: int) -> None:
+        # A batch is cached only briefly. The setting stays within the stream's own session.
+        batch.sparkSession.conf.set("spark.sql.inMemoryColumnarStorage.compressed", "false")
+        write(batch)
+
     trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
     return (
         stream.writeStream.queryName(f"{name}-{zlib.crc32(checkpoint.encode()):08x}")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda batch, _: write(batch))
+        .foreachBatch(on_batch)
         .trigger(**trigger)
         .start()
     )
@@ -41,6 +50,21 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def meanwhile(spark: SparkSession, write: Callable[..., object], *args: object) -> Iterator[None]:
+    """Run a write alongside the block, which must not depend on it, and wait for both."""
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        running = pool.submit(inheritable_thread_target(spark)(write), *args)
+        yield
+    running.result()
+
+
+def store_or_quarantine(decoded: DataFrame, write: BatchWriter, quarantine: KeyedTable) -> None:
+    """Call ``write`` on the accepted messages, and put the others into the quarantine."""
+    with meanwhile(decoded.sparkSession, quarantine_rejected, decoded, quarantine):
+        write(accepted(decoded))
+
+
 def start_with_quarantine(
     decoded: DataFrame,
     write: BatchWriter,
@@ -49,12 +73,11 @@ def start_with_quarantine(
     checkpoint: str,
     interval: str | None,
 ) -> StreamingQuery:
-    """Put rejected messages into ``<table>_quarantine``, and call ``write`` on the accepted ones."""
+    """Like :func:`start` for the accepted messages; the others go to ``<table>_quarantine``."""
     quarantine = open_quarantine(decoded.sparkSession, table)
 
     def split(batch: DataFrame) -> None:
         with cached(batch):
-            quarantine_rejected(batch, quarantine)
-            write(accepted(batch))
+            store_or_quarantine(batch, write, quarantine)
 
     return start(decoded, split, name, checkpoint, interval)

@@ -21,7 +21,7 @@ from heatledger.schemas import ARRIVAL_ORDER, DEVICE_DAY, DEVICE_SECOND, POSITIO
 from heatledger.sources.files import beside
 from heatledger.sources.keyed_table import KeyedTable, Layout
 from heatledger.sources.stores import ARRIVAL_COLUMNS
-from heatledger.streaming.runner import DEFAULT_INTERVAL, start, start_with_quarantine
+from heatledger.streaming.runner import DEFAULT_INTERVAL, meanwhile, start, start_with_quarantine
 
 # An hour is closed this long after its end.
 GRACE_S = 600
@@ -118,8 +118,9 @@ def hourly_close(
     def write(readings: DataFrame) -> None:
         dated = with_hour(with_day(readings))
         is_first = seconds.is_new and late.is_new
-        on_time = seconds.upsert(dated.where(f"NOT {is_late}"))
-        too_late = late.upsert(dated.where(is_late))
+        with meanwhile(spark, late.upsert, dated.where(is_late)):
+            seconds.upsert(dated.where(f"NOT {is_late}"))
+        on_time, too_late = seconds.last_written(), late.last_written()
         if not is_first:
             hours = on_time.select(*device_hour).union(too_late.select(*device_hour)).distinct()
             on_time, too_late = seconds.lookup(hours), late.lookup(hours)
@@ -159,10 +160,9 @@ def sliding_windows(
         former = panes.lookup(touched).selectExpr(*device_pane, *_PLACE, "NULL AS temperature")
         sums = named(points="count(temperature)", total="sum(temperature)", high="max(temperature)")
         is_first = panes.is_new
-        changed = panes.upsert(
-            placed.select(former.columns).union(former).groupBy(*device_pane, *_PLACE).agg(*sums),
-            unique=True,
-        )
+        summed = placed.select(former.columns).union(former).groupBy(*device_pane, *_PLACE)
+        panes.upsert(summed.agg(*sums), unique=True)
+        changed = panes.last_written()
         if is_first:
             result.upsert(_window_statistics(changed), unique=True)
             return

@@ -31,7 +31,8 @@ PRECISE = [
     *(("0", "179.9999"), ("0", "-179.9999"), ("90", "-180"), ("90.000000000000001", "1")),
     *(("NaN", "1"), ("1,5", "1000"), ("-2.5", None), ("12.345678", "-99.5")),
 ]
-ODD_SECONDS = [None, 0, -1, FIRST_SECOND, FIRST_SECOND - 1, LAST_SECOND - 7200, LONG_MAX, 1583634600]
+DST_GAP = 1_583_634_600
+ODD_SECONDS = [None, 0, -1, FIRST_SECOND, FIRST_SECOND - 1, LAST_SECOND - 7200, LONG_MAX, DST_GAP]
 DELAYS_US = [0, 0, 1, 60 * 10**6, 60 * 10**6 + 1, 600 * 10**6, 600 * 10**6 + 1, 4200 * 10**6, -5]
 BROKEN = [None, "", " \t\r\n", "null", "[]", "boot ok", '{"deviceId":"a","temp', "{}", '{"data":1}']
 
@@ -148,6 +149,7 @@ def _messages(chance: random.Random, readings: list[tuple]) -> tuple[list[tuple]
             text.replace('"time"', "'time'"),
             text[:-1] + ',"radio":{"time":1.5,"band":{"5g":false}},"tags":[{"a":1}]}',
             json.dumps(json.loads(text), indent=1, sort_keys=True),
+            flat_message(device, spelled, (LONG_MAX - 9, 1), second).replace("798,", "798.25,", 1),
             envelope,
             chance.choice(BROKEN),
         ]

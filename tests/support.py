@@ -65,7 +65,7 @@ def tuples(result: DataFrame | pa.Table | list) -> list[tuple]:
             for column in result.columns
         )
         result = zip(*(column.to_pylist() for column in columns))
-    return sorted(map(tuple, result), key=lambda row: [repr(v) for v in row if type(v) is not float])
+    return sorted(map(tuple, result), key=_exact_values)
 
 
 def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
@@ -91,6 +91,10 @@ def settings(spark: SparkSession, changes: dict[str, str]) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
+def _exact_values(row: tuple) -> list[str]:
+    return [repr(value) for value in row if type(value) is not float]
+
+
 def _close(got: tuple, wanted: tuple, tolerance: float) -> bool:
     return len(got) == len(wanted) and all(
         math.isclose(a, b, rel_tol=1e-12, abs_tol=tolerance)

@@ -1,9 +1,9 @@
-"""Operators that SQL cannot state, or whose split into blocks needs provoking, against plain Python."""
+"""Iterative operators against plain Python, and blockwise ones with the blocks made tiny."""
 
 import random
 import statistics
 from fractions import Fraction
-from itertools import groupby, pairwise
+from itertools import count, groupby, pairwise
 
 import pyarrow as pa
 import pytest
@@ -35,7 +35,7 @@ def points(spark, odd_dir, sample_dir):
         "hovers": [20] * 300 + [60] + [25] * 200 + [95],
         "wanders": [20 + chance.randint(-25, 25) for _ in range(900)],
     }
-    shaped = {name: list(zip(range(APRIL_4, 2**31, 1000), values)) for name, values in shapes.items()}
+    shaped = {name: list(zip(count(APRIL_4, 1000), values)) for name, values in shapes.items()}
     sample = {f"sample {d}": s for d, s in series_of(read_points(spark, sample_dir)).items()}
     return points_from(spark, series_of(read_points(spark, odd_dir)) | sample | shaped).cache()
 
@@ -82,7 +82,8 @@ def test_drift_alarms(points, chunk_points):
             up = max(0, up + degrees - baseline - 5)
             down = max(0, down + baseline - degrees - 5)
             if max(up, down) > 100:
-                expected.append((device, second, baseline, "up" if up > 100 else "down", max(up, down)))
+                direction = "up" if up > 100 else "down"
+                expected.append((device, second, baseline, direction, max(up, down)))
                 up = down = 0
     assert {"creeps", "hovers"} <= {alarm[0] for alarm in expected}
     assert_same_rows(drift_alarms(plausible(points), chunk_points=chunk_points), expected)
@@ -92,7 +93,8 @@ def test_drift_alarms(points, chunk_points):
 def test_final_states_of_a_chunk_match_walking_it_from_each_start(length):
     cusum, chance = Cusum(slack=1, limit=12), random.Random(length)
     offsets = [chance.choice([-3, 1, 1, 2, 2, 2]) for _ in range(length)]
-    assert cusum.final_states(offsets).tolist() == [cusum.walk(offsets, s)[1] for s in range(13 * 13)]
+    walked = [cusum.walk(offsets, start)[1] for start in range(13 * 13)]
+    assert cusum.final_states(offsets).tolist() == walked
 
 
 def test_components_of_a_long_chain_a_star_and_a_tangle(spark):
@@ -114,7 +116,7 @@ def test_components_of_a_long_chain_a_star_and_a_tangle(spark):
 @pytest.mark.parametrize("block_size", [1, 3, 10])
 def test_runs_do_not_depend_on_the_blocks(spark, block_size):
     values = random.Random(block_size).choices([0, 1], [3, 1], k=300)
-    found = [(value, [i for i, _ in run]) for value, run in groupby(enumerate(values), lambda p: p[1])]
+    found = [(value, list(run)) for value, run in groupby(range(300), lambda at: values[at])]
     expected = [("k", v, at[0], at[-1], len(at), (at[-1] + 1) % 300 or None) for v, at in found]
     rows = spark.createDataFrame(pa.table({"at": range(300), "value": values}))
     blocks = rows.selectExpr("*", "'k' AS key", f"at DIV {block_size} AS block")

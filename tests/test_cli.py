@@ -25,7 +25,8 @@ def test_a_missing_topic_gives_a_usage_message(capsys):
     ],
 )
 def test_batch_intervals(words, interval):
-    assert build_parser().parse_args([*words, "in", "out", "--checkpoint", "c"]).interval == interval
+    args = build_parser().parse_args([*words, "in", "out", "--checkpoint", "c"])
+    assert args.interval == interval
 
 
 def test_help_names_every_job():

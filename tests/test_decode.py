@@ -16,6 +16,7 @@ from tests.odd_tables import FIRST_SECOND, LAST_SECOND, LONG_MAX
 from tests.support import assert_same_rows, frame, plan_of, settings
 
 NOTHING = (None,) * 5
+ODD_IDS = ("", "{a}", "[", '"\\\n🌡', "null")
 USUAL = ("a", 12, 52, 11, 100)
 
 
@@ -83,7 +84,7 @@ LENIENT = {
     message(latitude=f"{LONG_MAX}.0"): usual(latitude=LONG_MAX),
     message(latitude="9.007199254740993e15"): usual(latitude=9007199254740993),
     message(latitude=str(-LONG_MAX - 1)): usual(latitude=-LONG_MAX - 1),
-    **{message(device=json.dumps(d)): usual(device_id=d) for d in ("", "{a}", "[", '"\\\n🌡', "null")},
+    **{message(device=json.dumps(d)): usual(device_id=d) for d in ODD_IDS},
     **{message(device=d): usual(device_id=d) for d in ("7", "1.50", "true")},
     message(device="'it\\'s \"a\": 1'"): usual(device_id="it's \"a\": 1"),
     **dict.fromkeys([None, "", " \t\r\n"], "empty"),
@@ -147,7 +148,8 @@ ENVELOPED = {
     },
     envelope(location="7"): (*usual(latitude=None, longitude=None), None),
     envelope(device="[]"): (*usual(device_id=None), "no_device"),
-    **{envelope(temperature=t): (*usual(temperature=None), "bad_temperature") for t in (None, "1.5")},
+    envelope(temperature=None): (*usual(temperature=None), "bad_temperature"),
+    envelope(temperature="1.5"): (*usual(temperature=None), "bad_temperature"),
     envelope(time='"1585958400000"'): (*usual(epoch_s=None), "bad_time"),
     **dict.fromkeys([message(), json.dumps({"data": message()})], (*NOTHING, "no_envelope")),
     **dict.fromkeys([envelope().replace('"', "'"), envelope() + "1"], (*NOTHING, "not_object")),
@@ -185,7 +187,8 @@ def test_enveloped_decoding(spark, either_ansi_mode):
 def test_damaged_text_is_an_object_exactly_when_the_standard_parser_says_so(spark):
     chance, texts = random.Random(1), set()
     for _ in range(5000):
-        text = list(envelope(latitude='"5.25"', more=',"x":[1.5,{"y":"\\"z"}]' * chance.randrange(2)))
+        more = chance.choice(["", ',"x":1', ',"x":[1.5,{"y":"\\"z"}]'])
+        text = list(envelope(latitude='"5.25"', more=more))
         for _ in range(chance.randint(1, 2)):
             at = chance.randrange(len(text))
             text[at : at + chance.randrange(2)] = chance.choice([*"{}[]\":,\\ .-e01'\n", ""])
@@ -198,12 +201,12 @@ def test_damaged_text_is_an_object_exactly_when_the_standard_parser_says_so(spar
             return False
 
     reasons = {text: row[-1] for text, row in decoded(spark, decode_enveloped, texts).items()}
-    assert {text for text in texts if reasons[text] != "not_object"} == set(filter(is_object, texts))
+    assert [text for text in texts if is_object(text) == (reasons[text] == "not_object")] == []
 
 
 def test_white_space_around_a_message_changes_nothing(spark, odd_dir):
-    texts = {text for (text,) in read_input(spark, odd_dir, "device_messages")[["msg_value"]].collect()}
-    texts = (texts | set(LENIENT)) - {None}
+    sent = read_input(spark, odd_dir, "device_messages").collect()
+    texts = {*(row.msg_value for row in sent), *LENIENT} - {None}
     plain = decoded(spark, decode_readings, texts)
     padded = decoded(spark, decode_readings, [f" {text}" for text in texts])
     assert plain == {text[1:]: row for text, row in padded.items()}

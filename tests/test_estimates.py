@@ -22,7 +22,8 @@ def data_dir(spark, odd_dir, tmp_path_factory):
     many = spark.range(150_000).selectExpr(
         "id + 1000000 AS reading_id",
         """CASE WHEN id % 3 = 0 THEN 'hot' WHEN id % 59 = 0 THEN 'above one percent'
-            WHEN id % 151 = 0 THEN 'below half a percent' ELSE string(id % 50021) END AS device_id""",
+            WHEN id % 151 = 0 THEN 'below half a percent'
+            ELSE string(id % 50021) END AS device_id""",
         "int(pmod(hash(id), 5000)) AS temperature",
         f"{APRIL_4} + id DIV 6 * 40 AS epoch_s",
     )
@@ -86,7 +87,8 @@ def test_chatty_keys(spark, data_dir):
 def test_samples_have_the_same_size_for_every_device(spark, data_dir):
     series = series_of(read_points(spark, data_dir))
     sample = series_of(estimates.sample_per_device(spark, data_dir))
-    assert {d: len(set(s)) for d, s in sample.items()} == {d: min(50, len(s)) for d, s in series.items()}
+    sizes = {device: len(set(drawn)) for device, drawn in sample.items()}
+    assert sizes == {device: min(50, len(points)) for device, points in series.items()}
     assert all(len(s) <= 50 and set(s) <= set(series[d]) for d, s in sample.items())
 
 

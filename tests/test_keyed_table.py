@@ -7,8 +7,8 @@ from pathlib import Path
 import pyarrow as pa
 import pytest
 
-from heatledger.sources import keyed_table
-from heatledger.sources.keyed_table import KeyedTable, Layout
+from heatledger.sources import commits, keyed_table
+from heatledger.sources.keyed_table import ConcurrentWriteError, KeyedTable, Layout
 from tests.support import assert_same_rows, plan_of
 
 COLUMNS = "id string, version int, text string, day date"
@@ -89,13 +89,37 @@ def test_readers_keep_their_rows_through_a_rewrite(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), PLAIN)
     table.upsert(rows_of(spark, ("a", 1, "x"), ("b", 1, "y")))
     earlier = table.read()
-    table.rewrite(earlier.where("id = 'b'"))
+    table.rewrite(earlier.where("id = 'b'"), table.progress)
     table.upsert(rows_of(spark, ("c", 1, "z")))
-    assert table.generation == 1
+    assert table.progress == (1, 2)
     assert_same_rows(table.read().select("id"), [("b",), ("c",)])
     assert_same_rows(earlier.select("id"), [("a",), ("b",)])
 
 
+def test_a_rewrite_does_not_swallow_what_another_job_wrote_meanwhile(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), PLAIN)
+    table.upsert(rows_of(spark, ("a", 1, "x")))
+    read_at, rows = table.progress, table.read()
+    KeyedTable.open(spark, str(tmp_path)).upsert(rows_of(spark, ("b", 1, "y")))
+    with pytest.raises(ConcurrentWriteError):
+        table.rewrite(rows, read_at)
+    assert_same_rows(table.read().select("id"), [("a",), ("b",)])
+
+
+def test_a_run_removes_only_superseded_folders_that_it_wrote_itself(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MAX_FOLDERS", 1)
+    KeyedTable(spark, str(tmp_path), PLAIN).upsert(rows_of(spark, ("a", 1, "x")))
+    of_an_earlier_run = [str(path) for path in tmp_path.glob("commit=*")]
+
+    table = KeyedTable.open(spark, str(tmp_path))
+    table.upsert(rows_of(spark, ("b", 1, "y")))
+    assert len(table.superseded()) == 2
+    monkeypatch.setattr(commits, "READER_GRACE_S", 0)
+    table.upsert(rows_of(spark, ("c", 1, "z")))
+    assert table.superseded() == of_an_earlier_run
+    assert_same_rows(table.read().select("id"), [("a",), ("b",), ("c",)])
+
+
 def test_other_days_are_never_opened(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), VERSIONED)
     for version in (1, 2):

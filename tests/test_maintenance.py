@@ -38,14 +38,19 @@ def test_upserting_again_changes_no_cell(spark, tmp_path):
     first = maintenance.upsert_readings(batch, store)
     assert_same_rows(
         first.select("row_key", "temperature", "latitude", "outcome"),
-        [("a_0", "0", "null", "replaced"), ("a_00", "2", None, "kept"), ("b_9", "5", "1", "inserted")],
+        [
+            ("a_0", "0", "null", "replaced"),
+            ("a_00", "2", None, "kept"),
+            ("b_9", "5", "1", "inserted"),
+        ],
     )
     second = maintenance.upsert_readings(batch, store)
     assert_same_rows(second.drop("outcome"), first.drop("outcome"))
     assert Counter(row.outcome for row in second.collect()) == {"replaced": 2, "kept": 1}
     rejects = KeyedTable.open(spark, f"{tmp_path}/s_rejected_readings").read()
     assert_same_rows(
-        rejects.select("reading_id", "reason"), [(4, "no_device"), (5, "no_location"), (6, "bad_time")]
+        rejects.select("reading_id", "reason"),
+        [(4, "no_device"), (5, "no_location"), (6, "bad_time")],
     )
 
 

@@ -44,7 +44,8 @@ def test_daily_cycles_are_the_least_squares_fit(spark, odd_dir, sample_dir):
             angle = 2 * np.pi * (seconds % DAY) / DAY
             design = np.column_stack([np.ones_like(angle), np.cos(angle), np.sin(angle)])
             weights = np.linalg.lstsq(design, degrees)[0]
-            expected.append((device, len(pairs), *weights.tolist(), rms(design @ weights - degrees)))
+            error = rms(design @ weights - degrees)
+            expected.append((device, len(pairs), *weights.tolist(), error))
     assert_same_rows(fit_daily_cycles(points_from(spark, series)), expected, 1e-6)
 
 
@@ -113,7 +114,9 @@ def test_clusters_of_the_sample_fleet(spark, larger_dir):
     assert_good_clusters(read_points(spark, larger_dir))
 
 
-@pytest.mark.parametrize("levels", [[5], [5, 5, 9], [5] * 40 + [6, 7, INT_MAX], [1] + [5] * 9 + [6]])
+@pytest.mark.parametrize(
+    "levels", [[5], [5, 5, 9], [5] * 40 + [6, 7, INT_MAX], [1] + [5] * 9 + [6]]
+)
 def test_clusters_of_fleets_with_few_profiles(spark, levels):
     series = {f"d{i}": [(s, level) for s in range(20)] for i, level in enumerate(levels)}
     assert_good_clusters(points_from(spark, series | {"short": [(s, 0) for s in range(19)]}))
@@ -131,7 +134,7 @@ def test_planted_faults_rank_first_for_the_right_reason(spark):
                 glitch = fault == "glitches" and step % 3 == 0
                 series.setdefault(device, []).append((second, 999 if glitch else degrees))
                 away = 0.5 * (fault == "is moved" and 10 < step < 20) + chance.gauss(0, 1e-5)
-                fixes.append({"device_id": device, "epoch_s": second, "latitude": away, "longitude": 8})
+                fixes.append(dict(device_id=device, epoch_s=second, latitude=away, longitude=8))
     fix_rows = with_day(spark.createDataFrame(pa.Table.from_pylist(fixes)))
     scores = anomaly_scores(points_from(spark, series), fix_rows).orderBy("score").collect()
 
@@ -150,7 +153,7 @@ def test_estimates_of_hidden_hours_beat_a_straight_line_and_gain_from_neighbours
     chance, hours = random.Random(6), range(10 * 24)
     weather = np.cumsum([chance.gauss(0, 1.2) for _ in hours])
     truth = {
-        (f"d{i}", h): round(10 * i + weather[h] + 5 * math.sin(h * math.pi / 12 + i) + chance.random())
+        (f"d{i}", h): round(10 * i + weather[h] + 5 * np.sin(h * np.pi / 12 + i) + chance.random())
         for i in range(8)
         for h in hours
     }

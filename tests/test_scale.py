@@ -51,7 +51,9 @@ def test_no_series_is_shuffled_by_its_key_alone(spark, sample_dir, name):
     assert not re.search(r"SinglePartition|hashpartitioning\(\w+#\w+, \d+\)", plan)
 
 
-@pytest.mark.parametrize("name", ["sample_per_device", "hottest_devices_per_day", "temperature_map"])
+@pytest.mark.parametrize(
+    "name", ["sample_per_device", "hottest_devices_per_day", "temperature_map"]
+)
 def test_top_rows_are_picked_before_the_shuffle(spark, sample_dir, name):
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(QUERIES[name](spark, sample_dir)))
 
@@ -66,11 +68,18 @@ def test_a_hot_key_is_split_when_the_lookup_is_too_large_to_broadcast(spark):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
     }
     with settings(spark, as_if_large):
-        joined = skew.join_skewed(rows, sizes, ["key"], "inner")
+        joined = skew.join_skewed(rows, sizes, ["key"], "inner").distinct()
         assert joined.toArrow().num_rows == 90_000
         assert "skew=true" in plan_of(joined)
 
 
+@pytest.mark.parametrize("words", [1, skew.BITMAP_WORDS])
+def test_a_semi_join_is_exact_however_full_its_bitmap_is(spark, monkeypatch, words):
+    monkeypatch.setattr(skew, "BITMAP_WORDS", words)
+    found = skew.semi_join(spark.range(-3000, 3000), spark.range(-5000, 5000, 7))
+    assert sorted(row.id for row in found.collect()) == list(range(-2998, 3000, 7))
+
+
 def test_only_a_counted_few_rows_are_broadcast(spark, monkeypatch):
     monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 5)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):

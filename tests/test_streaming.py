@@ -2,6 +2,7 @@
 
 import time
 from collections import Counter
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
@@ -15,7 +16,7 @@ from heatledger.sources import tables
 from heatledger.sources.archive import Archive
 from heatledger.sources.keyed_table import KeyedTable
 from heatledger.sources.topics import FolderTopic
-from heatledger.streaming import alerts, ingest, relays, summaries
+from heatledger.streaming import alerts, ingest, relays, runner, summaries
 from tests.odd_tables import APRIL_4, FILES, add_file, flat_message
 from tests.support import assert_same_rows, duck, tuples
 from tests.test_queries_against_sql import QUERIES, SQL
@@ -68,7 +69,8 @@ class Crashes:
 
     def __init__(self, monkeypatch, folder: Path) -> None:
         self.folder, self.count, self.writes = folder, 0, 0
-        for owner, method in ((KeyedTable, "_append"), (Archive, "forward"), (FolderTopic, "forward")):
+        writers = {KeyedTable: "_append", Archive: "forward", FolderTopic: "forward"}
+        for owner, method in writers.items():
             monkeypatch.setattr(owner, method, self._fragile(getattr(owner, method)))
 
     @property
@@ -87,6 +89,18 @@ class Crashes:
         return write_and_fail
 
 
+@contextmanager
+def one_after_the_other(_, write, *args):
+    """Stands in for concurrent writes, so that they can be counted off."""
+    yield
+    write(*args)
+
+
+def test_a_write_that_fails_on_the_side_fails_the_batch(spark):
+    with pytest.raises(ZeroDivisionError), runner.meanwhile(spark, divmod, 1, 0):
+        pass
+
+
 @pytest.mark.parametrize("name", STREAMS)
 def test_many_batches_with_a_crash_after_every_write(spark, odd_dir, tmp_path, monkeypatch, name):
     monkeypatch.setattr(tables, "BATCH_BYTES_PER_CORE", 1)
@@ -95,6 +109,8 @@ def test_many_batches_with_a_crash_after_every_write(spark, odd_dir, tmp_path, m
     if name == "catch_up_ingest":
         store = inputs.copy_of_store(spark, odd_dir, name)
         monkeypatch.setattr(ingest_plans, "copy_of_store", lambda *_: store)
+    for module in (runner, summaries):
+        monkeypatch.setattr(module, "meanwhile", one_after_the_other)
     crashes = Crashes(monkeypatch, tmp_path)
 
     for _ in range(STREAMS[name]):
@@ -186,7 +202,8 @@ def test_the_archive_ignores_what_a_killed_job_left_staged(spark, tmp_path):
     (staged / "part-0.json").write_text('{"msg_offset":0,"msg_partition":0}\n')
     messages = [message(0, 1), message(0, 1), message(1, 1), message(2, 1, APRIL_4 - 1)]
     topic = FolderTopic(add_file(tmp_path, "device_messages", messages))
-    relays.archive_topic(topic.stream(spark), str(archive), f"{tmp_path}/c", None).awaitTermination()
+    run = relays.archive_topic(topic.stream(spark), str(archive), f"{tmp_path}/c", None)
+    run.awaitTermination()
     lines = Counter(
         path.parent.name for path in archive.glob("*/*.json") for _ in path.read_text().splitlines()
     )

@@ -47,9 +47,8 @@ def test_kafka_start_offsets_list_every_partition(spark):
 
 
 def test_messages_survive_the_kafka_columns(spark):
-    messages = frame(
-        spark, "device_messages", [(2**40, 3, "flat", "é", "🌡", 7, 1), (0, 0, "flat", None, None, -1, 1)]
-    )
+    rows = [(2**40, 3, "flat", "é", "🌡", 7, 1), (0, 0, "flat", None, None, -1, 1)]
+    messages = frame(spark, "device_messages", rows)
     sent = to_kafka(messages, with_origin=True)
     assert_same_rows(origins_from_kafka(sent), messages.select(origins_from_kafka(sent).columns))
     received = from_kafka(
