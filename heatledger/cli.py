@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
 from inspect import signature
 from pathlib import Path
+from zoneinfo import available_timezones
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -22,7 +24,12 @@ from heatledger.sources import catalog
 from heatledger.sources.files import beside
 from heatledger.sources.keyed_table import KeyedTable
 from heatledger.sources.mapped_table import TableMapping
-from heatledger.sources.stores import load_text_store, open_quarantine, read_text_store
+from heatledger.sources.stores import (
+    load_text_store,
+    open_quarantine,
+    open_text_store,
+    read_text_store,
+)
 from heatledger.sources.tables import stream_files
 from heatledger.sources.topics import open_topic, read_topic
 from heatledger.streaming import alerts, ingest, relays, summaries
@@ -44,6 +51,7 @@ STREAM_JOBS: dict[str, tuple[Job, Sequence[str]]] = {
     "bridge": (relays.bridge_envelopes, ["envelope_topic"]),
     "drop-retries": (relays.drop_retries, ["topic"]),
     "publish-stream": (relays.publish_stream, ["readings"]),
+    "latest-readings": (summaries.latest_readings, ["readings"]),
     "daily-summary": (summaries.daily_summary, ["topic"]),
     "hourly-close": (summaries.hourly_close, ["topic"]),
     "sliding-windows": (summaries.sliding_windows, ["readings"]),
@@ -61,8 +69,9 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = parser.parse_args(argv)
     try:
         outcome = args.run(spark or build_session(f"heatledger {args.command}"), args)
-    except (FileNotFoundError, ValueError) as error:
-        parser.exit(1, f"heatledger {args.command}: {error}\n")
+    except (AnalysisException, FileNotFoundError, ValueError) as error:
+        without_plan = str(error).strip().partition("\n")[0]
+        parser.exit(1, f"heatledger {args.command}: {without_plan}\n")
     if isinstance(outcome, StreamingQuery):
         outcome.awaitTermination()
     elif outcome is not None and args.output:
@@ -97,7 +106,7 @@ def build_parser() -> ArgumentParser:
             streams[name].add_argument(
                 "--starting", choices=["earliest", "latest"], default="earliest"
             )
-    streams["ingest"].add_argument("--zone", default="UTC", help="zone of the stored time text")
+    streams["ingest"].add_argument("--zone", type=_zone, default="UTC", help="zone of stored times")
     streams["device-table"].add_argument("--mapping", type=Path, help="JSON file with a mapping")
 
     catch_up = add("catch-up", _catch_up, "topic", "saved_offsets", "reader", "store")
@@ -142,6 +151,12 @@ def _add_stream_options(command: ArgumentParser, job: Job) -> None:
     command.set_defaults(interval=signature(job).parameters["interval"].default)
 
 
+def _zone(name: str) -> str:
+    if name != "UTC" and name not in available_timezones():
+        raise ArgumentTypeError(f"unknown time zone {name}")
+    return name
+
+
 def _stream(job: Job, inputs: Sequence[str], spark: SparkSession, args: Namespace) -> Outcome:
     streams = [
         stream_files(spark, args.readings, READINGS)
@@ -204,14 +219,14 @@ def _load(spark: SparkSession, args: Namespace) -> None:
 def _upsert(spark: SparkSession, args: Namespace) -> DataFrame:
     """Merge typed readings into a text store, and count the rows by outcome."""
     readings = spark.read.schema(READINGS).parquet(args.readings)
-    merged = maintenance.upsert_readings(readings, KeyedTable.open(spark, args.store))
+    merged = maintenance.upsert_readings(readings, open_text_store(spark, args.store))
     return merged.groupBy("outcome").count()
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> DataFrame:
     """Insert a topic's readings that a text store lacks."""
     decoded = decode_readings(extract_payload(open_topic(args.topic).read(spark)))
-    return maintenance.backfill(decoded, KeyedTable.open(spark, args.store))
+    return maintenance.backfill(decoded, open_text_store(spark, args.store))
 
 
 def _reconcile(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -233,14 +248,14 @@ def _replay_quarantine(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _migrate_times(spark: SparkSession, args: Namespace) -> None:
     """Rewrite a text store's local times into the pattern with an offset."""
-    store = KeyedTable.open(spark, args.store)
+    store = open_text_store(spark, args.store)
     read_at = store.progress
     store.rewrite(maintenance.migrate_time_text(store.read()), read_at)
 
 
 def _expire(spark: SparkSession, args: Namespace) -> DataFrame:
     """Replace a text store's old rows by daily summaries."""
-    return maintenance.expire_rows(KeyedTable.open(spark, args.store), args.before)
+    return maintenance.expire_rows(open_text_store(spark, args.store), args.before)
 
 
 def _bulk_load(spark: SparkSession, args: Namespace) -> None:

@@ -13,8 +13,8 @@ from heatledger.sources.workspace import materialize
 
 CELL = ("row_key", "col_family", "qualifier")
 
-# The borders of key ranges are placed with a sample of one to two times this many keys. A range's
-# share then errs by about 0.3% of all keys.
+# The borders of key ranges are placed with a sample of about this many keys. A range's share then
+# errs by about 0.3% of all keys.
 BORDER_SAMPLE = 20_000
 
 
@@ -79,7 +79,6 @@ def write_bulk_load(stored_rows: DataFrame, path: str, ranges: int = 5) -> DataF
 def _borders(rows: DataFrame, ranges: int) -> list[str]:
     """The first key of each range but the first. Python orders text as its UTF-8 bytes are."""
     all_keys = materialize(rows.select("row_key"), "row-keys")
-    one_in = max(1, all_keys.count() // BORDER_SAMPLE)
-    drawn = all_keys.where(f"pmod(xxhash64(row_key), {one_in}) = 0")
+    drawn = all_keys.sample(BORDER_SAMPLE / max(BORDER_SAMPLE, all_keys.count()), seed=0)
     keys = sorted(drawn.toArrow()["row_key"].to_pylist())
     return [keys[len(keys) * i // ranges] for i in range(1, ranges)] if keys else []

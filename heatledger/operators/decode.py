@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from heatledger.functions.json_tokens import (
@@ -142,6 +143,11 @@ def rejected(decoded: DataFrame) -> DataFrame:
     return decoded.where("reason IS NOT NULL").drop(*READING_FIELDS)
 
 
+def without_accepted_text(decoded: DataFrame) -> DataFrame:
+    """Keep ``raw_value`` only for the quarantine, for jobs that have no other use for it."""
+    return decoded.withColumn("raw_value", F.expr("if(reason IS NULL, NULL, raw_value)"))
+
+
 def _derive(rows: DataFrame, *steps: Mapping[str, str], result: Mapping[str, str]) -> DataFrame:
     """Add the ``result`` columns, worked out through steps of helper columns that are not kept.
 

@@ -1,8 +1,8 @@
 """How closely the hourly highs of devices at the same place move together.
 
-The answer has a row per pair of neighbours, so it grows with the square of a place's devices. The
-shuffles do not: a crowded place is dealt into small teams, and each task compares two teams and
-writes only the pairs that qualify. No row ever stands for a pair *and* an hour.
+The pairwise answer has a row per pair of neighbours, so it grows with the square of a place's
+devices. The shuffles do not: a crowded place is dealt into small teams, and each task compares two
+teams and writes only the pairs that qualify. No row ever stands for a pair *and* an hour.
 """
 
 from __future__ import annotations
@@ -33,9 +33,7 @@ def neighbour_correlation(
         return _compare(meeting.sort_by("device_id"), min_hours)
 
     devices = (
-        with_hour(points)
-        .groupBy("device_id", "hour_s")
-        .agg(*named(high="max(temperature)"))
+        _hourly_highs(points)
         .groupBy("device_id")
         .agg(*named(hours="collect_list(struct(hour_s, high))"))
         .where(f"size(hours) >= {min_hours}")
@@ -58,6 +56,35 @@ def neighbour_correlation(
     )
 
 
+def neighbour_deviation(points: DataFrame, min_hours: int = 12) -> DataFrame:
+    """Each device's hourly highs against the mean of its neighbours' in the same hours.
+
+    This finds miscalibrated sensors with one row per device, at a cost that is linear however
+    crowded a place is: the neighbours' mean is the place's total less the device's own share.
+    """
+    place_hour = ["home", "hour_s"]
+    highs = _hourly_highs(points).join(homes(points), "device_id")
+    places = highs.groupBy(*place_hour).agg(*named(total="sum(high)", devices="count(*)"))
+    spread = "stddev_pop(high) * stddev_pop(others)"
+    return (
+        join_skewed(highs, places.where("devices > 1"), place_hour, "inner")
+        .selectExpr("device_id", "home.*", "high", "(total - high) / (devices - 1) AS others")
+        .groupBy("device_id", "latitude", "longitude")
+        .agg(
+            *named(
+                shared_hours="count(*)",
+                mean_difference="avg(high - others)",
+                correlation=f"try_divide(covar_pop(high, others), {spread})",
+            )
+        )
+        .where(f"shared_hours >= {min_hours}")
+    )
+
+
+def _hourly_highs(points: DataFrame) -> DataFrame:
+    return with_hour(points).groupBy("device_id", "hour_s").agg(*named(high="max(temperature)"))
+
+
 def _compare(meeting: pa.Table, min_hours: int) -> pa.Table:
     """The qualifying pairs between two teams, or within one. Devices come ordered by id."""
     highs = _hour_matrix(meeting["hours"].combine_chunks())

@@ -10,7 +10,7 @@ from heatledger.operators.skew import broadcast_if_small, join_skewed, lane, ove
 from heatledger.schemas import POSITION
 
 # A partition is cut into blocks of 2 ** BLOCK_BITS offsets, which bounds the messages in each.
-BLOCK_BITS = 18
+BLOCK_BITS = 16
 
 
 def end_offsets(messages: DataFrame) -> DataFrame:

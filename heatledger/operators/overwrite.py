@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import IntegralType
 
 from heatledger.functions.sql_text import named
 
@@ -19,9 +20,10 @@ def last_write_wins(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
     values = [name for name in rows.columns if name not in keys]
     if not values or not order:
         return rows.distinct()
-    if len(order) == 1:
-        # A single number keeps the aggregation in a hash table, with no sort.
-        latest = {name: f"max_by(`{name}`, `{order[0]}`)" for name in values}
+    if len(order) == 1 and isinstance(rows.schema[order[0]].dataType, IntegralType):
+        # A single number lets the aggregation stay in a hash table, with no sort.
+        number = f"coalesce(`{order[0]}`, {-(2**63)}L)"
+        latest = {name: f"max_by(`{name}`, {number})" for name in values}
         return rows.groupBy(*keys).agg(*named(**latest)).select(rows.columns)
     key_list = ", ".join(f"`{name}`" for name in keys)
     newest_first = ", ".join(f"`{name}` DESC" for name in order)

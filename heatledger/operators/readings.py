@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from heatledger.functions.sql_text import named
 from heatledger.functions.times import calendar_epoch
+from heatledger.operators.overwrite import last_write_wins
 from heatledger.operators.rows import flatten_readings
 from heatledger.schemas import DEVICE_SECOND
 
@@ -26,6 +27,12 @@ def latest_per_device(readings: DataFrame) -> DataFrame:
     )
 
 
+def without_superseded(readings: DataFrame) -> DataFrame:
+    """Each named device's last reading, and all readings whose device id is null or empty."""
+    latest = last_write_wins(readings.where("device_id != ''"), ["device_id"], ["reading_id"])
+    return latest.union(readings.where("device_id IS NULL OR device_id = ''"))
+
+
 def overwrite_loss(readings: DataFrame) -> DataFrame:
     """Per device, how many readings are overwritten and whether that hides its peak."""
     return (

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from heatledger.plans.inputs import caught_up, envelope_topic, flat_topic
+from heatledger.plans.readings import LATEST_PER_DEVICE_SQL
 from heatledger.plans.shared_sql import (
     ENVELOPED,
     FLAT,
@@ -15,6 +16,14 @@ from heatledger.sources.tables import stream_input
 from heatledger.streaming import alerts, summaries
 
 
+def stream_latest_per_device(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each device's last reading to arrive, kept current by a streaming aggregation."""
+    return caught_up(summaries.latest_readings, _readings(spark, data_dir))
+
+
+STREAM_LATEST_PER_DEVICE_SQL = LATEST_PER_DEVICE_SQL
+
+
 def stream_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily counts and highs per device, corrected for overwrites and late readings."""
     return caught_up(summaries.daily_summary, flat_topic(data_dir).stream(spark))

@@ -74,7 +74,7 @@ def neighbour_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighbours.neighbour_correlation(read_points(spark, data_dir))
 
 
-NEIGHBOUR_CORRELATION_SQL = f"""WITH {POINTS},
+_HOURLY_HIGHS = f"""{POINTS},
 homes AS (
     SELECT device_id, latitude, longitude FROM points
     WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180 GROUP BY 1, 2, 3
@@ -84,10 +84,28 @@ highs AS (
     SELECT * FROM homes JOIN (
         SELECT device_id, {multiple_below("epoch_s", 3600)} AS hour_s,
                CAST(max(temperature) AS BIGINT) AS high
-        FROM points GROUP BY ALL) USING (device_id))
+        FROM points GROUP BY ALL) USING (device_id))"""
+
+NEIGHBOUR_CORRELATION_SQL = f"""WITH {_HOURLY_HIGHS}
 SELECT a.device_id AS device_a, b.device_id AS device_b, count(*) AS shared_hours,
        avg(a.high - b.high) AS mean_difference,
        if(min(a.high) < max(a.high) AND min(b.high) < max(b.high), corr(a.high, b.high), NULL)
            AS correlation
 FROM highs a JOIN highs b USING (latitude, longitude, hour_s)
 WHERE a.device_id < b.device_id GROUP BY 1, 2 HAVING count(*) >= 12"""
+
+
+def neighbour_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each device's hourly highs are from the mean of its neighbours'."""
+    return neighbours.neighbour_deviation(read_points(spark, data_dir))
+
+
+NEIGHBOUR_DEVIATION_SQL = f"""WITH {_HOURLY_HIGHS},
+compared AS (
+    SELECT a.*, avg(b.high) AS others FROM highs a JOIN highs b USING (latitude, longitude, hour_s)
+    WHERE a.device_id != b.device_id GROUP BY ALL)
+SELECT device_id, latitude, longitude, count(*) AS shared_hours,
+       avg(high - others) AS mean_difference,
+       if(min(high) < max(high) AND min(others) < max(others), corr(high, others), NULL)
+           AS correlation
+FROM compared GROUP BY 1, 2, 3 HAVING count(*) >= 12"""

@@ -164,8 +164,9 @@ FROM marked GROUP BY device_id"""
 
 def write_mapped(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each device's last reading to a table with column families, through a mapping."""
+    worth_encoding = readings.without_superseded(_readings(spark, data_dir))
     return mapped_table.write_mapped(
-        flatten_readings(spark, data_dir),
+        rows.flatten_readings(rows.with_raw_value(worth_encoding)),
         mapped_table.device_mapping("epoch_s", "bigint"),
         f"{work_folder(spark, 'write-mapped')}/devices",
         version=["reading_id"],

@@ -75,12 +75,12 @@ class KeyedTable:
             raise ValueError(f"{path} holds a table of another layout: {stored}")
 
     @classmethod
-    def open(cls, spark: SparkSession, path: str) -> KeyedTable:
-        """An existing table, whatever its layout."""
+    def open(cls, spark: SparkSession, path: str, layout: Layout | None = None) -> KeyedTable:
+        """An existing table, which must have the given layout if there is one."""
         folder = Folder(spark, path)
         if not folder.has(_LAYOUT_FILE):
             raise FileNotFoundError(f"no keyed table at {path}")
-        return cls(spark, path, Layout(**json.loads(folder.read_text(_LAYOUT_FILE))))
+        return cls(spark, path, layout or Layout(**json.loads(folder.read_text(_LAYOUT_FILE))))
 
     @property
     def progress(self) -> Progress:

@@ -50,9 +50,14 @@ def load_text_store(stored_rows: DataFrame, path: str) -> KeyedTable:
     return store
 
 
+def open_text_store(spark: SparkSession, path: str) -> KeyedTable:
+    """An existing text store. Any other table, or none, is an error."""
+    return KeyedTable.open(spark, path, TEXT_STORE)
+
+
 def read_text_store(spark: SparkSession, path: str) -> DataFrame:
     """The text store as analysts see it, without the bookkeeping columns."""
-    return KeyedTable.open(spark, path).read().select(*TEXT_COLUMNS)
+    return open_text_store(spark, path).read().select(*TEXT_COLUMNS)
 
 
 def open_quarantine(spark: SparkSession, table: str) -> KeyedTable:

@@ -7,6 +7,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from heatledger import schemas
+from heatledger.sources.files import Folder
 
 BATCH_BYTES_PER_CORE = 64 * 2**20
 
@@ -39,6 +40,8 @@ def stream_files(
     spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Parquet files as a stream. None is skipped for its age, and a backlog comes in portions."""
+    if not Folder(spark, path).has():
+        raise FileNotFoundError(f"nothing to stream at {path}")
     reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if files_per_batch:
         reader.option("maxFilesPerTrigger", files_per_batch)

@@ -3,12 +3,18 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from heatledger.sources.files import Folder
 from heatledger.sources.tables import write_table
 
+_short_lived: ContextVar[list[str]] = ContextVar("short_lived")
+
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A new path that all executors can reach and that outlives any one of them."""
@@ -17,7 +23,23 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Write an intermediate result and read it back, which cuts its lineage durably."""
-    return write_table(rows, work_folder(rows.sparkSession, purpose))
+    path = work_folder(rows.sparkSession, purpose)
+    _short_lived.get([]).append(path)
+    return write_table(rows, path)
+
+
+@contextmanager
+def short_lived_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end of the block, the tables that :func:`materialize` made within it."""
+    made: list[str] = []
+    token = _short_lived.set(made)
+    try:
+        yield
+    finally:
+        _short_lived.reset(token)
+        for path in made:
+            root, _, name = path.rpartition("/")
+            Folder(spark, root).remove(name)
 
 
 def _shared_root(spark: SparkSession) -> str:

@@ -125,8 +125,7 @@ def silent_devices(
             spans.upsert(episodes.hearing_spans(widened), unique=True)
         devices = spans.last_written().select("device_id")
         if before is not None:
-            run_out = f"unix_micros(last_at) + {episodes.SILENCE_MICROS} BETWEEN {before} AND {now}"
-            devices = devices.union(spans.read().where(run_out).select("device_id"))
+            devices = devices.union(episodes.running_out(spans.read(), before, now))
         devices = devices.distinct()
         result.replace_groups(devices, episodes.silences(spans.lookup(devices), now))
         clock.upsert(spark.sql(f"SELECT 'latest_arrival' AS name, {now}L AS micros"), unique=True)

@@ -20,7 +20,13 @@ from heatledger.sources.catalog import register_readings
 from heatledger.sources.files import beside
 from heatledger.sources.keyed_table import KeyedTable, Layout
 from heatledger.sources.mapped_table import MappedTable, TableMapping, device_mapping
-from heatledger.sources.stores import ARRIVAL_COLUMNS, TEXT_STORE, TYPED_STORE, open_quarantine
+from heatledger.sources.stores import (
+    ARRIVAL_COLUMNS,
+    TEXT_STORE,
+    TYPED_STORE,
+    open_quarantine,
+    open_text_store,
+)
 from heatledger.sources.topics import Topic
 from heatledger.streaming.runner import cached, start, start_with_quarantine, store_or_quarantine
 
@@ -83,7 +89,7 @@ def catch_up_ingest(
     After each write the new positions also go to ``<store>_progress``, for monitoring.
     """
     spark = saved_offsets.sparkSession
-    table = KeyedTable(spark, store, TEXT_STORE)
+    table = open_text_store(spark, store)
     quarantine = open_quarantine(spark, store)
     progress = KeyedTable(spark, beside(store, "progress"), PROGRESS)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from heatledger.functions.times import utc_day
-from heatledger.operators.decode import decode_enveloped, extract_payload
+from heatledger.operators.decode import decode_enveloped, extract_payload, without_accepted_text
 from heatledger.operators.rows import encode_readings, with_arrival_day
 from heatledger.operators.traffic import RETRY_WINDOW_S, first_sendings, with_retry_slot
 from heatledger.schemas import ARRIVAL_ORDER, POSITION
@@ -103,7 +103,7 @@ def bridge_envelopes(
     def write(readings: DataFrame) -> None:
         forward(encode_readings(readings.selectExpr("*", coords), keep=ARRIVAL_ORDER))
 
-    decoded = decode_enveloped(extract_payload(envelope_messages))
+    decoded = without_accepted_text(decode_enveloped(extract_payload(envelope_messages)))
     return start_with_quarantine(decoded, write, "bridge", checkpoint, checkpoint, interval)
 
 

@@ -4,16 +4,16 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Callable, Iterator
-from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
-from pyspark import inheritable_thread_target
+from pyspark import InheritableThread
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from heatledger.operators.decode import accepted
 from heatledger.sources.keyed_table import KeyedTable
 from heatledger.sources.stores import open_quarantine, quarantine_rejected
+from heatledger.sources.workspace import short_lived_tables
 
 DEFAULT_INTERVAL = "1 minute"
 
@@ -28,12 +28,14 @@ def start(
     def on_batch(batch: DataFrame, _: int) -> None:
         # A batch is cached only briefly. The setting stays within the stream's own session.
         batch.sparkSession.conf.set("spark.sql.inMemoryColumnarStorage.compressed", "false")
-        write(batch)
+        with short_lived_tables(batch.sparkSession):
+            write(batch)
 
     trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
     return (
         stream.writeStream.queryName(f"{name}-{zlib.crc32(checkpoint.encode()):08x}")
         .option("checkpointLocation", checkpoint)
+        .outputMode("update")
         .foreachBatch(on_batch)
         .trigger(**trigger)
         .start()
@@ -53,14 +55,28 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 @contextmanager
 def meanwhile(spark: SparkSession, write: Callable[..., object], *args: object) -> Iterator[None]:
     """Run a write alongside the block, which must not depend on it, and wait for both."""
-    with ThreadPoolExecutor(max_workers=1) as pool:
-        running = pool.submit(inheritable_thread_target(spark)(write), *args)
+    failures: list[BaseException] = []
+
+    def guarded() -> None:
+        try:
+            write(*args)
+        except BaseException as failure:
+            failures.append(failure)
+
+    thread = InheritableThread(guarded, session=spark)
+    thread.start()
+    try:
         yield
-    running.result()
+    finally:
+        thread.join()
+    if failures:
+        raise failures[0]
 
 
 def store_or_quarantine(decoded: DataFrame, write: BatchWriter, quarantine: KeyedTable) -> None:
-    """Call ``write`` on the accepted messages, and put the others into the quarantine."""
+    """Call ``write`` on the accepted messages of a cached batch, and quarantine the others."""
+    # Fills the cache, or the two writes could each decode a partition on different executors.
+    decoded.count()
     with meanwhile(decoded.sparkSession, quarantine_rejected, decoded, quarantine):
         write(accepted(decoded))
 

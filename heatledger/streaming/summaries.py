@@ -1,11 +1,13 @@
 """Jobs that keep aggregates current, correcting them for overwrites and late readings.
 
-A maximum cannot be taken back, so each job keeps the winning reading of every device and second in
-``<table>_seconds`` and aggregates the touched groups again from there.
+A maximum cannot be taken back, so those jobs keep the winning reading of every device and second in
+``<table>_seconds`` and aggregate the touched groups again from there.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,9 +15,15 @@ from heatledger.functions.geo import on_globe
 from heatledger.functions.numbers import floor_to
 from heatledger.functions.sql_text import named
 from heatledger.functions.times import HOUR_S, epoch_of, utc_day
-from heatledger.operators.decode import accepted, decode_readings, extract_payload
+from heatledger.operators.decode import (
+    accepted,
+    decode_readings,
+    extract_payload,
+    without_accepted_text,
+)
 from heatledger.operators.matching import decode_both, match_formats
 from heatledger.operators.points import dated_readings, with_hour
+from heatledger.operators.readings import latest_per_device
 from heatledger.operators.rows import with_day
 from heatledger.schemas import ARRIVAL_ORDER, DEVICE_DAY, DEVICE_SECOND, POSITION
 from heatledger.sources.files import beside
@@ -32,6 +40,11 @@ SLIDE_S = 900
 _SECOND = "device_id string, epoch_s bigint, temperature int, reading_day date"
 _PLACE = ("latitude", "longitude")
 
+LATEST_READINGS = Layout(
+    "device_id string, reading_id bigint, temperature int, latitude bigint, longitude bigint, "
+    "epoch_s bigint, newest_epoch_s bigint, stale boolean",
+    key=["device_id"],
+)
 DAILY_SUMMARY = Layout(
     "device_id string, reading_day date, data_points bigint, max_temperature int",
     key=DEVICE_DAY,
@@ -83,6 +96,18 @@ _BOTH_TOPICS = Layout(
 )
 
 
+def latest_readings(
+    readings: DataFrame, table: str, checkpoint: str, interval: str | None = DEFAULT_INTERVAL
+) -> StreamingQuery:
+    """Keep each device's last reading to arrive.
+
+    This state is one row per device and never needs correcting, so Spark's state store holds it.
+    """
+    latest = KeyedTable(readings.sparkSession, table, LATEST_READINGS)
+    write = partial(latest.upsert, unique=True)
+    return start(latest_per_device(readings), write, "latest-readings", checkpoint, interval)
+
+
 def daily_summary(
     messages: DataFrame, table: str, checkpoint: str, interval: str | None = DEFAULT_INTERVAL
 ) -> StreamingQuery:
@@ -96,7 +121,7 @@ def daily_summary(
         figures = named(data_points="count(*)", max_temperature="max(temperature)")
         summary.upsert(current.groupBy(*DEVICE_DAY).agg(*figures), unique=True)
 
-    decoded = decode_readings(extract_payload(messages))
+    decoded = without_accepted_text(decode_readings(extract_payload(messages)))
     return start_with_quarantine(decoded, write, "daily-summary", table, checkpoint, interval)
 
 

@@ -29,6 +29,12 @@ def test_batch_intervals(words, interval):
     assert args.interval == interval
 
 
+def test_an_unknown_zone_is_refused_before_the_stream_starts(capsys):
+    with pytest.raises(SystemExit):
+        main(["ingest", "in", "out", "--checkpoint", "c", "--zone", "Mars/Olympus"])
+    assert "unknown time zone Mars/Olympus" in capsys.readouterr().err
+
+
 def test_help_names_every_job():
     text = build_parser().format_help()
     assert all(name in text for name in STREAM_JOBS)

@@ -234,7 +234,8 @@ def test_filters_on_decoded_columns_do_not_repeat_the_parsing(spark, odd_dir):
 def test_census_of_awkward_members(spark):
     deep = '{"n":' * 60 + "1" + "}" * 60
     texts = [
-        f'{{"a.b":1,a:{{b:2}},"s":"{{}}","w":1{"0" * 50}.0,"f":1.{"0" * 50}1,"r":{{"x":1}},"r":null}}',
+        f'{{"a.b":1,a:{{b:2}},"s":"{{}}","w":1{"0" * 50}.0,'
+        f'"f":1.{"0" * 50}1,"r":{{"x":1}},"r":null}}',
         """{'w':1.5e1,"f":15e-1,"":{"":true},":":"12","l":[{"inner":1}]}""",
         deep,
         message() + "}",

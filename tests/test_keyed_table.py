@@ -31,6 +31,7 @@ def test_the_greatest_version_wins_and_then_the_last_write(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), VERSIONED)
     assert table.is_new and table.read().collect() == []
     table.upsert(rows_of(spark, ("a", 2, "new"), ("a", 1, "old"), ("b", 1, "x"), ("c", None, "x")))
+    assert_same_rows(table.read(), dated([("a", 2, "new"), ("b", 1, "x"), ("c", None, "x")]))
     table.upsert(rows_of(spark, ("a", 1, "replay"), ("b", 1, None), ("c", 0, "y"), ("d", 0, "z")))
     expected = [("a", 2, "new"), ("b", 1, None), ("c", 0, "y"), ("d", 0, "z")]
     assert_same_rows(KeyedTable.open(spark, str(tmp_path)).read(), dated(expected))

@@ -1,13 +1,15 @@
 """Properties of the physical plans, and of the working folders, that matter on a cluster."""
 
 import re
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlsplit
 
 import pytest
 
 from heatledger.operators import skew
 from heatledger.plans import all_queries
-from heatledger.sources.workspace import work_folder
+from heatledger.sources.workspace import materialize, short_lived_tables, work_folder
 from tests.support import plan_of, settings
 
 QUERIES = all_queries()
@@ -88,6 +90,14 @@ def test_only_a_counted_few_rows_are_broadcast(spark, monkeypatch):
             assert ("Broadcast" in plan_of(joined)) == expected
 
 
+def test_short_lived_tables_are_removed_and_others_stay(spark):
+    lasting = materialize(spark.range(3), "lasting")
+    with short_lived_tables(spark):
+        passing = Path(urlsplit(materialize(spark.range(3), "passing").inputFiles()[0]).path)
+        assert passing.exists()
+    assert not passing.parent.exists() and lasting.count() == 3
+
+
 def session_on(master, **conf):
     """A made-up stand-in for a session, since the tests have no cluster."""
     chosen = []

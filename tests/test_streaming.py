@@ -31,6 +31,7 @@ STREAMS = {
     "stream_both_formats": 2,
     "stream_bridge_envelopes": 3,
     "stream_drop_retries": 2,
+    "stream_latest_per_device": 1,
     "stream_daily_summary": 3,
     "stream_hourly_close": 4,
     "stream_sliding_windows": 3,
