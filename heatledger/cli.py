@@ -249,8 +249,7 @@ def _replay_quarantine(spark: SparkSession, args: Namespace) -> DataFrame:
 def _migrate_times(spark: SparkSession, args: Namespace) -> None:
     """Rewrite a text store's local times into the pattern with an offset."""
     store = open_text_store(spark, args.store)
-    read_at = store.progress
-    store.rewrite(maintenance.migrate_time_text(store.read()), read_at)
+    store.upsert(maintenance.migrate_time_text(store.read()).where("migrated"), unique=True)
 
 
 def _expire(spark: SparkSession, args: Namespace) -> DataFrame:

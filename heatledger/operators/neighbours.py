@@ -1,8 +1,9 @@
 """How closely the hourly highs of devices at the same place move together.
 
 The pairwise answer has a row per pair of neighbours, so it grows with the square of a place's
-devices. The shuffles do not: a crowded place is dealt into small teams, and each task compares two
-teams and writes only the pairs that qualify. No row ever stands for a pair *and* an hour.
+devices; for crowded places prefer :func:`neighbour_deviation`. No task grows that way: a place is
+dealt into teams of bounded size, and each task compares two teams and writes only the pairs that
+qualify. No row ever stands for a pair *and* an hour.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from heatledger.operators.points import homes, with_hour
 from heatledger.operators.skew import join_skewed
 from heatledger.sources.workspace import materialize
 
-TEAM_SIZE = 128
+TEAM_SIZE = 512
 
 _PAIRS = (
     "device_a string, device_b string, shared_hours bigint, mean_difference double, "

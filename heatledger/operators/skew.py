@@ -42,6 +42,8 @@ def join_skewed(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     the hot partitions, but only if both sides come straight from a shuffle and no later step relies
     on the join's partitioning. An extra join column, which nothing else knows, guarantees both.
     """
+    if any(dict(rows.dtypes)[key] != dict(lookup.dtypes)[key] for key in keys):
+        raise TypeError(f"{', '.join(keys)} must have the same types on both sides to hash alike")
     own_key = F.expr(f"xxhash64({', '.join(keys)})")
     left, right = rows.withColumn("_hash", own_key), lookup.withColumn("_hash", own_key)
     return left.join(right, ["_hash", *keys], how).drop("_hash")

@@ -12,10 +12,10 @@ from heatledger.sources.tables import read_input, write_table
 from heatledger.sources.workspace import work_folder
 
 REPORT_DAY = date(2020, 4, 4)
-STORE_NAME = "readings"
+STORE_NAME = "stored_readings"
 
 
-def register_readings(spark: SparkSession, data_dir: str, name: str = STORE_NAME) -> DataFrame:
+def register_readings(spark: SparkSession, data_dir: str, name: str = "cell_readings") -> DataFrame:
     """Expose the cell store to SQL with one row per key, and select all of it."""
     return catalog.register_cells(read_input(spark, data_dir, "stored_cells"), name)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Iterator
 from contextlib import contextmanager, redirect_stdout
 from io import StringIO
@@ -13,9 +14,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from heatledger.operators.points import points
+from heatledger.plans import all_queries
 from heatledger.sources.tables import INPUT_SCHEMAS
 from tests.odd_tables import arrow_table
 
+QUERIES = all_queries()
+SQL = {
+    name: sql
+    for name, query in QUERIES.items()
+    if (sql := getattr(sys.modules[query.__module__], f"{name.upper()}_SQL", None))
+}
+
 
 def frame(spark: SparkSession, table: str, rows: list[tuple]) -> DataFrame:
     """Rows of the named input table."""
@@ -70,8 +79,8 @@ def tuples(result: DataFrame | pa.Table | list) -> list[tuple]:
 
 def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
     """Both hold the same rows, as often, and under the same column names if they have any."""
-    if isinstance(actual, DataFrame) and isinstance(expected, pa.Table):
-        assert actual.columns == expected.column_names
+    if isinstance(expected, pa.Table):
+        assert actual.schema.names == expected.schema.names
     actual, expected = tuples(actual), tuples(expected)
     for got, wanted in zip(actual, expected):
         assert got == wanted or _close(got, wanted, tolerance), f"{got} != {wanted}"

@@ -17,8 +17,7 @@ from heatledger.operators.simplify import simplify_series
 from heatledger.operators.skew import runs
 from heatledger.plans.inputs import read_points
 from tests.odd_tables import APRIL_4, DEVICES, INT_MAX, add_file
-from tests.support import assert_same_rows, duck, points_from, series_of, settings
-from tests.test_queries_against_sql import SQL, check
+from tests.support import QUERIES, SQL, assert_same_rows, duck, points_from, series_of, settings
 
 
 @pytest.fixture(scope="module")
@@ -130,7 +129,7 @@ def test_keys_that_span_many_slices(spark, odd_dir, name):
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
     with settings(spark, many_slices):
-        check(spark, name, odd_dir)
+        assert_same_rows(QUERIES[name](spark, odd_dir), duck(odd_dir, SQL[name]))
 
 
 @pytest.mark.parametrize("team_size", [1, 3])

@@ -1,41 +1,45 @@
 """Every query that has SQL beside it returns what that SQL does."""
 
-import sys
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from heatledger.plans import all_queries
 from tests.odd_tables import COLUMNS, add_file
-from tests.support import assert_same_rows, duck
-
-QUERIES = all_queries()
-SQL = {
-    name: sql
-    for name, query in QUERIES.items()
-    if (sql := getattr(sys.modules[query.__module__], f"{name.upper()}_SQL", None))
-}
+from tests.support import QUERIES, SQL, assert_same_rows, duck
 
 # Distances are computed by different formulas on the two sides; they agree to a millimetre.
 TOLERANCE = {"distance_travelled": 1e-6}
 
 
-def check(spark, name, data_dir):
-    result = QUERIES[name](spark, data_dir)
-    assert_same_rows(result, duck(data_dir, SQL[name]), TOLERANCE.get(name, 1e-9))
+@pytest.fixture(scope="module")
+def folders(odd_dir, sample_dir, tmp_path_factory):
+    empty = tmp_path_factory.mktemp("empty")
+    for table in COLUMNS:
+        add_file(empty, table, [])
+    return {"odd": odd_dir, "sample": sample_dir, "empty": str(empty)}
 
 
-@pytest.mark.parametrize("name", SQL)
-def test_on_odd_tables(spark, odd_dir, name):
-    check(spark, name, odd_dir)
+@pytest.fixture(scope="module")
+def running(spark, folders, request):
+    """The selected queries, several at a time: on small tables each leaves most cores idle."""
+
+    def run(name, tables):
+        return QUERIES[name](spark.newSession(), folders[tables]).toArrow()
+
+    selected = [i.callspec.params for i in request.session.items if i.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", SQL)
-def test_on_sample_tables(spark, sample_dir, name):
-    check(spark, name, sample_dir)
+@pytest.mark.parametrize("tables", ["odd", "sample"])
+def test_the_result_is_what_its_sql_states(running, folders, name, tables):
+    result = running[name, tables].result()
+    assert_same_rows(result, duck(folders[tables], SQL[name]), TOLERANCE.get(name, 1e-9))
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables_give_no_rows(spark, tmp_path, name):
-    for table in COLUMNS:
-        add_file(tmp_path, table, [])
-    assert QUERIES[name](spark, str(tmp_path)).collect() == []
+@pytest.mark.parametrize("tables", ["empty"])
+def test_no_input_gives_no_rows(running, name, tables):
+    assert running[name, tables].result().num_rows == 0

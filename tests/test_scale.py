@@ -8,11 +8,8 @@ from urllib.parse import urlsplit
 import pytest
 
 from heatledger.operators import skew
-from heatledger.plans import all_queries
 from heatledger.sources.workspace import materialize, short_lived_tables, work_folder
-from tests.support import plan_of, settings
-
-QUERIES = all_queries()
+from tests.support import QUERIES, plan_of, settings
 
 
 @pytest.mark.parametrize(
@@ -82,6 +79,11 @@ def test_a_semi_join_is_exact_however_full_its_bitmap_is(spark, monkeypatch, wor
     assert sorted(row.id for row in found.collect()) == list(range(-2998, 3000, 7))
 
 
+def test_keys_that_would_hash_differently_are_refused(spark):
+    with pytest.raises(TypeError, match="same types"):
+        skew.semi_join(spark.range(3), spark.range(3).selectExpr("int(id)"))
+
+
 def test_only_a_counted_few_rows_are_broadcast(spark, monkeypatch):
     monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 5)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):

@@ -18,8 +18,7 @@ from heatledger.sources.keyed_table import KeyedTable
 from heatledger.sources.topics import FolderTopic
 from heatledger.streaming import alerts, ingest, relays, runner, summaries
 from tests.odd_tables import APRIL_4, FILES, add_file, flat_message
-from tests.support import assert_same_rows, duck, tuples
-from tests.test_queries_against_sql import QUERIES, SQL
+from tests.support import QUERIES, SQL, assert_same_rows, duck, tuples
 
 # Query -> how many writes its job makes for each batch.
 STREAMS = {
