@@ -1,4 +1,4 @@
-"""Batch jobs that change a store: load, correct, backfill, migrate, expire and recover.
+"""Batch jobs that change a store: correct, backfill, migrate, expire and recover.
 
 Each can be run again after a failure, or after a success, and leaves the same tables.
 """
@@ -6,6 +6,7 @@ Each can be run again after a failure, or after a success, and leaves the same t
 from __future__ import annotations
 
 from datetime import date
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +25,6 @@ from heatledger.operators.rows import (
     KEY_SUFFIX,
     flatten_readings,
     from_text_rows,
-    to_text_rows,
     with_raw_value,
     with_row_key,
 )
@@ -32,7 +32,7 @@ from heatledger.operators.skew import semi_join
 from heatledger.schemas import ARRIVAL_ORDER, DEVICE_DAY, DEVICE_SECOND, READINGS, TEXT_COLUMNS
 from heatledger.sources.files import beside
 from heatledger.sources.keyed_table import KeyedTable, Layout
-from heatledger.sources.stores import ARRIVAL_COLUMNS
+from heatledger.sources.stores import ARRIVAL_COLUMNS, as_stored
 from heatledger.sources.workspace import materialize
 
 MAX_OFFSET_S = 18 * 3600
@@ -54,8 +54,6 @@ RECOVERED_READINGS = Layout(
     version=ARRIVAL_ORDER,
 )
 
-_STORE_KEY = ["key_day", "row_key"]
-
 
 def upsert_readings(readings: DataFrame, store: KeyedTable) -> DataFrame:
     """Merge typed readings into a text store; return it with what happened to each row.
@@ -74,22 +72,17 @@ def upsert_readings(readings: DataFrame, store: KeyedTable) -> DataFrame:
 
     usable = judged.where("reason IS NULL").selectExpr("*", "coalesce(epoch_s, 0) AS second")
     latest = with_raw_value(last_write_wins(usable, ["device_id", "second"], ["reading_id"]))
-    rows = to_text_rows(flatten_readings(latest).fillna(0, ["temperature", "epoch_s"]))
+    this_run = f"upsert-{uuid4().hex}"
+    rows = as_stored(flatten_readings(latest).fillna(0, ["temperature", "epoch_s"]), this_run)
+
     days = usable.selectExpr(f"{utc_day('second')} AS key_day")
-    replaced = store.lookup(days).select(*_STORE_KEY, *ARRIVAL_ORDER, "revision")
-    revised = (
-        rows.drop("revision")
-        .join(replaced, _STORE_KEY, "left")
-        .withColumn("revision", F.expr("coalesce(revision + 1, 0)"))
-    )
-    store.upsert(revised, unique=True)
-    outcomes = store.last_written().selectExpr(
-        *_STORE_KEY, "if(revision = 0, 'inserted', 'replaced') AS outcome"
-    )
-    return (
-        store.read()
-        .join(outcomes, _STORE_KEY, "left")
-        .selectExpr(*TEXT_COLUMNS, "coalesce(outcome, 'kept') AS outcome")
+    replaced = store.lookup(days).selectExpr("row_key", *ARRIVAL_ORDER, "revision AS former")
+    revised = rows.join(replaced, "row_key", "left")
+    store.upsert(revised.withColumn("revision", F.expr("coalesce(former + 1, 0)")), unique=True)
+    return store.read().selectExpr(
+        *TEXT_COLUMNS,
+        f"""CASE WHEN written_by != '{this_run}' THEN 'kept'
+            WHEN revision = 0 THEN 'inserted' ELSE 'replaced' END AS outcome""",
     )
 
 
@@ -97,7 +90,7 @@ def backfill(decoded: DataFrame, store: KeyedTable) -> DataFrame:
     """Insert the decoded messages whose keys a text store lacks, and return the inserted rows."""
     latest = last_write_wins(with_row_key(accepted(decoded)), ["row_key"], ARRIVAL_ORDER)
     missing = latest.join(store.read(), "row_key", "left_anti")
-    store.upsert(to_text_rows(missing), unique=True)
+    store.upsert(as_stored(missing, "backfill"), unique=True)
     return store.last_written().select(*TEXT_COLUMNS)
 
 

@@ -100,19 +100,14 @@ def in_zones(readings: DataFrame, zones: Sequence[str]) -> DataFrame:
 
 
 def to_text_rows(readings: DataFrame, zone: str = "UTC") -> DataFrame:
-    """Flat readings in the text store's form: keyed, numbers as text, ``null`` for no coordinate.
-
-    Other columns stay. ``key_day`` and ``revision`` are added for the store's bookkeeping.
-    """
-    keyed = with_day(with_local_time(with_row_key(readings), zone), name="key_day")
-    return keyed.withColumns(
+    """Flat readings in the text store's form: keyed, all text, ``null`` for no coordinate."""
+    return with_local_time(with_row_key(readings), zone).withColumns(
         {
             "temperature": F.expr("CAST(temperature AS STRING)"),
             "latitude": F.expr("coalesce(CAST(latitude AS STRING), 'null')"),
             "longitude": F.expr("coalesce(CAST(longitude AS STRING), 'null')"),
-            "revision": F.lit(0),
         }
-    ).drop("epoch_s")
+    )
 
 
 def from_text_rows(stored_rows: DataFrame) -> DataFrame:

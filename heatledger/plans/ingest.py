@@ -98,7 +98,7 @@ def catch_up_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
         store.path,
         beside(store.path, "checkpoint"),
     ).awaitTermination()
-    return store.read().selectExpr(*TEXT_COLUMNS, "arrived_at IS NOT NULL AS from_topic")
+    return store.read().selectExpr(*TEXT_COLUMNS, f"written_by = '{ingest.CATCH_UP}' AS from_topic")
 
 
 CATCH_UP_INGEST_SQL = f"""WITH {FLAT},

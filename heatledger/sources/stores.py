@@ -7,19 +7,21 @@ second the later arrival wins, in whatever order they are written, so replays ar
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from heatledger.operators.decode import rejected
-from heatledger.operators.rows import with_arrival_day, with_key_day
+from heatledger.operators.rows import to_text_rows, with_arrival_day, with_day, with_key_day
 from heatledger.schemas import ARRIVAL_ORDER, POSITION, TEXT_COLUMNS, TEXT_ROWS
 from heatledger.sources.files import beside
 from heatledger.sources.keyed_table import KeyedTable, Layout
 
 ARRIVAL_COLUMNS = "arrived_at timestamp, msg_partition bigint, msg_offset bigint"
 
-# ``revision`` counts the batch corrections since the row last came from a topic. ``key_day`` is the
-# UTC date of the seconds in the row key; the day in ``time_text`` depends on the writer's zone.
+# ``revision`` counts the batch corrections since the row last came from a topic, and ``written_by``
+# names the job that wrote it. ``key_day`` is the UTC date of the seconds in the row key; the day in
+# ``time_text`` depends on the writer's zone.
 TEXT_STORE = Layout(
-    f"{TEXT_ROWS}, {ARRIVAL_COLUMNS}, revision int, key_day date",
+    f"{TEXT_ROWS}, {ARRIVAL_COLUMNS}, revision int, written_by string, key_day date",
     key=["row_key"],
     version=[*ARRIVAL_ORDER, "revision"],
     day="key_day",
@@ -40,13 +42,16 @@ QUARANTINE = Layout(
 )
 
 
+def as_stored(readings: DataFrame, job: str, zone: str = "UTC") -> DataFrame:
+    """Flat readings as rows of the text store, written by ``job``."""
+    return _signed(with_day(to_text_rows(readings, zone), name="key_day"), job)
+
+
 def load_text_store(stored_rows: DataFrame, path: str) -> KeyedTable:
     """Fill a text store from an export with unique keys. Any later write outranks these rows."""
     store = KeyedTable(stored_rows.sparkSession, path, TEXT_STORE)
-    unversioned = stored_rows.selectExpr(
-        *TEXT_COLUMNS, *(f"NULL AS {name}" for name in ARRIVAL_ORDER), "0 AS revision"
-    )
-    store.upsert(with_key_day(unversioned), unique=True)
+    no_arrival = stored_rows.withColumns({name: F.lit(None) for name in ARRIVAL_ORDER})
+    store.upsert(_signed(with_key_day(no_arrival), "load"), unique=True)
     return store
 
 
@@ -68,3 +73,7 @@ def open_quarantine(spark: SparkSession, table: str) -> KeyedTable:
 def quarantine_rejected(decoded: DataFrame, quarantine: KeyedTable) -> None:
     """Keep each rejected message once, with its raw text, position and reason."""
     quarantine.upsert(with_arrival_day(rejected(decoded)))
+
+
+def _signed(rows: DataFrame, job: str) -> DataFrame:
+    return rows.withColumns({"revision": F.lit(0), "written_by": F.lit(job)})

@@ -110,30 +110,36 @@ def silent_devices(
 
     def write(batch: DataFrame) -> None:
         with cached(batch):
-            times = batch.selectExpr("unix_micros(arrived_at) AS micros", "false AS saved").union(
-                clock.read().selectExpr("micros", "true")
-            )
-            before, now = times.selectExpr("max(if(saved, micros, NULL))", "max(micros)").first()
+            before, now = _clock_readings(clock, batch)
             if now is None:
                 return
-            heard = episodes.hearing_spans(
-                accepted(batch).selectExpr(
-                    "device_id", "arrived_at AS first_at", "arrived_at AS last_at"
-                )
-            )
-            widened = heard.union(spans.lookup(heard.select("device_id", "slot"))).drop("slot")
-            spans.upsert(episodes.hearing_spans(widened), unique=True)
+            _note_hearings(accepted(batch), spans)
         devices = spans.last_written().select("device_id")
         if before is not None:
             devices = devices.union(episodes.running_out(spans.read(), before, now))
         devices = devices.distinct()
         result.replace_groups(devices, episodes.silences(spans.lookup(devices), now))
+        # Saved last, so that a rerun of this batch looks at the same stretch of time.
         clock.upsert(spark.sql(f"SELECT 'latest_arrival' AS name, {now}L AS micros"), unique=True)
 
     stream = decode_readings(extract_payload(messages)).select("device_id", "arrived_at", "reason")
     return start(stream, write, "silent-devices", checkpoint, interval)
 
 
+def _clock_readings(clock: KeyedTable, batch: DataFrame) -> tuple[int | None, int | None]:
+    """The latest arrival, in microseconds, before this batch and with it."""
+    saved = clock.read().selectExpr("micros AS saved", "micros")
+    arrivals = batch.selectExpr("NULL", "unix_micros(arrived_at)")
+    return saved.union(arrivals).selectExpr("max(saved)", "max(micros)").first()
+
+
+def _note_hearings(readings: DataFrame, spans: KeyedTable) -> None:
+    instants = readings.selectExpr("device_id", "arrived_at AS first_at", "arrived_at AS last_at")
+    heard = episodes.hearing_spans(instants)
+    with_earlier = heard.union(spans.lookup(heard.select("device_id", "slot"))).drop("slot")
+    spans.upsert(episodes.hearing_spans(with_earlier), unique=True)
+
+
 def _dated(readings: DataFrame) -> DataFrame:
     return dated_readings(readings).select(*_READING, "reading_day")
 

@@ -14,7 +14,7 @@ from heatledger.operators.decode import decode_readings, decode_readings_strict,
 from heatledger.operators.matching import ANY_DEGREES, decode_both
 from heatledger.operators.offsets import committed_offsets, end_offsets
 from heatledger.operators.overwrite import last_write_wins
-from heatledger.operators.rows import to_text_rows, with_day, with_offset_time, with_row_key
+from heatledger.operators.rows import with_day, with_offset_time, with_row_key
 from heatledger.schemas import ARRIVAL_ORDER, DEVICE_SECOND, POSITION
 from heatledger.sources.catalog import register_readings
 from heatledger.sources.files import beside
@@ -24,12 +24,15 @@ from heatledger.sources.stores import (
     ARRIVAL_COLUMNS,
     TEXT_STORE,
     TYPED_STORE,
+    as_stored,
     open_quarantine,
     open_text_store,
 )
 from heatledger.sources.topics import Topic
 from heatledger.streaming.runner import cached, start, start_with_quarantine, store_or_quarantine
 
+CATCH_UP = "catch-up"
+
 DEVICE_TABLE_MAPPING = device_mapping("time_text", "string")
 
 BOTH_FORMATS = Layout(
@@ -59,7 +62,7 @@ def ingest_stream(
 
     ``zone`` is the zone in which ``time_text`` is written. Keep it the same for one store.
     """
-    write = _text_writer(KeyedTable(messages.sparkSession, store, TEXT_STORE), zone)
+    write = _text_writer(KeyedTable(messages.sparkSession, store, TEXT_STORE), "ingest", zone)
     decoded = decode_readings(extract_payload(messages))
     return start_with_quarantine(decoded, write, "ingest", store, checkpoint, interval)
 
@@ -71,7 +74,7 @@ def ingest_and_report(
     spark = messages.sparkSession
     table = KeyedTable(spark, store, TEXT_STORE)
     with cached(decode_readings(extract_payload(messages))) as decoded:
-        store_or_quarantine(decoded, _text_writer(table), open_quarantine(spark, store))
+        store_or_quarantine(decoded, _text_writer(table, "ingest"), open_quarantine(spark, store))
     register_readings(table.read(), name)
     return ask(spark, "device_report", name, day)
 
@@ -95,13 +98,13 @@ def catch_up_ingest(
 
     def write(batch: DataFrame) -> None:
         with cached(batch):
-            store_or_quarantine(batch, _text_writer(table), quarantine)
+            store_or_quarantine(batch, _text_writer(table, CATCH_UP), quarantine)
             signed = {"reader": F.lit(reader), "committed_at": F.current_timestamp()}
             progress.upsert(end_offsets(batch).withColumns(signed), unique=True)
 
     messages = topic.stream_from(spark, checkpoint, committed_offsets(saved_offsets, reader))
     decoded = decode_readings(extract_payload(messages))
-    return start(decoded, write, "catch-up", checkpoint, interval)
+    return start(decoded, write, CATCH_UP, checkpoint, interval)
 
 
 def resume_ingest(
@@ -160,6 +163,6 @@ def _latest(readings: DataFrame) -> DataFrame:
     return last_write_wins(readings, DEVICE_SECOND, ARRIVAL_ORDER)
 
 
-def _text_writer(store: KeyedTable, zone: str = "UTC") -> Callable[[DataFrame], None]:
+def _text_writer(store: KeyedTable, job: str, zone: str = "UTC") -> Callable[[DataFrame], None]:
     """Overwrites are settled first, so that their shuffle moves numbers and not their text."""
-    return lambda readings: store.upsert(to_text_rows(_latest(readings), zone), unique=True)
+    return lambda readings: store.upsert(as_stored(_latest(readings), job, zone), unique=True)
