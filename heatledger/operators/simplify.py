@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from heatledger.functions.sql_text import named
 from heatledger.schemas import DEVICE_DAY
 
+BLOCK_POINTS = 128
+
 
 def simplify_series(points: DataFrame, tolerance: int = 2) -> DataFrame:
     """The points needed to redraw each day with straight lines to within ``tolerance`` degrees."""
@@ -33,29 +35,63 @@ def simplify_series(points: DataFrame, tolerance: int = 2) -> DataFrame:
 def _kept(
     seconds: np.ndarray, degrees: np.ndarray, borders: np.ndarray, tolerance: int
 ) -> np.ndarray:
-    """Which points stay, for many series laid end to end. Each step splits all open stretches."""
+    """Which points stay, for many series laid end to end. Each step splits all open stretches.
+
+    A flapping sensor loses one point per step. So that such a step need not scan the whole day, a
+    block of points is looked into only if its range of temperatures could hold the farthest one.
+    """
+    block_starts = np.arange(0, len(degrees), BLOCK_POINTS)
+    lowest = np.minimum.reduceat(degrees, block_starts)
+    highest = np.maximum.reduceat(degrees, block_starts)
+
+    # Temperatures are multiplied by the stretch's duration, to keep those on its line integers.
+    def line(stretch, at):
+        start, end = left[stretch], right[stretch]
+        to_end, from_start = seconds[end] - seconds[at], seconds[at] - seconds[start]
+        return degrees[start] * to_end + degrees[end] * from_start
+
+    def farthest_in(pieces):
+        piece, at = _ranges(first[pieces], last[pieces])
+        stretch = owner[pieces][piece]
+        distance = np.abs(degrees[at] * duration[stretch] - line(stretch, at))
+        best = _first_greatest(distance, stretch)
+        return at[best], distance[best]
+
     kept = np.zeros(len(seconds), dtype=bool)
     left, right = borders[:-1], borders[1:] - 1
     kept[left] = kept[right] = True
     while (is_open := right - left > 1).any():
         left, right = left[is_open], right[is_open]
-        sizes = right - left - 1
-        firsts = np.cumsum(sizes) - sizes
-        stretch = np.repeat(np.arange(len(sizes)), sizes)
-        start = left[stretch]
-        inner = start + 1 + np.arange(len(stretch)) - firsts[stretch]
-
-        # Distances from the line are multiplied by the stretch's duration to keep them integers.
-        duration, rise = seconds[right] - seconds[left], degrees[right] - degrees[left]
-        distance = np.abs(
-            (degrees[inner] - degrees[start]) * duration[stretch]
-            - (seconds[inner] - seconds[start]) * rise[stretch]
+        duration = seconds[right] - seconds[left]
+
+        owner, block = _ranges((left + 1) // BLOCK_POINTS, (right - 1) // BLOCK_POINTS)
+        first = np.maximum(block_starts[block], left[owner] + 1)
+        last = np.minimum(block_starts[block] + BLOCK_POINTS, right[owner]) - 1
+        ends = line(owner, first), line(owner, last)
+        at_most = np.maximum(
+            highest[block] * duration[owner] - np.minimum(*ends),
+            np.maximum(*ends) - lowest[block] * duration[owner],
         )
-        greatest = np.maximum.reduceat(distance, firsts)
-        farthest = np.where(distance == greatest[stretch], inner, len(seconds))
-        too_far = greatest > tolerance * duration
-        middle = np.minimum.reduceat(farthest, firsts)[too_far]
 
-        kept[middle] = True
-        left, right = np.append(left[too_far], middle), np.append(middle, right[too_far])
+        at, distance = farthest_in(_first_greatest(at_most, owner))
+        may_win_a_tie = (at_most == distance[owner]) & (first <= at[owner])
+        at, distance = farthest_in((at_most > distance[owner]) | may_win_a_tie)
+
+        split = distance > tolerance * duration
+        kept[at[split]] = True
+        left, right = np.append(left[split], at[split]), np.append(at[split], right[split])
     return kept
+
+
+def _ranges(first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers of the given closed ranges, as (which range, number)."""
+    sizes = last - first + 1
+    which = np.repeat(np.arange(len(sizes)), sizes)
+    return which, np.arange(len(which)) + (last + 1 - np.cumsum(sizes))[which]
+
+
+def _first_greatest(values: np.ndarray, group: np.ndarray) -> np.ndarray:
+    """Where each of the consecutive groups 0, 1, 2, ... first reaches its maximum."""
+    starts = np.searchsorted(group, np.arange(group[-1] + 1))
+    at_maximum = np.flatnonzero(values == np.maximum.reduceat(values, starts)[group])
+    return at_maximum[np.searchsorted(at_maximum, starts)]

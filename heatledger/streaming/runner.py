@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 
 from pyspark import InheritableThread
 from pyspark.sql import DataFrame, SparkSession
@@ -75,9 +75,10 @@ def meanwhile(spark: SparkSession, write: Callable[..., object], *args: object)
 
 def store_or_quarantine(decoded: DataFrame, write: BatchWriter, quarantine: KeyedTable) -> None:
     """Call ``write`` on the accepted messages of a cached batch, and quarantine the others."""
-    # Fills the cache, or the two writes could each decode a partition on different executors.
-    decoded.count()
-    with meanwhile(decoded.sparkSession, quarantine_rejected, decoded, quarantine):
+    # Counting fills the cache, or the two writes might each decode a partition on another executor.
+    (rejects,) = decoded.selectExpr("count(reason)").first()
+    aside = meanwhile(decoded.sparkSession, quarantine_rejected, decoded, quarantine)
+    with aside if rejects else nullcontext():
         write(accepted(decoded))
 
 

@@ -8,12 +8,11 @@ from itertools import count, groupby, pairwise
 import pyarrow as pa
 import pytest
 
-from heatledger.operators import robust
+from heatledger.operators import robust, simplify
 from heatledger.operators.components import component_roots
 from heatledger.operators.drift import CHUNK_POINTS, Cusum, drift_alarms
 from heatledger.operators.neighbours import neighbour_correlation
 from heatledger.operators.points import plausible
-from heatledger.operators.simplify import simplify_series
 from heatledger.operators.skew import runs
 from heatledger.plans.inputs import read_points
 from tests.odd_tables import APRIL_4, DEVICES, INT_MAX, add_file
@@ -39,7 +38,10 @@ def points(spark, odd_dir, sample_dir):
     return points_from(spark, series_of(read_points(spark, odd_dir)) | sample | shaped).cache()
 
 
-def test_simplified_series(points):
+@pytest.mark.parametrize("block_points", [simplify.BLOCK_POINTS, 3])
+def test_simplified_series(points, monkeypatch, block_points):
+    monkeypatch.setattr(simplify, "BLOCK_POINTS", block_points)
+
     def inner_points(day):
         (s0, t0), (s1, t1) = day[0], day[-1]
         off = [abs(t - t0 - Fraction((t1 - t0) * (s - s0), s1 - s0)) for s, t in day[1:-1]]
@@ -54,7 +56,7 @@ def test_simplified_series(points):
         for _, day in groupby(series, lambda point: point[0] // 86_400)
     ]
     expected = [(d, *point) for d, day in days for point in {day[0], day[-1]} | inner_points(day)]
-    assert_same_rows(simplify_series(points), expected)
+    assert_same_rows(simplify.simplify_series(points), expected)
 
 
 def test_normal_range(points):

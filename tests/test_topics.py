@@ -1,6 +1,8 @@
 """Topics. No broker runs in the tests, so for Kafka they cover the options and the columns."""
 
 import json
+from datetime import datetime, timezone
+from unittest.mock import MagicMock
 
 import pytest
 
@@ -46,6 +48,34 @@ def test_kafka_start_offsets_list_every_partition(spark):
     assert json.loads(text) == {"flat": {"0": -2, "1": 2**32}}
 
 
+@pytest.mark.parametrize(
+    ("starting", "subscribed_at", "expected"),
+    [
+        ("earliest", None, {"startingOffsets": "earliest"}),
+        ("latest", None, {"startingOffsets": "latest"}),
+        (
+            "latest",
+            datetime(2020, 4, 4, tzinfo=timezone.utc),
+            {"startingTimestamp": "1585958400000", "startingOffsetsByTimestampStrategy": "latest"},
+        ),
+    ],
+)
+def test_the_start_is_passed_to_the_kafka_connector(starting, subscribed_at, expected):
+    session = MagicMock(**{"sparkContext.defaultParallelism": 2})
+    read_topic(session, KafkaTopic("one:9092", "flat"), "unused", starting, subscribed_at)
+    session.readStream.format.assert_called_once_with("kafka")
+    options = session.readStream.format.return_value.options.call_args.kwargs
+    assert {name: value for name, value in options.items() if name.startswith("start")} == expected
+
+
+def test_records_are_sent_to_the_named_kafka_topic():
+    records = MagicMock()
+    KafkaTopic("one:9092", "flat").publish(records)
+    writer = records.selectExpr.return_value.write.format.return_value.options
+    writer.assert_called_once_with(**{"kafka.bootstrap.servers": "one:9092", "topic": "flat"})
+    writer.return_value.save.assert_called_once()
+
+
 def test_messages_survive_the_kafka_columns(spark):
     rows = [(2**40, 3, "flat", "é", "🌡", 7, 1), (0, 0, "flat", None, None, -1, 1)]
     messages = frame(spark, "device_messages", rows)
