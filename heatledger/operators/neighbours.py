@@ -90,14 +90,13 @@ def _compare(meeting: pa.Table, min_hours: int) -> pa.Table:
     """The qualifying pairs between two teams, or within one. Devices come ordered by id."""
     highs = _hour_matrix(meeting["hours"].combine_chunks())
     team, other = meeting["team"].to_numpy(), meeting["other"].to_numpy()
+    present = (~np.isnan(highs)).astype(np.float64)
+    is_pair = np.triu(present @ present.T >= min_hours, 1) & (other[:, None] == team)
     found = []
     for a in range(len(highs)):
-        partners = a + 1 + np.flatnonzero(team[a + 1 :] == other[a])
-        own_hours = np.flatnonzero(~np.isnan(highs[a]))
-        theirs = highs[np.ix_(partners, own_hours)]
-        enough = (~np.isnan(theirs)).sum(axis=1) >= min_hours
-        statistics = _statistics(highs[a, own_hours], theirs[enough])
-        found.append((np.full(enough.sum(), a), partners[enough], *statistics))
+        partners, own_hours = np.flatnonzero(is_pair[a]), np.flatnonzero(present[a])
+        statistics = _statistics(highs[a, own_hours], highs[np.ix_(partners, own_hours)])
+        found.append((np.full(len(partners), a), partners, *statistics))
     first, second, hours, difference, correlation = map(np.concatenate, zip(*found))
     return pa.table(
         {

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import shutil
 import sys
 from collections.abc import Iterator
 from contextlib import contextmanager, redirect_stdout
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from heatledger.operators.points import points
 from heatledger.plans import all_queries
 from heatledger.sources.tables import INPUT_SCHEMAS
-from tests.odd_tables import arrow_table
+from tests.odd_tables import add_file, arrow_table
 
 QUERIES = all_queries()
 SQL = {
@@ -31,10 +32,25 @@ def frame(spark: SparkSession, table: str, rows: list[tuple]) -> DataFrame:
     return spark.createDataFrame(arrow_table(table, rows))
 
 
-def points_from(spark: SparkSession, series: dict[str, list[tuple]], home=lambda _: (1, 2)):
-    """Points from each device's list of (second, temperature)."""
-    rows = [(device, t, home(device), s) for device, pairs in series.items() for s, t in pairs]
-    return points(frame(spark, "sensor_readings", [(i, *row) for i, row in enumerate(rows)]))
+def readings_of(series: dict[str, list[tuple]], home: tuple | None = (1, 2)) -> list[tuple]:
+    """Rows of typed readings from each device's list of (second, temperature)."""
+    rows = [(device, t, home, s) for device, pairs in series.items() for s, t in pairs]
+    return [(-(10**6) - i, *row) for i, row in enumerate(rows)]
+
+
+def points_from(
+    spark: SparkSession, series: dict[str, list[tuple]], home: tuple | None = (1, 2)
+) -> DataFrame:
+    """The same as points."""
+    return points(frame(spark, "sensor_readings", readings_of(series, home)))
+
+
+def folder_with(folder: Path, series: dict[str, list[tuple]], base_dir: str | None = None) -> str:
+    """A data folder whose readings are these series, added to those of another folder."""
+    if base_dir:
+        shutil.copytree(f"{base_dir}/sensor_readings.parquet", folder / "sensor_readings.parquet")
+    add_file(folder, "sensor_readings", readings_of(series))
+    return str(folder)
 
 
 def series_of(points: DataFrame) -> dict[str, list[tuple]]:

@@ -10,17 +10,26 @@ import pytest
 
 from heatledger.operators import robust, simplify
 from heatledger.operators.components import component_roots
-from heatledger.operators.drift import CHUNK_POINTS, Cusum, drift_alarms
+from heatledger.operators.drift import Cusum, drift_alarms
 from heatledger.operators.neighbours import neighbour_correlation
 from heatledger.operators.points import plausible
 from heatledger.operators.skew import runs
 from heatledger.plans.inputs import read_points
 from tests.odd_tables import APRIL_4, DEVICES, INT_MAX, add_file
-from tests.support import QUERIES, SQL, assert_same_rows, duck, points_from, series_of, settings
+from tests.support import (
+    QUERIES,
+    SQL,
+    assert_same_rows,
+    duck,
+    folder_with,
+    points_from,
+    series_of,
+    settings,
+)
 
 
 @pytest.fixture(scope="module")
-def points(spark, odd_dir, sample_dir):
+def data_dir(spark, odd_dir, sample_dir, tmp_path_factory):
     """The odd and the sample points, and a few series shaped to provoke each algorithm."""
     chance = random.Random(5)
     shapes = {
@@ -35,11 +44,16 @@ def points(spark, odd_dir, sample_dir):
     }
     shaped = {name: list(zip(count(APRIL_4, 1000), values)) for name, values in shapes.items()}
     sample = {f"sample {d}": s for d, s in series_of(read_points(spark, sample_dir)).items()}
-    return points_from(spark, series_of(read_points(spark, odd_dir)) | sample | shaped).cache()
+    return folder_with(tmp_path_factory.mktemp("shapes"), sample | shaped, odd_dir)
+
+
+@pytest.fixture(scope="module")
+def points(spark, data_dir):
+    return read_points(spark, data_dir)
 
 
 @pytest.mark.parametrize("block_points", [simplify.BLOCK_POINTS, 3])
-def test_simplified_series(points, monkeypatch, block_points):
+def test_simplified_series(spark, data_dir, points, monkeypatch, block_points):
     monkeypatch.setattr(simplify, "BLOCK_POINTS", block_points)
 
     def inner_points(day):
@@ -56,10 +70,10 @@ def test_simplified_series(points, monkeypatch, block_points):
         for _, day in groupby(series, lambda point: point[0] // 86_400)
     ]
     expected = [(d, *point) for d, day in days for point in {day[0], day[-1]} | inner_points(day)]
-    assert_same_rows(simplify.simplify_series(points), expected)
+    assert_same_rows(QUERIES["simplify_series"](spark, data_dir), expected)
 
 
-def test_normal_range(points):
+def test_normal_range(spark, data_dir, points):
     expected, most_passes = [], 0
     for device, series in series_of(points).items():
         kept, before, passes = [Fraction(t) for _, t in series], None, 0
@@ -71,11 +85,10 @@ def test_normal_range(points):
         expected.append((device, *counts, float(mean), float(variance) ** 0.5))
         most_passes = max(most_passes, passes)
     assert most_passes > robust.PASSES_PER_JOB
-    assert_same_rows(robust.normal_range(points), expected)
+    assert_same_rows(QUERIES["normal_range_per_device"](spark, data_dir), expected)
 
 
-@pytest.mark.parametrize("chunk_points", [CHUNK_POINTS, 150, 1])
-def test_drift_alarms(points, chunk_points):
+def test_drift_alarms_however_the_series_is_cut(spark, data_dir, points):
     expected = []
     for device, series in series_of(plausible(points)).items():
         baseline, up, down = statistics.median_low(t for _, t in series), 0, 0
@@ -87,7 +100,9 @@ def test_drift_alarms(points, chunk_points):
                 expected.append((device, second, baseline, direction, max(up, down)))
                 up = down = 0
     assert {"creeps", "hovers"} <= {alarm[0] for alarm in expected}
-    assert_same_rows(drift_alarms(plausible(points), chunk_points=chunk_points), expected)
+    assert_same_rows(QUERIES["temperature_drift_alarms"](spark, data_dir), expected)
+    for chunk_points in (150, 1):
+        assert_same_rows(drift_alarms(plausible(points), chunk_points=chunk_points), expected)
 
 
 @pytest.mark.parametrize("length", [0, 1, 31, 200])

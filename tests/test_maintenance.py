@@ -8,12 +8,13 @@ import pytest
 
 from heatledger.operators import cells, maintenance
 from heatledger.operators.decode import accepted, decode_readings, extract_payload
+from heatledger.plans import store as store_plans
 from heatledger.schemas import CELL_OF_COLUMN
 from heatledger.sources.keyed_table import KeyedTable
 from heatledger.sources.stores import load_text_store, open_quarantine, quarantine_rejected
 from heatledger.sources.tables import read_input
 from heatledger.streaming.ingest import ingest_and_report
-from tests.odd_tables import LONG_MAX, flat_message
+from tests.odd_tables import LONG_MAX, add_file, flat_message
 from tests.support import assert_same_rows, frame, tuples
 
 CUTOFF = date(2020, 3, 27)
@@ -122,9 +123,12 @@ def test_recovered_messages_leave_the_quarantine(spark, tmp_path):
 @pytest.mark.parametrize("sample_size", [cells.BORDER_SAMPLE, 1500])
 def test_bulk_load_is_whole_balanced_and_sorted(spark, odd_dir, tmp_path, monkeypatch, sample_size):
     monkeypatch.setattr(cells, "BORDER_SAMPLE", sample_size)
-    busy_device = stored(spark, *((f"a_{second}", "", None) for second in range(4000)))
-    rows = read_input(spark, odd_dir, "stored_rows").union(busy_device)
-    written = cells.write_bulk_load(rows, str(tmp_path / "load")).collect()
+    monkeypatch.setattr(store_plans, "work_folder", lambda *_: str(tmp_path / "load"))
+    busy_device = [(f"a_{second}", None, "a", "", None, None, None) for second in range(4000)]
+    odd_rows = tuples(read_input(spark, odd_dir, "stored_rows"))
+    add_file(tmp_path, "stored_rows", odd_rows + busy_device)
+    rows = read_input(spark, tmp_path, "stored_rows")
+    written = store_plans.bulk_load_cells(spark, tmp_path).collect()
 
     expected = [
         (row.row_key, *cell, row[column])

@@ -9,8 +9,6 @@ import pyarrow as pa
 import pytest
 
 from heatledger.operators.anomalies import anomaly_scores
-from heatledger.operators.clusters import cluster_devices
-from heatledger.operators.cycles import fit_daily_cycles
 from heatledger.operators.forecast import forecast_hourly_max
 from heatledger.operators.outages import estimate_missing_hours
 from heatledger.operators.points import plausible
@@ -18,7 +16,7 @@ from heatledger.operators.rows import with_day
 from heatledger.plans import models
 from heatledger.plans.inputs import read_points
 from tests.odd_tables import APRIL_4, INT_MAX
-from tests.support import assert_same_rows, points_from, series_of, tuples
+from tests.support import assert_same_rows, folder_with, points_from, series_of, tuples
 
 HOUR, DAY = 3600, 86_400
 CUTOFF = int(models.TRAIN_BEFORE.timestamp())
@@ -33,12 +31,12 @@ def rms(errors):
     return math.sqrt(np.mean(np.square(list(errors))))
 
 
-def test_daily_cycles_are_the_least_squares_fit(spark, odd_dir, sample_dir):
-    series = series_of(plausible(read_points(spark, sample_dir)))
-    series |= series_of(plausible(read_points(spark, odd_dir)))
-    series |= {f"{n} hours": [(h * HOUR, 200) for h in range(-3, n - 3)] for n in (11, 12)}
+def test_daily_cycles_are_the_least_squares_fit(spark, odd_dir, sample_dir, tmp_path):
+    added = {f"sample {d}": s for d, s in series_of(read_points(spark, sample_dir)).items()}
+    added |= {f"{n} hours": [(h * HOUR, 200) for h in range(-3, n - 3)] for n in (11, 12)}
+    data_dir = folder_with(tmp_path, added, odd_dir)
     expected = []
-    for device, pairs in series.items():
+    for device, pairs in series_of(plausible(read_points(spark, data_dir))).items():
         seconds, degrees = np.array(pairs).T
         if len(set(seconds % DAY // HOUR)) >= 12:
             angle = 2 * np.pi * (seconds % DAY) / DAY
@@ -46,7 +44,7 @@ def test_daily_cycles_are_the_least_squares_fit(spark, odd_dir, sample_dir):
             weights = np.linalg.lstsq(design, degrees)[0]
             error = rms(design @ weights - degrees)
             expected.append((device, len(pairs), *weights.tolist(), error))
-    assert_same_rows(fit_daily_cycles(points_from(spark, series)), expected, 1e-6)
+    assert_same_rows(models.daily_cycle_fit(spark, data_dir), expected, 1e-6)
 
 
 def test_the_forecast_is_as_good_as_the_rule_of_thumb_on_later_hours(spark, larger_dir):
@@ -90,8 +88,8 @@ def test_forecasts_need_no_varied_history(spark, history_hours):
     assert_same_rows(forecast, [("new", CUTOFF + HOUR, 12, 10, 10.0)])
 
 
-def assert_good_clusters(points):
-    rows = tuples(cluster_devices(points))
+def assert_good_clusters(spark, data_dir):
+    rows, points = tuples(models.cluster_devices(spark, data_dir)), read_points(spark, data_dir)
     ordered = {d: sorted(t for _, t in s) for d, s in series_of(points).items() if len(s) >= 20}
     assert_same_rows(
         [row[:4] for row in rows],
@@ -110,16 +108,18 @@ def assert_good_clusters(points):
     assert own.sum() <= sum(np.square(g - g.mean(axis=0)).sum() for g in cut if len(g)) + 1e-6
 
 
-def test_clusters_of_the_sample_fleet(spark, larger_dir):
-    assert_good_clusters(read_points(spark, larger_dir))
+def test_clusters_of_the_sample_and_the_odd_fleet(spark, larger_dir, odd_dir):
+    assert_good_clusters(spark, larger_dir)
+    assert_good_clusters(spark, odd_dir)
 
 
 @pytest.mark.parametrize(
     "levels", [[5], [5, 5, 9], [5] * 40 + [6, 7, INT_MAX], [1] + [5] * 9 + [6]]
 )
-def test_clusters_of_fleets_with_few_profiles(spark, levels):
+def test_clusters_of_fleets_with_few_profiles(spark, tmp_path, levels):
     series = {f"d{i}": [(s, level) for s in range(20)] for i, level in enumerate(levels)}
-    assert_good_clusters(points_from(spark, series | {"short": [(s, 0) for s in range(19)]}))
+    series["short"] = [(s, 0) for s in range(19)]
+    assert_good_clusters(spark, folder_with(tmp_path, series))
 
 
 def test_planted_faults_rank_first_for_the_right_reason(spark):
@@ -168,7 +168,7 @@ def test_estimates_of_hidden_hours_beat_a_straight_line_and_gain_from_neighbours
         return rms(r.estimated_temperature - truth[r.device_id, r.hour_s // HOUR] for r in rows)
 
     line = rms(np.interp(h * HOUR, *zip(*series[d])) - truth[d, h] for d, h in hidden)
-    alone, together = error(lambda _: None), error(lambda _: (47, 8))
+    alone, together = error(home=None), error(home=(47, 8))
     assert alone < 0.7 * line
     assert together < 0.7 * alone
 
