@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -67,6 +68,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     """Run one command. The arguments are checked before Spark starts."""
     parser = build_parser()
     args = parser.parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("heatledger").setLevel(logging.INFO)
     try:
         outcome = args.run(spark or build_session(f"heatledger {args.command}"), args)
     except (AnalysisException, FileNotFoundError, ValueError) as error:

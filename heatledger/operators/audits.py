@@ -56,13 +56,12 @@ def audit_rows(stored_rows: DataFrame) -> DataFrame:
 
 def audit_device_ids(stored_rows: DataFrame) -> DataFrame:
     """Each id's canonical UUID, if it has one, and how much history its other spellings hold."""
+    lowered = "translate(trim(device_id), 'ABCDEF', 'abcdef')"
     ids = (
         stored_rows.where("device_id IS NOT NULL")
         .groupBy("device_id")
         .agg(*named(data_points="count(*)"))
-        .selectExpr(
-            "*", f"if({matches('device_id', _UUID)}, lower(trim(device_id)), NULL) AS canonical_id"
-        )
+        .selectExpr("*", f"if({matches('device_id', _UUID)}, {lowered}, NULL) AS canonical_id")
         .selectExpr("*", "coalesce(canonical_id, device_id) AS device")
     )
     merged = ids.groupBy("device").agg(

@@ -16,8 +16,7 @@ from heatledger.plans.shared_sql import (
 )
 from heatledger.schemas import POSITION, READING_FIELDS
 from heatledger.sources.stores import open_quarantine, quarantine_rejected
-from heatledger.sources.workspace import work_folder
-from heatledger.streaming.runner import cached
+from heatledger.sources.workspace import cached, work_folder
 
 
 def extract_payload(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,14 @@
-"""Working folders in the shared storage that the cluster names in ``spark.checkpoint.dir``."""
+"""Intermediate results: cached, or written to the folder named in ``spark.checkpoint.dir``."""
 
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
 
+from pyspark import InheritableThread
 from pyspark.sql import DataFrame, SparkSession
 
 from heatledger.sources.files import Folder
@@ -42,6 +43,37 @@ def short_lived_tables(spark: SparkSession) -> Iterator[None]:
             Folder(spark, root).remove(name)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows for the writes that share them. Blocks of a lost executor are computed again."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
+@contextmanager
+def meanwhile(spark: SparkSession, write: Callable[..., object], *args: object) -> Iterator[None]:
+    """Run a write alongside the block, which must not depend on it, and wait for both."""
+    failures: list[BaseException] = []
+
+    def guarded() -> None:
+        try:
+            write(*args)
+        except BaseException as failure:
+            failures.append(failure)
+
+    thread = InheritableThread(guarded, session=spark)
+    thread.start()
+    try:
+        yield
+    finally:
+        thread.join()
+    if failures:
+        raise failures[0]
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

@@ -17,7 +17,8 @@ from heatledger.operators.points import dated_readings
 from heatledger.schemas import DEVICE_DAY, DEVICE_SECOND
 from heatledger.sources.files import beside
 from heatledger.sources.keyed_table import KeyedTable, Layout
-from heatledger.streaming.runner import DEFAULT_INTERVAL, BatchWriter, cached, start
+from heatledger.sources.workspace import cached
+from heatledger.streaming.runner import DEFAULT_INTERVAL, BatchWriter, start
 
 SESSIONS = Layout(
     "device_id string, start_s bigint, end_s bigint, data_points bigint",

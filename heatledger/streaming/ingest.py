@@ -29,7 +29,8 @@ from heatledger.sources.stores import (
     open_text_store,
 )
 from heatledger.sources.topics import Topic
-from heatledger.streaming.runner import cached, start, start_with_quarantine, store_or_quarantine
+from heatledger.sources.workspace import cached
+from heatledger.streaming.runner import start, start_with_quarantine, store_or_quarantine
 
 CATCH_UP = "catch-up"
 

@@ -16,7 +16,8 @@ from heatledger.sources.files import beside
 from heatledger.sources.keyed_table import KeyedTable, Layout
 from heatledger.sources.stores import ARRIVAL_COLUMNS
 from heatledger.sources.topics import Topic
-from heatledger.streaming.runner import DEFAULT_INTERVAL, cached, start, start_with_quarantine
+from heatledger.sources.workspace import cached
+from heatledger.streaming.runner import DEFAULT_INTERVAL, start, start_with_quarantine
 
 
 def _by_position(*columns: str) -> Layout:
@@ -121,19 +122,18 @@ def drop_retries(
     position, marks = list(POSITION), [*ARRIVAL_ORDER, "digest", "slot", "arrival_day"]
 
     def write(batch: DataFrame) -> None:
-        with cached(with_arrival_day(with_retry_slot(batch.distinct()))) as new:
-            nearby = (
-                new.selectExpr("digest", "explode(sequence(slot - 1, slot + 1)) AS slot")
-                .distinct()
-                .selectExpr("*", f"{utc_day(f'slot * {RETRY_WINDOW_S}')} AS arrival_day")
-            )
-            known = seen.lookup(nearby)
+        with cached(with_arrival_day(with_retry_slot(batch.dropDuplicates(position)))) as new:
+            known = seen.lookup(_slots_around(new))
             originals = first_sendings(new.select(*marks).unionByName(known))
-            kept = new.join(originals, position, "left_semi").unionByName(
-                new.where("digest IS NULL")
-            )
+            kept = new.join(originals, position, "semi").unionByName(new.where("digest IS NULL"))
             cleaned.upsert(kept, unique=True, delete=known.join(originals, position, "left_anti"))
             seen.upsert(new.where("digest IS NOT NULL"), unique=True)
 
     stream = messages.select(*ARRIVAL_ORDER, "msg_key", "msg_value")
     return start(stream, write, "drop-retries", checkpoint, interval)
+
+
+def _slots_around(slotted: DataFrame) -> DataFrame:
+    """Where a message's original, or a retry of it, can be: the same text within one slot."""
+    slots = slotted.selectExpr("digest", "explode(sequence(slot - 1, slot + 1)) AS slot").distinct()
+    return slots.selectExpr("*", f"{utc_day(f'slot * {RETRY_WINDOW_S}')} AS arrival_day")

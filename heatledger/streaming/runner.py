@@ -2,23 +2,24 @@
 
 from __future__ import annotations
 
+import logging
 import zlib
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager, nullcontext
+from collections.abc import Callable
 
-from pyspark import InheritableThread
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from heatledger.operators.decode import accepted
 from heatledger.sources.keyed_table import KeyedTable
 from heatledger.sources.stores import open_quarantine, quarantine_rejected
-from heatledger.sources.workspace import short_lived_tables
+from heatledger.sources.workspace import cached, meanwhile, short_lived_tables
 
 DEFAULT_INTERVAL = "1 minute"
 
 BatchWriter = Callable[[DataFrame], object]
 
+log = logging.getLogger(__name__)
+
 
 def start(
     stream: DataFrame, write: BatchWriter, name: str, checkpoint: str, interval: str | None
@@ -42,43 +43,15 @@ def start(
     )
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep a batch for the writes that share it. Blocks of a lost executor are computed again."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
-@contextmanager
-def meanwhile(spark: SparkSession, write: Callable[..., object], *args: object) -> Iterator[None]:
-    """Run a write alongside the block, which must not depend on it, and wait for both."""
-    failures: list[BaseException] = []
-
-    def guarded() -> None:
-        try:
-            write(*args)
-        except BaseException as failure:
-            failures.append(failure)
-
-    thread = InheritableThread(guarded, session=spark)
-    thread.start()
-    try:
-        yield
-    finally:
-        thread.join()
-    if failures:
-        raise failures[0]
-
-
 def store_or_quarantine(decoded: DataFrame, write: BatchWriter, quarantine: KeyedTable) -> None:
     """Call ``write`` on the accepted messages of a cached batch, and quarantine the others."""
     # Counting fills the cache, or the two writes might each decode a partition on another executor.
-    (rejects,) = decoded.selectExpr("count(reason)").first()
-    aside = meanwhile(decoded.sparkSession, quarantine_rejected, decoded, quarantine)
-    with aside if rejects else nullcontext():
+    rejects, total = decoded.selectExpr("count(reason)", "count(*)").first()
+    if not rejects:
+        write(accepted(decoded))
+        return
+    log.info("%d of %d messages go to %s", rejects, total, quarantine.path)
+    with meanwhile(decoded.sparkSession, quarantine_rejected, decoded, quarantine):
         write(accepted(decoded))
 
 

@@ -29,7 +29,8 @@ from heatledger.schemas import ARRIVAL_ORDER, DEVICE_DAY, DEVICE_SECOND, POSITIO
 from heatledger.sources.files import beside
 from heatledger.sources.keyed_table import KeyedTable, Layout
 from heatledger.sources.stores import ARRIVAL_COLUMNS
-from heatledger.streaming.runner import DEFAULT_INTERVAL, meanwhile, start, start_with_quarantine
+from heatledger.sources.workspace import meanwhile
+from heatledger.streaming.runner import DEFAULT_INTERVAL, start, start_with_quarantine
 
 # An hour is closed this long after its end.
 GRACE_S = 600

@@ -16,6 +16,7 @@ from heatledger.sources import tables
 from heatledger.sources.archive import Archive
 from heatledger.sources.keyed_table import KeyedTable
 from heatledger.sources.topics import FolderTopic
+from heatledger.sources.workspace import meanwhile
 from heatledger.streaming import alerts, ingest, relays, runner, summaries
 from tests.odd_tables import APRIL_4, FILES, add_file, flat_message
 from tests.support import QUERIES, SQL, assert_same_rows, duck, tuples
@@ -97,7 +98,7 @@ def one_after_the_other(_, write, *args):
 
 
 def test_a_write_that_fails_on_the_side_fails_the_batch(spark):
-    with pytest.raises(ZeroDivisionError), runner.meanwhile(spark, divmod, 1, 0):
+    with pytest.raises(ZeroDivisionError), meanwhile(spark, divmod, 1, 0):
         pass
 
 
