@@ -62,15 +62,15 @@ def upsert_readings(readings: DataFrame, store: KeyedTable) -> DataFrame:
     that message does not undo the correction, while a newer message still overwrites it. Readings
     that cannot be stored go to ``<store>_rejected_readings``.
     """
-    judged = readings.selectExpr(
+    checked = readings.selectExpr(
         "*",
         f"""CASE WHEN device_id IS NULL THEN 'no_device' WHEN coords IS NULL THEN 'no_location'
             WHEN NOT {in_calendar("epoch_s")} THEN 'bad_time' END AS reason""",
     )
     rejects = KeyedTable(store.spark, beside(store.path, "rejected_readings"), REJECTED_READINGS)
-    rejects.upsert(judged.where("reason IS NOT NULL"))
+    rejects.upsert(checked.where("reason IS NOT NULL"))
 
-    usable = judged.where("reason IS NULL").selectExpr("*", "coalesce(epoch_s, 0) AS second")
+    usable = checked.where("reason IS NULL").selectExpr("*", "coalesce(epoch_s, 0) AS second")
     latest = with_raw_value(last_write_wins(usable, ["device_id", "second"], ["reading_id"]))
     this_run = f"upsert-{uuid4().hex}"
     rows = as_stored(flatten_readings(latest).fillna(0, ["temperature", "epoch_s"]), this_run)

@@ -41,7 +41,7 @@ def stream_hourly_close(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STREAM_HOURLY_CLOSE_SQL = f"""WITH {FLAT},
-judged AS (
+checked AS (
     SELECT *, NOT late AND row_number() OVER (
                   PARTITION BY device_id, epoch_s, late {LAST_ARRIVAL}) = 1 AS counts
     FROM (SELECT *, {multiple_below("epoch_s", 3600)} AS hour_s,
@@ -49,7 +49,7 @@ judged AS (
           FROM accepted))
 SELECT device_id, hour_s, count(*) FILTER (counts) AS data_points,
        max(temperature) FILTER (counts) AS max_temperature, count(*) FILTER (late) AS late_messages
-FROM judged GROUP BY ALL"""
+FROM checked GROUP BY ALL"""
 
 
 def stream_sliding_windows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -70,6 +70,8 @@ class KeyedTable:
         declared = json.dumps(asdict(layout))
         stored = self._folder.has(_LAYOUT_FILE) and self._folder.read_text(_LAYOUT_FILE)
         if not stored:
+            if self._folder.has() and set(self._folder.names()) - {_LAYOUT_FILE}:
+                raise ValueError(f"{path} is not empty and holds no keyed table")
             self._folder.write_text(_LAYOUT_FILE, declared)
         elif stored != declared:
             raise ValueError(f"{path} holds a table of another layout: {stored}")

@@ -134,12 +134,12 @@ def device_table_stream(
     """
     decoded = decode_readings_strict(extract_payload(messages))
     devices = MappedTable(table, mapping, with_offset_time(decoded), ARRIVAL_ORDER)
-    judged = decoded.selectExpr("*", f"if({devices.keyless}, 'no_row_key', NULL) AS reason")
+    checked = decoded.selectExpr("*", f"if({devices.keyless}, 'no_row_key', NULL) AS reason")
 
     def write(readings: DataFrame) -> None:
         devices.upsert(with_offset_time(readings))
 
-    return start_with_quarantine(judged, write, "device-table", table, checkpoint, interval)
+    return start_with_quarantine(checked, write, "device-table", table, checkpoint, interval)
 
 
 def ingest_both_formats(

@@ -131,7 +131,7 @@ def hourly_close(
 ) -> StreamingQuery:
     """Keep hourly figures that are final ten minutes after the hour.
 
-    Later arrivals go to ``<table>_late`` and are only counted. A message is judged by its own
+    Later arrivals go to ``<table>_late`` and are only counted. Lateness goes by a message's own
     arrival, not by a watermark, which one device with a fast clock would push ahead for all.
     """
     spark = messages.sparkSession

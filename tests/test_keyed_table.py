@@ -138,3 +138,9 @@ def test_another_layout_and_a_missing_table_are_refused(spark, tmp_path):
         KeyedTable(spark, str(tmp_path), VERSIONED)
     with pytest.raises(FileNotFoundError):
         KeyedTable.open(spark, str(tmp_path / "absent"))
+
+
+def test_a_folder_with_other_files_is_not_taken_for_an_empty_table(spark, tmp_path):
+    (tmp_path / "part-0.parquet").touch()
+    with pytest.raises(ValueError, match="holds no keyed table"):
+        KeyedTable(spark, str(tmp_path), PLAIN)
