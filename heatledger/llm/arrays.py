@@ -1,6 +1,6 @@
 """NumPy views of Arrow columns, and operations on ragged arrays.
 
-A ragged array is a flat array of values with ``bounds``: item i is ``values[bounds[i]:bounds[i+1]]``.
+A ragged array is a flat array with ``bounds``: item i runs from ``bounds[i]`` to ``bounds[i + 1]``.
 """
 
 from __future__ import annotations

@@ -60,7 +60,8 @@ def read_back(conversations: DataFrame) -> DataFrame:
     line_end = f"instr(message, {literal('\n')})"
     role = _restored_role(f"substring(message, {len(START) + 1}, {line_end} - {len(START) + 1})")
     texts = f"split(substring(message, {line_end} + 1), {_pattern(BETWEEN)})"
-    own_turns = f"transform({texts}, own -> named_struct('role', {role}, 'text', {_restored('own')}))"
+    turn = f"named_struct('role', {role}, 'text', {_restored('own')})"
+    own_turns = f"transform({texts}, own -> {turn})"
     masked = _restored("string(substring(encoded, span.start + 1, span.end - span.start))")
     loss_texts = f"transform(loss_spans, span -> {masked})"
     return conversations.selectExpr(

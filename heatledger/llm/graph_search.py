@@ -98,7 +98,8 @@ def _starts(graph: NeighbourGraph, queries: DataFrame) -> DataFrame:
     """Offer each query the nearest entry nodes, and the node of its own vector if there is one."""
     entries = graph.nodes.select("node", "code").orderBy(F.xxhash64("node")).limit(ENTRY_NODES)
     entries, dimensions = entries.toArrow(), graph.dimensions
-    entry_ids, entry_vectors = entries["node"].to_numpy(), lists.directions(entries["code"], dimensions)
+    entry_ids = entries["node"].to_numpy()
+    entry_vectors = lists.directions(entries["code"], dimensions)
 
     def nearest_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -111,8 +112,10 @@ def _starts(graph: NeighbourGraph, queries: DataFrame) -> DataFrame:
                 np.ones(best.size, bool),
             ).as_lists()
 
-    own = join_skewed(queries, graph.nodes.groupBy("code").agg(F.min("node").alias("node")), ["code"], "inner")
-    own = own.selectExpr("owner", "array(node) AS ids", "array(1F) AS scores", "array(true) AS fresh")
+    by_code = graph.nodes.groupBy("code").agg(F.min("node").alias("node"))
+    own = join_skewed(queries, by_code, ["code"], "inner").selectExpr(
+        "owner", "array(node) AS ids", "array(1F) AS scores", "array(true) AS fresh"
+    )
     return queries.select("owner", "code").mapInArrow(nearest_entries, lists.LISTS).union(own)
 
 
@@ -127,7 +130,7 @@ def _step(graph: NeighbourGraph, queries: DataFrame, beams: DataFrame, beam: int
             for some in arrays.portions(counts, _SCORED_AT_ONCE):
                 around = lists.directions(batch["codes"][some], dimensions)
                 parts.append(np.einsum("ij,ij->i", np.repeat(asked[some], counts[some], 0), around))
-            owners, floors = (np.repeat(batch[name].to_numpy(), counts) for name in ("owner", "floor"))
+            owners, floors = (np.repeat(batch[c].to_numpy(), counts) for c in ("owner", "floor"))
             offers = lists.Entries(owners, ids, np.concatenate(parts), np.ones(len(ids), bool))
             yield offers.take(offers.scores > floors).best(beam).as_lists()
 

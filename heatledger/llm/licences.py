@@ -30,6 +30,7 @@ _WORDS = f"regexp_extract_all(lower(paragraph), {literal(r'[a-z0-9ß-῿]++')},
 _PAIRS = "transform(words, (word, i) -> concat(word, ' ', get(words, i + 1)))"
 _GRAMS = let("words", _WORDS, f"array_distinct(concat(words, {_PAIRS}))")
 _DISTINCT_PAIRS = let("words", _WORDS, f"array_compact(array_distinct({_PAIRS}))")
+_SHARE_OF_TEMPLATE = "try_divide(size(array_intersect(template, pairs)), size(template))"
 
 # Unlabelled paragraphs with these words might be notices, so they are not taken for plain text.
 _LEGAL_WORDS = "(?i)licen[cs]|copyright|rights|permi|public domain|redistribut|prohibited|cc0"
@@ -157,7 +158,7 @@ def scan_licences(
         .selectExpr(*predicted.columns, f"{_DISTINCT_PAIRS} AS pairs")
         .join(F.broadcast(templates), "family")
         .groupBy(*predicted.columns)
-        .agg(*named(overlap="max(try_divide(size(array_intersect(template, pairs)), size(template)))"))
+        .agg(*named(overlap=f"max({_SHARE_OF_TEMPLATE})"))
         .groupBy("row_key")
         .agg(*named(notices=f"sort_array(collect_list({notice}))"))
     )
@@ -210,4 +211,5 @@ def _calibrated(model: LicenceModel, held_out: DataFrame) -> LicenceModel:
         .orderBy("loss", "setting")
         .first()
     )
-    return replace(model, sharpness=best.setting[0], unknown_shift=best.setting[1]) if best else model
+    sharpness, unknown_shift = best.setting if best else (model.sharpness, model.unknown_shift)
+    return replace(model, sharpness=sharpness, unknown_shift=unknown_shift)

@@ -10,11 +10,19 @@ import numpy as np
 from heatledger.llm import arrays
 from heatledger.llm.words import hashed_words
 
-# Kinds of bytes. Whatever else is ASCII counts as a symbol, and the rest as a lower-case letter.
-_KINDS = (string.ascii_lowercase, string.ascii_uppercase, string.digits, string.whitespace, ".?!", ",;:")
-_LOWER, _UPPER, _DIGIT, _SPACE, _STOP, _PAUSE, _SYMBOL = range(len(_KINDS) + 1)
+# Kinds of bytes. Any other ASCII is a symbol, and all beyond ASCII counts as lower case.
+_KINDS = {
+    "lower": string.ascii_lowercase,
+    "upper": string.ascii_uppercase,
+    "space": string.whitespace,
+    "stop": ".?!",
+    "pause": ",;:",
+    "digit": string.digits,
+    "symbol": "",
+}
+_LOWER, _UPPER, _SPACE, _STOP, *_, _SYMBOL = range(len(_KINDS))
 _KIND_OF = np.where(np.arange(256) < 128, _SYMBOL, _LOWER).astype(np.uint8)
-for _kind, _members in enumerate(_KINDS):
+for _kind, _members in enumerate(_KINDS.values()):
     _KIND_OF[list(_members.encode())] = _kind
 
 
@@ -40,8 +48,8 @@ def lines_of(texts: arrays.ArrowColumn) -> Lines:
     words, word_bounds = hashed_words(data, bounds)
     n_words, lengths = np.diff(word_bounds), np.diff(bounds)
     kinds = _KIND_OF[data]
-    cells = np.repeat(np.arange(len(lengths)) * (_SYMBOL + 1), lengths) + kinds
-    kind_counts = np.bincount(cells, minlength=len(lengths) * (_SYMBOL + 1)).reshape(-1, _SYMBOL + 1)
+    cells = np.repeat(np.arange(len(lengths)) * len(_KINDS), lengths) + kinds
+    kind_counts = np.bincount(cells, minlength=len(lengths) * len(_KINDS)).reshape(-1, len(_KINDS))
 
     filled = n_words > 0
     text = np.searchsorted(text_bounds, bounds[:-1][filled], "right") - 1

@@ -97,8 +97,9 @@ def loss_and_gradient(
 
     d_embedded = (d_inputs[:, 0, size:-1] + d_inputs[::-1, 1, size:-1]).swapaxes(0, 1)
     n_symbols = weights["embedding"].shape[1]
+    d_embedding = [np.bincount(symbols.ravel(), row.ravel(), n_symbols) for row in d_embedded]
     gradient = {
-        "embedding": np.array([np.bincount(symbols.ravel(), d.ravel(), n_symbols) for d in d_embedded]),
+        "embedding": np.array(d_embedding),
         "gates": (d_gates @ inputs.swapaxes(2, 3)).sum(axis=0),
         "output": (d_directed @ hidden.swapaxes(2, 3)).sum(axis=0),
         "bias": d_scores.sum(axis=(0, 2))[:, None],

@@ -19,7 +19,7 @@ from heatledger.functions.sql_text import named
 from heatledger.llm.tables import stored
 from heatledger.operators.skew import broadcast_if_small
 
-# Words are hashed into this many features. With the number of domains it bounds the broadcast model.
+# Words are hashed into this many features. Both numbers bound the model, which is broadcast.
 FEATURES = 2**16
 MAX_DOMAINS = 128
 
@@ -127,7 +127,7 @@ def mixing_rates(
     """
     shares = [1.0 if weights is None else weights.get(domain, 0.0) for domain in model.domains]
     if min(shares) < 0 or not sum(shares):
-        raise ValueError(f"weights must be positive for some of {model.domains}, and never negative")
+        raise ValueError(f"weights must be positive for some of {model.domains}, never negative")
     table = stored(domain_posteriors(docs, model), "posteriors")
     available = _expected_tokens(table.withColumn("rate", F.lit(1.0)), len(shares))
     total = sum(available) if total_tokens is None else total_tokens

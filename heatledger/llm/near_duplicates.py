@@ -76,9 +76,8 @@ def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
     signed = stored(first_rows(signed, "doc_id", "n_shingles DESC, variant"), "signatures")
     sets = stored(first_rows(signed.where("n_shingles > 0"), "fingerprint", "doc_id"), "sets")
 
-    classes = _with_component(sets, _link(sets, texts, similarity))
-    members = join_skewed(signed, classes.select("fingerprint", "component"), ["fingerprint"], "left")
-    return members.selectExpr(
+    classes = _with_component(sets.select("fingerprint", "doc_id"), _link(sets, texts, similarity))
+    return join_skewed(signed, classes.drop("doc_id"), ["fingerprint"], "left").selectExpr(
         "doc_id",
         "variant",
         "n_shingles",

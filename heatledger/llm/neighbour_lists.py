@@ -93,7 +93,7 @@ def improved(lists: DataFrame | None, offers: DataFrame, size: int) -> DataFrame
         yield from (entries.as_lists() for entries in unfinished)
 
     if lists is not None:
-        known = lists.selectExpr("owner", "ids", "scores", "array_repeat(false, size(ids)) AS fresh")
+        known = lists.selectExpr("* EXCEPT (fresh)", "array_repeat(false, size(ids)) AS fresh")
         offers = offers.unionByName(known)
     return offers.repartition("owner").sortWithinPartitions("owner").mapInArrow(fold, LISTS)
 

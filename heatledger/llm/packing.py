@@ -66,7 +66,7 @@ def best_fit(
     """For items (size, source, cluster), the bin of each and its start there.
 
     Open bins are kept in order of their free room, each with a bitmap of its sources and one of its
-    clusters. The search starts at the first bin with room and goes on to the first without conflict.
+    clusters. The search starts at the first bin with room and goes on until one has no conflict.
     """
     bins: list[tuple[int, int, int, int]] = []
     source_bits, cluster_bits, opened = {None: 0}, {None: 0}, 0

@@ -68,7 +68,7 @@ HARMLESS_SHAPES = (
     "https://www.{word}.{ending}/{word}",
     "{word}{word}{word}{word}{word}",
 )
-_SECRET_SETTINGS = (("", ""), ('token = "', '"'), ("api_key=", ""), ("Bearer ", ""), ("key: '", "'"))
+_SECRET_SETTINGS = (("", ""), ('token = "', '"'), ("key=", ""), ("Bearer ", ""), ("key: '", "'"))
 _ENDINGS = ("com", "org", "net", "de", "fr", "es", "io", "co.uk")
 _FIELD = re.compile(r"#|\{\w+\}")
 

@@ -83,7 +83,9 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     return judged.select("doc_id", "verdict.*")
 
 
-def drop_low_quality(docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD) -> DataFrame:
+def drop_low_quality(
+    docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD
+) -> DataFrame:
     """The rows of ``docs`` that score at least ``threshold``, without any shuffle."""
     return docs.where(quality_verdict("text", model)["score"] >= threshold)
 
@@ -123,7 +125,8 @@ def _sample(
             chosen.append((draw, int(quality)))
             room -= n_lines
     wanted = F.broadcast(constant_table(docs.sparkSession, chosen, "draw bigint, quality bigint"))
-    measured = texts.join(wanted, "draw").dropDuplicates(["draw"]).withColumn("own", measure("text"))
+    examples = texts.join(wanted, "draw").dropDuplicates(["draw"])
+    measured = examples.withColumn("own", measure("text"))
     sample = measured.select("draw", "quality", "own.*").toArrow().sort_by("draw")
 
     lengths, counts = arrays.flat_values(sample["lengths"])

@@ -21,14 +21,15 @@ HELD_OUT = "ifnull(crc32(binary(string(doc_id))) % 5 = 0, false)"
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group of near copies: three quarters of their five-word shingles in common."""
+    """Each document's group of near copies, which share three quarters of their 5-word shingles."""
     return near_duplicate_groups(read_corpus_table(spark, data_dir, "documents"))
 
 
 def licence_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's licences, and the paragraphs that state them."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    return licences.scan_licences(docs, licences.train_licence_model(licences.licence_examples(docs)))
+    model = licences.train_licence_model(licences.licence_examples(docs))
+    return licences.scan_licences(docs, model)
 
 
 def exact_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +39,7 @@ def exact_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each document loses of 50-byte strings that earlier ones have, and a digest of the rest."""
+    """What each document loses to 50-byte strings of earlier ones, and a digest of the rest."""
     return remove_repeated_passages(read_corpus_table(spark, data_dir, "documents"), 50).selectExpr(
         "doc_id",
         "n_bytes",
@@ -104,7 +105,7 @@ def language_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chat_digests(turns: DataFrame) -> DataFrame:
-    """Format conversations, read them back, and give sizes and digests of the turns and the loss."""
+    """Format conversations, read them back, and give sizes and digests of turns and loss."""
     spelled = r"array_join(transform(turns, t -> concat(t.role, '\n', t.text, '\n')), '')"
     return chat.read_back(chat.format_conversations(turns)).selectExpr(
         "conv_id",

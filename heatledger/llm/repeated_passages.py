@@ -41,7 +41,7 @@ _STREAMED_AT_ONCE = 2**20
 
 @dataclass(frozen=True)
 class TaskSizes:
-    """About how many bytes a task anchors, indexes, and streams at once. No result depends on them."""
+    """About how many bytes a task anchors, indexes and streams at once. They affect no result."""
 
     anchored: int = 2**22
     indexed: int = 2**17
@@ -183,7 +183,8 @@ def _matched(passages: DataFrame, length: int, sizes: TaskSizes) -> DataFrame:
     shards = math.ceil((owned.selectExpr("sum(length(data))").first()[0] or 1) / sizes.indexed)
     shard = F.expr(f"pmod(xxhash64(owner), {shards})").alias("shard")
     loads = later.groupBy(shard).agg(*named(lanes=f"ceil(sum(length(data)) / {sizes.streamed})"))
-    lanes = "if(doc_id = owner, sequence(0, lanes - 1), array(pmod(xxhash64(doc_id, start), lanes)))"
+    own_lane = "array(pmod(xxhash64(doc_id, start), lanes))"
+    lanes = f"if(doc_id = owner, sequence(0, lanes - 1), {own_lane})"
     return (
         join_skewed(passages.select("*", shard), loads, ["shard"], "inner")
         .selectExpr("*", f"explode({lanes}) AS lane")

@@ -12,7 +12,7 @@ import numpy as np
 
 from heatledger.llm import arrays
 
-# Symbols take nine bits: the end of the text, the end of a passage, the end of a pattern, and bytes.
+# Symbols take nine bits: the ends of the text, of a passage and of a pattern, and then the bytes.
 _TEXT_END, _PASSAGE_END, _PATTERN_END, _FIRST_BYTE = range(4)
 _SYMBOL_BITS, _PACKED = 9, 7
 

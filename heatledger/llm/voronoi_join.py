@@ -79,7 +79,8 @@ def top_inner_products(
         "components",
     )
     task = ("cell", "part", "lane")
-    return ranked(asked.groupBy(*task).cogroup(offered.groupBy(*task)).applyInArrow(solve, _SCORES), k)
+    scores = asked.groupBy(*task).cogroup(offered.groupBy(*task)).applyInArrow(solve, _SCORES)
+    return ranked(scores, k)
 
 
 @dataclass(frozen=True)
@@ -147,7 +148,8 @@ def voronoi_groups(
                 block = [cell], [ids[needed[cell]]], [vectors[needed[cell]].tobytes()]
                 yield pa.record_batch(list(block), ["cell", "ids", "components"])
 
-    return queries, data.mapInArrow(copy, "cell bigint, ids array<bigint>, components binary"), space
+    copies = data.mapInArrow(copy, "cell bigint, ids array<bigint>, components binary")
+    return queries, copies, space
 
 
 def _distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
