@@ -29,7 +29,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data and count ``n_chars`` anew. Every row stays, and a null text is null."""
+    """Replace personal data and count ``n_chars`` anew. Every row stays, a null text as null."""
     redacted = pii.redact_personal_data(docs, pii.train_pii_model(docs))
     return redacted.withColumn("n_chars", F.length("text").cast("bigint"))
 
