@@ -45,8 +45,7 @@ def pack_best_fit(docs: DataFrame, capacity: int = 2048, shard_pieces: int = 819
     )
 
     def pack(shard: pa.Table) -> pa.Table:
-        order = [("n_tokens", "descending"), *((name, "ascending") for name in _PIECE)]
-        shard = shard.sort_by(order)
+        shard = _in_packing_order(shard)
         traits = (shard[name].to_pylist() for name in ("n_tokens", "source", "cluster"))
         bins, starts = np.array([*best_fit(zip(*traits), capacity)], np.int64).T
         return (
@@ -60,6 +59,17 @@ def pack_best_fit(docs: DataFrame, capacity: int = 2048, shard_pieces: int = 819
     return dealt.groupBy("shard").applyInArrow(pack, result)
 
 
+def _in_packing_order(shard: pa.Table) -> pa.Table:
+    """Longest first, but the most crowded source before all others.
+
+    Its pieces need a sequence each. Placed last, they would find the other sequences full already.
+    """
+    shard = shard.sort_by([("n_tokens", "descending"), *((name, "ascending") for name in _PIECE)])
+    sources = shard["source"].combine_chunks().dictionary_encode().indices
+    crowded = np.bincount(sources.drop_null(), minlength=1).argmax()
+    return shard.take(np.argsort(sources.fill_null(-1).to_numpy() != crowded, kind="stable"))
+
+
 def best_fit(
     items: Iterable[tuple[int, Hashable, Hashable]], capacity: int
 ) -> Iterator[tuple[int, int]]:
