@@ -1,4 +1,8 @@
-"""Features of every line of a text, and of the lines around it. None depends on a language."""
+"""Features of every line of a text, and of the lines around it.
+
+None depends on a language, and all lie between 0 and 1, so a text far longer than any in training
+is judged like the others.
+"""
 
 from __future__ import annotations
 
@@ -25,6 +29,9 @@ _KIND_OF = np.where(np.arange(256) < 128, _SYMBOL, _LOWER).astype(np.uint8)
 for _kind, _members in enumerate(_KINDS.values()):
     _KIND_OF[list(_members.encode())] = _kind
 
+# Repeats are counted within stretches of this many words, or every long line would look repetitive.
+_STRETCH_WORDS = 64
+
 
 class Lines(NamedTuple):
     """The lines of some texts, blank ones left out: ``counts`` has the number in each text."""
@@ -57,7 +64,9 @@ def lines_of(texts: arrays.ArrowColumn) -> Lines:
     visible = kinds[kinds != _SPACE]
     visible_bounds = arrays.bounds_of(lengths - kind_counts[:, _SPACE])
     line = arrays.item_of(n_words)
-    previous = np.where(arrays.ranges(0, n_words) > 0, np.roll(words, 1), np.uint64(0))
+    place = arrays.ranges(0, n_words)
+    stretch = (place // _STRETCH_WORDS).astype(np.uint64) * arrays.GOLDEN
+    previous = np.where(place > 0, np.roll(words, 1), np.uint64(0))
     pairs = arrays.mix(previous) + words
     line_hashes = np.add.reduceat(pairs, arrays.bounds_of(n_words)[:-1])
     counts = np.bincount(text, minlength=len(texts))
@@ -66,8 +75,8 @@ def lines_of(texts: arrays.ArrowColumn) -> Lines:
         [
             kind_counts / lengths[:, None],
             np.bincount(line, words == previous, len(lengths)) / n_words,
-            _repeats(line, words, len(lengths)) / n_words,
-            _repeats(line, pairs, len(lengths)) / n_words,
+            _repeats(line, words + stretch, len(lengths)) / n_words,
+            _repeats(line, pairs + stretch, len(lengths)) / n_words,
             _repeats(text, line_hashes, len(texts))[text] / counts[text],
         ]
     )
@@ -76,9 +85,8 @@ def lines_of(texts: arrays.ArrowColumn) -> Lines:
             np.ones(len(lengths)),
             shares,
             np.sqrt(shares),
-            np.log(lengths),
-            np.log(lengths / n_words),
-            np.log(np.bincount(text, n_words)[text]),
+            n_words / lengths,
+            1 / np.sqrt(n_words),
             1 / np.sqrt(np.bincount(text, n_words)[text]),
             visible[visible_bounds[:-1]] == _UPPER,
             visible[visible_bounds[1:] - 1] == _STOP,
