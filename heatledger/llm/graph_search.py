@@ -41,10 +41,10 @@ def search_graph(
     beam = max(beam, _RESCORED_PER_RESULT * k)
     queries = with_code(usable_vectors(queries, HAS_DIRECTION), graph.dimensions)
     queries = stored(queries.withColumnRenamed("vec_id", "owner"), "queries")
-    beams = stored(lists.improved(None, _starts(graph, queries), beam), "beams")
+    beams = lists.empty_lists(queries)
+    beams = stored(lists.improved(beams, _starts(graph, queries), beam), "beams")
     while lists.fresh_share(beams) > settled:
-        offers = _step(graph, queries, beams, beam)
-        beams = stored(lists.improved(beams, offers, beam), "beams")
+        beams = stored(lists.improved(beams, _step(graph, beams, beam), beam), "beams")
 
     found = beams.selectExpr("owner", f"explode(slice(ids, 1, {_RESCORED_PER_RESULT * k})) AS node")
     asked = queries.selectExpr("owner", "embedding AS query", "square AS query_square")
@@ -119,7 +119,7 @@ def _starts(graph: NeighbourGraph, queries: DataFrame) -> DataFrame:
     return queries.select("owner", "code").mapInArrow(nearest_entries, lists.LISTS).union(own)
 
 
-def _step(graph: NeighbourGraph, queries: DataFrame, beams: DataFrame, beam: int) -> DataFrame:
+def _step(graph: NeighbourGraph, beams: DataFrame, beam: int) -> DataFrame:
     """Offer each query those neighbours of its fresh nodes that are good enough for its beam."""
     dimensions = graph.dimensions
 
@@ -134,7 +134,7 @@ def _step(graph: NeighbourGraph, queries: DataFrame, beams: DataFrame, beam: int
             offers = lists.Entries(owners, ids, np.concatenate(parts), np.ones(len(ids), bool))
             yield offers.take(offers.scores > floors).best(beam).as_lists()
 
-    frontier = beams.join(queries.select("owner", "code"), "owner").selectExpr(
+    frontier = beams.selectExpr(
         "owner",
         "code",
         f"{lists.floor_of(beam)} AS floor",

@@ -72,11 +72,11 @@ def build_neighbour_graph(
         "true AS fresh",
         "float(-2) AS floor",
     )
-    graph, each = None, degree
+    graph, each = lists.empty_lists(nodes.withColumnRenamed("node", "owner")), degree
     for _ in range(max_rounds or n_nodes.bit_length() + 1):
         offers = _introductions(members, dimensions, each, degree)
         graph, each = stored(lists.improved(graph, offers, degree), "graph"), _INTRODUCTIONS
-        members = _members(graph, nodes, degree)
+        members = _members(graph, degree)
         if lists.fresh_share(graph) < settled:
             break
     return NeighbourGraph(vectors, nodes, stored(_packed(members), "neighbourhoods"), dimensions)
@@ -94,14 +94,13 @@ def with_code(vectors: DataFrame, dimensions: int) -> DataFrame:
     return vectors.withColumn("code", code(F.slice("embedding", 1, dimensions)))
 
 
-def _members(graph: DataFrame, nodes: DataFrame, degree: int) -> DataFrame:
+def _members(graph: DataFrame, degree: int) -> DataFrame:
     """Each ``centre`` with its neighbours and the best ``degree`` nodes that have it as theirs."""
     edges = graph.selectExpr("owner", "inline(arrays_zip(ids, scores, fresh))")
     outward = edges.selectExpr("owner AS centre", "ids AS node", "fresh")
     inward = first_rows(edges, "ids", "scores DESC, owner", degree)
     inward = inward.selectExpr("ids AS centre", "owner AS node", "fresh")
-    floors = graph.selectExpr("owner AS node", f"{lists.floor_of(degree)} AS floor")
-    ends = nodes.select("node", "code").join(floors, "node")
+    ends = graph.selectExpr("owner AS node", "code", f"{lists.floor_of(degree)} AS floor")
     return join_skewed(outward.union(inward), ends, ["node"], "inner")
 
 

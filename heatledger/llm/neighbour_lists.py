@@ -77,25 +77,38 @@ def floor_of(size: int) -> str:
     return f"ifnull(get(scores, {size - 1}), float(-2))"
 
 
-def improved(lists: DataFrame | None, offers: DataFrame, size: int) -> DataFrame:
+def empty_lists(owners: DataFrame) -> DataFrame:
+    """For rows of ``owner`` and ``code``, lists without entries."""
+    nothing = (f"array() AS {name}" for name in Entries._fields[1:])
+    return owners.selectExpr("owner", *nothing, "code")
+
+
+def improved(lists: DataFrame, offers: DataFrame, size: int) -> DataFrame:
     """The best ``size`` entries of each owner; only those that came from ``offers`` are fresh.
 
-    An owner's offers are folded in batch by batch, so a hub may get any number of them.
+    A list keeps its owner's ``code``, which saves a join in every round. An owner's offers are
+    folded in batch by batch, so a hub may get any number of them.
     """
 
     def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def finished(entries: Entries) -> pa.RecordBatch:
+            batch = entries.as_lists()
+            own = [codes.pop(owner) for owner in batch["owner"].to_pylist()]
+            return batch.append_column("code", pa.array(own, pa.binary()))
+
+        codes: dict[int, bytes] = {}
         unfinished: list[Entries] = []
         for batch in filter(len, batches):
+            codes.update(zip(*batch.select(["owner", "code"]).drop_null().to_pydict().values()))
             best = Entries.joined([*unfinished, Entries.of(batch)]).best(size)
             goes_on = best.owners == batch["owner"][-1].as_py()
             unfinished = [best.take(goes_on)]
-            yield best.take(~goes_on).as_lists()
-        yield from (entries.as_lists() for entries in unfinished)
+            yield finished(best.take(~goes_on))
+        yield from map(finished, unfinished)
 
-    if lists is not None:
-        known = lists.selectExpr("* EXCEPT (fresh)", "array_repeat(false, size(ids)) AS fresh")
-        offers = offers.unionByName(known)
-    return offers.repartition("owner").sortWithinPartitions("owner").mapInArrow(fold, LISTS)
+    known = lists.selectExpr("* EXCEPT (fresh)", "array_repeat(false, size(ids)) AS fresh")
+    by_owner = offers.unionByName(known, allowMissingColumns=True).repartition("owner")
+    return by_owner.sortWithinPartitions("owner").mapInArrow(fold, f"{LISTS}, code binary")
 
 
 def fresh_share(lists: DataFrame) -> float:
