@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from heatledger.llm import arrays
 from heatledger.llm import neighbour_lists as lists
 from heatledger.llm.neighbour_graph import HAS_DIRECTION, NeighbourGraph, with_code
+from heatledger.llm.sampling import sampled
 from heatledger.llm.tables import first_rows, stored
 from heatledger.llm.vectors import inner_product, ranked, usable_vectors
 from heatledger.operators.skew import join_skewed
@@ -64,7 +65,7 @@ def measure_recall(found: DataFrame, rows: DataFrame, k: int, max_queries: int =
     """
     vectors = usable_vectors(rows, HAS_DIRECTION)
     asked = vectors.join(found.selectExpr("query_id AS vec_id"), "vec_id", "semi")
-    sample = asked.orderBy(F.xxhash64("vec_id")).limit(max_queries).toArrow()
+    sample = sampled(asked, max_queries, "vec_id").toArrow()
     if not len(sample):
         return 1.0
     dimensions = vectors.selectExpr("max(size(embedding))").first()[0]
@@ -96,9 +97,8 @@ def measure_recall(found: DataFrame, rows: DataFrame, k: int, max_queries: int =
 
 def _starts(graph: NeighbourGraph, queries: DataFrame) -> DataFrame:
     """Offer each query the nearest entry nodes, and the node of its own vector if there is one."""
-    entries = graph.nodes.select("node", "code").orderBy(F.xxhash64("node")).limit(ENTRY_NODES)
-    entries, dimensions = entries.toArrow(), graph.dimensions
-    entry_ids = entries["node"].to_numpy()
+    entries = sampled(graph.nodes.select("node", "code"), ENTRY_NODES, "node").toArrow()
+    entry_ids, dimensions = entries["node"].to_numpy(), graph.dimensions
     entry_vectors = lists.directions(entries["code"], dimensions)
 
     def nearest_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

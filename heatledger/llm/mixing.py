@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heatledger.functions.sql_text import named
+from heatledger.llm.sampling import uniform
 from heatledger.llm.tables import stored
 from heatledger.operators.skew import broadcast_if_small
 
@@ -52,7 +53,7 @@ def train_domain_model(labelled: DataFrame, max_examples: int = 20_000) -> Domai
     shares = F.lit([max_examples / len(sizes) / size for size in sizes.values()])
     counts = stored(
         examples.select("text", number.alias("number"))
-        .where(F.expr(_uniform("text")) < F.get(shares, F.col("number").cast("int")))
+        .where(F.expr(uniform("text")) < F.get(shares, F.col("number").cast("int")))
         .distinct()
         .selectExpr("number", f"explode({_WORDS}) AS word")
         .where("word != ''")
@@ -147,7 +148,7 @@ def mixing_rates(
         if step % _STEPS_PER_TABLE == 0:
             rates = stored(rates, "rates")
     return rates.withColumn("rate", F.expr("if(n_tokens > 0, rate, 0D)")).selectExpr(
-        "*", f"floor(n_rows * rate + {_uniform(f'doc_id, variant, {seed}')}) AS n_copies"
+        "*", f"floor(n_rows * rate + {uniform(f'doc_id, variant, {seed}')}) AS n_copies"
     )
 
 
@@ -170,8 +171,3 @@ def _expected_tokens(rates: DataFrame, n_domains: int) -> list[float]:
 
 def _array(template: str, *arguments: Sequence) -> str:
     return f"array({', '.join(template.format(*own) for own in zip(*arguments))})"
-
-
-def _uniform(columns: str) -> str:
-    """A number from 0 to 1 that depends only on these columns, so retries draw the same."""
-    return f"(shiftrightunsigned(xxhash64({columns}), 11) / {2**53}D)"

@@ -18,6 +18,7 @@ from heatledger.llm.learning import Weights
 from heatledger.llm.pii_examples import planted_example
 from heatledger.llm.pii_patterns import KINDS, Span, pattern_spans
 from heatledger.llm.pii_tagger import tagged_spans, train_tagger
+from heatledger.llm.sampling import excerpts
 
 _SPANS = "array<struct<kind: string, start: bigint, end: bigint, by_pattern: boolean>>"
 _ARROW_SPAN = pa.struct(
@@ -39,16 +40,9 @@ def train_pii_model(
     The excerpts are labelled by the patterns and by invented values planted in them. Few excerpts
     are used several times over, so even an empty corpus gives a model.
     """
-    start = f"pmod(draw, greatest(length(text) - {_EXCERPT_CHARACTERS}, 0) + 1) + 1"
-    drawn = (
-        docs.selectExpr("text", f"xxhash64(doc_id, text, {seed}) AS draw")
-        .where("text != ''")
-        .selectExpr("draw", f"binary(substring(text, {start}, {_EXCERPT_CHARACTERS})) AS excerpt")
-    )
-    sample = drawn.orderBy("draw").limit(max_excerpts).collect()
-    excerpts = [_PLAIN_EXCERPT, *(bytes(row.excerpt).decode(errors="replace") for row in sample)]
+    texts = [_PLAIN_EXCERPT, *excerpts(docs, max_excerpts, _EXCERPT_CHARACTERS)]
     random = Random(seed)
-    planted = [planted_example(excerpts[i % len(excerpts)], random) for i in range(max_excerpts)]
+    planted = [planted_example(texts[i % len(texts)], random) for i in range(max_excerpts)]
     return train_tagger([*planted, *labelled], seed=seed)
 
 

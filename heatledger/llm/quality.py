@@ -23,7 +23,8 @@ from heatledger.llm import arrays
 from heatledger.llm.learning import Weights, minimise, sigmoid
 from heatledger.llm.line_crf import LineCrf, fit_line_crf
 from heatledger.llm.line_features import Lines, lines_of
-from heatledger.llm.tables import constant_table
+from heatledger.llm.sampling import sampled
+from heatledger.llm.tables import constant_table, stored
 from heatledger.llm.words import PORTION_BYTES
 
 THRESHOLD = 0.3
@@ -108,26 +109,18 @@ def _sample(
         .agg(*named(quality="min(quality)", highest="max(quality)"))
         .where("quality = highest")
     )
-    texts = docs.selectExpr("doc_id", "xxhash64(doc_id, text) AS draw", "text")
+    texts = docs.selectExpr("doc_id", "xxhash64(doc_id, text) AS key", "text")
     line_count = r"octet_length(text) - octet_length(replace(text, '\n', '')) + 1"
-    drawn = (
-        texts.selectExpr("doc_id", "draw", f"{line_count} AS n_lines")
-        .join(agreed, "doc_id")
-        .select("draw", "quality", "n_lines")
-        .dropna()
-        .distinct()
-        .orderBy("draw")
-        .limit(max_documents)
-    )
+    sizes = texts.selectExpr("doc_id", "key", f"{line_count} AS n_lines").join(agreed, "doc_id")
+    sizes = stored(sizes.select("key", "quality", "n_lines"), "labelled-sizes").dropna()
     chosen, room = [], max_lines
-    for draw, quality, n_lines in drawn.collect():
+    for key, quality, n_lines in sampled(sizes, max_documents, "key").collect():
         if n_lines <= room:
-            chosen.append((draw, int(quality)))
+            chosen.append((key, int(quality)))
             room -= n_lines
-    wanted = F.broadcast(constant_table(docs.sparkSession, chosen, "draw bigint, quality bigint"))
-    examples = texts.join(wanted, "draw").dropDuplicates(["draw"])
-    measured = examples.withColumn("own", measure("text"))
-    sample = measured.select("draw", "quality", "own.*").toArrow().sort_by("draw")
+    wanted = F.broadcast(constant_table(docs.sparkSession, chosen, "key bigint, quality bigint"))
+    measured = texts.join(wanted, "key").dropDuplicates(["key"]).withColumn("own", measure("text"))
+    sample = measured.select("key", "quality", "own.*").toArrow().sort_by("key")
 
     lengths, counts = arrays.flat_values(sample["lengths"])
     n_traits = lines_of(pa.array([], pa.string())).traits.shape[1]

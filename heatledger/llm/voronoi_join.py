@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from heatledger.functions.sql_text import named
 from heatledger.llm import arrays
+from heatledger.llm.sampling import sampled
 from heatledger.llm.tables import constant_table, first_rows, stored
 from heatledger.llm.vectors import ranked, usable_vectors
 
@@ -121,7 +122,7 @@ def voronoi_groups(
         return None
     space = Sphere(max(asked.width, offered.width, 1), math.sqrt(max(offered.square, 1)))
     n_pivots = min(math.ceil(math.sqrt(asked.rows)), MAX_PIVOTS)
-    sample = queries.orderBy(F.xxhash64("vec_id")).limit(8 * n_pivots).toArrow()
+    sample = sampled(queries, 8 * n_pivots, "vec_id").toArrow()
     pivots = _far_apart(space.place_queries(sample["embedding"]), n_pivots)
 
     def with_cell(rows: DataFrame, place) -> DataFrame:
