@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date
 from functools import partial
 from inspect import signature
@@ -17,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from heatledger.operators import analyst, audits, cells, maintenance
 from heatledger.operators.decode import decode_readings, extract_payload
-from heatledger.operators.rows import encode_readings, from_text_rows
+from heatledger.operators.rows import TIME_PATTERNS, from_text_rows
 from heatledger.plans import all_queries
 from heatledger.schemas import CELLS, READINGS, SAVED_OFFSETS, TEXT_ROWS
 from heatledger.session import build_session
@@ -44,6 +45,7 @@ _BOTH_TOPICS = ("flat_topic", "envelope_topic")
 # Command -> the streaming job, and the inputs that it takes before its target.
 STREAM_JOBS: dict[str, tuple[Job, Sequence[str]]] = {
     "ingest": (ingest.ingest_stream, ["topic"]),
+    "enveloped-ingest": (ingest.ingest_enveloped, ["envelope_topic"]),
     "typed-ingest": (ingest.resume_ingest, ["topic"]),
     "device-table": (ingest.device_table_stream, ["topic"]),
     "both-formats": (ingest.ingest_both_formats, _BOTH_TOPICS),
@@ -109,7 +111,11 @@ def build_parser() -> ArgumentParser:
             streams[name].add_argument(
                 "--starting", choices=["earliest", "latest"], default="earliest"
             )
-    streams["ingest"].add_argument("--zone", type=_zone, default="UTC", help="zone of stored times")
+    for name in ("ingest", "enveloped-ingest"):
+        streams[name].add_argument("--zone", type=_zone, default="UTC", help="zone of stored times")
+    streams["ingest"].add_argument(
+        "--pattern", choices=TIME_PATTERNS, default="local", help="form of stored times"
+    )
     streams["device-table"].add_argument("--mapping", type=Path, help="JSON file with a mapping")
 
     catch_up = add("catch-up", _catch_up, "topic", "saved_offsets", "reader", "store")
@@ -117,6 +123,7 @@ def build_parser() -> ArgumentParser:
 
     day = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
     add("publish", _publish, "readings", "topic")
+    add("rekey", _rekey, "topic", "target").add_argument("--partitions", type=int, default=12)
     add("report", _report, "topic", "store").add_argument("--day", required=True, **day)
     question = add("ask", _ask, "store")
     question.add_argument("question", choices=analyst.QUESTIONS)
@@ -131,6 +138,7 @@ def build_parser() -> ArgumentParser:
     add("backfill", _backfill, "topic", "store")
     add("reconcile", _reconcile, "topic", "store")
     add("audit", _audit, "store")
+    add("rebuild", _rebuild, "store")
     add("replay-quarantine", _replay_quarantine, "store")
     add("migrate-times", _migrate_times, "store")
     add("expire", _expire, "store").add_argument("--before", required=True, **day)
@@ -169,7 +177,7 @@ def _stream(job: Job, inputs: Sequence[str], spark: SparkSession, args: Namespac
         )
         for name in inputs
     ]
-    options = {"zone": args.zone} if "zone" in args else {}
+    options = {name: getattr(args, name) for name in ("zone", "pattern") if name in args}
     if getattr(args, "mapping", None):
         options["mapping"] = TableMapping.from_json(args.mapping.read_text())
     to_topic = job in (relays.bridge_envelopes, relays.publish_stream)
@@ -188,7 +196,13 @@ def _catch_up(spark: SparkSession, args: Namespace) -> StreamingQuery:
 def _publish(spark: SparkSession, args: Namespace) -> None:
     """Publish a table of typed readings to a topic, keyed by device."""
     readings = spark.read.schema(READINGS).parquet(args.readings)
-    open_topic(args.topic).publish(encode_readings(readings))
+    relays.publish_readings(readings, open_topic(args.topic))
+
+
+def _rekey(spark: SparkSession, args: Namespace) -> None:
+    """Copy a topic to a new one that is keyed by each message's own device."""
+    target = replace(open_topic(args.target), partitions=args.partitions)
+    relays.rekey_topic(open_topic(args.topic).read(spark), target)
 
 
 def _report(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -197,19 +211,17 @@ def _report(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _ask(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Answer one of the analysts' standing questions from a text store."""
-    catalog.register_readings(read_text_store(spark, args.store), "readings")
-    return analyst.ask(spark, args.question, "readings", args.day)
+    """Answer one of the analysts' standing questions from any table of readings."""
+    return analyst.ask_table(KeyedTable.open(spark, args.store), args.question, args.day)
 
 
 def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Run a SQL statement on a text store."""
-    rows = read_text_store(spark, args.store)
+    """Run SQL on any table of readings, and on its days as ``<name>_daily``."""
     if args.cell_names:
         spark.conf.set("spark.sql.ansi.enabled", "false")
-        catalog.register_with_cell_names(rows, args.name)
+        catalog.register_with_cell_names(read_text_store(spark, args.store), args.name)
     else:
-        catalog.register_readings(rows, args.name)
+        catalog.register_table(KeyedTable.open(spark, args.store), args.name)
     return spark.sql(args.statement)
 
 
@@ -242,6 +254,12 @@ def _audit(spark: SparkSession, args: Namespace) -> DataFrame:
     return audits.audit_rows(read_text_store(spark, args.store))
 
 
+def _rebuild(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Repair a text store from its raw messages, and count the rows by outcome."""
+    rebuilt = maintenance.rebuild_from_raw(open_text_store(spark, args.store))
+    return rebuilt.groupBy("outcome").count()
+
+
 def _replay_quarantine(spark: SparkSession, args: Namespace) -> DataFrame:
     """Move enveloped messages from a text store's quarantine to ``<store>_recovered``."""
     ingested = from_text_rows(read_text_store(spark, args.store))
@@ -271,7 +289,7 @@ def _show(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
-    """Fold a table's changes together, and list the folders that are no longer needed."""
+    """Move a table's changes into their months, and list the paths that are no longer needed."""
     table = KeyedTable.open(spark, args.table)
     table.compact()
     for folder in table.superseded():

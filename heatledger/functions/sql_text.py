@@ -14,6 +14,11 @@ def literal(text: str) -> str:
     return f"'{escaped}'"
 
 
+def quoted(name: str) -> str:
+    """``name`` as a SQL identifier."""
+    return f"`{name.replace('`', '``')}`"
+
+
 def matches(text: str, pattern: str) -> str:
     """Whether all of ``text`` matches. Unlike ``$``, this lets no final line break pass."""
     anchored = rf"\A(?:{pattern})\z"

@@ -41,6 +41,11 @@ def utc_day(epoch_s: str) -> str:
     return f"date_from_unix_date(CAST({floor_div(epoch_s, DAY_S)} AS INT))"
 
 
+def month_of(day: str) -> str:
+    """A date's month as the name of a folder, such as ``2020_04``."""
+    return f"ifnull(replace(left(CAST({day} AS STRING), 7), '-', '_'), 'none')"
+
+
 def utc_hour(epoch_s: str) -> str:
     """The UTC hour of the day, 0 to 23."""
     return f"CAST(pmod({epoch_s}, {DAY_S}) DIV {HOUR_S} AS INT)"

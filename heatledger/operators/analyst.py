@@ -1,8 +1,9 @@
 """The analysts' standing questions, as DataFrame functions and as SQL.
 
 The functions take typed rows: the typed store, or :func:`~heatledger.operators.rows.from_text_rows`
-of the text store. The SQL runs on the text store under the name it was registered with. Each answer
-is a single partial and final aggregation, so a hot device costs no more than a quiet one.
+of the text store. The SQL runs on text rows under the name they were registered with, and
+:func:`ask_table` on a written table of any layout. Each answer is a single partial and final
+aggregation, so a hot device costs no more than a quiet one.
 """
 
 from __future__ import annotations
@@ -12,9 +13,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from heatledger.functions.numbers import cell_integer
-from heatledger.functions.sql_text import named
+from heatledger.functions.sql_text import aliased, named
 from heatledger.functions.times import leading_date
 from heatledger.operators.rows import filter_day
+from heatledger.sources.catalog import summary_columns
+from heatledger.sources.keyed_table import KeyedTable
+from heatledger.sources.stores import expired_summaries
 
 _DEGREES = cell_integer("temperature", "INT")
 
@@ -47,6 +51,26 @@ def ask(spark: SparkSession, question: str, store: str, day: date | None = None)
     return spark.sql(sql, {"store": store, "day": day and day.isoformat()})
 
 
+def ask_table(table: KeyedTable, question: str, day: date | None = None) -> DataFrame:
+    """Answer one of :data:`QUESTIONS` from a table's rows and the summaries of its expired ones."""
+    if ":day" in QUESTIONS[question] and day is None:
+        raise ValueError(f"{question} needs a day")
+    only_day = day if question == "max_temperature_on_day" else None
+    rows = table.read_day(only_day) if only_day else table.read()
+    figures = rows.selectExpr(*aliased(summary_columns(table)))
+    if (expired := expired_summaries(table, only_day)) is not None:
+        figures = figures.unionByName(expired.select(figures.columns))
+
+    points, highest, on_day = named(
+        data_points="sum(data_points)",
+        max_temperature="max(max_temperature)",
+        max_on_day=f"max(if(string(reading_day) = '{day}', max_temperature, NULL))",
+    )
+    answers = {"count_per_device": [points], "device_report": [points, highest, on_day]}
+    groups = ["device_id", "reading_day"] if question == "daily_max_temperature" else ["device_id"]
+    return figures.groupBy(*groups).agg(*answers.get(question, [highest]))
+
+
 def max_temperature_per_device(rows: DataFrame) -> DataFrame:
     """The highest stored temperature of every device."""
     return rows.groupBy("device_id").agg(*named(max_temperature="max(temperature)"))

@@ -139,16 +139,6 @@ def silences(spans: DataFrame, now_micros: int) -> DataFrame:
     )
 
 
-def running_out(spans: DataFrame, from_micros: int, to_micros: int) -> DataFrame:
-    """The devices for which a pause may have grown into a silence between two instants."""
-    earliest, latest = from_micros - SILENCE_MICROS, to_micros - SILENCE_MICROS
-    return (
-        spans.where(f"slot BETWEEN {earliest // SILENCE_MICROS} AND {latest // SILENCE_MICROS}")
-        .where(f"unix_micros(last_at) BETWEEN {earliest} AND {latest}")
-        .select("device_id")
-    )
-
-
 def _join_spans(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
     after_pause = f"start_s - lag(end_s) {over(keys, 'start_s')} > {SESSION_GAP_S}"
     return (

@@ -1,4 +1,4 @@
-"""Batch jobs that change a store: correct, backfill, migrate, expire and recover.
+"""Batch jobs that change a store: correct, backfill, rebuild, migrate, expire and recover.
 
 Each can be run again after a failure, or after a success, and leaves the same tables.
 """
@@ -6,46 +6,51 @@ Each can be run again after a failure, or after a success, and leaves the same t
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heatledger.functions.sql_text import matches, named
-from heatledger.functions.times import (
-    in_calendar,
-    leading_date,
-    offset_text,
-    parse_local_text,
-    utc_day,
-)
-from heatledger.operators.decode import accepted, decode_enveloped, rejected
+from heatledger.functions.times import LAST_EPOCH_S, leading_date, offset_text, parse_local_text
+from heatledger.operators.decode import accepted, decode_enveloped, decode_readings
 from heatledger.operators.overwrite import last_write_wins
 from heatledger.operators.rows import (
     KEY_SUFFIX,
-    flatten_readings,
+    as_decoded,
+    checked_readings,
     from_text_rows,
-    with_raw_value,
+    to_text_rows,
+    with_day,
+    with_key_day,
     with_row_key,
 )
-from heatledger.operators.skew import semi_join
-from heatledger.schemas import ARRIVAL_ORDER, DEVICE_DAY, DEVICE_SECOND, READINGS, TEXT_COLUMNS
+from heatledger.operators.skew import join_skewed, semi_join
+from heatledger.schemas import (
+    ARRIVAL_ORDER,
+    DEVICE_DAY,
+    DEVICE_SECOND,
+    READINGS,
+    TEXT_COLUMNS,
+    TEXT_ROWS,
+)
 from heatledger.sources.files import beside
 from heatledger.sources.keyed_table import KeyedTable, Layout
-from heatledger.sources.stores import ARRIVAL_COLUMNS, as_stored
-from heatledger.sources.workspace import materialize
+from heatledger.sources.stores import (
+    ARRIVAL_COLUMNS,
+    EXPIRIES,
+    as_stored,
+    expired_summaries,
+    open_summaries,
+)
+from heatledger.sources.workspace import materialize, meanwhile
 
 MAX_OFFSET_S = 18 * 3600
 
 REJECTED_READINGS = Layout(f"{READINGS}, reason string", key=["reading_id"])
 
-# A day can expire in parts, when rows arrive for it after it was summarised. Each part is filed
-# under the generation of the store that it was taken from.
-DAILY_SUMMARIES = Layout(
-    "device_id string, reading_day date, generation int, data_points bigint, "
-    "min_temperature int, max_temperature int",
-    key=[*DEVICE_DAY, "generation"],
-)
+DISPLACED_ROWS = Layout(TEXT_ROWS, key=["row_key", "raw_value"])
 
 RECOVERED_READINGS = Layout(
     f"device_id string, epoch_s bigint, {ARRIVAL_COLUMNS}, temperature int, "
@@ -62,23 +67,18 @@ def upsert_readings(readings: DataFrame, store: KeyedTable) -> DataFrame:
     that message does not undo the correction, while a newer message still overwrites it. Readings
     that cannot be stored go to ``<store>_rejected_readings``.
     """
-    checked = readings.selectExpr(
-        "*",
-        f"""CASE WHEN device_id IS NULL THEN 'no_device' WHEN coords IS NULL THEN 'no_location'
-            WHEN NOT {in_calendar("epoch_s")} THEN 'bad_time' END AS reason""",
-    )
-    rejects = KeyedTable(store.spark, beside(store.path, "rejected_readings"), REJECTED_READINGS)
-    rejects.upsert(checked.where("reason IS NOT NULL"))
-
-    usable = checked.where("reason IS NULL").selectExpr("*", "coalesce(epoch_s, 0) AS second")
-    latest = with_raw_value(last_write_wins(usable, ["device_id", "second"], ["reading_id"]))
     this_run = f"upsert-{uuid4().hex}"
-    rows = as_stored(flatten_readings(latest).fillna(0, ["temperature", "epoch_s"]), this_run)
+    # Rejected readings overwrite nothing, so each is a key of its own.
+    place = "if(reason IS NULL, coalesce(epoch_s, 0), reading_id) AS place"
+    checked = checked_readings(readings).selectExpr("*", place)
+    latest = last_write_wins(checked, ["reason", "device_id", "place"], ["reading_id"])
+    latest = materialize(latest.drop("place"), "checked-readings")
 
-    days = usable.selectExpr(f"{utc_day('second')} AS key_day")
-    replaced = store.lookup(days).selectExpr("row_key", *ARRIVAL_ORDER, "revision AS former")
-    revised = rows.join(replaced, "row_key", "left")
-    store.upsert(revised.withColumn("revision", F.expr("coalesce(former + 1, 0)")), unique=True)
+    rejects = KeyedTable(store.spark, beside(store.path, "rejected_readings"), REJECTED_READINGS)
+    set_aside = partial(rejects.upsert, latest.where("reason IS NOT NULL"), unique=True)
+    with meanwhile(store.spark, set_aside):
+        rows = as_stored(as_decoded(accepted(latest)), this_run)
+        store.upsert(_as_revisions(rows, store), unique=True)
     return store.read().selectExpr(
         *TEXT_COLUMNS,
         f"""CASE WHEN written_by != '{this_run}' THEN 'kept'
@@ -87,13 +87,46 @@ def upsert_readings(readings: DataFrame, store: KeyedTable) -> DataFrame:
 
 
 def backfill(decoded: DataFrame, store: KeyedTable) -> DataFrame:
-    """Insert the decoded messages whose keys a text store lacks, and return the inserted rows."""
+    """Insert the decoded messages whose keys a text store never had, and return those rows."""
     latest = last_write_wins(with_row_key(accepted(decoded)), ["row_key"], ARRIVAL_ORDER)
-    missing = latest.join(store.read(), "row_key", "left_anti")
+    latest = with_day(materialize(latest, "backfill"), name="key_day")
+    known = store.lookup(latest.select(*store.key), with_deleted=True)
+    missing = latest.join(known, "row_key", "left_anti")
     store.upsert(as_stored(missing, "backfill"), unique=True)
     return store.last_written().select(*TEXT_COLUMNS)
 
 
+def rebuild_from_raw(store: KeyedTable) -> DataFrame:
+    """Derive each row's key and cells again from its raw message; return the store with outcomes.
+
+    A row whose message is unreadable stays as it is. Of rows that come to share a key, a rebuilt
+    one wins, then the one that had the key, then the smallest old key. The others are set aside,
+    whole, in ``<store>_displaced``. Only rows that change are written.
+    """
+    cells = f"struct({', '.join(TEXT_COLUMNS)})"
+    decoded = decode_readings(store.read().selectExpr("raw_value", "struct(*) AS old"))
+    old_cells = f"struct({', '.join(f'old.{name}' for name in TEXT_COLUMNS)})"
+    outcome = f"""CASE WHEN reason IS NOT NULL THEN 'unreadable' WHEN row_key != old.row_key
+        THEN 'moved' WHEN {cells} <=> {old_cells} THEN 'unchanged' ELSE 'repaired' END"""
+    rebuilt = to_text_rows(decoded).selectExpr(
+        f"if(reason IS NULL, {cells}, {old_cells}) AS new", "old", f"{outcome} AS outcome"
+    )
+    rebuilt = materialize(rebuilt.selectExpr("new.*", "old", "outcome"), "rebuilt")
+    precedence = "(outcome = 'unreadable', outcome = 'moved', old.row_key)"
+    claims = rebuilt.groupBy("row_key").agg(*named(old_key=f"min_by(old.row_key, {precedence})"))
+    contested = join_skewed(rebuilt, materialize(claims, "claims"), ["row_key"], "inner")
+    winners = contested.where("old.row_key = old_key")
+
+    displaced = KeyedTable(store.spark, beside(store.path, "displaced"), DISPLACED_ROWS)
+    displaced.upsert(contested.where("old.row_key != old_key").select("old.*"), unique=True)
+    changed = with_key_day(winners.where("outcome IN ('moved', 'repaired')"))
+    vacated = rebuilt.where("outcome = 'moved'").select("old.*").join(claims, "row_key", "anti")
+    revised = _as_revisions(changed.withColumn("written_by", F.lit("rebuild")), store)
+    store.upsert(revised, unique=True, delete=vacated)
+    outcomes = winners.select("row_key", "old_key", "outcome")
+    return store.read().select(*TEXT_COLUMNS).join(outcomes, "row_key")
+
+
 def migrate_time_text(stored_rows: DataFrame) -> DataFrame:
     """Give local times their zone offset, which is how far they are from the row key's instant.
 
@@ -122,18 +155,31 @@ def migrate_time_text(stored_rows: DataFrame) -> DataFrame:
 def expire_rows(store: KeyedTable, before: date) -> DataFrame:
     """Replace a text store's rows of earlier days by daily summaries, and return all summaries.
 
-    The summaries go to ``<store>_daily`` first, and only then are the rows removed, which starts a
-    new generation of the store. A run that stops in between finds the same generation again and
-    overwrites its own summaries.
+    The summaries go to ``<store>_daily`` first. They count from the commit that removes the rows,
+    so a run that stops in between has changed no answer. Only months with such rows are rewritten.
+
+    An expired row leaves its bare key behind, as deleted at the end of time. So no replay or
+    backfill brings it back to be counted again, while a late reading for another second is stored.
     """
     is_expired = f"coalesce({leading_date('time_text')} < DATE '{before.isoformat()}', false)"
-    summaries = KeyedTable(store.spark, beside(store.path, "daily"), DAILY_SUMMARIES)
-    read_at, rows = store.progress, store.read()
-    expired = _add_up(rows_as_summaries(rows.where(is_expired)))
-    summaries.upsert(expired.withColumn("generation", F.lit(read_at.generation)), unique=True)
-    if not summaries.last_written().isEmpty():
-        store.rewrite(rows.where(f"NOT {is_expired}"), read_at)
-    return _add_up(summaries.read())
+    commit, summaries = store.commit, open_summaries(store)
+    expiry = commit.notes.get(EXPIRIES, 0) + 1
+    expired = store.read().where(is_expired)
+    if not summaries.is_new:
+        abandoned = summaries.lookup_where(f"expiry = {expiry}")
+        summaries.upsert(abandoned.limit(0), unique=True, delete=abandoned)
+    parts = _add_up(rows_as_summaries(expired)).withColumn("expiry", F.lit(expiry))
+    summaries.upsert(parts, unique=True)
+
+    def bury(rows: DataFrame) -> DataFrame:
+        remains = {name: "NULL" for name in rows.columns if name not in store.key}
+        remains |= {"arrived_at": f"timestamp_seconds({LAST_EPOCH_S})", "_deleted": "true"}
+        buried = {name: F.expr(f"if(_expired, {left}, {name})") for name, left in remains.items()}
+        return rows.withColumn("_expired", F.expr(is_expired)).withColumns(buried).drop("_expired")
+
+    store.replace_months(commit, store.months_with(expired), bury, **{EXPIRIES: expiry})
+    store.remove_superseded()
+    return _add_up(expired_summaries(store))
 
 
 def rows_as_summaries(stored_rows: DataFrame) -> DataFrame:
@@ -152,20 +198,28 @@ def replay_quarantine(quarantine: KeyedTable, ingested: DataFrame, path: str) ->
 
     ``ingested`` holds the devices and seconds that the store has, in order to mark the duplicates.
     """
-    read_at = quarantine.progress
-    waiting = quarantine.read().withColumnRenamed("reason", "first_reason")
-    retried = materialize(decode_enveloped(waiting), "retried")
-    latest = last_write_wins(accepted(retried), DEVICE_SECOND, ARRIVAL_ORDER)
-    wanted = accepted(retried).select(*DEVICE_SECOND).distinct()
+    commit = quarantine.commit
+    opened = materialize(accepted(decode_enveloped(quarantine.read())).drop("raw_value"), "opened")
+    latest = last_write_wins(opened, DEVICE_SECOND, ARRIVAL_ORDER)
+    wanted = opened.select(*DEVICE_SECOND).distinct()
     known = semi_join(ingested.select(*DEVICE_SECOND), wanted).distinct()
     marked = latest.join(known.selectExpr("*", "true AS already_ingested"), wanted.columns, "left")
 
     recovered = KeyedTable(quarantine.spark, path, RECOVERED_READINGS)
     recovered.upsert(marked.fillna(False, ["already_ingested"]), unique=True)
-    quarantine.rewrite(rejected(retried).withColumn("reason", F.col("first_reason")), read_at)
+    months = quarantine.months_with(opened)
+    quarantine.replace_months(commit, months, lambda old: old.join(opened, quarantine.key, "anti"))
     return recovered.read().drop("arrived_at")
 
 
+def _as_revisions(rows: DataFrame, store: KeyedTable) -> DataFrame:
+    """Give rows the arrival of those that they replace, and the next revision."""
+    replaced = store.lookup(rows.select(*store.key))
+    replaced = replaced.selectExpr("row_key", *ARRIVAL_ORDER, "revision AS former")
+    revised = rows.join(replaced, "row_key", "left")
+    return revised.withColumn("revision", F.expr("coalesce(former + 1, 0)"))
+
+
 def _add_up(summaries: DataFrame) -> DataFrame:
     return summaries.groupBy(*DEVICE_DAY).agg(
         *named(

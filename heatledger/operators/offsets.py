@@ -2,16 +2,25 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from heatledger.functions.ranges import any_of
 from heatledger.functions.sql_text import named
-from heatledger.operators.skew import broadcast_if_small, join_skewed, lane, over
+from heatledger.operators.skew import EARLIER_ROWS, broadcast_if_small, join_skewed, lane, over
 from heatledger.schemas import POSITION
 
 # A partition is cut into blocks of 2 ** BLOCK_BITS offsets, which bounds the messages in each.
 BLOCK_BITS = 16
 
+# The start offsets of this many partitions become a filter of the scan; a join applies the others.
+PUSHED_PARTITIONS = 256
+
+# A lag report names every reader in every partition, so it is refused for more readers than this.
+MAX_READERS = 10_000
+
 
 def end_offsets(messages: DataFrame) -> DataFrame:
     """Each partition's ``next_offset``: the first one after its last message."""
@@ -29,10 +38,21 @@ def committed_offsets(saved_offsets: DataFrame, reader: str | None = None) -> Da
 
 
 def from_offsets(messages: DataFrame, offsets: DataFrame) -> DataFrame:
-    """The messages, of a table or a stream, at or above their partition's ``next_offset``."""
-    starts = broadcast_if_small(offsets.select("msg_partition", "next_offset"))
+    """The messages, of a table or a stream, at or above their partition's ``next_offset``.
+
+    The offsets reach the scan, which skips the files and pages that lie wholly before them.
+    """
+    starts = offsets.select("msg_partition", "next_offset").dropna()
+    pushed = dict(starts.orderBy("msg_partition").limit(PUSHED_PARTITIONS).collect())
+    if not pushed:
+        return messages
+    listed = [f"msg_partition = {p}L AND msg_offset >= {start}L" for p, start in pushed.items()]
+    gaps = [(low, high) for low, high in pairwise(pushed) if high > low + 1]
+    between = [f"msg_partition > {low}L AND msg_partition < {high}L" for low, high in gaps]
+    beyond = f"msg_partition > {max(pushed)}L"
+    likely = messages.where(any_of([f"msg_partition < {min(pushed)}L", *listed, *between, beyond]))
     return (
-        join_skewed(messages, starts, ["msg_partition"], "left")
+        join_skewed(likely, broadcast_if_small(starts.where(beyond)), ["msg_partition"], "left")
         .where("next_offset IS NULL OR msg_offset >= next_offset")
         .select(messages.columns)
     )
@@ -66,45 +86,43 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
 def reader_lag(messages: DataFrame, saved_offsets: DataFrame) -> DataFrame:
     """How far each reader is behind in each partition, and how many offsets it has lost.
 
-    Blocks wholly ahead of a reader are counted from their summaries. Single messages are looked at
-    only in the one block where the reader stands.
+    What follows each block of a partition is summed once, and each committed offset is joined to
+    the one block where it stands. Single messages are looked at only there. A reader that has
+    committed nothing in a partition owes all of it.
     """
+    readers = saved_offsets.select("reader").distinct().limit(MAX_READERS + 1).collect()
+    if len(readers) > MAX_READERS:
+        raise ValueError(f"more than {MAX_READERS} readers; report on some of them at a time")
+    reader_partition, place = ["reader", "msg_partition"], ["msg_partition", "block"]
     positions = _positions(messages)
-    blocks = positions.groupBy("msg_partition", "block").agg(
+    blocks = positions.groupBy(*place).agg(
         *named(messages="count(*)", oldest="min(arrived_at)", last_offset="max(msg_offset)")
     )
-    reader_partition = ["reader", "msg_partition"]
     committed = committed_offsets(saved_offsets).selectExpr(
-        "*", f"shiftright(next_offset, {BLOCK_BITS}) AS current_block"
+        "*", f"shiftright(next_offset, {BLOCK_BITS}) AS block"
     )
-    in_current_block = (
-        positions.join(
-            committed.withColumnRenamed("current_block", "block"), ["msg_partition", "block"]
-        )
+    in_own_block = (
+        positions.join(committed, place)
         .where("msg_offset >= next_offset")
         .groupBy(*reader_partition)
         .agg(*named(near="count(*)", oldest_near="min(arrived_at)"))
     )
-    is_ahead = "current_block IS NULL OR block > current_block"
-    in_later_blocks = (
-        _assignments(saved_offsets, messages)
-        .join(committed, reader_partition, "left")
-        .join(blocks, "msg_partition")
-        .groupBy(*reader_partition, "next_offset")
-        .agg(
-            *named(
-                last_offset="max(last_offset)",
-                far=f"sum(if({is_ahead}, messages, 0))",
-                oldest_far=f"min(if({is_ahead}, oldest, NULL))",
-            )
-        )
+    later = over(["msg_partition"], "block DESC", EARLIER_ROWS)
+    after_block = blocks.join(committed.select(*place).distinct(), place, "full").selectExpr(
+        *place, f"sum(messages) {later} AS far", f"min(oldest) {later} AS oldest_far"
     )
-    return in_later_blocks.join(in_current_block, reader_partition, "left").selectExpr(
+    behind = committed.join(after_block, place).join(in_own_block, reader_partition, "left")
+    owed = (
+        blocks.groupBy("msg_partition")
+        .agg(*named(messages="sum(messages)", oldest="min(oldest)", last_offset="max(last_offset)"))
+        .withColumn("reader", F.explode(F.lit([name for (name,) in readers]).cast("array<string>")))
+    )
+    return owed.join(behind, reader_partition, "left").selectExpr(
         *reader_partition,
         "next_offset",
         "last_offset",
-        "far + coalesce(near, 0) AS unread",
-        "least(oldest_far, oldest_near) AS oldest_unread_at",
+        "if(next_offset IS NULL, messages, ifnull(far, 0) + ifnull(near, 0)) AS unread",
+        "if(next_offset IS NULL, oldest, least(oldest_far, oldest_near)) AS oldest_unread_at",
         "if(next_offset <= last_offset, last_offset - next_offset + 1 - unread, 0) AS lost",
     )
 
@@ -112,18 +130,3 @@ def reader_lag(messages: DataFrame, saved_offsets: DataFrame) -> DataFrame:
 def _positions(messages: DataFrame) -> DataFrame:
     once = messages.select(*POSITION, "arrived_at").distinct()
     return once.selectExpr("*", f"shiftright(msg_offset, {BLOCK_BITS}) AS block")
-
-
-def _assignments(saved_offsets: DataFrame, messages: DataFrame, shards: int = 64) -> DataFrame:
-    """The rows of the lag report: each reader owes every partition, even one it never touched.
-
-    Partitions are dealt into shards and each reader is sent to all of them, so neither list has to
-    fit on one machine.
-    """
-    readers = saved_offsets.select("reader").distinct()
-    partitions = messages.select("msg_partition").distinct()
-    return (
-        readers.selectExpr("reader", f"explode(sequence(0L, {shards - 1}L)) AS shard")
-        .join(partitions.selectExpr("*", f"pmod(msg_partition, {shards}) AS shard"), "shard")
-        .drop("shard")
-    )

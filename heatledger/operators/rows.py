@@ -14,6 +14,7 @@ from heatledger.functions.times import (
     calendar_epoch,
     clock_time,
     epoch_of,
+    in_calendar,
     leading_date,
     local_text,
     offset_text,
@@ -99,9 +100,30 @@ def in_zones(readings: DataFrame, zones: Sequence[str]) -> DataFrame:
     )
 
 
-def to_text_rows(readings: DataFrame, zone: str = "UTC") -> DataFrame:
+def checked_readings(readings: DataFrame) -> DataFrame:
+    """Add ``reason``, why a typed reading cannot be stored; null if it can."""
+    reason = f"""CASE WHEN device_id IS NULL THEN 'no_device' WHEN coords IS NULL THEN 'no_location'
+        WHEN NOT {in_calendar("epoch_s")} THEN 'bad_time' END"""
+    return readings.withColumn("reason", F.expr(reason))
+
+
+def as_decoded(readings: DataFrame) -> DataFrame:
+    """Typed readings as ingest would decode their messages: flat, an absent number being 0."""
+    return flatten_readings(with_raw_value(readings)).fillna(0, ["temperature", "epoch_s"])
+
+
+def with_zoned_time(readings: DataFrame, zone: str = "UTC") -> DataFrame:
+    """:func:`with_offset_time`, but null outside the years that the pattern shows in every zone."""
+    shown = "if(epoch_s BETWEEN {} AND {}, time_text, NULL)".format(*ZONED_EPOCHS)
+    return with_offset_time(readings, zone).withColumn("time_text", F.expr(shown))
+
+
+TIME_PATTERNS = {"local": with_local_time, "offset": with_zoned_time}
+
+
+def to_text_rows(readings: DataFrame, zone: str = "UTC", pattern: str = "local") -> DataFrame:
     """Flat readings in the text store's form: keyed, all text, ``null`` for no coordinate."""
-    return with_local_time(with_row_key(readings), zone).withColumns(
+    return TIME_PATTERNS[pattern](with_row_key(readings), zone).withColumns(
         {
             "temperature": F.expr("CAST(temperature AS STRING)"),
             "latitude": F.expr("coalesce(CAST(latitude AS STRING), 'null')"),

@@ -49,18 +49,25 @@ def join_skewed(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return left.join(right, ["_hash", *keys], how).drop("_hash")
 
 
-def semi_join(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows that agree with some row of ``wanted`` in all of its columns.
+def sift(rows: DataFrame, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that may agree with some row of ``wanted`` in all its columns, and those that don't.
 
-    Most other rows are dropped at the scan, before any shuffle, by a bitmap of the wanted hashes.
-    It can always be broadcast, since it has at most ``BITMAP_WORDS`` rows of two numbers.
+    They are told apart at the scan, without a shuffle, by a bitmap of the wanted hashes. It can
+    always be broadcast, since it has at most ``BITMAP_WORDS`` rows of two numbers.
     """
     key = f"hash({', '.join(wanted.columns)})"
     word, bit = f"pmod(shiftright({key}, 6), {BITMAP_WORDS})", f"shiftleft(1L, {key} & 63)"
-    bitmap = wanted.groupBy(*named(_word=word)).agg(*named(_bits=f"bit_or({bit})"))
+    bitmap = F.broadcast(wanted.groupBy(*named(_word=word)).agg(*named(_bits=f"bit_or({bit})")))
     bit_is_set = F.expr(f"_word = {word} AND (_bits & {bit}) != 0")
-    likely = rows.join(F.broadcast(bitmap), bit_is_set, "semi")
-    return join_skewed(likely, wanted, wanted.columns, "semi")
+    return rows.join(bitmap, bit_is_set, "semi"), rows.join(bitmap, bit_is_set, "anti")
+
+
+def semi_join(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows that agree with some row of ``wanted`` in all of its columns.
+
+    Most other rows are dropped before any shuffle.
+    """
+    return join_skewed(sift(rows, wanted)[0], wanted, wanted.columns, "semi")
 
 
 def with_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -72,6 +79,17 @@ def with_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
     return materialize(ranged.withColumn("slice", F.spark_partition_id()), "slices")
 
 
+def with_row_numbers(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str
+) -> DataFrame:
+    """Number each key's rows from 0 in the given order, within slices and then across them."""
+    sliced, in_slice = with_slices(rows, keys, order), [*keys, "slice"]
+    earlier = f"ifnull(sum(count) {over(keys, 'slice', EARLIER_ROWS)}, 0) AS _earlier"
+    starts = sliced.groupBy(*in_slice).count().selectExpr(*in_slice, earlier)
+    number = f"_earlier + row_number() {over(in_slice, ', '.join(order))} - 1 AS {name}"
+    return sliced.join(starts, in_slice).selectExpr(*rows.columns, number)
+
+
 def with_day_overlap(series: DataFrame, reach_s: int | str) -> DataFrame:
     """Put a series into day-long blocks that overlap, for work that looks a bounded time around.
 

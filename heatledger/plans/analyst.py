@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from heatledger.functions.times import month_of
 from heatledger.operators import rows
 from heatledger.operators.analyst import ask
 from heatledger.plans.shared_sql import TYPED_ROWS
@@ -78,10 +79,11 @@ FILTER_DAY_SQL = f"SELECT * FROM stored_rows WHERE time_text LIKE '{REPORT_DAY}%
 
 
 def from_text_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the text store as a typed table with one folder per day, and read it back."""
+    """Write the text store as a typed table with one folder per month, and read it back."""
     typed = rows.from_text_rows(read_input(spark, data_dir, "stored_rows"))
-    by_day = typed.hint("rebalance", "reading_day")
-    return write_table(by_day, work_folder(spark, "typed-rows"), "reading_day")
+    by_month = typed.selectExpr("*", f"{month_of('reading_day')} AS month")
+    in_order = by_month.hint("rebalance", "month").sortWithinPartitions("month", "reading_day")
+    return write_table(in_order, work_folder(spark, "typed-rows"), "month").drop("month")
 
 
 FROM_TEXT_ROWS_SQL = f"WITH {TYPED_ROWS} SELECT * FROM typed"

@@ -1,11 +1,19 @@
 """The ingest jobs, each run into a new store."""
 
 from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from heatledger.operators.analyst import ask_table
 from heatledger.plans.analyst import REPORT_DAY
-from heatledger.plans.inputs import caught_up, copy_of_store, envelope_topic, flat_topic
+from heatledger.plans.inputs import (
+    caught_up,
+    copy_of_store,
+    envelope_topic,
+    flat_topic,
+    table_after,
+)
 from heatledger.plans.messages import EXTRACT_PAYLOAD_SQL, STRICT_DECODING
 from heatledger.plans.shared_sql import (
     ENVELOPED,
@@ -16,8 +24,9 @@ from heatledger.plans.shared_sql import (
     day_of,
     utc_text,
 )
-from heatledger.schemas import DEVICE_SECOND, POSITION, TEXT_COLUMNS
+from heatledger.schemas import DEVICE_DAY, DEVICE_SECOND, POSITION, TEXT_COLUMNS
 from heatledger.sources import topics
+from heatledger.sources.catalog import register_table
 from heatledger.sources.files import beside
 from heatledger.sources.keyed_table import KeyedTable
 from heatledger.sources.tables import read_input
@@ -27,6 +36,7 @@ from heatledger.streaming.relays import deliver_payloads
 
 SUBSCRIBED_AT = datetime(2020, 4, 4, tzinfo=timezone.utc)
 STORE_READER = "store_writer"
+ZONE = "Europe/Berlin"
 
 
 def ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,6 +47,25 @@ def ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 INGEST_STREAM_SQL = f"WITH {FLAT} SELECT {TEXT_CELLS} FROM winners"
 
 
+def ingest_as_specified(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the enveloped topic into a store with Berlin times, and read it by its SQL name."""
+    store = table_after(ingest.ingest_enveloped, envelope_topic(data_dir).stream(spark), zone=ZONE)
+    return register_table(store, "enveloped_readings")
+
+
+INGEST_AS_SPECIFIED_SQL = f"""WITH {ENVELOPED},
+clocks AS (
+    SELECT *, if(epoch_s BETWEEN -2208988800 AND 253370764799, epoch_s, NULL) AS s,
+           timezone('{ZONE}', make_timestamptz(s * 1000000)) AS clock,
+           (epoch_us(clock) // 1000000 - s) // 60 AS minutes
+    FROM opened WHERE accepted
+    QUALIFY row_number() OVER (PARTITION BY device_id, epoch_s {LAST_ARRIVAL}) = 1)
+SELECT device_id || '_' || epoch_s AS row_key, raw_value, device_id, temperature, latitude,
+       longitude, strftime(clock, '%Y-%m-%dT%H:%M:%S')
+           || printf('+%02d:%02d', minutes // 60, minutes % 60) AS time_text
+FROM clocks"""
+
+
 def device_table_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the flat topic through a column mapping into a table of each device's last message."""
     return caught_up(ingest.device_table_stream, flat_topic(data_dir).stream(spark)).selectExpr(
@@ -56,8 +85,44 @@ FROM strictly WHERE device_id != ''
 QUALIFY row_number() OVER (PARTITION BY device_id {LAST_ARRIVAL}) = 1"""
 
 
+def ask_typed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the enveloped, the typed and the per-device table, and ask each the three questions."""
+    flat, enveloped = flat_topic(data_dir).stream(spark), envelope_topic(data_dir).stream(spark)
+    tables = {
+        "enveloped": table_after(ingest.ingest_enveloped, enveloped, zone=ZONE),
+        "typed": table_after(ingest.resume_ingest, flat),
+        "device": table_after(ingest.device_table_stream, flat),
+    }
+
+    def answers(layout: str, table: KeyedTable) -> DataFrame:
+        register_table(table, f"{layout}_readings")
+        days = ask_table(table, "daily_max_temperature")
+        return (
+            days.selectExpr(f"'{layout}' AS layout", *DEVICE_DAY, "max_temperature AS max_on_day")
+            .join(ask_table(table, "count_per_device"), "device_id")
+            .join(ask_table(table, "max_temperature_per_device"), "device_id")
+            .select("layout", *DEVICE_DAY, "max_on_day", "data_points", "max_temperature")
+        )
+
+    return reduce(DataFrame.union, map(answers, tables, tables.values()))
+
+
+ASK_TYPED_TABLES_SQL = f"""
+WITH readings AS (
+    SELECT 'enveloped' AS layout, device_id, left(time_text, 10)::DATE AS reading_day, temperature
+    FROM ({INGEST_AS_SPECIFIED_SQL})
+    UNION ALL SELECT 'typed', device_id, left(time_text, 10)::DATE, temperature::INT
+    FROM ({INGEST_STREAM_SQL})
+    UNION ALL SELECT 'device', device_id, left(time_text, 10)::DATE, temperature
+    FROM ({DEVICE_TABLE_STREAM_SQL}))
+SELECT layout, device_id, reading_day, max(temperature) AS max_on_day,
+       CAST(sum(count(*)) OVER device AS BIGINT) AS data_points,
+       max(max(temperature)) OVER device AS max_temperature
+FROM readings GROUP BY 1, 2, 3 WINDOW device AS (PARTITION BY layout, device_id)"""
+
+
 def ingest_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the flat topic into a store, and answer the analysts' questions from it in SQL."""
+    """Load the flat topic into a store, and answer the analysts' questions from it."""
     store = f"{work_folder(spark, 'ingest-and-report')}/store"
     return ingest.ingest_and_report(flat_topic(data_dir).read(spark), store, REPORT_DAY)
 

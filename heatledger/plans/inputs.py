@@ -41,9 +41,14 @@ def copy_of_store(spark: SparkSession, data_dir: str, purpose: str) -> KeyedTabl
     return load_text_store(read_input(spark, data_dir, "stored_rows"), path)
 
 
-def caught_up(job: Callable[..., StreamingQuery], *streams: DataFrame) -> DataFrame:
+def table_after(job: Callable[..., StreamingQuery], *streams: DataFrame, **options) -> KeyedTable:
     """Run a streaming job into a new table until it has read everything, and return the table."""
     spark = streams[0].sparkSession
     folder = work_folder(spark, job.__name__)
-    job(*streams, f"{folder}/table", f"{folder}/checkpoint", interval=None).awaitTermination()
-    return KeyedTable.open(spark, f"{folder}/table").read()
+    job(*streams, f"{folder}/table", f"{folder}/checkpoint", None, **options).awaitTermination()
+    return KeyedTable.open(spark, f"{folder}/table")
+
+
+def caught_up(job: Callable[..., StreamingQuery], *streams: DataFrame) -> DataFrame:
+    """The rows of :func:`table_after`."""
+    return table_after(job, *streams).read()

@@ -15,8 +15,8 @@ from heatledger.plans.shared_sql import (
     with_names_quoted,
 )
 from heatledger.schemas import POSITION, READING_FIELDS
-from heatledger.sources.stores import open_quarantine, quarantine_rejected
-from heatledger.sources.workspace import cached, work_folder
+from heatledger.sources.stores import open_quarantine, quarantine_rejected, split_by_verdict
+from heatledger.sources.workspace import work_folder
 
 
 def extract_payload(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,10 +98,10 @@ def replay_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = work_folder(spark, "replay-quarantine")
     quarantine = open_quarantine(spark, f"{folder}/store")
     messages = decode.extract_payload(flat_topic(data_dir).read(spark))
-    with cached(decode.decode_readings(messages)) as decoded:
-        quarantine_rejected(decoded, quarantine)
-        ingested = decode.accepted(decoded)
-        return maintenance.replay_quarantine(quarantine, ingested, f"{folder}/recovered")
+    decoded = decode.without_accepted_text(decode.decode_readings(messages))
+    ingested, rejects = split_by_verdict(decoded.drop("temperature", "latitude", "longitude"))
+    quarantine_rejected(rejects, quarantine)
+    return maintenance.replay_quarantine(quarantine, ingested, f"{folder}/recovered")
 
 
 REPLAY_QUARANTINE_SQL = f"""WITH {FLAT},

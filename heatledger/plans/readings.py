@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from heatledger.operators import readings, rows
-from heatledger.operators.points import dated_readings
+from heatledger.operators.decode import accepted
 from heatledger.plans.shared_sql import CALENDAR, ENCODED_READING, TEXT_CELLS, day_of, utc_text
 from heatledger.schemas import READING_FIELDS, TEXT_COLUMNS
 from heatledger.sources import mapped_table
 from heatledger.sources.tables import read_input, write_table
 from heatledger.sources.topics import FolderTopic
 from heatledger.sources.workspace import work_folder
+from heatledger.streaming import relays
 
 ZONES = ("Europe/Berlin", "Australia/Adelaide")
 
@@ -26,7 +27,7 @@ SELECT reading_id, device_id AS msg_key, {ENCODED_READING} AS msg_value FROM sen
 def publish_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every reading to a new topic, keyed by device, and read the topic back."""
     topic = FolderTopic(f"{work_folder(spark, 'publish')}/topic")
-    topic.publish(rows.encode_readings(_readings(spark, data_dir)))
+    relays.publish_readings(_readings(spark, data_dir), topic)
     return topic.forwarded(spark).select("msg_key", "msg_value")
 
 
@@ -46,24 +47,33 @@ FROM sensor_readings"""
 
 
 def to_text_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every reading with a device and a usable time in the store's text form, before overwrites."""
-    dated = dated_readings(rows.with_raw_value(_readings(spark, data_dir)))
-    return rows.to_text_rows(dated).select("reading_id", *TEXT_COLUMNS)
+    """Every reading that can be stored, in the store's text form, before overwrites."""
+    storable = accepted(rows.checked_readings(_readings(spark, data_dir)))
+    return rows.to_text_rows(rows.as_decoded(storable)).select("reading_id", *TEXT_COLUMNS)
 
 
+_STORABLE = f"device_id IS NOT NULL AND coords IS NOT NULL AND coalesce(epoch_s, 0) {CALENDAR}"
+
 TO_TEXT_ROWS_SQL = f"""
-SELECT reading_id, {TEXT_CELLS} FROM ({FLATTEN_READINGS_SQL})
-WHERE device_id IS NOT NULL AND epoch_s {CALENDAR}"""
+SELECT reading_id, {TEXT_CELLS} FROM (
+    SELECT * REPLACE (coalesce(temperature, 0) AS temperature, coalesce(epoch_s, 0) AS epoch_s)
+    FROM ({FLATTEN_READINGS_SQL} WHERE {_STORABLE}))"""
 
 
 def with_row_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The key under which each reading would be stored."""
-    keyed = rows.with_row_key(_readings(spark, data_dir))
-    return keyed.select("reading_id", "device_id", "epoch_s", "row_key")
+    """The key under which each reading would be stored; null if it would be rejected."""
+    checked = rows.checked_readings(_readings(spark, data_dir)).selectExpr("*", "epoch_s AS sent_s")
+    return rows.with_row_key(rows.as_decoded(checked)).selectExpr(
+        "reading_id",
+        "device_id",
+        "sent_s AS epoch_s",
+        "if(reason IS NULL, row_key, NULL) AS row_key",
+    )
 
 
-WITH_ROW_KEY_SQL = """
-SELECT reading_id, device_id, epoch_s, device_id || '_' || epoch_s AS row_key
+WITH_ROW_KEY_SQL = f"""
+SELECT reading_id, device_id, epoch_s,
+       if({_STORABLE}, device_id || '_' || coalesce(epoch_s, 0), NULL) AS row_key
 FROM sensor_readings"""
 
 

@@ -78,6 +78,26 @@ SELECT was.row_key AS row_key, if(reason IS NOT NULL, ['raw_value'], flatten([
 FROM again WHERE len(bad_columns) > 0"""
 
 
+def rebuild_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair the store from its raw messages, and tell what happened to each row."""
+    return maintenance.rebuild_from_raw(copy_of_store(spark, data_dir, "rebuild"))
+
+
+_CELLS = "row_key, raw_value, device_id, temperature, latitude, longitude, time_text"
+
+REBUILD_FROM_RAW_SQL = f"""
+WITH packed AS (SELECT raw_value, struct_pack({_CELLS}) AS was FROM stored_rows),
+again AS (SELECT was, reason, {TEXT_CELLS} FROM {flat_decoding("packed")}),
+rebuilt AS (SELECT was, reason, if(reason IS NULL, struct_pack({_CELLS}), was) AS now FROM again)
+SELECT now.*, was.row_key AS old_key,
+       CASE WHEN reason IS NOT NULL THEN 'unreadable' WHEN now.row_key != was.row_key THEN 'moved'
+            WHEN now IS DISTINCT FROM was THEN 'repaired' ELSE 'unchanged' END AS outcome
+FROM rebuilt
+QUALIFY row_number() OVER (
+    PARTITION BY now.row_key
+    ORDER BY reason IS NOT NULL, now.row_key != was.row_key, was.row_key) = 1"""
+
+
 def migrate_time_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the store with its local times in the pattern that has an offset."""
     migrated = maintenance.migrate_time_text(read_input(spark, data_dir, "stored_rows"))

@@ -57,6 +57,16 @@ SELECT msg_partition AS source_partition, msg_offset AS source_offset, device_id
 FROM opened WHERE accepted"""
 
 
+def rekey_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy the flat topic into 12 partitions by each message's own device, and read it back."""
+    target = FolderTopic(f"{work_folder(spark, 'rekey')}/topic", partitions=12)
+    copied = relays.rekey_topic(flat_topic(data_dir).read(spark), target)
+    origins = copied.select("source_partition", "source_offset", *POSITION)
+    return origins.join(target.read(spark), list(POSITION)).select(
+        *origins.columns, "msg_key", "msg_value", "arrived_at"
+    )
+
+
 def stream_drop_retries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic into a table without redeliveries and producer retries."""
     cleaned = caught_up(relays.drop_retries, flat_topic(data_dir).stream(spark))

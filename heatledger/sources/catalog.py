@@ -4,15 +4,66 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from heatledger.functions.numbers import cell_integer
+from heatledger.functions.sql_text import aliased, quoted
+from heatledger.functions.times import leading_date
 from heatledger.operators.cells import rows_from_cells
-from heatledger.schemas import CELL_OF_COLUMN, TEXT_COLUMNS
+from heatledger.schemas import ARRIVAL_ORDER, CELL_OF_COLUMN, TEXT_COLUMNS
+from heatledger.sources.keyed_table import KeyedTable
+from heatledger.sources.stores import EXPIRIES, TEXT_STORE, open_summaries
 
+_BOOKKEEPING = {*ARRIVAL_ORDER, "revision", "written_by", "key_day"}
+_COMMIT = "partitions array<struct<folder: string>>, appends array<string>, notes map<string, int>"
 
-def register_readings(stored_rows: DataFrame, name: str) -> DataFrame:
-    """Expose text rows as the SQL table ``name``, and return a query of it.
 
-    Registering again only points the name at the current rows.
+def register_table(table: KeyedTable, name: str) -> DataFrame:
+    """Give a table of readings, in any layout, SQL names that follow all later writes to it.
+
+    ``name`` has the current rows. ``<name>_daily`` has the ``data_points``, ``min_temperature`` and
+    ``max_temperature`` of each ``device_id`` and ``reading_day``, expired days included. Both are
+    views of SQL text, which Spark resolves against the table's last commit at every use.
     """
+    figures = summary_columns(table)
+    parts = [f"SELECT {', '.join(aliased(figures))} FROM {_current_rows(table)}"]
+    if table.layout.columns == TEXT_STORE.columns:
+        done = _of_last_commit(table, f"state.notes['{EXPIRIES}']")
+        summaries = _current_rows(open_summaries(table))
+        parts.append(f"SELECT {', '.join(figures)} FROM {summaries} WHERE expiry <= {done}")
+    shown = ", ".join(quoted(column) for column in table.schema.names if column not in _BOOKKEEPING)
+    views = {
+        name: f"SELECT {shown} FROM {_current_rows(table)}",
+        f"{name}_daily": f"""
+            SELECT device_id, reading_day, sum(data_points) AS data_points,
+                   min(min_temperature) AS min_temperature, max(max_temperature) AS max_temperature
+            FROM ({" UNION ALL ".join(parts)}) GROUP BY device_id, reading_day""",
+    }
+    for view, query in views.items():
+        table.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {quoted(view)} AS {query}")
+    return table.spark.table(quoted(name))
+
+
+def summary_columns(table: KeyedTable) -> dict[str, str]:
+    """Expressions that turn a row of any table of readings into a daily summary of itself."""
+    types = {field.name: field.dataType.simpleString() for field in table.schema}
+    if "data" in types:
+        device, degrees, day = "row_key", "data.temperature", leading_date("string(data.time)")
+    elif {"device_id", "temperature"} <= set(types) and {"reading_day", "time_text"} & set(types):
+        device, is_text = "device_id", types["temperature"] == "string"
+        degrees = cell_integer("temperature", "INT") if is_text else "temperature"
+        day = "reading_day" if "reading_day" in types else leading_date("time_text")
+    else:
+        raise ValueError(f"{table.path} holds no readings")
+    return {
+        "device_id": device,
+        "reading_day": day,
+        "data_points": "1L",
+        "min_temperature": degrees,
+        "max_temperature": degrees,
+    }
+
+
+def register_readings(stored_rows: DataFrame, name: str) -> DataFrame:
+    """Expose an export of text rows as the SQL table ``name``, and return a query of it."""
     stored_rows.select(*TEXT_COLUMNS).createOrReplaceTempView(name)
     return stored_rows.sparkSession.sql("SELECT * FROM IDENTIFIER(:name)", {"name": name})
 
@@ -35,3 +86,38 @@ def register_with_cell_names(stored_rows: DataFrame, name: str) -> None:
         """CREATE OR REPLACE TEMPORARY FUNCTION from_timestamp(stored STRING, pattern STRING)
         RETURNS STRING RETURN date_format(try_cast(stored AS TIMESTAMP_NTZ), pattern)"""
     )
+
+
+def _of_last_commit(table: KeyedTable, expression: str) -> str:
+    """A scalar subquery for an expression of ``state``, the table's last commit."""
+    state = f"from_json(max_by(value, _metadata.file_name), '{_COMMIT}') AS state"
+    # A writer may remove old commits while they are being listed.
+    commits = f"text.{quoted(f'{table.path}/commits')} WITH (ignoreMissingFiles = true)"
+    return f"(SELECT {expression} FROM (SELECT {state} FROM {commits}))"
+
+
+def _current_rows(table: KeyedTable) -> str:
+    """A subquery for the latest row of each key. Folders that do not count are not read.
+
+    Only days with appended rows go through the window.
+    """
+    table.declare_columns()
+
+    def rows_in(folders: str) -> str:
+        own_folder = "concat('_write=', _write, '/_month=', _month)"
+        counts = f"array_contains({_of_last_commit(table, folders)}, {own_folder})"
+        return f"parquet.{quoted(f'{table.path}/data')} WHERE {counts}"
+
+    compacted, appended = rows_in("state.partitions.folder"), rows_in("state.appends")
+    day = f"ifnull(unix_date({table.layout.day or 'NULL'}), 0)"
+    is_changed = f"array_contains((SELECT collect_set({day}) FROM {appended}), {day})"
+    key = ", ".join(map(quoted, table.key))
+    newest_first = ", ".join(f"{quoted(name)} DESC" for name in [*table.layout.version, "_write"])
+    return f"""(SELECT * FROM (
+        SELECT *, 1 AS _place FROM {compacted} AND NOT {is_changed}
+        UNION ALL
+        SELECT * FROM (
+            SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY {newest_first}) AS _place
+            FROM (SELECT * FROM {compacted} AND {is_changed} UNION ALL SELECT * FROM {appended})
+        ) WHERE _place = 1
+    ) WHERE NOT _deleted)"""

@@ -1,91 +1,67 @@
-"""The folders of a keyed table: one for each write, and one for each compaction of several.
+"""Which folders make up a keyed table. Each commit is a small numbered file that lists them all.
 
 ::
 
-    table/commit=000000-0000000001-0000000017-5d0c7be2/reading_day=2020-04-04/part-...parquet
-    table/commit=000000-0000000018-0000000018-93a44f18/...
+    table/commits/0000000018.json
+    table/data/_write=0000000017-5d0c7be2/_month=2020_04/part-...parquet
+    table/data/_write=0000000018-93a44f18/_month=any/part-...parquet
 
-A folder is named after the table's generation and the range of writes that it holds. It counts once
-Spark has put ``_SUCCESS`` into it, so a write is all or nothing, whatever fails halfway.
+Data is written first and counts for nothing until a commit names it. A commit is published by one
+rename that fails if its number is taken, so of two writers that start from the same state only one
+succeeds, and a writer that stops anywhere has either committed or changed nothing.
 """
 
 from __future__ import annotations
 
-import time
-from typing import NamedTuple
+import json
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass, field
 
+from heatledger.functions.ranges import Ranges
 from heatledger.sources.files import Folder
 
-# How long a folder is kept after it was superseded, so that running queries can finish with it.
-READER_GRACE_S = 3600
 
+class ConcurrentWriteError(RuntimeError):
+    """Another job wrote to the table meanwhile. The failed write has changed nothing."""
 
-class Commit(NamedTuple):
-    """The folder with writes ``first`` to ``last``. ``tag`` tells a retry from a failed attempt."""
 
-    generation: int
-    first: int
-    last: int
-    tag: str
+@dataclass(frozen=True)
+class Partition:
+    """The folder with the rows of one month, and the days on which they are reported."""
 
-    @property
-    def name(self) -> str:
-        """The folder's name. Spark reads it as the column ``commit``, which sorts by age."""
-        return f"commit={self.generation:06}-{self.first:010}-{self.last:010}-{self.tag}"
+    month: str
+    folder: str
+    days: Ranges
+
+
+@dataclass(frozen=True)
+class Commit:
+    """One state of a table: its partitions, the folders appended since, and its users' notes."""
+
+    number: int = 0
+    partitions: Sequence[Partition] = ()
+    appends: Sequence[str] = ()
+    notes: Mapping[str, int] = field(default_factory=dict)
 
     @property
-    def recency(self) -> tuple[int, int, int]:
-        """Orders folders as they were begun: a compaction follows the last write that it holds."""
-        return self.generation, self.last, -self.first
-
-
-class Commits:
-    """Tells which of a table's folders count."""
-
-    def __init__(self, table: Folder) -> None:
-        self._table = table
-        self._made_here: set[Commit] = set()
-        self._superseded_at: dict[Commit, float] = {}
-
-    def live(self, without: Commit | None = None) -> list[Commit]:
-        """The widest complete folders of the latest generation, oldest first."""
-        live: list[Commit] = []
-        for commit in reversed(self._listed()):
-            precedes = not live or (
-                commit.generation == live[0].generation and commit.last < live[0].first
-            )
-            if precedes and commit != without and self._table.has(f"{commit.name}/_SUCCESS"):
-                live.insert(0, commit)
-        return live
-
-    def superseded(self) -> list[Commit]:
-        """The folders that were compacted, rewritten or abandoned."""
-        live = self.live()
-        others = (commit for commit in self._listed() if live and commit not in live)
-        return [commit for commit in others if commit.recency <= live[-1].recency]
-
-    def adopt(self, commit: Commit) -> None:
-        """Note a folder that this run has just written. No other is ever removed."""
-        self._made_here.add(commit)
-
-    def discard(self, commit: Commit) -> None:
-        """Remove a folder that this run wrote."""
-        self._made_here.remove(commit)
-        self._table.remove(commit.name)
-
-    def tidy(self) -> None:
-        """Remove this run's own folders that were superseded long enough ago."""
-        now = time.monotonic()
-        for commit in self._made_here.intersection(self.superseded()):
-            if now - self._superseded_at.setdefault(commit, now) >= READER_GRACE_S:
-                self.discard(commit)
-                del self._superseded_at[commit]
-
-    def _listed(self) -> list[Commit]:
-        fields = (
-            name.removeprefix("commit=").split("-")
-            for name in self._table.names()
-            if name.startswith("commit=")
-        )
-        commits = (Commit(int(gen), int(first), int(last), tag) for gen, first, last, tag in fields)
-        return sorted(commits, key=lambda commit: commit.recency)
+    def folders(self) -> list[str]:
+        """All folders that count."""
+        return [*(partition.folder for partition in self.partitions), *self.appends]
+
+
+def last_commit(commits: Folder) -> Commit:
+    """The current state; that of an empty table if there is no commit."""
+    names = [name for name in commits.names() if name.endswith(".json")]
+    if not names:
+        return Commit()
+    stored = json.loads(commits.read_text(max(names)))
+    return Commit(**stored | {"partitions": [Partition(**part) for part in stored["partitions"]]})
+
+
+def publish(commit: Commit, commits: Folder) -> str:
+    """Make a commit current if it directly follows the last one, and return its file's name."""
+    name = f"{commit.number:010}.json"
+    is_stale = any(other.endswith(".json") and other >= name for other in commits.names())
+    if is_stale or not commits.publish_text(name, json.dumps(asdict(commit))):
+        raise ConcurrentWriteError(f"another job has already made commit {commit.number}")
+    return name

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -9,7 +12,7 @@ class Folder:
     """A folder on a Hadoop-compatible file system: local, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._jvm = spark.sparkContext._jvm
+        self._jvm, self._gateway = spark.sparkContext._jvm, spark.sparkContext._gateway
         self._path = self._class("org.apache.hadoop.fs.Path")(path)
         self._fs = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
@@ -18,17 +21,13 @@ class Folder:
         return self._fs.exists(self._child(name))
 
     def names(self, subfolder: str = "") -> list[str]:
-        """The entries of the folder, or of one of its subfolders."""
+        """The entries of the folder, or of one of its subfolders, but for hidden ones."""
         # Joined inside the JVM, since fetching them singly would take three calls for each.
         entries = self._fs.listStatus(self._child(subfolder))
         paths = self._class("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
         lines = self._class("scala.Predef").genericWrapArray(paths).mkString("\n")
-        return [line.rpartition("/")[2] for line in lines.splitlines()]
-
-    def usage(self, subfolder: str = "") -> tuple[int, int]:
-        """The number of files at any depth, and their bytes."""
-        summary = self._fs.getContentSummary(self._child(subfolder))
-        return summary.getFileCount(), summary.getLength()
+        names = (line.rpartition("/")[2] for line in lines.splitlines())
+        return [name for name in names if not name.startswith(".")]
 
     def create(self) -> None:
         """Make the folder if it is absent."""
@@ -50,8 +49,25 @@ class Folder:
         finally:
             stream.close()
 
+    def publish_text(self, name: str, text: str) -> bool:
+        """Write a small file all at once, unless its name is taken; tell whether it was written."""
+        draft = f".draft-{uuid4().hex}"
+        self.write_text(draft, text)
+        contexts = self._class("org.apache.hadoop.fs.FileContext")
+        options = self._class("org.apache.hadoop.fs.Options$Rename")
+        no_overwrite = self._gateway.new_array(options, 0)
+        try:
+            context = contexts.getFileContext(self._fs.getUri(), self._fs.getConf())
+            context.rename(self._qualified(draft), self._qualified(name), no_overwrite)
+        except Py4JJavaError as error:
+            self.remove(draft)
+            if error.java_exception.getClass().getSimpleName() == "FileAlreadyExistsException":
+                return False
+            raise
+        return True
+
     def remove(self, subfolder: str) -> None:
-        """Remove a subfolder. Only for one that the caller has made itself in this run."""
+        """Remove an entry. Only for one that the caller has made itself in this run."""
         if not subfolder:
             raise ValueError("the folder itself is never removed")
         self._fs.delete(self._child(subfolder), True)
@@ -59,6 +75,9 @@ class Folder:
     def _class(self, name: str):
         return getattr(self._jvm, name)
 
+    def _qualified(self, name: str):
+        return self._fs.makeQualified(self._child(name))
+
     def _child(self, name: str):
         return self._path.suffix(f"/{name}") if name else self._path
 

@@ -1,35 +1,43 @@
-"""Upserts on plain Parquet: append the changes, read the latest row per key, compact now and then.
+"""Upserts on plain Parquet, in three steps: append, read the latest row per key, replace months.
 
-Parquet cannot update a row in place, and rewriting the days that a micro-batch touches would cost
-terabytes per batch. So each write goes to a new folder and costs only as much as it changes. A
-table has one writer at a time; a second one gets an error.
+Parquet cannot update a row in place, so each upsert appends a folder and costs only as much as it
+changes. Rows are sorted into small pages, which lets a lookup skip nearly all of them by Parquet's
+own statistics. A table has one writer at a time; a second one gets an error.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Collection, Sequence
-from dataclasses import asdict, dataclass
-from typing import NamedTuple
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
+from datetime import date
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from heatledger.functions.ranges import covering, overlap, within
+from heatledger.functions.sql_text import aliased, named
+from heatledger.functions.times import month_of
 from heatledger.operators.overwrite import last_write_wins
-from heatledger.operators.skew import semi_join
-from heatledger.sources.commits import Commit, Commits
+from heatledger.operators.skew import semi_join, sift
+from heatledger.sources.commits import Commit, Partition, last_commit, publish
 from heatledger.sources.files import Folder
 
-# With more live folders than this, a write is followed by a compaction of the recent ones.
-MAX_FOLDERS = 16
+# A writer joins its appended folders into one whenever it has made this many.
+APPENDS_PER_FOLD = 24
+
+PAGE_ROWS = 1024
 
 _LAYOUT_FILE = "_layout.json"
-_NO_DAY = "__HIVE_DEFAULT_PARTITION__"
+_ANY_MONTH = "_month=any"
+_COLUMNS_ONLY = "_write=0000000000-columns"
 
+# Index values wrap around here, which bounds what a lookup collects whatever a device's clock says.
+_INDEX_VALUES = 2**16
 
-class ConcurrentWriteError(RuntimeError):
-    """Another job wrote to the table meanwhile. The failed write has left no trace."""
+# Nothing but what this process wrote is ever removed.
+_written_here: set[str] = set()
 
 
 @dataclass(frozen=True)
@@ -37,21 +45,18 @@ class Layout:
     """What a keyed table holds.
 
     Of several rows with the same ``key``, the one with the greatest ``version`` counts, and among
-    equals the one written last. ``day`` names a date column that follows from the key; the files
-    are laid out by it, so that a filter on it skips the other days.
+    equals the one written last. ``day`` names a date column that follows from the key. Rows are
+    sorted by it and then by ``index``, which maps columns that follow from the key to integer
+    expressions of them. ``reported_day`` is the day that :meth:`KeyedTable.read_day` goes by, if
+    that is not ``day``.
     """
 
     columns: str
     key: Sequence[str]
     version: Sequence[str] = ()
     day: str | None = None
-
-
-class Progress(NamedTuple):
-    """How often a table was rewritten as a whole, and how many writes it has had since."""
-
-    generation: int
-    writes: int
+    index: Mapping[str, str] = field(default_factory=dict)
+    reported_day: str | None = None
 
 
 class KeyedTable:
@@ -59,21 +64,27 @@ class KeyedTable:
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout) -> None:
         self.spark, self.path, self.layout = spark, path.rstrip("/"), layout
+        self.schema = StructType.fromDDL(layout.columns)
+        self.key = list(dict.fromkeys(filter(None, [*layout.key, layout.day])))
+        self._columns = [f"`{name}`" for name in self.schema.names]
         self._folder = Folder(spark, self.path)
-        self._commits = Commits(self._folder)
-        self._last_written: list[Commit] = []
-        self._schema = StructType.fromDDL(layout.columns)
-        self._columns = [f"`{name}`" for name in self._schema.names]
-        self._days = [layout.day] if layout.day else []
-        self._key = list(dict.fromkeys([*layout.key, *self._days]))
+        self._commits = Folder(spark, f"{self.path}/commits")
+        self._own_appends: list[str] = []
+        self._last_written: list[str] = []
+        self._folded_away: list[str] = []
+
+        day = layout.day or "CAST(NULL AS DATE)"
+        self._month, self._reported_day = month_of(day), layout.reported_day or day
+        by_day = {layout.day: f"unix_date({layout.day})"} if layout.day else {}
+        self._index = {name: _wrapped(value) for name, value in {**by_day, **layout.index}.items()}
 
         declared = json.dumps(asdict(layout))
-        stored = self._folder.has(_LAYOUT_FILE) and self._folder.read_text(_LAYOUT_FILE)
-        if not stored:
-            if self._folder.has() and set(self._folder.names()) - {_LAYOUT_FILE}:
+        if not self._folder.has(_LAYOUT_FILE):
+            if self._folder.has() and set(self._folder.names()) - {"commits"}:
                 raise ValueError(f"{path} is not empty and holds no keyed table")
-            self._folder.write_text(_LAYOUT_FILE, declared)
-        elif stored != declared:
+            self._commits.create()
+            self._folder.publish_text(_LAYOUT_FILE, declared)
+        if (stored := self._folder.read_text(_LAYOUT_FILE)) != declared:
             raise ValueError(f"{path} holds a table of another layout: {stored}")
 
     @classmethod
@@ -85,46 +96,60 @@ class KeyedTable:
         return cls(spark, path, layout or Layout(**json.loads(folder.read_text(_LAYOUT_FILE))))
 
     @property
-    def progress(self) -> Progress:
-        """Where the table stands; it changes with every write, but not with a compaction."""
-        return _progress(self._commits.live())
+    def commit(self) -> Commit:
+        """Where the table stands now."""
+        return last_commit(self._commits)
 
     @property
     def is_new(self) -> bool:
         """Whether nothing has been written yet."""
-        return not self._commits.live()
+        return not self.commit.number
 
     def read(self) -> DataFrame:
-        """The current rows. Days without recent changes are scanned without any shuffle."""
-        live = self._commits.live()
-        if len(live) <= 1 or not self._days:
-            return self._current(self._scan(live), live)
-        seen: set[str] = set()
-        changed: set[str] = set()
-        for commit in live:
-            days = self._day_folders(commit)
-            changed |= seen & days
-            seen |= days
-        settled = self._current(self._scan(live, seen - changed), live[:1])
-        return settled.unionByName(self._current(self._scan(live, changed), live))
-
-    def lookup(self, groups: DataFrame) -> DataFrame:
+        """The current rows. Of compacted months, only keys that were changed since are shuffled."""
+        commit = self.commit
+        if not (commit.partitions and commit.appends):
+            return self._current(self._scan(commit.folders), commit)
+        compacted = self._scan([partition.folder for partition in commit.partitions])
+        appended = self._scan(commit.appends)
+        changed, unchanged = sift(compacted, appended.select(*self.layout.key))
+        return self._visible(unchanged.union(self._latest(changed.union(appended))))
+
+    def lookup(self, groups: DataFrame, *, with_deleted: bool = False) -> DataFrame:
         """The current rows that agree with some row of ``groups`` in all of its columns.
 
-        Those columns must follow from the key. If the day is among them, only its days are read.
+        Those columns must follow from the key. Only pages with their index values are read.
         """
-        live, days = self._commits.live(), None
-        if live and self.layout.day in groups.columns:
-            dates = groups.selectExpr(f"CAST({self.layout.day} AS STRING)").distinct().collect()
-            days = {f"{self.layout.day}={day or _NO_DAY}" for (day,) in dates}
-        rows = self._scan(live, days)
-        if live and groups.columns != self._days:
-            rows = semi_join(rows, groups)
-        return self._current(rows, live)
+        commit = self.commit
+        rows = self._scan([])
+        if commit.folders:
+            rows = semi_join(self._near(groups, commit), groups)
+        return self._current(rows, commit, with_deleted)
+
+    def lookup_where(self, condition: str) -> DataFrame:
+        """The current rows that meet a condition on columns that follow from the key."""
+        commit = self.commit
+        return self._current(self._scan(commit.folders).where(condition), commit)
+
+    def read_day(self, day: date) -> DataFrame:
+        """The current rows that are reported on a day. Months without any are not opened."""
+        commit, on_day = self.commit, f"{self._reported_day} = DATE '{day.isoformat()}'"
+        wanted = covering([(day - date(1970, 1, 1)).days % _INDEX_VALUES])
+        days = [p.folder for p in commit.partitions if overlap(p.days, wanted)]
+        rows = self._scan([*days, *commit.appends]).where(within("_reported", wanted)).where(on_day)
+        if _has_versions(commit):
+            # Another version of such a row may be reported on another day, and be the later one.
+            keys = rows.select(*self.key)
+            rows = sift(self._near(keys, commit), keys)[0]
+        return self._current(rows, commit).where(on_day)
 
     def last_written(self) -> DataFrame:
         """The rows of the last upsert through this object, as read back."""
-        return self._current(self._scan(self._last_written), self._last_written)
+        return self._visible(self._scan(self._last_written))
+
+    def months_with(self, rows: DataFrame) -> set[str]:
+        """The months in which rows with these days lie."""
+        return set(rows.selectExpr(f"collect_set({self._month})").first()[0])
 
     def upsert(
         self, rows: DataFrame, *, unique: bool = False, delete: DataFrame | None = None
@@ -136,12 +161,8 @@ class KeyedTable:
         """
         rows = self._fitted(rows)
         if not unique:
-            rows = last_write_wins(rows, self._key, self.layout.version)
-        changes = rows.selectExpr("*", "false AS _deleted")
-        if delete is not None:
-            removals = delete.selectExpr(*self._key, *self.layout.version, "true AS _deleted")
-            changes = changes.unionByName(removals, allowMissingColumns=True)
-        self._append(changes)
+            rows = last_write_wins(rows, self.key, self.layout.version)
+        self._append(self._changes(rows, delete))
 
     def upsert_groups(self, rows: DataFrame, by: Sequence[str]) -> tuple[DataFrame, DataFrame]:
         """Upsert, then return the groups that the rows belong to and all current rows of those."""
@@ -157,10 +178,10 @@ class KeyedTable:
             self.upsert(new, unique=True)
             return
         whole = f"struct({', '.join(self._columns)})"
-        before = old.selectExpr(*self._key, f"{whole} AS _before")
-        after = self._fitted(new).selectExpr(*self._key, f"{whole} AS _after")
+        before = old.selectExpr(*self.key, f"{whole} AS _before")
+        after = self._fitted(new).selectExpr(*self.key, f"{whole} AS _after")
         changes = (
-            before.join(after, self._key, "full")
+            before.join(after, self.key, "full")
             .where("NOT _before <=> _after")
             .selectExpr("coalesce(_after, _before) AS _row", "_after IS NULL AS _deleted")
         )
@@ -170,85 +191,169 @@ class KeyedTable:
         """Make ``rows`` the whole content of the given groups."""
         self.replace(self.lookup(groups), rows)
 
-    def rewrite(self, rows: DataFrame, read_at: Progress) -> None:
-        """Make ``rows`` the whole content, unless the table has been written since ``read_at``."""
-        rows = self._fitted(rows).selectExpr("*", "false AS _deleted")
-        self._confirm(self._write(rows, read_at.generation + 1, 1, 1), read_at)
+    def load(self, rows: DataFrame) -> None:
+        """Upsert rows with distinct keys. Those of a new table go straight into their months."""
+        commit = self.commit
+        if commit.number:
+            self.upsert(rows, unique=True)
+        else:
+            self._write_months(self._changes(self._fitted(rows)), commit)
+
+    def replace_months(
+        self,
+        based_on: Commit,
+        months: Collection[str] = (),
+        change: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        **notes: int,
+    ) -> None:
+        """Rewrite ``months``, and those with appended rows, as ``change`` makes them.
+
+        ``change`` gets the latest row of each key with the flag ``_deleted``. A deleted row stays
+        if it has a version, so that no older one can come back. The step fails if the table has
+        been written since ``based_on``; if it succeeds, it also records the ``notes``.
+        """
+        months = {*months, *self.months_with(self._scan(based_on.appends))}
+        touched = [partition for partition in based_on.partitions if partition.month in months]
+        replaced = replace(based_on, partitions=touched)
+        rows = self._scan(replaced.folders)
+        rows = self._latest(rows) if _has_versions(replaced) else rows
+        rows = change(rows.selectExpr(*self._columns, "_deleted"))
+        kept = [partition for partition in based_on.partitions if partition.month not in months]
+        rest = Commit(based_on.number, kept, (), {**based_on.notes, **notes})
+        self._write_months(rows if self.layout.version else rows.where("NOT _deleted"), rest)
 
     def compact(self) -> None:
-        """Fold all changes into one folder, after which no read needs a shuffle."""
-        self._merge(self._commits.live())
+        """Move all appended rows into their months, after which no read needs a shuffle."""
+        if (commit := self.commit).appends:
+            self.replace_months(commit)
 
     def superseded(self) -> list[str]:
-        """Folders that new readers don't use; they can be removed once older readers are done."""
-        return [f"{self.path}/{commit.name}" for commit in self._commits.superseded()]
+        """Paths that new readers don't use; they can be removed once older readers are done."""
+        commit = self.commit
+        earlier = (name for name in self._commits.names() if name < f"{commit.number:010}")
+        unused = [f"commits/{name}" for name in earlier]
+        live, unfinished = set(commit.folders), f"_write={commit.number + 1:010}"
+        for write in self._folder.names("data") if commit.number else ():
+            if _COLUMNS_ONLY < write < unfinished and f"{write}/{_ANY_MONTH}" not in live:
+                months = [f"{write}/{name}" for name in self._month_folders(write)]
+                stale = [month for month in months if month not in live]
+                unused += [f"data/{name}" for name in ([write] if stale == months else stale)]
+        return sorted(f"{self.path}/{name}" for name in unused)
+
+    def remove_superseded(self) -> None:
+        """Remove those superseded paths that this process wrote itself."""
+        self._remove(self.superseded())
+
+    def declare_columns(self) -> None:
+        """Leave an empty file among the data, from which SQL can always infer the columns."""
+        folder = f"data/{_COLUMNS_ONLY}/{_ANY_MONTH}"
+        if not self._folder.has(f"{folder}/_SUCCESS"):
+            self._scan([]).drop("_write").write.mode("append").parquet(f"{self.path}/{folder}")
 
     def _fitted(self, rows: DataFrame) -> DataFrame:
         """The table's columns with its types. A missing column is an error, not a null."""
-        return rows.selectExpr(*self._columns).to(self._schema)
-
-    def _day_folders(self, commit: Commit) -> set[str]:
-        names = self._folder.names(commit.name)
-        return {name for name in names if name.startswith(f"{self.layout.day}=")}
+        return rows.selectExpr(*self._columns).to(self.schema)
 
-    def _scan(self, commits: Sequence[Commit], days: Collection[str] | None = None) -> DataFrame:
-        if days is None:
-            folders = [commit.name for commit in commits]
-        else:
-            folders = [f"{c.name}/{day}" for c in commits for day in self._day_folders(c) & days]
-        columns = f"{self.layout.columns}, _deleted boolean, commit string"
+    def _changes(self, rows: DataFrame, delete: DataFrame | None = None) -> DataFrame:
+        changes = rows.selectExpr("*", "false AS _deleted")
+        if delete is None:
+            return changes
+        needed = dict.fromkeys([*self.key, *self.layout.version, *self._index])
+        removals = delete.selectExpr(*needed, "true AS _deleted")
+        return changes.unionByName(removals, allowMissingColumns=True)
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        indexes = "".join(f"_at_{name} int, " for name in self._index)
+        columns = f"{self.layout.columns}, _deleted boolean, {indexes}_reported int, _write string"
         if not folders:
             return self.spark.sql(f"SELECT inline(CAST(NULL AS array<struct<{columns}>>)) LIMIT 0")
-        reader = self.spark.read.schema(columns).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
+        reader = self.spark.read.schema(columns).option("basePath", f"{self.path}/data")
+        return reader.parquet(*(f"{self.path}/data/{name}" for name in folders)).drop("_month")
+
+    def _near(self, groups: DataFrame, commit: Commit) -> DataFrame:
+        """All versions of the rows that share their month and index values with the groups."""
+        index = {name: value for name, value in self._index.items() if name in groups.columns}
+        if not index:
+            return self._scan(commit.folders)
+        by_month = self.layout.day in index
+        wanted = (f"collect_set({e})" for e in [*index.values(), *[self._month] * by_month])
+        found = groups.selectExpr(*wanted).first()
+        months = [p.folder for p in commit.partitions if not by_month or p.month in found[-1]]
+        conditions = (within(f"_at_{name}", covering(values)) for name, values in zip(index, found))
+        return self._scan([*months, *commit.appends]).where(" AND ".join(conditions))
 
     def _latest(self, rows: DataFrame) -> DataFrame:
-        return last_write_wins(rows, self._key, [*self.layout.version, "commit"])
+        return last_write_wins(rows, self.key, [*self.layout.version, "_write"])
 
-    def _current(self, rows: DataFrame, commits: Sequence[Commit]) -> DataFrame:
-        latest = self._latest(rows) if len(commits) > 1 else rows
-        return latest.where("NOT _deleted").selectExpr(*self._columns)
+    def _visible(self, rows: DataFrame) -> DataFrame:
+        return rows.where("NOT _deleted").selectExpr(*self._columns)
+
+    def _current(self, rows: DataFrame, commit: Commit, with_deleted: bool = False) -> DataFrame:
+        latest = self._latest(rows) if _has_versions(commit) else rows
+        return latest.selectExpr(*self._columns) if with_deleted else self._visible(latest)
 
     def _append(self, changes: DataFrame) -> None:
-        live = self._commits.live()
-        before = _progress(live)
-        commit = self._write(changes, before.generation, before.writes + 1, before.writes + 1)
-        self._confirm(commit, before)
-        self._last_written = [commit]
-        if len(live) >= MAX_FOLDERS:
-            self._merge(self._worth_merging([*live, commit]))
-            self._commits.tidy()
-
-    def _worth_merging(self, live: list[Commit]) -> list[Commit]:
-        """The recent folders, up to one that dwarfs them; a row is thus rewritten only rarely."""
-        sizes = [self._folder.usage(commit.name)[1] for commit in live]
-        start = len(live) - 2
-        while start > 0 and sizes[start - 1] <= 2 * sum(sizes[start:]):
-            start -= 1
-        return live[start:]
-
-    def _merge(self, commits: Sequence[Commit]) -> None:
-        if len(commits) < 2:
-            return
-        rows = self._latest(self._scan(commits)).drop("commit")
-        if commits[0].first == 1:
-            rows = rows.where("NOT _deleted")
-        self._write(rows, commits[0].generation, commits[0].first, commits[-1].last)
-
-    def _write(self, rows: DataFrame, generation: int, first: int, last: int) -> Commit:
-        commit = Commit(generation, first, last, uuid4().hex[:8])
-        # Rebalancing gathers a small day into one file and spreads a large one over many tasks.
-        writer = rows.hint("rebalance", *self._days).write.partitionBy(*self._days)
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/{commit.name}")
-        self._commits.adopt(commit)
-        return commit
-
-    def _confirm(self, commit: Commit, based_on: Progress) -> None:
-        if _progress(self._commits.live(without=commit)) != based_on:
-            self._commits.discard(commit)
-            raise ConcurrentWriteError(f"another job has written to {self.path}")
-
-
-def _progress(live: Sequence[Commit]) -> Progress:
-    return Progress(live[-1].generation, live[-1].last) if live else Progress(0, 0)
+        if len(self._own_appends) >= APPENDS_PER_FOLD:
+            self._fold()
+        self._last_written = [self._write_folder(changes, self.commit)]
+        self._own_appends += self._last_written
+
+    def _fold(self) -> None:
+        """Join this writer's recent folders, and remove those that its last fold superseded."""
+        self._remove(self._folded_away)
+        commit, own, self._own_appends = self.commit, self._own_appends, []
+        if commit.appends[-len(own) :] == own:
+            rows = self._latest(self._scan(own)).selectExpr(*self._columns, "_deleted")
+            self._write_folder(rows, replace(commit, appends=commit.appends[: -len(own)]))
+        self._folded_away = self.superseded()
+
+    def _remove(self, paths: Sequence[str]) -> None:
+        for path in _written_here.intersection(paths):
+            self._folder.remove(path.removeprefix(f"{self.path}/"))
+            _written_here.discard(path)
+
+    def _write_folder(self, rows: DataFrame, rest: Commit) -> str:
+        folder = f"{self._write(rows, rest, by_month=False)}/{_ANY_MONTH}"
+        self._publish(replace(rest, appends=[*rest.appends, folder]))
+        return folder
+
+    def _write_months(self, rows: DataFrame, rest: Commit) -> None:
+        write = self._write(rows, rest, by_month=True)
+        folders = [f"{write}/{name}" for name in self._month_folders(write)]
+        _written_here.update(f"{self.path}/data/{folder}" for folder in folders)
+        by_month = self._scan(folders).groupBy(*named(month=self._month))
+        reported = by_month.agg(*named(days="collect_set(_reported)")).collect()
+        added = [Partition(m, f"{write}/_month={m}", covering(days)) for m, days in reported]
+        self._publish(replace(rest, partitions=[*rest.partitions, *added]))
+
+    def _write(self, rows: DataFrame, after: Commit, by_month: bool) -> str:
+        write = f"_write={after.number + 1:010}-{uuid4().hex[:8]}"
+        path = f"{self.path}/data/{write}"
+        _written_here.add(path)
+        index = {f"_at_{name}": value for name, value in self._index.items()}
+        reported = _wrapped(f"unix_date({self._reported_day})")
+        rows = rows.selectExpr("*", *aliased(index), f"{reported} AS _reported")
+        months = ["_month"] * by_month
+        if by_month:
+            # Rebalancing gathers a small month into one file and spreads a large one over many.
+            rows = rows.selectExpr("*", f"{self._month} AS _month").hint("rebalance", "_month")
+        writer = rows.sortWithinPartitions(*months, *index, *self.layout.key).write
+        writer.partitionBy(*months).option("parquet.page.row.count.limit", PAGE_ROWS)
+        writer.parquet(path if by_month else f"{path}/{_ANY_MONTH}")
+        return write
+
+    def _month_folders(self, write: str) -> list[str]:
+        return [name for name in self._folder.names(f"data/{write}") if name.startswith("_month=")]
+
+    def _publish(self, commit: Commit) -> None:
+        name = publish(replace(commit, number=commit.number + 1), self._commits)
+        _written_here.add(f"{self.path}/commits/{name}")
+
+
+def _wrapped(number: str) -> str:
+    return f"int(pmod(ifnull({number}, -1), {_INDEX_VALUES}))"
+
+
+def _has_versions(commit: Commit) -> bool:
+    """Whether a key can be in several folders."""
+    return bool(commit.partitions) + len(commit.appends) > 1

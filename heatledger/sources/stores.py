@@ -6,16 +6,22 @@ second the later arrival wins, in whatever order they are written, so replays ar
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from heatledger.functions.times import leading_date
 from heatledger.operators.decode import rejected
 from heatledger.operators.rows import to_text_rows, with_arrival_day, with_day, with_key_day
-from heatledger.schemas import ARRIVAL_ORDER, POSITION, TEXT_COLUMNS, TEXT_ROWS
+from heatledger.schemas import ARRIVAL_ORDER, DEVICE_DAY, POSITION, TEXT_COLUMNS, TEXT_ROWS
 from heatledger.sources.files import beside
 from heatledger.sources.keyed_table import KeyedTable, Layout
+from heatledger.sources.tables import write_table
+from heatledger.sources.workspace import work_folder
 
 ARRIVAL_COLUMNS = "arrived_at timestamp, msg_partition bigint, msg_offset bigint"
+BY_DEVICE = {"device_id": "hash(device_id)"}
 
 # ``revision`` counts the batch corrections since the row last came from a topic, and ``written_by``
 # names the job that wrote it. ``key_day`` is the UTC date of the seconds in the row key; the day in
@@ -25,6 +31,27 @@ TEXT_STORE = Layout(
     key=["row_key"],
     version=[*ARRIVAL_ORDER, "revision"],
     day="key_day",
+    reported_day=leading_date("time_text"),
+)
+
+# What expired rows have left, beside a text store. A day can expire in parts, when rows arrive for
+# it after it was summarised. A part counts once the store has noted that ``expiry`` as done.
+DAILY_SUMMARIES = Layout(
+    "device_id string, reading_day date, expiry int, data_points bigint, min_temperature int, "
+    "max_temperature int",
+    key=[*DEVICE_DAY, "expiry"],
+    day="reading_day",
+)
+EXPIRIES = "expiries"
+
+ENVELOPED_STORE = Layout(
+    "row_key string, raw_value string, device_id string, temperature int, "
+    "latitude decimal(18, 15), longitude decimal(18, 15), time_text string, "
+    f"{ARRIVAL_COLUMNS}, key_day date",
+    key=["row_key"],
+    version=ARRIVAL_ORDER,
+    day="key_day",
+    reported_day=leading_date("time_text"),
 )
 
 TYPED_STORE = Layout(
@@ -42,16 +69,18 @@ QUARANTINE = Layout(
 )
 
 
-def as_stored(readings: DataFrame, job: str, zone: str = "UTC") -> DataFrame:
+def as_stored(
+    readings: DataFrame, job: str, zone: str = "UTC", pattern: str = "local"
+) -> DataFrame:
     """Flat readings as rows of the text store, written by ``job``."""
-    return _signed(with_day(to_text_rows(readings, zone), name="key_day"), job)
+    return _signed(with_day(to_text_rows(readings, zone, pattern), name="key_day"), job)
 
 
 def load_text_store(stored_rows: DataFrame, path: str) -> KeyedTable:
     """Fill a text store from an export with unique keys. Any later write outranks these rows."""
     store = KeyedTable(stored_rows.sparkSession, path, TEXT_STORE)
     no_arrival = stored_rows.withColumns({name: F.lit(None) for name in ARRIVAL_ORDER})
-    store.upsert(_signed(with_key_day(no_arrival), "load"), unique=True)
+    store.load(_signed(with_key_day(no_arrival), "load"))
     return store
 
 
@@ -65,11 +94,32 @@ def read_text_store(spark: SparkSession, path: str) -> DataFrame:
     return open_text_store(spark, path).read().select(*TEXT_COLUMNS)
 
 
+def open_summaries(store: KeyedTable) -> KeyedTable:
+    """The daily summaries that lie beside a text store, created if they are absent."""
+    return KeyedTable(store.spark, beside(store.path, "daily"), DAILY_SUMMARIES)
+
+
+def expired_summaries(store: KeyedTable, day: date | None = None) -> DataFrame | None:
+    """The summaries of a store's expired rows, on one day or all; None if none ever expired."""
+    if not (done := store.commit.notes.get(EXPIRIES)):
+        return None
+    summaries = open_summaries(store)
+    return (summaries.read_day(day) if day else summaries.read()).where(f"expiry <= {done}")
+
+
 def open_quarantine(spark: SparkSession, table: str) -> KeyedTable:
     """The quarantine that lies beside a table, created if it is absent."""
     return KeyedTable(spark, beside(table, "quarantine"), QUARANTINE)
 
 
+def split_by_verdict(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The accepted and the rejected messages, decoded once and written to a folder each."""
+    marked = decoded.selectExpr("*", "if(reason IS NULL, 'accepted', 'rejected') AS verdict")
+    written = write_table(marked, work_folder(decoded.sparkSession, "decoded"), "verdict")
+    sides = ("verdict = 'accepted'", "verdict = 'rejected'")
+    return tuple(written.where(side).drop("verdict") for side in sides)
+
+
 def quarantine_rejected(decoded: DataFrame, quarantine: KeyedTable) -> None:
     """Keep each rejected message once, with its raw text, position and reason."""
     quarantine.upsert(with_arrival_day(rejected(decoded)))

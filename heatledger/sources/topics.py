@@ -6,7 +6,7 @@ Both give rows of :data:`heatledger.schemas.MESSAGES`, so no job can tell them a
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
 from urllib.parse import parse_qsl, urlsplit
@@ -15,17 +15,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heatledger.operators.offsets import end_offsets, from_offsets
+from heatledger.operators.skew import join_skewed, with_row_numbers
 from heatledger.schemas import MESSAGES
-from heatledger.sources.files import Folder
+from heatledger.sources.files import Folder, beside
 from heatledger.sources.keyed_table import KeyedTable, Layout
 from heatledger.sources.tables import appending, stream_files
 
-# Spark cuts no input split smaller than this, and counts as much for opening a file.
-_SPLIT_BYTES = 4 * 2**20
 # A backlog is worked off in batches of at most this many messages for each core.
 _BATCH_MESSAGES_PER_CORE = 2_000_000
 
-_START_OFFSETS = Layout("msg_partition bigint, next_offset bigint", key=["msg_partition"])
+# What decides a record's partition. Those without a key are spread by their text.
+_ROUTE = "coalesce(msg_key, msg_value)"
+
+_OFFSETS = Layout("msg_partition bigint, next_offset bigint", key=["msg_partition"])
 
 
 @dataclass(frozen=True)
@@ -38,17 +40,17 @@ class FolderTopic:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages now in the topic."""
-        return self._spread(spark.read.schema(MESSAGES).parquet(self.path))
+        return spark.read.schema(MESSAGES).parquet(self.path)
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The topic as a stream, from its earliest message."""
-        return self._spread(stream_files(spark, self.path, MESSAGES, self.files_per_batch))
+        return stream_files(spark, self.path, MESSAGES, self.files_per_batch)
 
     def stream_from_latest(
         self, spark: SparkSession, checkpoint: str, subscribed_at: datetime | None = None
     ) -> DataFrame:
         """The stream of what follows the topic's end as of ``subscribed_at``, by default now."""
-        present = spark.read.schema(MESSAGES).parquet(self.path)
+        present = self.read(spark)
         if subscribed_at is not None:
             present = present.where(F.col("arrived_at") < subscribed_at)
         return self.stream_from(spark, checkpoint, end_offsets(present))
@@ -57,21 +59,28 @@ class FolderTopic:
         """The stream from each partition's ``next_offset``; unlisted ones start at the earliest."""
         return from_offsets(self.stream(spark), _pinned(offsets, checkpoint))
 
-    def publish(self, records: DataFrame) -> None:
-        """Append records of ``msg_key`` and ``msg_value``. Offsets rise but are not dense."""
-        spark = records.sparkSession
-        Folder(spark, self.path).create()
-        present = spark.read.schema(MESSAGES).parquet(self.path)
-        (start,) = present.selectExpr("coalesce(max(msg_offset) + 1, 0)").first()
-        self.forward(
-            records.selectExpr(
-                "msg_key",
-                "msg_value",
-                f"pmod(xxhash64(coalesce(msg_key, msg_value)), {self.partitions}) AS msg_partition",
-                f"{start} + monotonically_increasing_id() AS msg_offset",
-                "current_timestamp() AS arrived_at",
-            )
+    def publish(self, records: DataFrame, order: Sequence[str] = ()) -> DataFrame:
+        """Append records of ``msg_key`` and ``msg_value``, and return them with their positions.
+
+        Each partition's offsets go on without gaps, in the order of the ``order`` columns. The ends
+        are kept in ``<topic>_ends`` and moved first, so a crash can leave a gap but never an offset
+        that is used twice. Records arrive now, unless they have an ``arrived_at``.
+        """
+        spark, partition = records.sparkSession, ["msg_partition"]
+        ends = KeyedTable(spark, beside(self.path, "ends"), _OFFSETS)
+        if ends.is_new and Folder(spark, self.path).has():
+            ends.upsert(end_offsets(self.read(spark)), unique=True)
+        if "arrived_at" not in records.columns:
+            records = records.withColumn("arrived_at", F.current_timestamp())
+        own_partition = f"pmod(xxhash64({_ROUTE}), {self.partitions})"
+        dealt = records.selectExpr("*", f"{own_partition} AS msg_partition")
+        numbered = with_row_numbers(dealt, partition, order or ["msg_value"], "_place")
+        messages = join_skewed(numbered, ends.read(), partition, "left").selectExpr(
+            *dealt.columns, "ifnull(next_offset, 0) + _place AS msg_offset"
         )
+        ends.upsert(end_offsets(messages), unique=True)
+        self.forward(messages)
+        return messages
 
     def forward(self, messages: DataFrame) -> None:
         """Append messages made from another topic's. They keep its positions and arrival times."""
@@ -85,24 +94,15 @@ class FolderTopic:
     def forwarded(self, spark: SparkSession) -> DataFrame:
         """The forwarded messages, under the positions and arrival times of their originals."""
         Folder(spark, self.path).create()
-        return spark.read.schema(MESSAGES).parquet(self.path)
-
-    def _spread(self, messages: DataFrame) -> DataFrame:
-        """Deal the rows of a small topic out to all cores, since decoding costs more than that."""
-        spark = messages.sparkSession
-        cores = spark.sparkContext.defaultParallelism
-        files, size = Folder(spark, self.path).usage()
-        if files + size // _SPLIT_BYTES > cores // 2:
-            return messages
-        return messages.repartition(cores, "msg_offset", "_metadata.row_index")
+        return self.read(spark)
 
 
 @dataclass(frozen=True)
 class KafkaTopic:
     """A topic on a Kafka cluster. Needs Spark's Kafka connector on the class path.
 
-    ``options`` go to the connector as they are. With ``partitions``, the topic's number of
-    partitions, :meth:`stream_from` seeks to its offsets instead of reading up to them.
+    ``options`` go to the connector as they are. To seek to given offsets, the connector needs the
+    topic's number of ``partitions``.
     """
 
     servers: str
@@ -135,11 +135,16 @@ class KafkaTopic:
     def stream_from(self, spark: SparkSession, checkpoint: str, offsets: DataFrame) -> DataFrame:
         """The stream from each partition's ``next_offset``; unlisted ones start at the earliest."""
         if self.partitions is None:
-            return from_offsets(self.stream(spark), _pinned(offsets, checkpoint))
+            raise ValueError(f"add ?partitions=N to the address of {self.name} to start at offsets")
         return self.stream(spark, startingOffsets=self.starting_offsets(offsets))
 
-    def publish(self, records: DataFrame) -> None:
-        """Send records of ``msg_key`` and ``msg_value``."""
+    def publish(self, records: DataFrame, order: Sequence[str] = ()) -> None:
+        """Send records of ``msg_key`` and ``msg_value``.
+
+        Kafka keeps only a single producer's order, so with ``order`` each key is sent by one task.
+        """
+        if order:
+            records = records.repartition(F.expr(_ROUTE)).sortWithinPartitions(*order)
         self._send(to_kafka(records))
 
     def forward(self, messages: DataFrame) -> None:
@@ -246,7 +251,7 @@ def origins_from_kafka(records: DataFrame) -> DataFrame:
 
 def _pinned(offsets: DataFrame, checkpoint: str) -> DataFrame:
     """The start offsets of the stream's first run, which are kept with its checkpoint."""
-    table = KeyedTable(offsets.sparkSession, f"{checkpoint}/start_offsets", _START_OFFSETS)
+    table = KeyedTable(offsets.sparkSession, f"{checkpoint}/start_offsets", _OFFSETS)
     if table.is_new:
         table.upsert(offsets, unique=True)
     return table.read()

@@ -2,9 +2,10 @@
 
 No job drops a reading for being late, and an overwrite may lower a figure that was published long
 ago. Watermarked state can do neither, and state per second without a watermark grows forever on the
-executors. So the jobs keep such state in keyed tables on shared storage, and each batch recomputes
-only the groups that it touches; a first batch, often a large backlog, skips looking them up. Every
-batch can be run twice, which is what Spark does after a crash.
+executors. So the jobs keep such state in keyed tables on shared storage, sorted by its lookup
+key. Each batch reads only the pages with the groups that it touches, and recomputes those; a
+first batch, often a large backlog, skips the lookup. Every batch can be run twice, which is what
+Spark does after a crash.
 
 Every job takes its input streams, the path of its table, a checkpoint folder and an ``interval``.
 With ``interval=None`` it works off what is there and stops. Companion tables lie beside the result.

@@ -11,30 +11,36 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from heatledger.functions.ranges import within
 from heatledger.operators import episodes
 from heatledger.operators.decode import accepted, decode_readings, extract_payload
 from heatledger.operators.points import dated_readings
 from heatledger.schemas import DEVICE_DAY, DEVICE_SECOND
 from heatledger.sources.files import beside
 from heatledger.sources.keyed_table import KeyedTable, Layout
+from heatledger.sources.stores import BY_DEVICE
 from heatledger.sources.workspace import cached
 from heatledger.streaming.runner import DEFAULT_INTERVAL, BatchWriter, start
 
 SESSIONS = Layout(
     "device_id string, start_s bigint, end_s bigint, data_points bigint",
     key=["device_id", "start_s"],
+    index=BY_DEVICE,
 )
 HEAT_EPISODES = Layout(
     "device_id string, start_s bigint, cleared_s bigint, points bigint, peak_temperature int",
     key=["device_id", "start_s"],
+    index=BY_DEVICE,
 )
 RECORD_HIGHS = Layout(
     "reading_id bigint, device_id string, epoch_s bigint, temperature int, previous_record int",
     key=["device_id", "reading_id"],
+    index=BY_DEVICE,
 )
 SILENCES = Layout(
     "device_id string, silent_since timestamp, back_at timestamp",
     key=["device_id", "silent_since"],
+    index=BY_DEVICE,
 )
 
 _SECONDS = Layout(
@@ -42,17 +48,23 @@ _SECONDS = Layout(
     key=DEVICE_SECOND,
     version=["reading_id"],
     day="reading_day",
+    index=BY_DEVICE,
+)
+_SESSION_PIECES = Layout(
+    f"{SESSIONS.columns}, reading_day date", key=[*DEVICE_DAY, "start_s"], index=BY_DEVICE
 )
-_SESSION_PIECES = Layout(f"{SESSIONS.columns}, reading_day date", key=[*DEVICE_DAY, "start_s"])
 _HEAT_PIECES = Layout(
     "device_id string, reading_day date, first_s bigint, start_s bigint, cleared_s bigint, "
     "warm_points bigint, points_from_start bigint, peak_temperature int, at_edge boolean",
     key=[*DEVICE_DAY, "first_s"],
+    index=BY_DEVICE,
 )
 _HEARING_SPANS = Layout(
     "device_id string, slot bigint, first_at timestamp, last_at timestamp",
     key=["device_id", "slot"],
+    index=BY_DEVICE,
 )
+_LAST_HEARD = Layout("heard_micros bigint, device_id string", key=["heard_micros", "device_id"])
 _TOPIC_CLOCK = Layout("name string, micros bigint", key=["name"])
 
 _READING = ("reading_id", "device_id", "epoch_s", "temperature")
@@ -107,6 +119,7 @@ def silent_devices(
     spark = messages.sparkSession
     result = KeyedTable(spark, table, SILENCES)
     spans = KeyedTable(spark, beside(table, "spans"), _HEARING_SPANS)
+    heard = KeyedTable(spark, beside(table, "heard"), _LAST_HEARD)
     clock = KeyedTable(spark, beside(table, "clock"), _TOPIC_CLOCK)
 
     def write(batch: DataFrame) -> None:
@@ -115,9 +128,13 @@ def silent_devices(
             if now is None:
                 return
             _note_hearings(accepted(batch), spans)
-        devices = spans.last_written().select("device_id")
+        ends = spans.last_written().selectExpr("unix_micros(last_at) AS heard_micros", "device_id")
+        heard.upsert(ends, unique=True)
+        devices = ends.select("device_id")
         if before is not None:
-            devices = devices.union(episodes.running_out(spans.read(), before, now))
+            since = before - episodes.SILENCE_MICROS, now - episodes.SILENCE_MICROS
+            running_out = heard.lookup_where(within("heard_micros", [since]))
+            devices = devices.union(running_out.select("device_id"))
         devices = devices.distinct()
         result.replace_groups(devices, episodes.silences(spans.lookup(devices), now))
         # Saved last, so that a rerun of this batch looks at the same stretch of time.

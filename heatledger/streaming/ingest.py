@@ -9,27 +9,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from heatledger.operators.analyst import ask
-from heatledger.operators.decode import decode_readings, decode_readings_strict, extract_payload
+from heatledger.operators.analyst import ask_table
+from heatledger.operators.decode import (
+    decode_enveloped,
+    decode_readings,
+    decode_readings_strict,
+    extract_payload,
+)
 from heatledger.operators.matching import ANY_DEGREES, decode_both
 from heatledger.operators.offsets import committed_offsets, end_offsets
 from heatledger.operators.overwrite import last_write_wins
-from heatledger.operators.rows import with_day, with_offset_time, with_row_key
+from heatledger.operators.rows import with_day, with_offset_time, with_row_key, with_zoned_time
 from heatledger.schemas import ARRIVAL_ORDER, DEVICE_SECOND, POSITION
-from heatledger.sources.catalog import register_readings
+from heatledger.sources.catalog import register_table
 from heatledger.sources.files import beside
 from heatledger.sources.keyed_table import KeyedTable, Layout
 from heatledger.sources.mapped_table import MappedTable, TableMapping, device_mapping
 from heatledger.sources.stores import (
     ARRIVAL_COLUMNS,
+    ENVELOPED_STORE,
     TEXT_STORE,
     TYPED_STORE,
     as_stored,
     open_quarantine,
     open_text_store,
+    quarantine_rejected,
+    split_by_verdict,
 )
 from heatledger.sources.topics import Topic
-from heatledger.sources.workspace import cached
+from heatledger.sources.workspace import cached, meanwhile
 from heatledger.streaming.runner import start, start_with_quarantine, store_or_quarantine
 
 CATCH_UP = "catch-up"
@@ -58,26 +66,48 @@ def ingest_stream(
     checkpoint: str,
     interval: str | None = "1 second",
     zone: str = "UTC",
+    pattern: str = "local",
 ) -> StreamingQuery:
     """The main job: keep a text store with the last message of each device and second.
 
-    ``zone`` is the zone in which ``time_text`` is written. Keep it the same for one store.
+    ``time_text`` is written in ``zone``, as a ``local`` time with milliseconds or with its
+    ``offset``. Keep both the same for one store.
     """
-    write = _text_writer(KeyedTable(messages.sparkSession, store, TEXT_STORE), "ingest", zone)
+    table = KeyedTable(messages.sparkSession, store, TEXT_STORE)
+    write = _text_writer(table, "ingest", zone, pattern)
     decoded = decode_readings(extract_payload(messages))
     return start_with_quarantine(decoded, write, "ingest", store, checkpoint, interval)
 
 
+def ingest_enveloped(
+    messages: DataFrame,
+    store: str,
+    checkpoint: str,
+    interval: str | None = "1 second",
+    zone: str = "UTC",
+) -> StreamingQuery:
+    """Keep a store of enveloped messages, with precise positions and times with their offset."""
+    table = KeyedTable(messages.sparkSession, store, ENVELOPED_STORE)
+
+    def write(readings: DataFrame) -> None:
+        keyed = with_day(with_row_key(_latest(readings)), name="key_day")
+        table.upsert(with_zoned_time(keyed, zone), unique=True)
+
+    decoded = decode_enveloped(extract_payload(messages))
+    return start_with_quarantine(decoded, write, "enveloped-ingest", store, checkpoint, interval)
+
+
 def ingest_and_report(
     messages: DataFrame, store: str, day: date, name: str = "readings"
 ) -> DataFrame:
-    """The same in one batch run, followed by the analysts' three questions on the written store."""
+    """The main job as one batch run, then the analysts' three questions on the written store."""
     spark = messages.sparkSession
     table = KeyedTable(spark, store, TEXT_STORE)
-    with cached(decode_readings(extract_payload(messages))) as decoded:
-        store_or_quarantine(decoded, _text_writer(table, "ingest"), open_quarantine(spark, store))
-    register_readings(table.read(), name)
-    return ask(spark, "device_report", name, day)
+    readings, rejects = split_by_verdict(decode_readings(extract_payload(messages)))
+    with meanwhile(spark, quarantine_rejected, rejects, open_quarantine(spark, store)):
+        _text_writer(table, "ingest")(readings)
+    register_table(table, name)
+    return ask_table(table, "device_report", day)
 
 
 def catch_up_ingest(
@@ -164,6 +194,6 @@ def _latest(readings: DataFrame) -> DataFrame:
     return last_write_wins(readings, DEVICE_SECOND, ARRIVAL_ORDER)
 
 
-def _text_writer(store: KeyedTable, job: str, zone: str = "UTC") -> Callable[[DataFrame], None]:
+def _text_writer(store: KeyedTable, job: str, *time_format: str) -> Callable[[DataFrame], None]:
     """Overwrites are settled first, so that their shuffle moves numbers and not their text."""
-    return lambda readings: store.upsert(as_stored(_latest(readings), job, zone), unique=True)
+    return lambda rows: store.upsert(as_stored(_latest(rows), job, *time_format), unique=True)

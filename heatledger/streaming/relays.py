@@ -2,56 +2,66 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from heatledger.functions.times import utc_day
-from heatledger.operators.decode import decode_enveloped, extract_payload, without_accepted_text
+from heatledger.operators.decode import (
+    decode_enveloped,
+    decode_readings,
+    extract_payload,
+    without_accepted_text,
+)
 from heatledger.operators.rows import encode_readings, with_arrival_day
 from heatledger.operators.traffic import RETRY_WINDOW_S, first_sendings, with_retry_slot
 from heatledger.schemas import ARRIVAL_ORDER, POSITION
 from heatledger.sources.archive import Archive
-from heatledger.sources.files import beside
+from heatledger.sources.files import Folder, beside
 from heatledger.sources.keyed_table import KeyedTable, Layout
 from heatledger.sources.stores import ARRIVAL_COLUMNS
 from heatledger.sources.topics import Topic
-from heatledger.sources.workspace import cached
+from heatledger.sources.workspace import cached, materialize
 from heatledger.streaming.runner import DEFAULT_INTERVAL, start, start_with_quarantine
 
 
-def _by_position(*columns: str) -> Layout:
+def _by_position(*columns: str, **index: str) -> Layout:
     all_columns = ", ".join([ARRIVAL_COLUMNS, *columns, "arrival_day date"])
-    return Layout(all_columns, key=POSITION, day="arrival_day")
+    return Layout(all_columns, key=POSITION, day="arrival_day", index=index)
 
 
 PAYLOADS = _by_position("raw_value string")
 CLEANED_MESSAGES = _by_position("msg_key string", "msg_value string")
-_SEEN_TEXTS = _by_position("digest binary", "slot bigint")
-_SENT_POSITIONS = _by_position()
+_SEEN_TEXTS = _by_position("digest binary", "slot bigint", slot="slot", digest="hash(digest)")
+_SENT_POSITIONS = _by_position(msg_partition="msg_partition", msg_offset="msg_offset DIV 1024")
 
 
 class ForwardOnce:
     """Appends each message to a target once, although the target itself has no key.
 
     A narrow table of the positions already sent filters out redeliveries. A crash between the
-    append and the entry in that table would send a batch twice; such a batch is always the first
-    after a restart, so that one is also checked against the target itself.
+    append and the entry in that table would send a batch twice. So each batch first notes which
+    entry it is about to make, and one that finds its own note is also checked against the target.
+    So is the very first, since the target may be older than the checkpoint.
     """
 
     def __init__(self, spark: SparkSession, target: Topic | Archive, checkpoint: str) -> None:
-        self._target = target
+        self._target, self._checkpoint = target, Folder(spark, checkpoint)
         self._sent = KeyedTable(spark, f"{checkpoint}/sent", _SENT_POSITIONS)
-        self._may_be_rerun = True
 
     def __call__(self, messages: DataFrame) -> None:
+        entry = str(self._sent.commit.number + 1)
+        noted = self._checkpoint.has("sending") and self._checkpoint.read_text("sending")
+        if noted != entry:
+            self._checkpoint.write_text("sending", entry)
         dated = with_arrival_day(messages)
         known = self._sent.lookup(dated.select(*POSITION, "arrival_day").distinct())
         with cached(dated.distinct().join(known, list(POSITION), "left_anti")) as fresh:
-            unsent = self._not_in_target(fresh) if self._may_be_rerun else fresh
+            unsent = self._not_in_target(fresh) if entry in (noted, "1") else fresh
             self._target.forward(unsent.drop("arrival_day"))
-            self._sent.upsert(fresh, unique=True)
-        self._may_be_rerun = False
+            self._sent.upsert(fresh)
 
     def _not_in_target(self, messages: DataFrame) -> DataFrame:
         days = [day for (day,) in messages.select("arrival_day").distinct().collect()]
@@ -71,11 +81,33 @@ def deliver_payloads(
     return start(stream, payloads.upsert, "payloads", checkpoint, interval)
 
 
+def publish_readings(readings: DataFrame, target: Topic) -> None:
+    """Publish typed readings, each device's in the order of their arrival numbers."""
+    target.publish(encode_readings(readings, keep=["reading_id"]), order=["reading_id"])
+
+
+def rekey_topic(messages: DataFrame, target: Topic) -> DataFrame | None:
+    """Copy each message once, in arrival order, keyed by the device that its text names.
+
+    An unreadable message keeps its key. For a folder, the copies are returned with their origins.
+    """
+    keyed = decode_readings(messages.dropDuplicates(list(POSITION)), "msg_value").selectExpr(
+        "msg_partition AS source_partition",
+        "msg_offset AS source_offset",
+        "coalesce(device_id, msg_key) AS msg_key",
+        "msg_value",
+        "arrived_at",
+    )
+    order = ["arrived_at", "source_partition", "source_offset"]
+    return target.publish(materialize(keyed, "rekeyed"), order)
+
+
 def publish_stream(
     readings: DataFrame, target: Topic, checkpoint: str, interval: str | None = DEFAULT_INTERVAL
 ) -> StreamingQuery:
     """Publish typed readings as they come. After a crash some may be sent twice; ingest copes."""
-    return start(encode_readings(readings), target.publish, "publish", checkpoint, interval)
+    write = partial(publish_readings, target=target)
+    return start(readings, write, "publish", checkpoint, interval)
 
 
 def archive_topic(
@@ -126,8 +158,8 @@ def drop_retries(
             known = seen.lookup(_slots_around(new))
             originals = first_sendings(new.select(*marks).unionByName(known))
             kept = new.join(originals, position, "semi").unionByName(new.where("digest IS NULL"))
-            cleaned.upsert(kept, unique=True, delete=known.join(originals, position, "left_anti"))
-            seen.upsert(new.where("digest IS NOT NULL"), unique=True)
+            cleaned.upsert(kept, delete=known.join(originals, position, "left_anti"))
+            seen.upsert(new.where("digest IS NOT NULL"))
 
     stream = messages.select(*ARRIVAL_ORDER, "msg_key", "msg_value")
     return start(stream, write, "drop-retries", checkpoint, interval)

@@ -1,11 +1,13 @@
 """Jobs that keep aggregates current, correcting them for overwrites and late readings.
 
 A maximum cannot be taken back, so those jobs keep the winning reading of every device and second in
-``<table>_seconds`` and aggregate the touched groups again from there.
+``<table>_seconds`` and aggregate the touched groups again from there. No such group is longer than
+one device's hour, and the tables are indexed so that a batch reads little else.
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -28,7 +30,7 @@ from heatledger.operators.rows import with_day
 from heatledger.schemas import ARRIVAL_ORDER, DEVICE_DAY, DEVICE_SECOND, POSITION
 from heatledger.sources.files import beside
 from heatledger.sources.keyed_table import KeyedTable, Layout
-from heatledger.sources.stores import ARRIVAL_COLUMNS
+from heatledger.sources.stores import ARRIVAL_COLUMNS, BY_DEVICE
 from heatledger.sources.workspace import meanwhile
 from heatledger.streaming.runner import DEFAULT_INTERVAL, start, start_with_quarantine
 
@@ -40,6 +42,11 @@ SLIDE_S = 900
 
 _SECOND = "device_id string, epoch_s bigint, temperature int, reading_day date"
 _PLACE = ("latitude", "longitude")
+_DEVICE_HOUR = (*DEVICE_DAY, "hour_s")
+
+_BY_HOUR = {"hour_s": f"hour_s DIV {HOUR_S}"}
+_BY_PANE = {"pane_s": f"pane_s DIV {SLIDE_S}"}
+_BY_PLACE = {name: name for name in _PLACE}
 
 LATEST_READINGS = Layout(
     "device_id string, reading_id bigint, temperature int, latitude bigint, longitude bigint, "
@@ -61,12 +68,14 @@ LATE_MESSAGES = Layout(
     f"{ARRIVAL_COLUMNS}, raw_value string, hour_s bigint, {_SECOND}",
     key=POSITION,
     day="reading_day",
+    index=_BY_HOUR | BY_DEVICE,
 )
 SLIDING_WINDOWS = Layout(
     "latitude bigint, longitude bigint, window_start_s bigint, points bigint, devices bigint, "
     "max_temperature int, mean_temperature double, reading_day date",
     key=[*_PLACE, "window_start_s"],
     day="reading_day",
+    index={"window_start_s": f"window_start_s DIV {SLIDE_S}"} | _BY_PLACE,
 )
 VERDICTS = Layout(
     "msg_partition bigint, msg_offset bigint, device_id string, epoch_s bigint, temperature int, "
@@ -76,24 +85,35 @@ VERDICTS = Layout(
 )
 
 _MESSAGE_SECONDS = Layout(
-    f"{ARRIVAL_COLUMNS}, hour_s bigint, {_SECOND}", DEVICE_SECOND, ARRIVAL_ORDER, "reading_day"
+    f"{ARRIVAL_COLUMNS}, hour_s bigint, {_SECOND}",
+    key=DEVICE_SECOND,
+    version=ARRIVAL_ORDER,
+    day="reading_day",
+    index=_BY_HOUR | BY_DEVICE,
+)
+_HOURS = Layout(
+    f"{DAILY_SUMMARY.columns}, hour_s bigint", key=_DEVICE_HOUR, day="reading_day", index=BY_DEVICE
 )
 _PLACED_SECONDS = Layout(
     f"reading_id bigint, latitude bigint, longitude bigint, pane_s bigint, {_SECOND}",
     key=DEVICE_SECOND,
     version=["reading_id"],
     day="reading_day",
+    index=_BY_PANE | BY_DEVICE,
 )
 _PANES = Layout(
     "device_id string, pane_s bigint, latitude bigint, longitude bigint, points bigint, "
     "total bigint, high int, reading_day date",
     key=["device_id", "pane_s", *_PLACE],
     day="reading_day",
+    index=_BY_PANE | BY_DEVICE,
 )
+_PANES_BY_PLACE = replace(_PANES, index=_BY_PANE | _BY_PLACE)
 _BOTH_TOPICS = Layout(
     f"is_enveloped boolean, {ARRIVAL_COLUMNS}, {_SECOND}",
     key=["is_enveloped", *POSITION],
     day="reading_day",
+    index={"epoch_s": f"epoch_s DIV {SLIDE_S}"} | BY_DEVICE,
 )
 
 
@@ -104,8 +124,7 @@ def latest_readings(
 
     This state is one row per device and never needs correcting, so Spark's state store holds it.
     """
-    latest = KeyedTable(readings.sparkSession, table, LATEST_READINGS)
-    write = partial(latest.upsert, unique=True)
+    write = KeyedTable(readings.sparkSession, table, LATEST_READINGS).upsert
     return start(latest_per_device(readings), write, "latest-readings", checkpoint, interval)
 
 
@@ -116,10 +135,13 @@ def daily_summary(
     spark = messages.sparkSession
     summary = KeyedTable(spark, table, DAILY_SUMMARY)
     seconds = KeyedTable(spark, beside(table, "seconds"), _MESSAGE_SECONDS)
+    hours = KeyedTable(spark, beside(table, "hours"), _HOURS)
 
     def write(readings: DataFrame) -> None:
-        _, current = seconds.upsert_groups(with_hour(with_day(readings)), DEVICE_DAY)
+        _, current = seconds.upsert_groups(with_hour(with_day(readings)), _DEVICE_HOUR)
         figures = named(data_points="count(*)", max_temperature="max(temperature)")
+        _, current = hours.upsert_groups(current.groupBy(*_DEVICE_HOUR).agg(*figures), DEVICE_DAY)
+        figures = named(data_points="sum(data_points)", max_temperature="max(max_temperature)")
         summary.upsert(current.groupBy(*DEVICE_DAY).agg(*figures), unique=True)
 
     decoded = without_accepted_text(decode_readings(extract_payload(messages)))
@@ -138,7 +160,6 @@ def hourly_close(
     hourly = KeyedTable(spark, table, HOURLY_CLOSE)
     late = KeyedTable(spark, beside(table, "late"), LATE_MESSAGES)
     seconds = KeyedTable(spark, beside(table, "seconds"), _MESSAGE_SECONDS)
-    device_hour = [*DEVICE_DAY, "hour_s"]
     is_late = f"{epoch_of('arrived_at')} >= hour_s + {HOUR_S + GRACE_S}"
 
     def write(readings: DataFrame) -> None:
@@ -148,17 +169,17 @@ def hourly_close(
             seconds.upsert(dated.where(f"NOT {is_late}"))
         on_time, too_late = seconds.last_written(), late.last_written()
         if not is_first:
-            hours = on_time.select(*device_hour).union(too_late.select(*device_hour)).distinct()
+            hours = on_time.select(*_DEVICE_HOUR).union(too_late.select(*_DEVICE_HOUR)).distinct()
             on_time, too_late = seconds.lookup(hours), late.lookup(hours)
-        counted = on_time.selectExpr(*device_hour, "temperature", "false AS is_late").union(
-            too_late.selectExpr(*device_hour, "NULL", "true")
+        counted = on_time.selectExpr(*_DEVICE_HOUR, "temperature", "false AS is_late").union(
+            too_late.selectExpr(*_DEVICE_HOUR, "NULL", "true")
         )
         figures = named(
             data_points="count_if(NOT is_late)",
             max_temperature="max(temperature)",
             late_messages="count_if(is_late)",
         )
-        hourly.upsert(counted.groupBy(*device_hour).agg(*figures), unique=True)
+        hourly.upsert(counted.groupBy(*_DEVICE_HOUR).agg(*figures), unique=True)
 
     decoded = decode_readings(extract_payload(messages))
     return start_with_quarantine(decoded, write, "hourly-close", table, checkpoint, interval)
@@ -176,6 +197,7 @@ def sliding_windows(
     result = KeyedTable(spark, table, SLIDING_WINDOWS)
     seconds = KeyedTable(spark, beside(table, "seconds"), _PLACED_SECONDS)
     panes = KeyedTable(spark, beside(table, "panes"), _PANES)
+    places = KeyedTable(spark, beside(table, "places"), _PANES_BY_PLACE)
     device_pane = [*DEVICE_DAY, "pane_s"]
 
     def write(batch: DataFrame) -> None:
@@ -185,15 +207,16 @@ def sliding_windows(
         # a rerun of this batch still knows which windows to correct.
         former = panes.lookup(touched).selectExpr(*device_pane, *_PLACE, "NULL AS temperature")
         sums = named(points="count(temperature)", total="sum(temperature)", high="max(temperature)")
-        is_first = panes.is_new
         summed = placed.select(former.columns).union(former).groupBy(*device_pane, *_PLACE)
         panes.upsert(summed.agg(*sums), unique=True)
         changed = panes.last_written()
-        if is_first:
-            result.upsert(_window_statistics(changed), unique=True)
+        if places.is_new:
+            with meanwhile(spark, partial(places.upsert, unique=True), changed):
+                result.upsert(_window_statistics(changed), unique=True)
             return
+        places.upsert(changed, unique=True)
         windows = _with_windows(changed).select(*_PLACE, "window_start_s", "reading_day").distinct()
-        statistics = _window_statistics(panes.lookup(_panes_of(windows)))
+        statistics = _window_statistics(places.lookup(_panes_of(windows)))
         result.replace_groups(windows, statistics.join(windows, windows.columns, "left_semi"))
 
     stream = dated_readings(readings).selectExpr("*", f"{floor_to('epoch_s', SLIDE_S)} AS pane_s")

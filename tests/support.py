@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import shutil
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager, redirect_stdout
 from io import StringIO
 from pathlib import Path
@@ -13,10 +13,10 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from heatledger.operators.points import points
 from heatledger.plans import all_queries
-from heatledger.sources.tables import INPUT_SCHEMAS
 from tests.odd_tables import add_file, arrow_table
 
 QUERIES = all_queries()
@@ -33,9 +33,9 @@ def frame(spark: SparkSession, table: str, rows: list[tuple]) -> DataFrame:
 
 
 def readings_of(series: dict[str, list[tuple]], home: tuple | None = (1, 2)) -> list[tuple]:
-    """Rows of typed readings from each device's list of (second, temperature)."""
+    """Rows of typed readings, arriving in time order, from each device's (second, temperature)."""
     rows = [(device, t, home, s) for device, pairs in series.items() for s, t in pairs]
-    return [(-(10**6) - i, *row) for i, row in enumerate(rows)]
+    return [(i - 10**9, *row) for i, row in enumerate(sorted(rows, key=lambda row: row[-1]))]
 
 
 def points_from(
@@ -61,6 +61,21 @@ def series_of(points: DataFrame) -> dict[str, list[tuple]]:
     return series
 
 
+def spoil(files: Iterable[Path]) -> None:
+    """Overwrite files with made-up text, so that a job that opens one of them fails."""
+    assert [path.write_text("spoiled on purpose") for path in files]
+
+
+def rows_scanned(spark: SparkSession, run: StreamingQuery) -> int:
+    """Wait for a stream to catch up, and count the rows that its tasks have read."""
+    run.awaitTermination()
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(run.runId))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 def plan_of(rows: DataFrame) -> str:
     """The physical plan as text; the final one if the rows have been collected."""
     with redirect_stdout(StringIO()) as text:
@@ -72,11 +87,9 @@ def duck(data_dir: Path | str, sql: str) -> pa.Table:
     """The result of DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as connection:
         connection.execute("SET timezone = 'UTC'")
-        for name in INPUT_SCHEMAS:
-            path = Path(data_dir) / f"{name}.parquet"
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {name} AS FROM '{files}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{files}'")
         return pa.table(connection.sql(sql))
 
 

@@ -63,4 +63,6 @@ def test_the_life_of_a_store(spark, tmp_path, capsys):
     assert "1970-01-01" in run("expire", store, "--before", "2000-01-01")
     run("migrate-times", store)
     assert "2020-04-04T09:00:00+09:00" in run("sql", store, "SELECT min(time_text) FROM readings")
-    assert run("compact", store).count(f"{store}/commit=") == 3
+    assert run("compact", store).count(f"{store}/data/") == 2
+    run("sql", store, "SELECT sum(data_points) AS n FROM readings_daily", "--output", f"{answer}2")
+    assert spark.read.parquet(f"{answer}2").first().n == 3

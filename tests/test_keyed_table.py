@@ -2,14 +2,16 @@
 
 import random
 from datetime import date
-from pathlib import Path
 
 import pyarrow as pa
 import pytest
 
-from heatledger.sources import commits, keyed_table
-from heatledger.sources.keyed_table import ConcurrentWriteError, KeyedTable, Layout
-from tests.support import assert_same_rows, plan_of
+from heatledger.functions.ranges import MAX_RANGES, covering
+from heatledger.sources import keyed_table
+from heatledger.sources.commits import ConcurrentWriteError
+from heatledger.sources.files import Folder
+from heatledger.sources.keyed_table import KeyedTable, Layout
+from tests.support import assert_same_rows, plan_of, spoil
 
 COLUMNS = "id string, version int, text string, day date"
 VERSIONED = Layout(COLUMNS, key=["id"], version=["version"], day="day")
@@ -38,12 +40,12 @@ def test_the_greatest_version_wins_and_then_the_last_write(spark, tmp_path):
 
 
 def test_random_writes_and_compactions_agree_with_a_dictionary(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(keyed_table, "MAX_FOLDERS", 3)
+    monkeypatch.setattr(keyed_table, "APPENDS_PER_FOLD", 3)
     chance, table = random.Random(3), KeyedTable(spark, str(tmp_path), PLAIN)
     keys = [f"{day}{number}" for day in DAYS for number in range(3)]
-    model = {key: (key, 0, chance.randbytes(20_000).hex()) for key in keys}
-    table.upsert(rows_of(spark, *model.values()))
-    (bulk_load,) = tmp_path.glob("commit=*")
+    model = {key: (key, 0, "loaded") for key in keys}
+    table.load(rows_of(spark, *model.values()))
+    loaded = {partition.month: partition for partition in table.commit.partitions}
     for step in range(1, 8):
         *changed, gone = chance.sample(keys[:9], 3)
         rows = [(key, step, None) for key in changed]
@@ -51,13 +53,14 @@ def test_random_writes_and_compactions_agree_with_a_dictionary(spark, tmp_path,
         model.update(zip(changed, rows))
         model.pop(gone, None)
         assert_same_rows(table.read(), dated(model.values()))
-    assert str(bulk_load) not in table.superseded()
-    assert len(list(tmp_path.glob("commit=*"))) - len(table.superseded()) <= 3
+    assert len(table.commit.appends) == 3
 
     table.compact()
+    table.remove_superseded()
     assert_same_rows(table.read(), dated(model.values()))
     assert "Exchange" not in plan_of(table.read())
-    assert len(list(tmp_path.glob("commit=*"))) - len(table.superseded()) == 1
+    assert [p for p in table.commit.partitions if p in loaded.values()] == [loaded["9999_12"]]
+    assert len(list(tmp_path.glob("data/*/_month=*"))) == len(table.commit.partitions)
 
 
 def test_replacing_groups_writes_only_the_differences(spark, tmp_path):
@@ -66,72 +69,95 @@ def test_replacing_groups_writes_only_the_differences(spark, tmp_path):
     new = [("b1", 1, "same"), ("b2", 1, None), ("b4", 1, "added")]
     table.replace_groups(rows_of(spark, *new).select("day"), rows_of(spark, *new))
     assert_same_rows(table.read(), dated([*new, ("c", 1, "x")]))
-    written = spark.read.parquet(str(max(tmp_path.glob("commit=*"))))
+    written = spark.read.parquet(f"{tmp_path}/data/{table.commit.appends[-1]}")
     assert_same_rows(written.select("id", "_deleted"), [("b2", False), ("b3", True), ("b4", False)])
 
 
-def test_a_failed_write_changes_nothing(spark, tmp_path):
+@pytest.mark.parametrize("step", ["write_text", "publish_text"])
+def test_a_write_that_stops_before_its_commit_changes_nothing(spark, tmp_path, monkeypatch, step):
+    def crash(*_):
+        raise RuntimeError("crash made up for the test")
+
     table = KeyedTable(spark, str(tmp_path), VERSIONED)
     table.upsert(rows_of(spark, ("b", 1, "kept")))
-    # A made-up leftover of a job that was killed after some files were already in place.
-    unfinished = rows_of(spark, ("b", 9, "half")).selectExpr("*", "false AS _deleted").write
-    unfinished.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-    leftover = f"{tmp_path}/commit=000000-0000000002-0000000002-ffffffff"
-    unfinished.partitionBy("day").parquet(leftover)
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(Folder, step, crash)
+        table.upsert(rows_of(spark, ("b", 9, "half")))
+    (leftover,) = tmp_path.glob("data/_write=0000000002*")
     assert_same_rows(table.read(), dated([("b", 1, "kept")]))
     assert table.superseded() == []
 
     table.upsert(rows_of(spark, ("b", 2, "retried")))
     assert_same_rows(table.read(), dated([("b", 2, "retried")]))
-    assert table.superseded() == [leftover]
+    assert str(leftover) in table.superseded()
 
 
-def test_readers_keep_their_rows_through_a_rewrite(spark, tmp_path):
+def test_readers_keep_their_rows_when_months_are_replaced(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), PLAIN)
-    table.upsert(rows_of(spark, ("a", 1, "x"), ("b", 1, "y")))
+    table.load(rows_of(spark, ("a", 1, "x"), ("b1", 1, "y"), ("b2", 1, "y")))
     earlier = table.read()
-    table.rewrite(earlier.where("id = 'b'"), table.progress)
+    table.replace_months(table.commit, ["2020_04"], lambda rows: rows.where("id = 'b2'"), step=7)
     table.upsert(rows_of(spark, ("c", 1, "z")))
-    assert table.progress == (1, 2)
-    assert_same_rows(table.read().select("id"), [("b",), ("c",)])
-    assert_same_rows(earlier.select("id"), [("a",), ("b",)])
+    assert table.commit.notes == {"step": 7}
+    assert_same_rows(table.read().select("id"), [("a",), ("b2",), ("c",)])
+    assert_same_rows(earlier.select("id"), [("a",), ("b1",), ("b2",)])
 
 
-def test_a_rewrite_does_not_swallow_what_another_job_wrote_meanwhile(spark, tmp_path):
+@pytest.mark.parametrize("overtaken", ["before it starts", "just before its rename"])
+def test_a_stale_writer_never_hides_a_committed_row(spark, tmp_path, monkeypatch, overtaken):
     table = KeyedTable(spark, str(tmp_path), PLAIN)
     table.upsert(rows_of(spark, ("a", 1, "x")))
-    read_at, rows = table.progress, table.read()
-    KeyedTable.open(spark, str(tmp_path)).upsert(rows_of(spark, ("b", 1, "y")))
+    stale, write_text = table.commit, Folder.write_text
+
+    def other_job():
+        KeyedTable.open(spark, str(tmp_path)).upsert(rows_of(spark, ("b", 1, "y")))
+
+    def write_and_be_overtaken(*args):
+        write_text(*args)
+        monkeypatch.undo()
+        other_job()
+        assert table.read().count() == 2
+
+    if overtaken == "before it starts":
+        other_job()
+    else:
+        monkeypatch.setattr(Folder, "write_text", write_and_be_overtaken)
     with pytest.raises(ConcurrentWriteError):
-        table.rewrite(rows, read_at)
+        table.replace_months(stale, change=lambda rows: rows.where("false"))
     assert_same_rows(table.read().select("id"), [("a",), ("b",)])
 
 
-def test_a_run_removes_only_superseded_folders_that_it_wrote_itself(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(keyed_table, "MAX_FOLDERS", 1)
+def test_a_run_removes_only_superseded_paths_that_it_wrote_itself(spark, tmp_path, monkeypatch):
     KeyedTable(spark, str(tmp_path), PLAIN).upsert(rows_of(spark, ("a", 1, "x")))
-    of_an_earlier_run = [str(path) for path in tmp_path.glob("commit=*")]
+    of_an_earlier_run = sorted(str(path) for path in tmp_path.glob("*/[_0]*"))
+    monkeypatch.setattr(keyed_table, "_written_here", set())
 
     table = KeyedTable.open(spark, str(tmp_path))
     table.upsert(rows_of(spark, ("b", 1, "y")))
-    assert len(table.superseded()) == 2
-    monkeypatch.setattr(commits, "READER_GRACE_S", 0)
-    table.upsert(rows_of(spark, ("c", 1, "z")))
+    table.compact()
+    assert len(table.superseded()) == 4
+    table.remove_superseded()
     assert table.superseded() == of_an_earlier_run
-    assert_same_rows(table.read().select("id"), [("a",), ("b",), ("c",)])
+    assert_same_rows(table.read().select("id"), [("a",), ("b",)])
 
 
-def test_other_days_are_never_opened(spark, tmp_path):
+def test_other_months_are_never_opened(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), VERSIONED)
-    for version in (1, 2):
-        table.upsert(rows_of(spark, ("a", version, ""), ("b1", version, ""), ("b2", version, "")))
-    for path in Path(tmp_path).glob("*/day=0001-01-01/*.parquet"):
-        path.write_text("spoiled on purpose, so that reading it would fail")
-    assert table.read().where("day = DATE '2020-04-04'").count() == 2
+    table.load(rows_of(spark, ("a", 1, ""), ("b1", 1, ""), ("b2", 1, "")))
+    table.upsert(rows_of(spark, ("b1", 2, "")))
+    spoil(tmp_path.glob("data/*/_month=0001_01/*.parquet"))
+    assert table.read_day(DAYS["b"]).count() == 2
     found = table.lookup(rows_of(spark, ("b1", 0, "")).select("id", "day"))
     assert_same_rows(found, dated([("b1", 2, "")]))
 
 
+def test_ranges_cover_all_numbers_and_leave_out_the_widest_gaps():
+    assert covering([]) == [] and covering([7, 3, 4, 4]) == [(3, 4), (7, 7)]
+    numbers = [n * n for n in range(100)]
+    ranges = covering(numbers)
+    assert len(ranges) == MAX_RANGES and ranges[0] == (0, numbers[-MAX_RANGES])
+
+
 def test_another_layout_and_a_missing_table_are_refused(spark, tmp_path):
     KeyedTable(spark, str(tmp_path), PLAIN)
     with pytest.raises(ValueError, match="another layout"):

@@ -6,7 +6,7 @@ from datetime import date
 import pyarrow.parquet as pq
 import pytest
 
-from heatledger.operators import cells, maintenance
+from heatledger.operators import analyst, cells, maintenance
 from heatledger.operators.decode import accepted, decode_readings, extract_payload
 from heatledger.plans import store as store_plans
 from heatledger.schemas import CELL_OF_COLUMN
@@ -15,7 +15,7 @@ from heatledger.sources.stores import load_text_store, open_quarantine, quaranti
 from heatledger.sources.tables import read_input
 from heatledger.streaming.ingest import ingest_and_report
 from tests.odd_tables import LONG_MAX, add_file, flat_message
-from tests.support import assert_same_rows, frame, tuples
+from tests.support import QUERIES, assert_same_rows, frame, tuples
 
 CUTOFF = date(2020, 3, 27)
 
@@ -55,6 +55,18 @@ def test_upserting_again_changes_no_cell(spark, tmp_path):
     )
 
 
+def test_keys_and_text_rows_are_what_the_upsert_stores(spark, tmp_path):
+    readings = [(1, "a", None, (1, None), 7), (2, "b", 3, (1, 2), None)]
+    refused = [(3, None, 1, (1, 2), 0), (4, "a", 1, None, 0), (5, "a", 1, (1, 2), LONG_MAX)]
+    add_file(tmp_path, "sensor_readings", readings + refused)
+    add_file(tmp_path, "stored_rows", [])
+    keys = QUERIES["with_row_key"](spark, tmp_path).select("reading_id", "row_key")
+    assert_same_rows(keys, [(1, "a_7"), (2, "b_0"), (3, None), (4, None), (5, None)])
+    text_rows = QUERIES["to_text_rows"](spark, tmp_path).drop("reading_id")
+    assert_same_rows(text_rows.select("temperature", "longitude"), [("0", "null"), ("3", "2")])
+    assert_same_rows(text_rows, QUERIES["upsert_readings"](spark, tmp_path).drop("outcome"))
+
+
 def test_a_correction_outlasts_a_replay_but_not_a_newer_message(spark, tmp_path):
     def deliver(degrees, offset):
         batch = messages(spark, flat_message("a", degrees, (1, 2), 5), start=offset)
@@ -92,11 +104,11 @@ def test_expiry_neither_loses_nor_doubles_a_summary(spark, tmp_path, monkeypatch
     def expire():
         return tuples(maintenance.expire_rows(store, CUTOFF).drop("device_id", "reading_day"))
 
-    def crash(*_):
+    def crash(*_, **__):
         raise RuntimeError("crash made up for the test")
 
     with monkeypatch.context() as patch, pytest.raises(RuntimeError):
-        patch.setattr(KeyedTable, "rewrite", crash)
+        patch.setattr(KeyedTable, "replace_months", crash)
         expire()
     load_text_store(stored(spark, ("a_5", "x", old)), path)
     assert expire() == [(3, 9, 85)]
@@ -106,6 +118,59 @@ def test_expiry_neither_loses_nor_doubles_a_summary(spark, tmp_path, monkeypatch
     assert_same_rows(store.read().select("row_key", "temperature", "time_text"), rows[2:])
 
 
+def test_expiry_keeps_every_answer_also_after_a_replay(spark, odd_dir, tmp_path):
+    store = load_text_store(read_input(spark, odd_dir, "stored_rows"), f"{tmp_path}/s")
+    sent = read_input(spark, odd_dir, "device_messages")
+    day = date(2020, 4, 4)
+    ingest_and_report(sent, store.path, day, "expiring")
+
+    def answers():
+        asked = [tuples(analyst.ask_table(store, question, day)) for question in analyst.QUESTIONS]
+        return [*asked, tuples(spark.table("expiring_daily"))]
+
+    before, rows = answers(), store.read().count()
+    maintenance.expire_rows(store, date(2020, 4, 5))
+    assert spark.table("expiring").count() < rows / 2 and answers() == before
+
+    assert maintenance.backfill(decode_readings(extract_payload(sent)), store).count() == 0
+    ingest_and_report(sent, store.path, day)
+    maintenance.expire_rows(store, date(2020, 4, 5))
+    assert answers() == before
+
+
+def test_expiry_shrinks_the_store_and_rewrites_no_other_month(spark, data_root, tmp_path):
+    def size():
+        return sum(path.stat().st_size for path in tmp_path.rglob("*.parquet"))
+
+    store = load_text_store(read_input(spark, data_root / "sf0.01", "stored_rows"), f"{tmp_path}/s")
+    load_text_store(stored(spark, ("a_1600000000", "5", "2020-09-13T12:26:40.000")), store.path)
+    store.compact()
+    before, untouched = size(), list(tmp_path.glob("s/data/*/_month=2020_09/*.parquet"))
+    maintenance.expire_rows(store, CUTOFF)
+    assert size() < 0.8 * before
+    assert untouched and list(tmp_path.glob("s/data/*/_month=2020_09/*.parquet")) == untouched
+
+
+def test_rebuilding_sets_losers_aside_and_a_second_run_changes_nothing(spark, tmp_path):
+    raw = [flat_message("a", t, (1, 2), second) for t, second in [(5, 1), (6, 1), (7, 9)]]
+    rows = [("a_1", raw[0]), ("a_2", raw[1]), ("a_3", raw[2]), ("a_9", None), ("b", "{")]
+    export = frame(spark, "stored_rows", [(*row, "a", "0", None, None, None) for row in rows])
+    store = load_text_store(export, f"{tmp_path}/s")
+    first = maintenance.rebuild_from_raw(store)
+    assert_same_rows(
+        first.select("row_key", "temperature", "old_key", "outcome"),
+        [
+            ("a_1", "5", "a_1", "repaired"),
+            ("a_9", "7", "a_3", "moved"),
+            ("b", "0", "b", "unreadable"),
+        ],
+    )
+    second = maintenance.rebuild_from_raw(store)
+    assert_same_rows(second.drop("old_key", "outcome"), first.drop("old_key", "outcome"))
+    displaced = KeyedTable.open(spark, f"{tmp_path}/s_displaced").read()
+    assert_same_rows(displaced, tuples(export.where("row_key IN ('a_2', 'a_9')")))
+
+
 def test_recovered_messages_leave_the_quarantine(spark, tmp_path):
     flat = flat_message("a", 5, (1, 2), 1)
     wrapped = [f'{{"data":{flat_message("a", t, ("1.5", None), s)}}}' for t, s in [(6, 1), (7, 2)]]

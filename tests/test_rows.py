@@ -6,11 +6,12 @@ import pytest
 
 from heatledger.operators import analyst, rows
 from heatledger.sources import catalog
-from heatledger.sources.stores import read_text_store
+from heatledger.sources.keyed_table import KeyedTable
+from heatledger.sources.stores import TEXT_STORE, load_text_store, read_text_store
 from heatledger.sources.tables import read_input
 from heatledger.streaming.ingest import ingest_and_report
 from tests.odd_tables import APRIL_4, FIRST_SECOND, LAST_SECOND, LONG_MAX, flat_message
-from tests.support import assert_same_rows, frame, settings
+from tests.support import assert_same_rows, frame, settings, spoil
 
 DAY = date(2020, 4, 4)
 
@@ -97,3 +98,49 @@ def test_sql_written_for_cell_names_runs_unchanged(spark):
     with settings(spark, {"spark.sql.ansi.enabled": "false", "spark.sql.session.timeZone": "UTC"}):
         catalog.register_with_cell_names(frame(spark, "stored_rows", stored), "wide")
         assert_same_rows(spark.sql(statement), [("a", "2020-04", 9), ("a", None, None)])
+
+
+def test_one_sql_name_follows_writes_and_compactions_by_others(spark, tmp_path):
+    path = f"{tmp_path}/odd `name`"
+    catalog.register_table(KeyedTable(spark, path, TEXT_STORE), "followed")
+    assert spark.table("followed").count() == 0
+    writer = spark.newSession()
+
+    def deliver(offset, degrees, second):
+        text = flat_message("a", degrees, (1, 2), second)
+        messages = frame(writer, "device_messages", [(offset, 0, "t", None, text, 0, 1)])
+        ingest_and_report(messages, path, DAY)
+
+    def seen():
+        return spark.sql("SELECT count(*), max(int(temperature)) FROM followed").first()
+
+    deliver(0, 99, APRIL_4)
+    deliver(1, 5, 0)
+    assert seen() == (2, 99)
+    store = KeyedTable.open(writer, path)
+    store.compact()
+    assert seen() == (2, 99)
+    store.remove_superseded()
+    deliver(2, 20, APRIL_4)
+    assert seen() == (2, 20)
+
+
+def test_a_question_about_one_day_opens_only_the_months_that_have_it(spark, tmp_path):
+    seconds = {"1": APRIL_4, "2": APRIL_4 + 1, "3": APRIL_4 - 10**7, "4": APRIL_4 + 10**7}
+    days = {"1": DAY, "2": DAY, "3": DAY, "4": "2020-07-28"}
+    export = [(f"{d}_{s}", None, d, d, None, None, f"{days[d]}T00") for d, s in seconds.items()]
+    store = load_text_store(frame(spark, "stored_rows", export), str(tmp_path))
+    moved_away, added = (*export[1][:6], "2020-04-05T00"), ("5_0", None, "5", "5", *export[0][4:])
+    for row in (moved_away, added):
+        load_text_store(frame(spark, "stored_rows", [row]), store.path)
+    spoil(tmp_path.glob("data/*/_month=2020_07/*.parquet"))
+    answer = analyst.ask_table(store, "max_temperature_on_day", DAY)
+    assert_same_rows(answer, [("1", 1), ("3", 3), ("5", 5)])
+
+
+def test_scattered_clocks_make_no_more_files(spark, tmp_path):
+    texts = [flat_message("a", 1, (1, 2), APRIL_4 + day * 86_400) for day in range(1000)]
+    sent = [(offset, 0, "t", None, text, 0, 1) for offset, text in enumerate(texts)]
+    messages = frame(spark, "device_messages", sent)
+    assert ingest_and_report(messages, f"{tmp_path}/s", DAY).first().data_points == 1000
+    assert len(KeyedTable.open(spark, f"{tmp_path}/s").read().inputFiles()) == 1

@@ -24,6 +24,7 @@ from tests.support import QUERIES, SQL, assert_same_rows, duck, tuples
 # Query -> how many writes its job makes for each batch.
 STREAMS = {
     "ingest_stream": 2,
+    "ingest_as_specified": 2,
     "device_table_stream": 2,
     "catch_up_ingest": 3,
     "read_topic_from_latest": 1,
@@ -32,13 +33,13 @@ STREAMS = {
     "stream_bridge_envelopes": 3,
     "stream_drop_retries": 2,
     "stream_latest_per_device": 1,
-    "stream_daily_summary": 3,
+    "stream_daily_summary": 4,
     "stream_hourly_close": 4,
-    "stream_sliding_windows": 3,
+    "stream_sliding_windows": 4,
     "stream_reporting_sessions": 3,
     "stream_heat_episodes": 3,
     "stream_record_highs": 1,
-    "stream_silent_devices": 3,
+    "stream_silent_devices": 4,
     "stream_match_topics": 2,
 }
 

@@ -1,14 +1,18 @@
 """Topics. No broker runs in the tests, so for Kafka they cover the options and the columns."""
 
 import json
-from datetime import datetime, timezone
+import re
+from datetime import date, datetime, timezone
+from itertools import groupby
 from unittest.mock import MagicMock
 
 import pytest
 
+from heatledger.operators import offsets
+from heatledger.plans.shared_sql import FLAT
 from heatledger.schemas import MESSAGES
 from heatledger.sources.keyed_table import KeyedTable
-from heatledger.sources.tables import stream_input
+from heatledger.sources.tables import read_input, stream_input
 from heatledger.sources.topics import (
     FolderTopic,
     KafkaTopic,
@@ -18,9 +22,10 @@ from heatledger.sources.topics import (
     read_topic,
     to_kafka,
 )
-from heatledger.streaming.relays import deliver_payloads, publish_stream
+from heatledger.streaming.ingest import ingest_and_report
+from heatledger.streaming.relays import deliver_payloads, publish_readings, publish_stream
 from tests.odd_tables import add_file
-from tests.support import assert_same_rows, frame
+from tests.support import QUERIES, assert_same_rows, duck, frame, plan_of, settings
 
 
 def test_addresses():
@@ -95,15 +100,57 @@ def test_messages_survive_the_kafka_columns(spark):
     assert_same_rows(received.select("msg_key", "msg_value"), [("é", "🌡"), (None, None)])
 
 
-def test_publishing_keeps_a_key_in_one_partition_and_raises_the_offsets(spark, tmp_path):
+def test_publishing_keeps_a_key_in_one_partition_and_leaves_no_gaps(spark, tmp_path):
     topic = FolderTopic(str(tmp_path / "topic"))
     for turn in ("first", "second"):
         records = spark.range(200).selectExpr("string(id % 9) AS msg_key", f"'{turn}' AS msg_value")
         topic.publish(records)
-    messages = topic.read(spark).orderBy("msg_offset").collect()
-    assert [m.msg_value for m in messages] == ["first"] * 200 + ["second"] * 200
-    assert len({m.msg_offset for m in messages}) == 400
-    assert len({(m.msg_key, m.msg_partition) for m in messages}) == 9
+    messages = topic.read(spark).orderBy("msg_partition", "msg_offset").collect()
+    for _, own in groupby(messages, lambda message: message.msg_partition):
+        numbers, turns = zip(*((message.msg_offset, message.msg_value) for message in own))
+        assert list(numbers) == list(range(len(numbers))) and list(turns) == sorted(turns)
+    assert len(messages) == 400 and len({(m.msg_key, m.msg_partition) for m in messages}) == 9
+
+
+def test_the_last_reading_wins_whichever_file_it_is_published_from(spark, tmp_path):
+    for ids in (range(200, 300), range(100), range(100, 200)):
+        add_file(tmp_path, "sensor_readings", [(i, "a", 300 - i, (1, 2), 5) for i in ids])
+    topic = FolderTopic(f"{tmp_path}/topic")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        publish_readings(read_input(spark, tmp_path, "sensor_readings"), topic)
+    report = ingest_and_report(topic.read(spark), f"{tmp_path}/store", date(1970, 1, 1))
+    assert_same_rows(report, [("a", 1, 1, 1)])
+    assert offsets.offset_gaps(topic.read(spark)).count() == 0
+
+
+def test_a_rekeyed_topic_has_each_device_in_one_partition_in_arrival_order(spark, odd_dir):
+    copied = QUERIES["rekey_topic"](spark, odd_dir)
+    expected = f"""WITH {FLAT}
+        SELECT msg_partition AS source_partition, msg_offset AS source_offset,
+               coalesce(device_id, msg_key) AS msg_key, msg_value, arrived_at FROM decoded"""
+    assert_same_rows(copied.drop("msg_partition", "msg_offset"), duck(odd_dir, expected))
+    order = "PARTITION BY msg_partition ORDER BY arrived_at, source_partition, source_offset"
+    numbered = copied.selectExpr("msg_offset", f"row_number() OVER ({order}) - 1 AS place")
+    assert numbered.where("msg_offset != place").count() == 0
+    homes = copied.select("msg_key", "msg_partition").dropna().distinct().collect()
+    assert len(dict(homes)) == len(homes) and all(0 <= home < 12 for _, home in homes)
+
+
+@pytest.mark.parametrize("pushed", [1, offsets.PUSHED_PARTITIONS])
+def test_start_offsets_reach_the_scan(spark, tmp_path, monkeypatch, pushed):
+    monkeypatch.setattr(offsets, "PUSHED_PARTITIONS", pushed)
+    positions = [(offset, partition) for partition in range(700) for offset in range(4)]
+    path = add_file(tmp_path, "device_messages", [(*at, "t", None, "", 0, 1) for at in positions])
+    starts = spark.range(1, 650, 2).selectExpr("id AS msg_partition", "id % 5 AS next_offset")
+    messages = offsets.from_offsets(FolderTopic(path).read(spark), starts)
+    expected = [(o, p) for o, p in positions if p not in range(1, 650, 2) or o >= p % 5]
+    assert_same_rows(messages.select("msg_offset", "msg_partition"), expected)
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(msg_offset,1\)", plan_of(messages))
+
+
+def test_kafka_is_never_reread_up_to_a_start_offset(spark):
+    with pytest.raises(ValueError, match="partitions=N"):
+        KafkaTopic("one:9092", "flat").stream_from(spark, "unused", spark.range(0))
 
 
 def test_readings_are_published_as_a_stream(spark, tmp_path):
