@@ -1,9 +1,11 @@
 """Ranking each device's days by how unusual they are.
 
 A day is described by a few traits of temperature, reporting rhythm and movement, each taken as the
-departure from that device's own typical day, so a freezer is not unusual for being cold. How far
-and in which combinations days normally depart is learned from the whole fleet, as a covariance
-matrix. A day's score is its Mahalanobis distance under that model.
+departure from what is normal for its device, so a freezer is not unusual for being cold. That norm
+is the device's median day, pulled toward the fleet's the fewer days it has and the more alike
+devices are. Faults are never normal: they are measured against the fleet alone. How far and in
+which combinations days depart is learned from the whole fleet, as a covariance matrix. A day's
+score is its Mahalanobis distance under that model.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from heatledger.functions.sql_text import aliased, named
+from heatledger.operators.moments import mean_products
 from heatledger.operators.points import IS_PLAUSIBLE
 from heatledger.operators.positions import distance_travelled
 from heatledger.operators.skew import over
@@ -23,14 +26,18 @@ TRAITS = {
     "level": "mean_temperature",
     "spread": "log1p(deviation)",
     "jumps": "log1p(largest_step)",
-    "glitches": "log1p(glitches)",
+    "glitches": "log1p(100 * glitches / (points + 10))",
     "volume": "log1p(points)",
     "pauses": "log1p(longest_pause_s)",
     "distance": "log1p(distance_km)",
     "speed": "log1p(max_speed_kmh)",
 }
 
-# Days scoring above this are left out of the second fit, so that they don't pass for normal.
+FAULTS = ("glitches",)
+
+# Days with a fifth of glitches are left out of both fits, and days scoring above ``ORDINARY_SCORE``
+# out of the second, so that they don't pass for normal however many they are.
+IS_WORKING = "glitches < log1p(20)"
 ORDINARY_SCORE = 5.0
 
 # Added to every variance, so that a trait which hardly ever varies does not dominate.
@@ -39,8 +46,9 @@ VARIANCE_FLOOR = 0.05
 
 def anomaly_scores(points: DataFrame, fixes: DataFrame) -> DataFrame:
     """Per device and day: ``score``, its ``day_rank`` within the device, and the ``main_trait``."""
-    departures = materialize(_departures(_daily_traits(points, fixes)), "daily-traits")
-    first_fit = _scored(departures, _precision(departures))
+    departures = materialize(_departures(_daily_traits(points, fixes)), "departures")
+    working = departures.where(IS_WORKING)
+    first_fit = _scored(working, _precision(working))
     precision = _precision(first_fit.where(f"score <= {ORDINARY_SCORE}"))
     return _scored(departures, precision).selectExpr(
         *DEVICE_DAY,
@@ -76,21 +84,33 @@ def _daily_traits(points: DataFrame, fixes: DataFrame) -> DataFrame:
 
 
 def _departures(traits: DataFrame) -> DataFrame:
-    """Each trait minus the device's median day. A trait that a day lacks counts as typical."""
-    departure = {
-        name: f"coalesce({name} - median({name}) {over(['device_id'])}, 0)" for name in TRAITS
-    }
-    return traits.selectExpr(*DEVICE_DAY, *aliased(departure))
+    """Each trait minus its norm. A trait that a day lacks counts as normal."""
+    device = over(["device_id"])
+    own = {f"own_{name}": f"median({name}) {device}" for name in TRAITS}
+    own |= {f"days_{name}": f"count({name}) {device}" for name in TRAITS}
+    days = materialize(traits.selectExpr("*", *aliased(own)), "daily-traits")
+    fleet = days.selectExpr(
+        *(
+            f"""array(approx_percentile({name}, 0.5), var_pop(own_{name}),
+                approx_percentile(if(days_{name} > 1, pow({name} - own_{name}, 2), NULL), 0.68))"""
+            for name in TRAITS
+        )
+    ).first()
+
+    departure = {}
+    for name, figures in zip(TRAITS, fleet):
+        typical, between_devices, within_device = (figure or 0.0 for figure in figures)
+        fleet_days = within_device / (between_devices + VARIANCE_FLOOR)
+        trust = "0" if name in FAULTS else f"try_divide(days_{name}, days_{name} + {fleet_days!r}D)"
+        norm = f"{typical!r}D + {trust} * (own_{name} - ({typical!r}D))"
+        departure[name] = f"coalesce({name} - ({norm}), 0)"
+    return days.selectExpr(*DEVICE_DAY, *aliased(departure))
 
 
 def _precision(departures: DataFrame) -> np.ndarray:
-    """The inverse of the fleet's covariance about the typical day."""
-    names = list(TRAITS)
-    upper = np.triu_indices(len(names))
-    products = [f"coalesce(avg({names[i]} * {names[j]}), 0)" for i, j in zip(*upper)]
-    covariance = np.zeros((len(names), len(names)))
-    covariance[upper] = covariance.T[upper] = departures.selectExpr(*products).first()
-    return np.linalg.inv(covariance + VARIANCE_FLOOR * np.eye(len(names)))
+    """The inverse of the fleet's covariance about the norm."""
+    covariance, _ = mean_products(departures, list(TRAITS))
+    return np.linalg.inv(covariance + VARIANCE_FLOOR * np.eye(len(TRAITS)))
 
 
 def _scored(departures: DataFrame, precision: np.ndarray) -> DataFrame:

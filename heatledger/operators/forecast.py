@@ -7,18 +7,18 @@ device's own earlier figures, so it also serves devices that it has never seen.
 
 from __future__ import annotations
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from heatledger.functions.sql_text import named
 from heatledger.functions.times import HOUR_S, utc_hour
+from heatledger.operators.moments import mean_products
 from heatledger.operators.points import with_hour
 from heatledger.operators.skew import EARLIER_ROWS, over
 from heatledger.sources.workspace import materialize
 
 FEATURES = (
+    "1",
     "previous_max - usual_max",
     "previous_last - previous_max",
     "previous_mean - previous_max",
@@ -71,29 +71,24 @@ def hourly_examples(points: DataFrame) -> DataFrame:
     )
 
 
-def train(examples: DataFrame) -> LinearRegressionModel | None:
-    """Ridge regression of the rule of thumb's error; None if there is nothing to learn from."""
-    count = examples.count()
-    if count <= len(FEATURES):
-        return None
-    labelled = _with_features(examples).withColumn("label", F.expr("actual_max - rule_of_thumb"))
-    return LinearRegression(regParam=PRIOR_EXAMPLES / count, solver="normal").fit(labelled)
+def train(examples: DataFrame) -> list[float]:
+    """The features' weights in a ridge regression of the rule of thumb's error.
 
+    It is solved from one pass of sums. Without examples all weights are 0.
+    """
+    moments, count = mean_products(examples, [*FEATURES, "actual_max - rule_of_thumb"])
+    features, with_error = moments[:-1, :-1], moments[:-1, -1]
+    penalty = PRIOR_EXAMPLES * np.diag(np.maximum(features.diagonal(), 1))
+    return np.linalg.solve(count * features + penalty, count * with_error).tolist()
 
-def predict(model: LinearRegressionModel | None, examples: DataFrame) -> DataFrame:
-    """The examples with ``predicted_max``. Without a model it is the rule of thumb."""
-    if model is None:
-        corrected = examples.withColumn("prediction", F.lit(0.0))
-    else:
-        corrected = model.transform(_with_features(examples))
-    return corrected.selectExpr(
+
+def predict(weights: list[float], examples: DataFrame) -> DataFrame:
+    """The examples with ``predicted_max``."""
+    correction = " + ".join(f"{w!r}D * ({feature})" for w, feature in zip(weights, FEATURES))
+    return examples.selectExpr(
         "device_id",
         "hour_s",
         "actual_max",
         "previous_max",
-        "rule_of_thumb + prediction AS predicted_max",
+        f"rule_of_thumb + {correction} AS predicted_max",
     )
-
-
-def _with_features(examples: DataFrame) -> DataFrame:
-    return examples.withColumn("features", array_to_vector(F.expr(f"array({', '.join(FEATURES)})")))

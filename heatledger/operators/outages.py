@@ -15,9 +15,11 @@ from pyspark.sql import DataFrame
 
 from heatledger.functions.sql_text import named
 from heatledger.functions.times import HOUR_S
+from heatledger.operators.clocks import trusted_days
 from heatledger.operators.cycles import with_phase
 from heatledger.operators.points import homes, with_hour
 from heatledger.operators.skew import join_skewed, over
+from heatledger.schemas import DEVICE_DAY
 from heatledger.sources.workspace import materialize
 
 # Ridge penalties, which pull weights toward 0 while a device has little history.
@@ -31,16 +33,16 @@ _PLACE_HOUR = ["home", "hour_s"]
 _EXPECTED = "(level + cos_weight * c + sin_weight * s)"
 
 
-def estimate_missing_hours(
-    points: DataFrame, min_hours: int = 3, max_hours: int = 31 * 24
-) -> DataFrame:
+def estimate_missing_hours(points: DataFrame, min_hours: int = 3) -> DataFrame:
     """One row per device and hour of an outage, with ``estimated_temperature``.
 
-    An outage is ``min_hours`` to ``max_hours`` silent hours between two with points. A longer gap
-    is taken for a wrong clock or a device out of service: the decades up to a reading dated 1970
-    are no outage. ``neighbours`` counts the devices at the same home that reported in that hour.
+    An outage is ``min_hours`` or more silent hours after one with points, however many. If the
+    device has not come back it ``is_open``, and lasts through the fleet's last reporting hour.
+    Points need their ``reading_id``, by which those with a wrong clock are recognised and left out.
+    ``neighbours`` counts the devices at the same home that reported in that hour.
     """
     hours = materialize(_off_cycle(points), "hourly-means")
+    end_s = (hours.selectExpr("max(hour_s)").first()[0] or 0) + HOUR_S
     places = (
         hours.where("home IS NOT NULL")
         .groupBy(*_PLACE_HOUR)
@@ -59,27 +61,34 @@ def estimate_missing_hours(
             "hour_s AS before_s",
             "remainder AS before",
             f"lead(remainder) {_ALONG} AS after",
-            f"(lead(hour_s) {_ALONG} - hour_s) DIV {HOUR_S} AS steps",
+            f"(ifnull(lead(hour_s) {_ALONG}, {end_s}) - hour_s) DIV {HOUR_S} AS steps",
         )
-        .where(f"steps - 1 BETWEEN {min_hours} AND {max_hours}")
+        .where(f"steps > {min_hours}")
     )
-    missing = outages.selectExpr("*", "explode(sequence(1, steps - 1)) AS step").selectExpr(
-        "*", f"before_s + step * {HOUR_S} AS hour_s"
+    # Outages are dealt out by day before they become hours, so that a long one is not one task.
+    missing = (
+        outages.selectExpr("*", "explode(sequence(1, steps - 1, 24)) AS first_step")
+        .repartition("device_id", "before_s", "first_step")
+        .selectExpr("*", "explode(sequence(first_step, least(first_step + 23, steps - 1))) AS step")
+        .selectExpr("*", f"before_s + step * {HOUR_S} AS hour_s")
     )
     from_neighbours = "follows * coalesce(place_sum / (place_devices + 1), 0)"
-    from_edges = f"before * {_edge_weight('step')} + after * {_edge_weight('(steps - step)')}"
+    both_edges = f"before * {_edge_weight('step')} + after * {_edge_weight('(steps - step)')}"
+    from_edges = f"if(after IS NULL, before * pow(fade, step), {both_edges})"
     return with_phase(join_skewed(missing, places, _PLACE_HOUR, "left"), "hour_s").selectExpr(
         "device_id",
         "hour_s",
         f"round({_EXPECTED} + {from_neighbours} + {from_edges}, 4) AS estimated_temperature",
         "steps - 1 AS outage_hours",
+        "after IS NULL AS is_open",
         "coalesce(place_devices, 0) AS neighbours",
     )
 
 
 def _off_cycle(points: DataFrame) -> DataFrame:
     """Hourly means with the device's home, its cycle, and how far each hour is off that cycle."""
-    means = with_hour(points).groupBy("device_id", "hour_s").agg(*named(mean="avg(temperature)"))
+    means = with_hour(points).groupBy(*DEVICE_DAY, "hour_s").agg(*named(mean="avg(temperature)"))
+    means = means.join(trusted_days(points), list(DEVICE_DAY)).drop("reading_day")
     return (
         with_phase(means.join(homes(points), "device_id", "left"), "hour_s")
         .selectExpr("*", f"avg(mean) {_DEVICE} AS level")

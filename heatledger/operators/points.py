@@ -7,6 +7,8 @@ than 86,400, however much it sends. That bound is what lets the operators work b
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from heatledger.functions.geo import on_globe
@@ -30,11 +32,11 @@ def dated_readings(readings: DataFrame) -> DataFrame:
     return flatten_readings(usable).selectExpr("*", _READING_DAY)
 
 
-def points(readings: DataFrame) -> DataFrame:
+def points(readings: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The last reading of each device and second, unless that reading has no temperature."""
     dated = dated_readings(readings).drop("reading_day")
     latest = last_write_wins(dated, DEVICE_SECOND, ["reading_id"])
-    return latest.where("temperature IS NOT NULL").selectExpr(*READING_FIELDS, _READING_DAY)
+    return latest.where("temperature IS NOT NULL").selectExpr(*keep, *READING_FIELDS, _READING_DAY)
 
 
 def plausible(points: DataFrame) -> DataFrame:

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from heatledger.operators import clusters, forecast, outages
 from heatledger.operators.anomalies import anomaly_scores
 from heatledger.operators.cycles import fit_daily_cycles
-from heatledger.operators.points import plausible
+from heatledger.operators.points import plausible, points
 from heatledger.plans.inputs import read_fixes, read_points
-from heatledger.sources.tables import write_table
+from heatledger.sources.tables import read_input, write_table
 from heatledger.sources.workspace import work_folder
 
 TRAIN_BEFORE = datetime(2020, 4, 6, tzinfo=timezone.utc)
@@ -23,8 +23,8 @@ def daily_cycle_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_hourly_max(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each device's predicted high of the coming hour, from a model of the earlier days."""
-    points = plausible(read_points(spark, data_dir))
-    return forecast.forecast_hourly_max(points, int(TRAIN_BEFORE.timestamp()))
+    history = plausible(read_points(spark, data_dir))
+    return forecast.forecast_hourly_max(history, int(TRAIN_BEFORE.timestamp()))
 
 
 def cluster_devices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,4 +39,5 @@ def device_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def estimate_missing_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly temperatures during outages, from the device's history and from its neighbours."""
-    return outages.estimate_missing_hours(plausible(read_points(spark, data_dir)))
+    numbered = points(read_input(spark, data_dir, "sensor_readings"), keep=["reading_id"])
+    return outages.estimate_missing_hours(plausible(numbered))

@@ -1,7 +1,6 @@
 """Learned models, against exact solutions, held-out hours and planted faults."""
 
 import math
-import os
 import random
 
 import numpy as np
@@ -12,19 +11,28 @@ from heatledger.operators.anomalies import anomaly_scores
 from heatledger.operators.forecast import forecast_hourly_max
 from heatledger.operators.outages import estimate_missing_hours
 from heatledger.operators.points import plausible
+from heatledger.operators.points import points as points_of
 from heatledger.operators.rows import with_day
 from heatledger.plans import models
 from heatledger.plans.inputs import read_points
 from tests.odd_tables import APRIL_4, INT_MAX
-from tests.support import assert_same_rows, folder_with, points_from, series_of, tuples
+from tests.support import (
+    assert_same_rows,
+    folder_with,
+    frame,
+    points_from,
+    readings_of,
+    series_of,
+    tuples,
+)
 
 HOUR, DAY = 3600, 86_400
 CUTOFF = int(models.TRAIN_BEFORE.timestamp())
 
 
 @pytest.fixture(scope="module")
-def larger_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def larger_dir(data_root):
+    return str(data_root / "sf0.01")
 
 
 def rms(errors):
@@ -88,6 +96,15 @@ def test_forecasts_need_no_varied_history(spark, history_hours):
     assert_same_rows(forecast, [("new", CUTOFF + HOUR, 12, 10, 10.0)])
 
 
+def test_a_single_example_already_moves_the_forecast(spark):
+    series = {
+        "a": [(CUTOFF - 9 * HOUR, 0), (CUTOFF - 8 * HOUR, 30)],
+        "b": [(CUTOFF, 5), (CUTOFF + HOUR, 5)],
+    }
+    (row,) = forecast_hourly_max(points_from(spark, series), CUTOFF).collect()
+    assert row.predicted_max == pytest.approx(5 + 30 / 301)
+
+
 def assert_good_clusters(spark, data_dir):
     rows, points = tuples(models.cluster_devices(spark, data_dir)), read_points(spark, data_dir)
     ordered = {d: sorted(t for _, t in s) for d, s in series_of(points).items() if len(s) >= 20}
@@ -149,6 +166,49 @@ def test_planted_faults_rank_first_for_the_right_reason(spark):
     assert worst["is moved"].main_trait in ("distance", "speed")
 
 
+def test_a_lasting_fault_does_not_become_normal(spark):
+    chance = random.Random(5)
+    breaks_on = {"always": 0, "mostly": 2} | {f"sound {i}": 6 for i in range(8)}
+    series = {
+        device: [
+            (APRIL_4 + second, 999 if second >= day * DAY else 20 + chance.randint(-2, 2))
+            for second in range(0, 6 * DAY, 1800)
+        ]
+        for device, day in breaks_on.items()
+    }
+    readings = points_from(spark, series)
+    scores = anomaly_scores(readings, readings.limit(0)).orderBy("score").collect()
+    broken = [row.reading_day.day - 4 >= breaks_on[row.device_id] for row in scores]
+    assert broken == [False] * 50 + [True] * 10
+    assert {row.main_trait for row in scores[-10:]} == {"glitches"}
+    assert all(row.day_rank <= 4 for row in scores[-10:] if row.device_id == "mostly")
+
+
+def estimates(spark, readings):
+    numbered = points_of(frame(spark, "sensor_readings", readings), keep=["reading_id"])
+    return estimate_missing_hours(numbered).collect()
+
+
+def test_long_and_open_outages_are_estimated_in_full(spark):
+    last = 400 * 24 + 1
+    reports = {"a": [0, *range(32 * 24 + 1, last + 1)], "b": [0, last], "open": [0, 1, 4]}
+    series = {d: [(APRIL_4 + h * HOUR, 20) for h in hours] for d, hours in reports.items()}
+    rows = estimates(spark, readings_of(series))
+    silent = {"a": range(1, 32 * 24 + 1), "b": range(1, last), "open": range(5, last + 1)}
+    assert sorted((r.device_id, r.hour_s, r.outage_hours, r.is_open) for r in rows) == [
+        (device, APRIL_4 + h * HOUR, len(hours), device == "open")
+        for device, hours in silent.items()
+        for h in hours
+    ]
+    assert {row.estimated_temperature for row in rows} == {20.0}
+
+
+def test_wrong_clocks_make_no_outage(spark):
+    sound = [(device, APRIL_4 + hour * HOUR) for hour in range(40) for device in "ab"]
+    arrivals = [("a", 0), *sound[:30], ("a", 2**31), ("b", 10**9), ("c", 2**32), *sound[30:]]
+    assert estimates(spark, [(i, d, 20, (1, 2), s) for i, (d, s) in enumerate(arrivals)]) == []
+
+
 def test_estimates_of_hidden_hours_beat_a_straight_line_and_gain_from_neighbours(spark):
     chance, hours = random.Random(6), range(10 * 24)
     weather = np.cumsum([chance.gauss(0, 1.2) for _ in hours])
@@ -163,7 +223,7 @@ def test_estimates_of_hidden_hours_beat_a_straight_line_and_gain_from_neighbours
         series.setdefault(device, []).append((hour * HOUR, truth[device, hour]))
 
     def error(home):
-        rows = estimate_missing_hours(points_from(spark, series, home)).collect()
+        rows = estimates(spark, readings_of(series, home))
         assert {(row.device_id, row.hour_s // HOUR) for row in rows} == hidden
         return rms(r.estimated_temperature - truth[r.device_id, r.hour_s // HOUR] for r in rows)
 
