@@ -1,60 +1,12 @@
-"""How closely the hourly highs of devices at the same place move together.
-
-The pairwise answer has a row per pair of neighbours, so it grows with the square of a place's
-devices; for crowded places prefer :func:`neighbour_deviation`. No task grows that way: a place is
-dealt into teams of bounded size, and each task compares two teams and writes only the pairs that
-qualify. No row ever stands for a pair *and* an hour.
-"""
+"""How closely a device's hourly highs follow those of the other devices at its place."""
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from heatledger.functions.sql_text import named
 from heatledger.operators.points import homes, with_hour
 from heatledger.operators.skew import join_skewed
-from heatledger.sources.workspace import materialize
-
-TEAM_SIZE = 512
-
-_PAIRS = (
-    "device_a string, device_b string, shared_hours bigint, mean_difference double, "
-    "correlation double"
-)
-
-
-def neighbour_correlation(
-    points: DataFrame, min_hours: int = 12, team_size: int = TEAM_SIZE
-) -> DataFrame:
-    """Mean difference and correlation of neighbours that have ``min_hours`` hours in common."""
-
-    def compare(meeting: pa.Table) -> pa.Table:
-        return _compare(meeting.sort_by("device_id"), min_hours)
-
-    devices = (
-        _hourly_highs(points)
-        .groupBy("device_id")
-        .agg(*named(hours="collect_list(struct(hour_s, high))"))
-        .where(f"size(hours) >= {min_hours}")
-        .join(homes(points), "device_id")
-    )
-    devices = materialize(devices, "hourly-highs")
-    places = (
-        devices.groupBy("home")
-        .agg(*named(residents="count(*)"))
-        .where("residents > 1")
-        .selectExpr("home", f"ceil(residents / {team_size}) AS teams")
-    )
-    return (
-        join_skewed(devices, places, ["home"], "inner")
-        .selectExpr("*", "pmod(xxhash64(device_id), teams) AS team")
-        .selectExpr("*", "explode(sequence(0, teams - 1)) AS other")
-        .selectExpr("*", "least(team, other) AS low", "greatest(team, other) AS high")
-        .groupBy("home", "low", "high")
-        .applyInArrow(compare, _PAIRS)
-    )
 
 
 def neighbour_deviation(points: DataFrame, min_hours: int = 12) -> DataFrame:
@@ -84,46 +36,3 @@ def neighbour_deviation(points: DataFrame, min_hours: int = 12) -> DataFrame:
 
 def _hourly_highs(points: DataFrame) -> DataFrame:
     return with_hour(points).groupBy("device_id", "hour_s").agg(*named(high="max(temperature)"))
-
-
-def _compare(meeting: pa.Table, min_hours: int) -> pa.Table:
-    """The qualifying pairs between two teams, or within one. Devices come ordered by id."""
-    highs = _hour_matrix(meeting["hours"].combine_chunks())
-    team, other = meeting["team"].to_numpy(), meeting["other"].to_numpy()
-    present = (~np.isnan(highs)).astype(np.float64)
-    is_pair = np.triu(present @ present.T >= min_hours, 1) & (other[:, None] == team)
-    found = []
-    for a in range(len(highs)):
-        partners, own_hours = np.flatnonzero(is_pair[a]), np.flatnonzero(present[a])
-        statistics = _statistics(highs[a, own_hours], highs[np.ix_(partners, own_hours)])
-        found.append((np.full(len(partners), a), partners, *statistics))
-    first, second, hours, difference, correlation = map(np.concatenate, zip(*found))
-    return pa.table(
-        {
-            "device_a": meeting["device_id"].take(first),
-            "device_b": meeting["device_id"].take(second),
-            "shared_hours": hours,
-            "mean_difference": difference,
-            "correlation": pa.array(correlation, mask=np.isnan(correlation)),
-        }
-    )
-
-
-def _hour_matrix(hours: pa.ListArray) -> np.ndarray:
-    """Highs with a row per device and a column per hour that occurs; NaN where there is none."""
-    hour_s, high = (column.to_numpy() for column in hours.flatten().flatten())
-    distinct, column = np.unique(hour_s, return_inverse=True)
-    matrix = np.full((len(hours), len(distinct)), np.nan)
-    matrix[hours.value_parent_indices().to_numpy(), column] = high
-    return matrix
-
-
-def _statistics(own: np.ndarray, theirs: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Shared hours, mean difference and correlation of one series with each row of ``theirs``."""
-    shared = ~np.isnan(theirs)
-    hours = shared.sum(axis=1)
-    x, y = own * shared, np.nan_to_num(theirs)
-    dx, dy = ((v - (v.sum(axis=1) / hours)[:, None]) * shared for v in (x, y))
-    spread = np.sqrt((dx * dx).sum(axis=1) * (dy * dy).sum(axis=1))
-    correlation = (dx * dy).sum(axis=1) / np.where(spread > 0, spread, np.nan)
-    return hours, (x - y).sum(axis=1) / hours, correlation

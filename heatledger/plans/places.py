@@ -69,11 +69,6 @@ SELECT device_id, group_id, count(*) OVER (PARTITION BY group_id) AS group_size
 FROM (SELECT device_id, min(origin) AS group_id FROM reached GROUP BY device_id)"""
 
 
-def neighbour_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How closely the hourly highs of devices with the same home move together."""
-    return neighbours.neighbour_correlation(read_points(spark, data_dir))
-
-
 _HOURLY_HIGHS = f"""{POINTS},
 homes AS (
     SELECT device_id, latitude, longitude FROM points
@@ -86,14 +81,6 @@ highs AS (
                CAST(max(temperature) AS BIGINT) AS high
         FROM points GROUP BY ALL) USING (device_id))"""
 
-NEIGHBOUR_CORRELATION_SQL = f"""WITH {_HOURLY_HIGHS}
-SELECT a.device_id AS device_a, b.device_id AS device_b, count(*) AS shared_hours,
-       avg(a.high - b.high) AS mean_difference,
-       if(min(a.high) < max(a.high) AND min(b.high) < max(b.high), corr(a.high, b.high), NULL)
-           AS correlation
-FROM highs a JOIN highs b USING (latitude, longitude, hour_s)
-WHERE a.device_id < b.device_id GROUP BY 1, 2 HAVING count(*) >= 12"""
-
 
 def neighbour_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each device's hourly highs are from the mean of its neighbours'."""
