@@ -14,8 +14,8 @@ from heatledger.functions.sql_text import literal, matches, named
 from heatledger.operators.decode import LENIENT_JSON
 from heatledger.schemas import POSITION
 
-# A shape is a message's tokenised JSON in which all strings are empty, all plain integers are 0 and
-# all plain fractions are 0.5.
+# A shape is a message's tokenised JSON in which all strings and arrays are empty, all plain
+# integers are 0 and all plain fractions are 0.5.
 _STRING, _WHOLE, _FRACTION = json.dumps(STRING_MARK), '"0"', '"0.5"'
 _BLANKS = {
     r'(?<=":)"\\"(?:[^"\\]++|\\.)*+"': _STRING,
@@ -23,6 +23,11 @@ _BLANKS = {
     r'(?<=":)"-?[0-9]++\.[0-9]++"': _FRACTION,
 }
 
+# A string, which is kept whole, or an array of at most two levels, of which the brackets are kept.
+_QUOTED = r'"(?:[^"\\]++|\\.)*+"'
+_ITEMS = rf'{_QUOTED}|[^\[\]"]++'
+_STRING_OR_ARRAY = rf"({_QUOTED})|(\[)(?:{_ITEMS}|\[(?:{_ITEMS})*+\])*+(\])"
+
 # Most messages have this shape, and are recognised by a pattern without being parsed.
 _USUAL_SHAPE = (
     f'{{"deviceId":{_STRING},"temperature":{_WHOLE},'
@@ -66,6 +71,7 @@ def field_census(messages: DataFrame) -> DataFrame:
 
 def _shape(text: str) -> str:
     shape = tokenised_object(text, LENIENT_JSON)
+    shape = f"regexp_replace({shape}, {literal(_STRING_OR_ARRAY)}, '$1$2$3')"
     for pattern, blank in _BLANKS.items():
         replacement = literal(blank.replace("\\", "\\\\"))
         shape = f"regexp_replace({shape}, {literal(pattern)}, {replacement})"
