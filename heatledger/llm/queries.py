@@ -1,7 +1,13 @@
-"""Ready-made queries: each applies one operator to a whole table of a data folder."""
+"""Ready-made queries: each applies one operator to a whole table of a data folder.
+
+Where SQL can state a query's result, the constant ``<QUERY>_SQL`` beside it does so in DuckDB's
+dialect, with no thought of scale. The tests compare the two.
+"""
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +31,27 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_groups(read_corpus_table(spark, data_dir, "documents"))
 
 
+NEAR_DUPLICATES_SQL = rf"""
+WITH RECURSIVE words AS (
+    SELECT doc_id, translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}') AS lower,
+           regexp_extract_all(lower, '[^\x20\x09-\x0D]+') AS w
+    FROM documents),
+shingles AS (
+    SELECT DISTINCT doc_id, unnest(list_transform(
+        range(greatest(len(w) - 4, sign(len(w)))), i -> array_to_string(w[i + 1:i + 5], ' '))) AS s
+    FROM words),
+sizes AS (SELECT doc_id, count(s) AS n FROM words LEFT JOIN shingles USING (doc_id) GROUP BY 1),
+sized AS (FROM shingles JOIN sizes USING (doc_id)),
+links AS (
+    SELECT x.doc_id AS a, y.doc_id AS b FROM sized x JOIN sized y USING (s) GROUP BY a, b, x.n, y.n
+    HAVING 100 * count(*) >= 75 * (x.n + y.n - count(*))),
+reached AS (
+    SELECT doc_id, doc_id AS origin FROM sizes
+    UNION SELECT b, origin FROM reached JOIN links ON a = doc_id WHERE origin < b)
+SELECT doc_id, n AS n_shingles, min(origin) AS component_id, min(origin) = doc_id AS kept
+FROM reached JOIN sizes USING (doc_id) GROUP BY doc_id, n"""
+
+
 def licence_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's licences, and the paragraphs that state them."""
     docs = read_corpus_table(spark, data_dir, "documents")
@@ -38,6 +65,18 @@ def exact_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_inner_products(vectors.where("vec_id % 20 = 0"), vectors, k=20)
 
 
+EXACT_NEIGHBOURS_SQL = """
+WITH vectors AS (
+    SELECT vec_id, list_transform(embedding, x -> floor(64 * x::DOUBLE)) AS v FROM embeddings
+    WHERE len(list_filter(embedding, x -> isfinite(x))) = len(embedding)),
+scores AS (
+    SELECT q.vec_id AS query_id, c.vec_id, list_inner_product(q.v, c.v)::BIGINT AS score
+    FROM vectors q JOIN vectors c ON q.vec_id != c.vec_id WHERE q.vec_id % 20 = 0)
+SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INT AS rank,
+       vec_id, score
+FROM scores QUALIFY rank <= 20"""
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses to 50-byte strings of earlier ones, and a digest of the rest."""
     return remove_repeated_passages(read_corpus_table(spark, data_dir, "documents"), 50).selectExpr(
@@ -49,6 +88,29 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+REPEATED_PASSAGES_SQL = """
+WITH bytes AS (
+    SELECT doc_id, unnest(b) AS byte, generate_subscripts(b, 1) AS place
+    FROM (SELECT doc_id, regexp_extract_all(hex(encode(text)), '..') AS b FROM documents)),
+strings AS (
+    SELECT *, string_agg(byte, '') OVER (
+        PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 49 FOLLOWING) AS s
+    FROM bytes),
+repeats AS (
+    SELECT *, length(s) = 100 AND min(doc_id) OVER (PARTITION BY s) < doc_id AS seen FROM strings),
+covered AS (
+    SELECT *, bool_or(seen) OVER (PARTITION BY doc_id ORDER BY place ROWS 49 PRECEDING) AS removed
+    FROM repeats),
+edges AS (
+    SELECT *, lag(removed, 1, false) OVER (PARTITION BY doc_id ORDER BY place) AS goes_on
+    FROM covered)
+SELECT doc_id, count(byte) AS n_bytes, count(*) FILTER (removed) AS n_removed,
+       count(*) FILTER (removed AND NOT goes_on) AS n_spans,
+       sha256(unhex(coalesce(string_agg(byte, '' ORDER BY place) FILTER (NOT removed), '')))
+           AS kept_sha256
+FROM documents LEFT JOIN edges USING (doc_id) GROUP BY doc_id"""
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens."""
     return pack_documents(read_corpus_table(spark, data_dir, "documents"))
