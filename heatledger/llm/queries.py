@@ -37,8 +37,8 @@ WITH RECURSIVE words AS (
            regexp_extract_all(lower, '[^\x20\x09-\x0D]+') AS w
     FROM documents),
 shingles AS (
-    SELECT DISTINCT doc_id, unnest(list_transform(
-        range(greatest(len(w) - 4, sign(len(w)))), i -> array_to_string(w[i + 1:i + 5], ' '))) AS s
+    SELECT DISTINCT doc_id, unnest([
+        array_to_string(w[i + 1:i + 5], ' ') FOR i IN range(greatest(len(w) - 4, sign(len(w))))]) s
     FROM words),
 sizes AS (SELECT doc_id, count(s) AS n FROM words LEFT JOIN shingles USING (doc_id) GROUP BY 1),
 sized AS (FROM shingles JOIN sizes USING (doc_id)),
@@ -67,8 +67,8 @@ def exact_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 EXACT_NEIGHBOURS_SQL = """
 WITH vectors AS (
-    SELECT vec_id, list_transform(embedding, x -> floor(64 * x::DOUBLE)) AS v FROM embeddings
-    WHERE len(list_filter(embedding, x -> isfinite(x))) = len(embedding)),
+    SELECT vec_id, [floor(64 * x::DOUBLE) FOR x IN embedding] AS v FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)),
 scores AS (
     SELECT q.vec_id AS query_id, c.vec_id, list_inner_product(q.v, c.v)::BIGINT AS score
     FROM vectors q JOIN vectors c ON q.vec_id != c.vec_id WHERE q.vec_id % 20 = 0)
