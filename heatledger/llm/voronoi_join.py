@@ -1,11 +1,11 @@
 """Exact top-k search by inner product, as a Voronoi k-nearest-neighbour join.
 
 One more coordinate puts all data vectors on a sphere, where the highest inner product is the least
-distance (Bachrach et al., 2014). Queries and data are then grouped by their nearest pivot. From a
-summary of each cell follows how far from its pivot the answers of a group of queries can lie, and
-only data within that reach is copied to the group (Lu et al., "Efficient Processing of k Nearest
-Neighbor Joins using MapReduce", 2012). Data without any clusters allows no pruning, and the join is
-then a scan in blocks.
+distance (Bachrach et al., 2014). Queries and data then fall into the cell of their nearest pivot.
+From a summary of each cell follows how far from its pivot the answers to its queries can lie.
+Neighbouring cells form groups, and only data within reach of a group's cells is copied to it (Lu et
+al., "Efficient Processing of k Nearest Neighbor Joins using MapReduce", 2012). Data without any
+clusters allows no pruning, and the join is then a scan in blocks.
 """
 
 from __future__ import annotations
@@ -44,8 +44,8 @@ def top_inner_products(
     queries: DataFrame,
     data: DataFrame,
     k: int,
-    queries_per_task: int = 4096,
-    vectors_per_task: int = 32768,
+    queries_per_task: int = 1024,
+    vectors_per_task: int = 16384,
 ) -> DataFrame:
     """For integer vectors, each query's ``k`` best: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
@@ -53,7 +53,7 @@ def top_inner_products(
     vectors with a null component, and those whose squared length exceeds a long take no part. A
     shorter vector goes on with zeros. Of several rows with one id, the least vector counts.
     """
-    groups = voronoi_groups(queries, data, k)
+    groups = voronoi_groups(queries, data, k, queries_per_task)
     if groups is None:
         return ranked(constant_table(data.sparkSession, [], _SCORES), k)
     queries, copies, space = groups
@@ -62,24 +62,24 @@ def top_inner_products(
         return _best_scores(asked, blocks, space, k)
 
     # A crowded group becomes a grid of tasks: its queries in parts, and its data in lanes.
-    parts = queries.groupBy("cell").agg(*named(parts=f"ceil(count(*) / {queries_per_task})"))
-    lanes = copies.groupBy("cell").agg(*named(lanes=f"ceil(sum(size(ids)) / {vectors_per_task})"))
-    grids = F.broadcast(stored(parts.join(lanes, "cell"), "grids"))
-    asked = queries.join(grids, "cell").selectExpr(
-        "cell",
+    parts = queries.groupBy("group").agg(*named(parts=f"ceil(count(*) / {queries_per_task})"))
+    lanes = copies.groupBy("group").agg(*named(lanes=f"ceil(sum(size(ids)) / {vectors_per_task})"))
+    grids = F.broadcast(stored(parts.join(lanes, "group"), "grids"))
+    asked = queries.join(grids, "group").selectExpr(
+        "group",
         "pmod(xxhash64(vec_id), parts) AS part",
         "explode(sequence(0, lanes - 1)) AS lane",
         "vec_id",
         "embedding",
     )
-    offered = copies.join(grids, "cell").selectExpr(
-        "cell",
+    offered = copies.join(grids, "group").selectExpr(
+        "group",
         "explode(sequence(0, parts - 1)) AS part",
         "pmod(xxhash64(ids[0]), lanes) AS lane",
         "ids",
         "components",
     )
-    task = ("cell", "part", "lane")
+    task = ("group", "part", "lane")
     scores = asked.groupBy(*task).cogroup(offered.groupBy(*task)).applyInArrow(solve, _SCORES)
     return ranked(scores, k)
 
@@ -108,11 +108,11 @@ class Sphere:
 
 
 def voronoi_groups(
-    queries: DataFrame, data: DataFrame, k: int
+    queries: DataFrame, data: DataFrame, k: int, group_size: int
 ) -> tuple[DataFrame, DataFrame, Sphere] | None:
-    """Queries with their ``cell``, and for each cell the data that can answer them, in blocks.
+    """Queries with their ``group``, and for each group the data that can answer them, in blocks.
 
-    None if there are no queries or no data.
+    Cells are grouped until they have ``group_size`` queries. None if either side is empty.
     """
     queries = stored(usable_vectors(queries, _FITS_A_LONG), "queries")
     data = stored(usable_vectors(data, _FITS_A_LONG), "vectors")
@@ -134,23 +134,27 @@ def voronoi_groups(
         return rows.withColumn("own", nearest("embedding")).select("vec_id", "embedding", "own.*")
 
     queries = stored(with_cell(queries, space.place_queries), "query-cells")
-    radii = queries.groupBy("cell").agg(F.max("distance")).collect()
+    cells = queries.groupBy("cell").agg(*named(radius="max(distance)", size="count(*)")).toArrow()
     # One more than k, since one of them may be the query itself.
     central = first_rows(with_cell(data, space.place_data), "cell", "distance", k + 1)
-    reach = _reach(pivots, dict(radii), central.select("cell", "distance").toArrow(), k + 1)
+    between = _distances(pivots, pivots)
+    reach = _reach(between, cells, central.select("cell", "distance").toArrow(), k + 1)
+    group_of = _neighbourly_groups(between, cells, group_size)
 
     def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch["vec_id"].to_numpy()
             vectors = arrays.matrix_of(batch["embedding"], space.dimensions)
             vectors = vectors.astype(space.component_type)
-            needed = _distances(pivots, space.place_data(batch["embedding"])) <= reach[:, None]
-            for cell in np.flatnonzero(needed.any(axis=1)):
-                block = [cell], [ids[needed[cell]]], [vectors[needed[cell]].tobytes()]
-                yield pa.record_batch(list(block), ["cell", "ids", "components"])
+            in_reach = _distances(pivots, space.place_data(batch["embedding"])) <= reach[:, None]
+            for group in np.unique(group_of):
+                if (needed := in_reach[group_of == group].any(axis=0)).any():
+                    block = [[group], [ids[needed]], [vectors[needed].tobytes()]]
+                    yield pa.record_batch(block, ["group", "ids", "components"])
 
-    copies = data.mapInArrow(copy, "cell bigint, ids array<bigint>, components binary")
-    return queries, copies, space
+    copies = data.mapInArrow(copy, "group bigint, ids array<bigint>, components binary")
+    own_group = F.get(F.lit(group_of.tolist()), F.col("cell").cast("int")).cast("bigint")
+    return queries.withColumn("group", own_group), copies, space
 
 
 def _distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
@@ -169,21 +173,32 @@ def _far_apart(points: np.ndarray, count: int) -> np.ndarray:
     return points[chosen]
 
 
-def _reach(pivots: np.ndarray, radii: dict[int, float], central: pa.Table, k: int) -> np.ndarray:
+def _reach(between: np.ndarray, cells: pa.Table, central: pa.Table, k: int) -> np.ndarray:
     """How far from each pivot an answer to one of its queries can lie.
 
     If k vectors are within d of the pivot and its queries within r, each query has k vectors within
     d + r, so no answer is farther than d + 2r. A margin covers rounding.
     """
-    between = _distances(pivots, pivots)
-    cells, distances = central["cell"].to_numpy(), central["distance"].to_numpy()
-    reach = np.full(len(pivots), -np.inf)
-    for cell, radius in radii.items():
-        at_most = np.append(between[cell, cells] + distances, np.full(k, np.inf))
+    homes, distances = central["cell"].to_numpy(), central["distance"].to_numpy()
+    reach = np.full(len(between), -np.inf)
+    for cell, radius in zip(cells["cell"].to_numpy(), cells["radius"].to_numpy()):
+        at_most = np.append(between[cell, homes] + distances, np.full(k, np.inf))
         reach[cell] = np.partition(at_most, k - 1)[k - 1] + 2 * radius + 1e-5
     return reach
 
 
+def _neighbourly_groups(between: np.ndarray, cells: pa.Table, size: int) -> np.ndarray:
+    """Each cell's group: walk from pivot to nearest pivot, and cut after every ``size`` queries."""
+    walk, visited = [0], np.arange(len(between)) == 0
+    while not visited.all():
+        walk.append(np.where(visited, np.inf, between[walk[-1]]).argmin())
+        visited[walk[-1]] = True
+    queries, groups = np.zeros((2, len(between)), np.int64)
+    queries[cells["cell"].to_numpy()] = cells["size"].to_numpy()
+    groups[walk] = arrays.bounds_of(queries[walk])[:-1] // size
+    return groups
+
+
 def _best_scores(asked: pa.Table, blocks: pa.Table, space: Sphere, k: int) -> pa.Table:
     found = [(np.zeros(0, np.int64),) * 3]
     if len(asked) and len(blocks):

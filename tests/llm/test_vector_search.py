@@ -31,11 +31,11 @@ def test_far_clusters_are_not_copied_to_each_other(spark):
     points = 1000 * np.eye(8, dtype=int)[np.arange(800) % 8] + random.integers(-20, 20, (800, 8))
     vectors = embeddings(spark, enumerate(points.tolist()), "bigint")
     queries = vectors.where("vec_id < 100")
-    cells, copies, _ = voronoi_groups(queries, vectors, 5)
+    grouped, copies, _ = voronoi_groups(queries, vectors, 5, group_size=1)
     copied = copies.selectExpr("sum(size(ids))").first()[0]
-    assert copied <= 100 * cells.select("cell").distinct().count()
+    assert copied <= 100 * grouped.select("group").distinct().count()
     expected = best_neighbours(dict(enumerate(points.tolist())), range(100), 5, inner_product)
-    assert_same_rows(top_inner_products(queries, vectors, 5), expected)
+    assert_same_rows(top_inner_products(queries, vectors, 5, queries_per_task=20), expected)
 
 
 def test_the_join_of_too_few_vectors(spark):
