@@ -4,10 +4,10 @@ Documents with equal shingle sets count as one. The distinct sets are shuffled b
 keys only, and each task pairs these with the right half keys to form the table keys, so hashing and
 shuffling both cost the square root of the number of tables.
 
-A bucket's pairs are never listed. The first pass tries each member against the bucket's first.
-Later passes look only at members that are still in different components, and try the most promising
-pairs first, in growing numbers, until no pair is left untried. Every link is confirmed on the full
-sets.
+A bucket's pairs are never listed. The first pass tries each member against the bucket's most
+central one, which joins nearly all of a group of near copies. Later passes look only at members
+that are still in different components, and try the most promising pairs first, in growing numbers,
+until no pair is left untried. Every link is confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -22,13 +22,20 @@ from pyspark.sql import functions as F
 
 from heatledger.functions.sql_text import named
 from heatledger.llm import arrays
-from heatledger.llm.minhash import SIGNATURE, Banding, ParitySketches, shingle_sets, signatures
+from heatledger.llm.buckets import Buckets
+from heatledger.llm.linkage import linked_roots
+from heatledger.llm.minhash import SIGNATURE, Banding, shingle_sets, signatures
 from heatledger.llm.tables import first_rows, stored
-from heatledger.operators.components import component_roots
-from heatledger.operators.skew import broadcast_if_small, join_skewed, semi_join
+from heatledger.operators.skew import broadcast_if_small, join_skewed, semi_join, sift
 
-_QUOTA_GROWTH = 16
-_PAIRS_AT_ONCE = 2**18
+# How many pairs a component may propose in one tile. Each further pass allows this many times more.
+_QUOTA = 256
+
+_PROPOSALS = (
+    "left_key bigint, a bigint, variant_a bigint, b bigint, variant_b bigint, distance double, "
+    "has_more boolean"
+)
+_PAIR = ("a", "variant_a", "b", "variant_b")
 
 
 @dataclass(frozen=True)
@@ -96,24 +103,21 @@ def _link(sets: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFram
     tiles = halves.selectExpr(
         "*", "doc_id AS component", f"xxhash64(left_key, {block}) AS tile", "0 AS side"
     )
-    pairs = _proposals(tiles, sets, similarity, quota=None).groupBy("b").agg(*named(a="min(a)"))
-    tried = stored(pairs.select("a", "b"), "pairs")
-    roots = component_roots(_confirmed(tried, sets, texts, similarity))
+    closest = named(best=f"min(struct(distance, {', '.join(_PAIR)}))")
+    pairs = _proposals(tiles, sets, similarity, quota=None).groupBy("a").agg(*closest)
+    roots = linked_roots(_confirmed(stored(pairs.select("best.*"), "pairs"), texts, similarity))
 
     quota = 1
     while True:
-        quota *= _QUOTA_GROWTH
+        quota *= _QUOTA
         tiles = _open_tiles(_with_component(halves, roots), similarity.block_rows)
-        proposals = stored(_proposals(tiles, sets, similarity, quota), "proposals")
-        pairs = stored(proposals.select("a", "b").subtract(tried), "pairs")
+        pairs = stored(_proposals(tiles, sets, similarity, quota), "pairs")
         if not pairs.isEmpty():
-            links = _confirmed(pairs, sets, texts, similarity)
-            roots = component_roots(links.union(roots.select("root", "node")))
-            tried = tried.union(pairs)
-        unfinished = proposals.where("has_more").select("left_key").distinct()
+            roots = linked_roots(_confirmed(pairs, texts, similarity).union(roots))
+        unfinished = pairs.where("has_more").select("left_key")
         if unfinished.isEmpty():
             return roots
-        halves = stored(semi_join(halves, unfinished), "half-keys")
+        halves = stored(semi_join(halves, unfinished.distinct()), "half-keys")
 
 
 def _with_component(rows: DataFrame, roots: DataFrame) -> DataFrame:
@@ -161,98 +165,29 @@ def _open_tiles(halves: DataFrame, block_rows: int) -> DataFrame:
 def _proposals(
     tiles: DataFrame, sets: DataFrame, similarity: Similarity, quota: int | None
 ) -> DataFrame:
-    """Pairs ``a < b`` to try, with ``has_more`` where a component's quota held others back.
+    """Pairs to try, with ``has_more`` where a component's quota held others back.
 
-    Without a quota, each set proposes the smallest of the sets that lead its buckets.
+    Without a quota, each set ``a`` proposes the closest of the sets that lead its buckets.
     """
 
     def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in arrays.whole_groups(batches, "tile"):
-            ids = rows["doc_id"].to_numpy()
-            candidates = _candidates(rows, similarity, leaders_only=quota is None)
-            own, other, has_more = _best_pairs(rows, candidates, quota or 1)
-            yield pa.record_batch(
-                {
-                    "left_key": rows["left_key"].to_numpy()[own],
-                    "a": np.minimum(ids[own], ids[other]),
-                    "b": np.maximum(ids[own], ids[other]),
-                    "has_more": has_more,
-                }
-            )
+            buckets = Buckets(rows, similarity.banding, similarity.percent)
+            a, b, distance, has_more = buckets.bridges(quota) if quota else buckets.to_leaders()
+            keys, ids, variants = (rows[c].to_numpy() for c in ("left_key", "doc_id", "variant"))
+            columns = [keys[a], ids[a], variants[a], ids[b], variants[b], distance, has_more]
+            yield pa.record_batch(columns, ["left_key", *_PAIR, "distance", "has_more"])
 
     return (
         tiles.select("tile", "side", "left_key", "doc_id", "component")
-        .join(sets.select("doc_id", "n_shingles", "right_keys", "sketch"), "doc_id")
+        .join(sets.drop("fingerprint", "rank", *([] if quota else ["left_keys"])), "doc_id")
         .repartition("tile")
         .sortWithinPartitions("tile", "component", "doc_id")
-        .mapInArrow(propose, "left_key bigint, a bigint, b bigint, has_more boolean")
+        .mapInArrow(propose, _PROPOSALS)
     )
 
 
-def _candidates(
-    rows: pa.Table, similarity: Similarity, leaders_only: bool
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Rows of different components that share a table key and may be similar enough.
-
-    They come in bounded portions of (row, other row, cost), where a lower cost is tried sooner.
-    """
-    tile, component, side, size = (
-        rows[name].to_numpy() for name in ("tile", "component", "side", "n_shingles")
-    )
-    right_keys = arrays.matrix_of(rows["right_keys"], similarity.banding.half_keys)
-    left_half = arrays.item_of(arrays.runs_of(tile)[1]) << 32
-    sketches, percent = ParitySketches(rows["sketch"]), similarity.percent
-
-    for number, right_half in enumerate(right_keys.T):
-        table_key = left_half + right_half
-        order = np.argsort(table_key, kind="stable")
-        place = arrays.place_in_run(table_key[order])
-        leader = np.arange(len(order)) - place
-        strangers = place - arrays.place_in_run(table_key[order], component[order])
-        counts = np.minimum(strangers, 1) if leaders_only else strangers
-        for some in arrays.portions(counts, _PAIRS_AT_ONCE):
-            a = np.repeat(order[some], counts[some])
-            b = order[arrays.ranges(leader[some], counts[some])]
-            fit = (side[a] == -side[b]) & (
-                100 * np.minimum(size[a], size[b]) >= percent * np.maximum(size[a], size[b])
-            )
-            a, b = a[fit], b[fit]
-            if not leaders_only:
-                is_new = (right_keys[a, :number] != right_keys[b, :number]).all(axis=1)
-                a, b = a[is_new], b[is_new]
-            difference, total = sketches.least_difference(a, b), size[a] + size[b]
-            close = (100 + percent) * difference <= (100 - percent) * total
-            a, b, cost = a[close], b[close], (difference / total)[close]
-            if leaders_only:
-                yield a, b, b
-            else:
-                yield np.append(a, b), np.append(b, a), np.append(cost, cost)
-
-
-def _best_pairs(
-    rows: pa.Table, candidates: Iterator[tuple[np.ndarray, ...]], quota: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The ``quota`` best pairs of each component in each tile, and whether it has more.
-
-    The other components take turns, so that a large one does not use up the quota.
-    """
-    party = arrays.item_of(arrays.runs_of(rows["tile"].to_numpy(), rows["component"].to_numpy())[1])
-    has_more = np.zeros(len(rows), bool)
-    best = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
-    for portion in candidates:
-        own, other, cost = map(np.concatenate, zip(best, portion))
-        order = np.lexsort((cost, party[other], party[own]))
-        turn = arrays.place_in_run(party[own[order]], party[other[order]])
-        order = order[np.lexsort((cost[order], turn, party[own[order]]))]
-        within = arrays.place_in_run(party[own[order]]) < quota
-        has_more[party[own[order[~within]]]] = True
-        best = own[order[within]], other[order[within]], cost[order[within]]
-    return best[0], best[1], has_more[party[best[0]]]
-
-
-def _confirmed(
-    pairs: DataFrame, sets: DataFrame, texts: DataFrame, similarity: Similarity
-) -> DataFrame:
+def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs whose full shingle sets are similar enough. Only their texts are shuffled."""
 
     @F.arrow_udf("boolean")
@@ -263,10 +198,9 @@ def _confirmed(
             verdicts.append(100 * shared >= similarity.percent * (len(a) + len(b) - shared))
         return pa.array(verdicts, pa.bool_())
 
-    ends = pairs.selectExpr("explode(array(a, b)) AS doc_id").distinct()
-    wanted = sets.select("doc_id", "variant").join(ends, "doc_id")
-    needed = stored(semi_join(texts, wanted).dropDuplicates(["doc_id"]), "paired-texts")
+    ends = pairs.selectExpr(f"stack(2, {', '.join(_PAIR)}) AS (doc_id, variant)")
+    needed = stored(sift(texts, ends)[0].dropDuplicates(ends.columns), "paired-texts")
     for end in "ab":
-        own_text = needed.selectExpr(f"doc_id AS {end}", f"text AS text_{end}")
-        pairs = join_skewed(pairs, own_text, [end], "inner")
+        own_text = needed.toDF(end, f"variant_{end}", f"text_{end}")
+        pairs = join_skewed(pairs, own_text, [end, f"variant_{end}"], "inner")
     return pairs.where(similar("text_a", "text_b")).select("a", "b")
