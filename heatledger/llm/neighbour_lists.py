@@ -86,7 +86,7 @@ def empty_lists(owners: DataFrame) -> DataFrame:
 def improved(lists: DataFrame, offers: DataFrame, size: int) -> DataFrame:
     """The best ``size`` entries of each owner; only those that came from ``offers`` are fresh.
 
-    A list keeps its owner's ``code``, which saves a join in every round. An owner's offers are
+    A list keeps its owner's ``code``, which saves a join in every pass. An owner's offers are
     folded in batch by batch, so a hub may get any number of them.
     """
 

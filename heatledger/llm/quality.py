@@ -71,11 +71,11 @@ def quality_verdict(text: Column | str, model: QualityModel) -> Column:
     """
 
     @F.arrow_udf(_VERDICT)
-    def judge(texts: pa.Array) -> pa.Array:
+    def assess(texts: pa.Array) -> pa.Array:
         some = [*arrays.portions(arrays.byte_lengths(texts), PORTION_BYTES)] or [slice(0)]
         return pa.concat_arrays([_verdicts(lines_of(texts[portion]), model) for portion in some])
 
-    return judge(text)
+    return assess(text)
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
