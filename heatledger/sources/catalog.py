@@ -26,7 +26,7 @@ def register_table(table: KeyedTable, name: str) -> DataFrame:
     figures = summary_columns(table)
     parts = [f"SELECT {', '.join(aliased(figures))} FROM {_current_rows(table)}"]
     if table.layout.columns == TEXT_STORE.columns:
-        done = _of_last_commit(table, f"state.notes['{EXPIRIES}']")
+        done = f"(SELECT state.notes['{EXPIRIES}'] FROM {_last_commit(table)})"
         summaries = _current_rows(open_summaries(table))
         parts.append(f"SELECT {', '.join(figures)} FROM {summaries} WHERE expiry <= {done}")
     shown = ", ".join(quoted(column) for column in table.schema.names if column not in _BOOKKEEPING)
@@ -88,36 +88,36 @@ def register_with_cell_names(stored_rows: DataFrame, name: str) -> None:
     )
 
 
-def _of_last_commit(table: KeyedTable, expression: str) -> str:
-    """A scalar subquery for an expression of ``state``, the table's last commit."""
-    state = f"from_json(max_by(value, _metadata.file_name), '{_COMMIT}') AS state"
-    # A writer may remove old commits while they are being listed.
+def _last_commit(table: KeyedTable) -> str:
+    """A subquery with one row: the table's last commit, as ``state``."""
+    # A writer may remove old commits while they are being read.
     commits = f"text.{quoted(f'{table.path}/commits')} WITH (ignoreMissingFiles = true)"
-    return f"(SELECT {expression} FROM (SELECT {state} FROM {commits}))"
+    state = f"from_json(max_by(value, _metadata.file_name), '{_COMMIT}')"
+    return f"(SELECT {state} AS state FROM {commits})"
 
 
 def _current_rows(table: KeyedTable) -> str:
-    """A subquery for the latest row of each key. Folders that do not count are not read.
+    """A subquery for the latest row of each key.
 
-    Only days with appended rows go through the window.
+    Folders that do not count are not read, and only days with appended rows are shuffled.
     """
     table.declare_columns()
 
     def rows_in(folders: str) -> str:
-        own_folder = "concat('_write=', _write, '/_month=', _month)"
-        counts = f"array_contains({_of_last_commit(table, folders)}, {own_folder})"
-        return f"parquet.{quoted(f'{table.path}/data')} WHERE {counts}"
+        own = "concat('_write=', _write, '/_month=', _month)"
+        return f"(SELECT * FROM files WHERE array_contains((SELECT {folders} FROM latest), {own}))"
 
-    compacted, appended = rows_in("state.partitions.folder"), rows_in("state.appends")
     day = f"ifnull(unix_date({table.layout.day or 'NULL'}), 0)"
-    is_changed = f"array_contains((SELECT collect_set({day}) FROM {appended}), {day})"
+    is_changed = f"array_contains((SELECT collect_set({day}) FROM appended), {day})"
     key = ", ".join(map(quoted, table.key))
     newest_first = ", ".join(f"{quoted(name)} DESC" for name in [*table.layout.version, "_write"])
-    return f"""(SELECT * FROM (
-        SELECT *, 1 AS _place FROM {compacted} AND NOT {is_changed}
-        UNION ALL
-        SELECT * FROM (
+    return f"""(
+        WITH latest AS {_last_commit(table)},
+        files AS (SELECT * FROM parquet.{quoted(f"{table.path}/data")}),
+        compacted AS {rows_in("state.partitions.folder")},
+        appended AS {rows_in("state.appends")},
+        versions AS (
             SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY {newest_first}) AS _place
-            FROM (SELECT * FROM {compacted} AND {is_changed} UNION ALL SELECT * FROM {appended})
-        ) WHERE _place = 1
-    ) WHERE NOT _deleted)"""
+            FROM (SELECT * FROM compacted WHERE {is_changed} UNION ALL SELECT * FROM appended))
+        SELECT *, 1 AS _place FROM compacted WHERE NOT {is_changed} AND NOT _deleted
+        UNION ALL SELECT * FROM versions WHERE _place = 1 AND NOT _deleted)"""
