@@ -1,7 +1,8 @@
 """A bidirectional LSTM with CRF transitions, for tagging sequences of small symbols.
 
 Sequences are the columns of a matrix (position, sequence), so every step works on all of them at
-once. The gates use the hard sigmoid, which costs a fraction of the smooth one. Tag 0 is "outside".
+once. The gates use the hard sigmoid and the cells the softsign, which cost a fraction of functions
+with an exponential. Tag 0 is "outside".
 """
 
 from __future__ import annotations
@@ -48,14 +49,8 @@ def emissions(weights: Weights, symbols: np.ndarray) -> np.ndarray:
 
 
 def best_tags(scores: np.ndarray, transitions: np.ndarray) -> np.ndarray:
-    """The Viterbi path of each sequence, as (position, sequence).
-
-    Where no tag could gain on "outside" at any position, even by the most favourable transitions,
-    the path is known to be all outside without a search.
-    """
-    gain = np.maximum(transitions - transitions[0, 0], 0)
-    bonus = (gain.max(axis=0) + gain[:, 0])[1:, None]
-    contested = ((scores[:, 1:] + bonus).max(axis=1) > scores[:, 0]).any(axis=0)
+    """The Viterbi path of each sequence, as (position, sequence)."""
+    contested = _may_have_spans(scores, transitions)
     best = np.ascontiguousarray(scores[:, :, contested])
     for position in range(1, len(best)):
         best[position] += (best[position - 1, :, None] + transitions[:, :, None]).max(axis=0)
@@ -83,9 +78,10 @@ def loss_and_gradient(
     admit, keep, show, candidate = np.split(gates, 4, axis=2)
     earlier_cells = np.concatenate([[state[1] if state else 0 * cells[0]], cells[:-1]])
     # Each gate's effect on the cell, or for the output gate on the hidden state.
-    d_gates = np.concatenate([candidate, earlier_cells, squashed, admit * (1 - candidate**2)], 2)
+    through_input = admit * (1 - abs(candidate)) ** 2
+    d_gates = np.concatenate([candidate, earlier_cells, squashed, through_input], axis=2)
     d_gates[:, :, : 3 * size] *= (gates[:, :, : 3 * size] > 0) & (gates[:, :, : 3 * size] < 1)
-    through_output = show * (1 - squashed**2)
+    through_output = show * (1 - abs(squashed)) ** 2
     transposed = np.ascontiguousarray(weights["gates"].swapaxes(1, 2))
     d_inputs, d_later, d_cell = np.empty_like(inputs), 0, 0
     for position in reversed(range(len(symbols))):
@@ -108,6 +104,20 @@ def loss_and_gradient(
     return loss, gradient, (hidden[-1], cells[-1])
 
 
+def _may_have_spans(scores: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+    """The sequences whose best path is not provably all "outside".
+
+    Another path can win only if one of its spans does. That is tested on one merged tag that has
+    the best score of all tags at each position, and their best transitions.
+    """
+    gain = transitions - transitions[0, 0]
+    enter, stay, leave = gain[0, 1:].max(), gain[1:, 1:].max(), gain[1:, 0].max()
+    lead = scores[:, 1:].max(axis=1) - scores[:, 0]
+    for position in range(1, len(lead)):
+        lead[position] += np.maximum(lead[position - 1] + stay, enter)
+    return (lead[:-1] + leave > 0).any(axis=0) | (lead[-1] > 0)
+
+
 def _steps(
     weights: Weights, symbols: np.ndarray, state: State | None = None
 ) -> Iterator[tuple[np.ndarray, ...]]:
@@ -115,20 +125,24 @@ def _steps(
     size, dtype = weights["output"].shape[2], weights["gates"].dtype
     inputs = np.ones((2, weights["gates"].shape[2], symbols.shape[1]), dtype)
     gates = np.empty((2, 4 * size, symbols.shape[1]), dtype)
-    hidden, cell, squashed = np.zeros((3, 2, size, symbols.shape[1]), dtype)
+    hidden, cell, squashed, spare = np.zeros((4, 2, size, symbols.shape[1]), dtype)
     if state:
         hidden[:], cell[:] = state
     admit, keep, show, candidate = np.split(gates, 4, axis=1)
     switches, embedding = gates[:, : 3 * size], np.ascontiguousarray(weights["embedding"].T)
+
+    def softsign(x: np.ndarray, out: np.ndarray) -> np.ndarray:
+        return np.divide(x, np.add(np.abs(x, out=spare), 1, out=spare), out=out)
+
     for both in np.stack([symbols, symbols[::-1]], axis=1):
         inputs[:, :size] = hidden
         inputs[:, size:-1] = embedding.take(both, axis=0).swapaxes(1, 2)
         np.matmul(weights["gates"], inputs, out=gates)
         switches.clip(0, 1, out=switches)
-        np.tanh(candidate, out=candidate)
+        softsign(candidate, out=candidate)
         cell *= keep
         cell += np.multiply(admit, candidate, out=squashed)
-        np.multiply(show, np.tanh(cell, out=squashed), out=hidden)
+        np.multiply(show, softsign(cell, out=squashed), out=hidden)
         yield inputs, gates, squashed, hidden, cell
 
 

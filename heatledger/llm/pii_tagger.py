@@ -17,7 +17,7 @@ CORE, MARGIN = 336, 24
 _SHORTEST_SPAN = 9
 _LEAST_LEAD = 0.5
 
-_WINDOWS_AT_ONCE = 512
+_WINDOWS_AT_ONCE = 1000
 _TRAINING_SHAPE = (64, 64)
 _EMBEDDING, _HIDDEN = 8, 12
 
