@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 import numpy as np
@@ -17,6 +18,10 @@ CORE, MARGIN = 336, 24
 _SHORTEST_SPAN = 9
 _LEAST_LEAD = 0.5
 
+# Every kind has one of these. In a corpus, plain words outnumber spans so far that even rare
+# mistakes on them would swamp the true finds.
+_NO_PLAIN_WORD = re.compile(r"[0-9@]|[(\[]at[)\]]")
+
 _WINDOWS_AT_ONCE = 1000
 _TRAINING_SHAPE = (64, 64)
 _EMBEDDING, _HIDDEN = 8, 12
@@ -81,10 +86,10 @@ def tagged_spans(weights: Weights, texts: Sequence[str]) -> list[list[Span]]:
                     core = scores[max(start, MARGIN) : min(end, MARGIN + CORE), :, lane]
                     start, end = max(start + shift, 0), min(end + shift, sizes[text])
                     claims[text].append((start, end, tag, (core[:, tag] - core[:, 0]).sum()))
-    return [_reconciled(own) for own in claims]
+    return [_reconciled(text, own) for text, own in zip(texts, claims)]
 
 
-def _reconciled(claims: list[tuple]) -> list[Span]:
+def _reconciled(text: str, claims: list[tuple]) -> list[Span]:
     """Join what the windows of one text claim where it touches; the strongest kind names it."""
     joined: list[list] = []
     for start, end, tag, lead in sorted(claims):
@@ -95,7 +100,9 @@ def _reconciled(claims: list[tuple]) -> list[Span]:
     return [
         Span(KINDS[leads.argmax()], int(start), int(end))
         for start, end, leads in joined
-        if end - start >= _SHORTEST_SPAN and leads.sum() >= _LEAST_LEAD * (end - start)
+        if end - start >= _SHORTEST_SPAN
+        and leads.sum() >= _LEAST_LEAD * (end - start)
+        and _NO_PLAIN_WORD.search(text, start, end)
     ]
 
 
