@@ -7,6 +7,7 @@ queries step together, and the graph never has to fit into one machine.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,13 +26,17 @@ from heatledger.operators.skew import join_skewed
 # Searches start at the nearest of this many random nodes, which travel with the job.
 ENTRY_NODES = 1024
 
+BEAM = 384
+
 _STARTS = 16
 _RESCORED_PER_RESULT = 6
 _SCORED_AT_ONCE = 2**13
 
+log = logging.getLogger(__name__)
+
 
 def search_graph(
-    graph: NeighbourGraph, queries: DataFrame, k: int, beam: int = 160, settled: float = 0.03
+    graph: NeighbourGraph, queries: DataFrame, k: int, beam: int = BEAM, settled: float = 0.03
 ) -> DataFrame:
     """Each query's ``k`` nearest found: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
@@ -51,48 +56,77 @@ def search_graph(
     asked = queries.selectExpr("owner", "embedding AS query", "square AS query_square")
     cosine = f"{inner_product('query', 'embedding')} / (sqrt(query_square) * sqrt(square))"
     scored = join_skewed(found, graph.nodes, ["node"], "inner").join(asked, "owner")
-    scored = scored.selectExpr("owner AS query_id", "node", f"{cosine} AS score")
-    # Of equal vectors only the first k, and one in place of the query itself, can be answers.
-    answers = first_rows(graph.vectors, "node", "vec_id", k + 1).drop("rank")
-    return ranked(join_skewed(scored, answers, ["node"], "inner").where("vec_id != query_id"), k)
+    return _answers(graph, scored.selectExpr("owner AS query_id", "node", f"{cosine} AS score"), k)
 
 
-def measure_recall(found: DataFrame, rows: DataFrame, k: int, max_queries: int = 256) -> float:
-    """The share of the true ``k`` nearest in ``rows`` that a search with queries from them found.
+def search_with_recall(
+    graph: NeighbourGraph, queries: DataFrame, k: int, recall: float = 0.93, beam: int = BEAM
+) -> DataFrame:
+    """:func:`search_graph`, with the beam doubled until the measured recall is at least ``recall``.
 
-    At most ``max_queries`` random queries are checked, by brute force in one pass over the table.
-    An answer that ties with a true one counts. Without any query the recall is 1.
+    If a wider beam finds no more, the graph itself is too sparse, and a warning says so.
     """
-    vectors = usable_vectors(rows, HAS_DIRECTION)
-    asked = vectors.join(found.selectExpr("query_id AS vec_id"), "vec_id", "semi")
-    sample = sampled(asked, max_queries, "vec_id").toArrow()
-    if not len(sample):
-        return 1.0
-    dimensions = vectors.selectExpr("max(size(embedding))").first()[0]
+    exact = exact_sample(graph, queries, k)
+    reached = -1.0
+    while True:
+        found = stored(search_graph(graph, queries, k, beam), "neighbours")
+        before, reached = reached, measure_recall(found, exact)
+        log.info("a beam of %d has a recall of %.3f", beam, reached)
+        if reached >= recall:
+            return found
+        if reached <= before:
+            log.warning("recall stays at %.3f; build the graph with a higher degree", reached)
+            return found
+        beam *= 2
+
+
+def exact_sample(
+    graph: NeighbourGraph, queries: DataFrame, k: int, max_queries: int = 512
+) -> dict[int, list[float]]:
+    """For at most ``max_queries`` random queries, the true ``k`` best scores, by brute force."""
+    sample = sampled(usable_vectors(queries, HAS_DIRECTION), max_queries, "vec_id")
+    dimensions = graph.dimensions
 
-    def units(table: pa.Table | pa.RecordBatch) -> np.ndarray:
-        lengths = np.sqrt(table["square"].to_numpy())
-        return arrays.matrix_of(table["embedding"], dimensions) / lengths[:, None]
+    def units(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+        lengths = np.sqrt(rows["square"].to_numpy())
+        return arrays.matrix_of(rows["embedding"], dimensions) / lengths[:, None]
 
-    query_ids, queries = sample["vec_id"].to_numpy(), units(sample)
+    sample = sample.withColumn("embedding", F.slice("embedding", 1, dimensions)).toArrow()
+    query_ids, asked = sample["vec_id"].to_numpy(), units(sample)
 
     def nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            scores = queries @ units(batch).T
-            best = np.argsort(-scores)[:, : k + 1]
+        for batch in filter(len, batches):
+            scores = asked @ units(batch).T
+            best = np.argpartition(-scores, min(k, len(batch) - 1))[:, : k + 1]
             columns = [
                 np.repeat(query_ids, best.shape[1]),
-                batch["vec_id"].to_numpy()[best].ravel(),
+                batch["node"].to_numpy()[best].ravel(),
                 np.take_along_axis(scores, best, 1).ravel(),
             ]
-            yield pa.record_batch(columns, ["query_id", "vec_id", "score"])
-
-    exact = vectors.mapInArrow(nearest, "query_id bigint, vec_id bigint, score double")
-    bars = ranked(exact.where("query_id != vec_id"), k).groupBy("query_id")
-    bars = bars.agg(F.min("score").alias("bar"), F.count("*").alias("due"))
-    hits = found.join(bars, "query_id").groupBy("query_id", "due")
-    hits = hits.agg(F.count_if(F.expr("score >= bar - 1e-12")).alias("hits"))
-    return hits.selectExpr("sum(least(hits, due)) / sum(due)").first()[0]
+            yield pa.record_batch(columns, ["query_id", "node", "score"])
+
+    scored = graph.nodes.mapInArrow(nearest, "query_id bigint, node bigint, score double")
+    best_nodes = first_rows(scored, "query_id", "score DESC", k + 1).drop("rank")
+    return _scores_by_query(_answers(graph, best_nodes, k))
+
+
+def measure_recall(found: DataFrame, exact: dict[int, list[float]]) -> float:
+    """The share of an :func:`exact_sample` that a search found. An answer that ties counts."""
+    asked = _scores_by_query(found.where(F.col("query_id").isin(list(exact))))
+    hits = sum(score >= min(exact[q]) - 1e-12 for q, scores in asked.items() for score in scores)
+    return hits / sum(map(len, exact.values())) if exact else 1.0
+
+
+def _scores_by_query(answers: DataFrame) -> dict[int, list[float]]:
+    return dict(answers.groupBy("query_id").agg(F.collect_list("score")).collect())
+
+
+def _answers(graph: NeighbourGraph, scored_nodes: DataFrame, k: int) -> DataFrame:
+    """Rank the nodes' vectors. Of equal ones only k, and one for the query itself, can matter."""
+    members = first_rows(graph.vectors, "embedding", "vec_id", k + 1)
+    members = members.selectExpr("vec_id", "min(vec_id) OVER (PARTITION BY embedding) AS node")
+    scored = join_skewed(scored_nodes, members, ["node"], "inner")
+    return ranked(scored.where("vec_id != query_id"), k)
 
 
 def _starts(graph: NeighbourGraph, queries: DataFrame) -> DataFrame:

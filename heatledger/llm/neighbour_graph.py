@@ -1,8 +1,8 @@
 """Building a nearest-neighbour graph by NN-descent (Dong, Charikar and Li, 2011).
 
-A neighbour of a neighbour is likely to be a neighbour. Each round joins every node's edges, in both
+A neighbour of a neighbour is likely to be a neighbour. Each pass joins every node's edges, in both
 directions, with the vectors at their far ends, and introduces those ends to each other. A
-neighbourhood has a bounded size, so a round costs the same for each node, however large the table
+neighbourhood has a bounded size, so a pass costs the same for each node, however large the table
 is. Equal vectors are one node, so copies neither crowd the lists nor cut the graph.
 """
 
@@ -34,9 +34,9 @@ _OFFERS_AT_ONCE = 2**19
 class NeighbourGraph:
     """An index in three written tables.
 
-    ``vectors`` has every row with the ``node`` of its vector, and ``nodes`` the ``code`` of each
-    node. ``neighbourhoods`` has each node with the ``ids`` and ``codes`` of those it is linked to,
-    so that a step of a search needs one join.
+    ``vectors`` has every row, and ``nodes`` each distinct vector with its ``code``, under its least
+    id. ``neighbourhoods`` has each node with the ``ids`` and ``codes`` of those it is linked to, so
+    that a step of a search needs one join.
     """
 
     vectors: DataFrame
@@ -46,12 +46,12 @@ class NeighbourGraph:
 
 
 def build_neighbour_graph(
-    rows: DataFrame, degree: int = 24, max_rounds: int | None = None, settled: float = 0.25
+    rows: DataFrame, degree: int = 24, max_passes: int | None = None, settled: float = 0.25
 ) -> NeighbourGraph:
     """Index all vectors by cosine, each with ``degree`` neighbours.
 
-    Rounds end when they renew less than the share ``settled`` of the edges, or after
-    ``max_rounds``, by default the logarithm of the table's size. Null, zero and non-finite vectors
+    Passes end when they renew less than the share ``settled`` of the edges, or after
+    ``max_passes``, by default the logarithm of the table's size. Null, zero and non-finite vectors
     and null ids are left out. A shorter vector goes on with zeros. Of several rows with one id, the
     least vector counts.
     """
@@ -59,8 +59,6 @@ def build_neighbour_graph(
     dimensions = vectors.selectExpr("max(size(embedding))").first()[0] or 1
     nodes = first_rows(vectors, "embedding", "vec_id").withColumnRenamed("vec_id", "node")
     nodes = stored(with_code(nodes.drop("rank"), dimensions), "nodes")
-    vectors = join_skewed(vectors, nodes.select("embedding", "node"), ["embedding"], "inner")
-    vectors = stored(vectors.select("vec_id", "node"), "node-members")
 
     # The first neighbourhoods are random: two deals, so that they overlap.
     n_nodes = nodes.count()
@@ -73,7 +71,7 @@ def build_neighbour_graph(
         "float(-2) AS floor",
     )
     graph, each = lists.empty_lists(nodes.withColumnRenamed("node", "owner")), degree
-    for _ in range(max_rounds or n_nodes.bit_length() + 1):
+    for _ in range(max_passes or n_nodes.bit_length() + 1):
         offers = _introductions(members, dimensions, each, degree)
         graph, each = stored(lists.improved(graph, offers, degree), "graph"), _INTRODUCTIONS
         members = _members(graph, degree)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heatledger.llm import chat, licences, mixing, pii, quality
-from heatledger.llm.graph_search import search_graph
+from heatledger.llm.graph_search import search_with_recall
 from heatledger.llm.near_duplicates import near_duplicate_groups
 from heatledger.llm.neighbour_graph import build_neighbour_graph
 from heatledger.llm.packing import pack_best_fit
@@ -149,7 +149,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def approximate_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every fiftieth vector, the 5 nearest by cosine that a graph of all vectors finds."""
     vectors = read_corpus_table(spark, data_dir, "embeddings")
-    return search_graph(build_neighbour_graph(vectors), vectors.where("vec_id % 50 = 0"), k=5)
+    graph = build_neighbour_graph(vectors)
+    return search_with_recall(graph, vectors.where("vec_id % 50 = 0"), k=5)
 
 
 def language_mixture(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,6 @@ import hashlib
 import pytest
 
 from heatledger.llm import queries
-from heatledger.llm.graph_search import measure_recall
 from heatledger.llm.sampling import sampled
 from heatledger.llm.tables import read_corpus_table
 from tests.llm import brute_force
@@ -37,8 +36,11 @@ def test_quality_is_right_on_held_out_documents(spark, data_root):
 
 
 def test_approximate_neighbours_are_nearly_all_true_ones(spark, sample_dir):
-    found = queries.approximate_neighbours(spark, sample_dir)
-    assert measure_recall(found, read_corpus_table(spark, sample_dir, "embeddings"), 5) >= 0.95
+    vectors = dict(tuples(duck(sample_dir, "SELECT vec_id, embedding FROM embeddings")))
+    asked = [vec_id for vec_id in vectors if vec_id % 50 == 0]
+    true = brute_force.best_neighbours(vectors, asked, 5, brute_force.cosine)
+    found = tuples(queries.approximate_neighbours(spark, sample_dir).select("query_id", "vec_id"))
+    assert len(set(found) & {(query, vec_id) for query, _, vec_id, _ in true}) >= 0.95 * len(true)
 
 
 def test_a_sample_is_bounded_distinct_and_independent_of_partitions(spark):

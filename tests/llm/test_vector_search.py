@@ -5,7 +5,12 @@ import math
 import numpy as np
 import pytest
 
-from heatledger.llm.graph_search import measure_recall, search_graph
+from heatledger.llm.graph_search import (
+    exact_sample,
+    measure_recall,
+    search_graph,
+    search_with_recall,
+)
 from heatledger.llm.neighbour_graph import build_neighbour_graph
 from heatledger.llm.voronoi_join import quantized, top_inner_products, voronoi_groups
 from tests.llm.brute_force import best_neighbours, cosine, inner_product
@@ -73,8 +78,20 @@ def test_search_has_high_recall_exact_scores_and_ordered_ties(indexed):
         assert score == pytest.approx(cosine(vectors[query], vectors[vec_id]), abs=1e-14)
     assert [i for q, _, i, _ in found if q == 0] == [2400, 2401, 2402, 2403, 2404]
     assert [i for q, _, i, _ in found if q == 3000] == [0, 2400, 2401, 2402, 2403]
-    assert measure_recall(result, rows, 5) == pytest.approx(recall)
-    assert measure_recall(result.where("rank = 1"), rows, 5) <= 0.2
+    exact = exact_sample(graph, rows.where("vec_id % 100 = 0"), 5)
+    assert measure_recall(result, exact) == pytest.approx(recall)
+    assert measure_recall(result.where("rank = 1"), exact) <= 0.2
+
+
+def test_the_beam_widens_until_the_recall_is_reached(spark, caplog):
+    points = np.random.default_rng(4).normal(size=(1500, 48)).tolist()
+    rows = embeddings(spark, enumerate(points))
+    graph = build_neighbour_graph(rows, degree=8, max_passes=1)
+    with caplog.at_level("INFO", "heatledger"):
+        found = tuples(search_with_recall(graph, rows.where("vec_id < 40"), 5, 0.9, beam=64))
+    true = best_neighbours(dict(enumerate(points)), range(40), 5, cosine)
+    assert len({(q, i) for q, _, i, _ in found} & {(q, i) for q, _, i, _ in true}) >= 0.9 * 200
+    assert "a beam of 128" in caplog.text
 
 
 def test_queries_need_not_be_in_the_graph(spark, indexed):
@@ -88,4 +105,4 @@ def test_queries_need_not_be_in_the_graph(spark, indexed):
 def test_searching_too_few_vectors(spark, vectors):
     rows = embeddings(spark, enumerate(vectors))
     expected = best_neighbours(dict(enumerate(vectors)), range(len(vectors)), 5, cosine)
-    assert_same_rows(search_graph(build_neighbour_graph(rows), rows, 5), expected)
+    assert_same_rows(search_with_recall(build_neighbour_graph(rows), rows, 5), expected)
