@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from heatledger.functions.sql_text import literal, named
+from heatledger.operators.skew import sift
 
 START, END, BETWEEN = "<|im_start|>", "<|im_end|>\n", "<|im_sep|>"
 
@@ -25,29 +26,30 @@ def format_conversations(
     Gives ``conv_id``, the ``formatted`` text, and ``loss_spans``: where, in UTF-8 bytes, the texts
     of the trained role lie. A null text or role is empty, and rows without an id form one
     conversation. Every row is a turn, a repeated one too. Turns without a number come last, and
-    ties are ordered by role and text.
+    ties are ordered by their escaped role and text.
 
     A long conversation is formatted in blocks of turn numbers, spread over the cluster. Only the
-    finished blocks meet, in the one row that is its result.
+    finished blocks meet, in the one row that is its result. All others are shuffled once.
     """
     rows = turns.selectExpr(
-        "conv_id", "turn", "ifnull(role, '') AS role", "ifnull(text, '') AS text"
-    ).selectExpr("*", f"{_escaped('text')} AS body", f"{_escaped_role('role')} AS header")
-    whole = "named_struct('start', 0L, 'end', bigint(octet_length(body)))"
-    pieces = rows.selectExpr(
         "conv_id",
         f"turn DIV {turns_per_block} AS block",
-        "struct(turn IS NULL AS last, turn, role, text) AS place",
-        "header AS first_role",
-        "header AS last_role",
-        "body",
-        f"if(role = {literal(trained_role)}, array({whole}), CAST(array() AS {_SPANS})) AS spans",
-    )
-    blocks = _joined(pieces, "conv_id", "block").selectExpr(
-        "*", "struct(block IS NULL AS last, block) AS place"
+        "struct(turn IS NULL AS last, turn) AS place",
+        f"role <=> {literal(trained_role)} AS is_trained",
+        f"ifnull({_escaped_role('role')}, '') AS first_role",
+        f"ifnull({_escaped('text')}, '') AS body",
     )
+    whole = "named_struct('start', 0L, 'end', bigint(octet_length(body)))"
+    spans = f"if(is_trained, array({whole}), CAST(array() AS {_SPANS})) AS spans"
+    pieces = rows.selectExpr("*", "first_role AS last_role", spans)
+
+    several = named(several="min(struct(block)) != max(struct(block))")
+    long_ids = rows.groupBy("conv_id").agg(*several).where("several").select("conv_id")
+    long, short = sift(pieces, long_ids)
+    blocks = _joined(long, "conv_id", "block").selectExpr("*", "(block IS NULL, block) AS place")
+    joined = _joined(short, "conv_id").union(_joined(blocks, "conv_id"))
     opening = _opening("first_role")
-    return _joined(blocks, "conv_id").selectExpr(
+    return joined.selectExpr(
         "conv_id",
         f"concat({opening}, body, {literal(END)}) AS formatted",
         f"{_shifted('spans', f'octet_length({opening})')} AS loss_spans",
