@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import base64
-import functools
 import os
 from collections.abc import Iterator
 from pathlib import Path
@@ -19,7 +18,7 @@ from heatledger.llm import arrays
 # How the byte-level vocabularies split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_PORTION_BYTES = 2**23
+_PORTION_BYTES = 2**21
 _REMEMBERED_WORDS = 2**18
 
 
@@ -41,23 +40,31 @@ def token_count(text: Column | str, vocabulary: str | None = None) -> Column:
 
     @F.arrow_udf("bigint")
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoding = encoding_of(rank_file)
-
-        @functools.lru_cache(_REMEMBERED_WORDS)
-        def tokens_in(word: bytes) -> int:
-            return len(encoding.encode_ordinary(word.decode(errors="replace")))
-
+        known = _WordCounts(encoding_of(rank_file))
         for texts in batches:
             counts = np.zeros(len(texts), np.int64)
             for some in arrays.portions(arrays.byte_lengths(texts), _PORTION_BYTES):
                 words, bounds = _words(*arrays.flat_bytes(texts[some]))
-                each = np.fromiter(map(tokens_in, words.dictionary.to_pylist()), np.int64)
+                each = np.fromiter(map(known.__getitem__, words.dictionary.to_pylist()), np.int64)
                 counts[some] = np.diff(arrays.bounds_of(each[words.indices.to_numpy()])[bounds])
             yield pa.array(counts)
 
     return count(text)
 
 
+class _WordCounts(dict):
+    """The number of tokens of any word. A bounded number of words is remembered."""
+
+    def __init__(self, encoding: tiktoken.Encoding) -> None:
+        self._encode = encoding.encode_ordinary
+
+    def __missing__(self, word: bytes) -> int:
+        if len(self) >= _REMEMBERED_WORDS:
+            self.clear()
+        self[word] = count = len(self._encode(word.decode(errors="replace")))
+        return count
+
+
 def _words(data: np.ndarray, bounds: np.ndarray) -> tuple[pa.DictionaryArray, np.ndarray]:
     """Cut texts before each space that follows visible ASCII, where no token can reach across.
 
