@@ -32,6 +32,7 @@ from heatledger.operators.skew import join_skewed
 
 _PIECE = "doc_id bigint, variant bigint, start bigint, data binary"
 _OUTCOME = f"{_PIECE}, end bigint, source_id bigint"
+_LISTS = ("hashes", "owners", "sections")
 _CUT = "kept binary, spans array<struct<start: bigint, end: bigint, source_id: bigint>>"
 
 _PIECE_WINDOWS = 2**16
@@ -86,6 +87,7 @@ def _shared_passages(pieces: DataFrame, anchors: Anchors, blocks: int) -> DataFr
 
     Each block of text reports each of its anchors once, to the bucket of that hash, and hears back
     about the shared ones. So an anchor that is in every document weighs one number per block.
+    ``section`` tells where the owner first has it, so that a very long owner spans many shards.
     """
 
     def report(block: pa.Table) -> pa.Table:
@@ -97,10 +99,11 @@ def _shared_passages(pieces: DataFrame, anchors: Anchors, blocks: int) -> DataFr
     tasks = max(blocks, pieces.sparkSession.sparkContext.defaultParallelism)
     dealt = pieces.withColumn("block", F.expr(f"pmod(xxhash64(doc_id, start), {blocks})"))
     by_block = dealt.repartition(tasks, "block").groupBy("block")
-    lists = "block bigint, hashes array<bigint>, owners array<bigint>"
+    lists = "block bigint, hashes array<bigint>, owners array<bigint>, sections array<smallint>"
     reports = by_block.applyInArrow(report, f"bucket bigint, {lists}")
     answers = reports.groupBy("bucket").applyInArrow(_settle_owners, lists)
-    return by_block.cogroup(answers.groupBy("block")).applyInArrow(cut, f"{_PIECE}, owner bigint")
+    informed = by_block.cogroup(answers.groupBy("block"))
+    return informed.applyInArrow(cut, f"{_PIECE}, owner bigint, section smallint")
 
 
 def _report_anchors(block: pa.Table, anchors: Anchors, buckets: int) -> pa.Table:
@@ -108,58 +111,62 @@ def _report_anchors(block: pa.Table, anchors: Anchors, buckets: int) -> pa.Table
     data, bounds = arrays.flat_bytes(block["data"])
     starts, _, hashes = anchors.of(data, bounds)
     order = np.argsort(hashes)
-    ids = np.repeat(block["doc_id"].to_numpy(), np.diff(np.searchsorted(starts, bounds)))[order]
-    firsts, _ = arrays.runs_of(hashes[order])
-    owners = np.minimum.reduceat(ids, firsts)
-    hashes = hashes[order[firsts]] + (np.maximum.reduceat(ids, firsts) != owners)
+    rows = arrays.item_of(np.diff(np.searchsorted(starts, bounds)))[order]
+    ids, sections = block["doc_id"].to_numpy(), block["start"].to_numpy() // _PIECE_WINDOWS
+    firsts, sizes = arrays.runs_of(hashes[order])
+    owners, sections, several = _earliest(ids[rows], sections.astype(np.int16)[rows], firsts, sizes)
+    hashes = hashes[order[firsts]] + several
     bucket = (hashes >> 32) * buckets >> 31
     firsts, counts = arrays.runs_of(bucket)
     # Owners in order compress much better in the shuffle.
     order = np.lexsort((owners, bucket))
-    return pa.table(
-        {
-            "bucket": bucket[firsts],
-            "block": pa.repeat(block["block"][0], len(firsts)),
-            "hashes": arrays.list_array(hashes[order], counts),
-            "owners": arrays.list_array(owners[order], counts),
-        }
-    )
+    lists = (arrays.list_array(values[order], counts) for values in (hashes, owners, sections))
+    columns = [bucket[firsts], pa.repeat(block["block"][0], len(firsts)), *lists]
+    return pa.table(columns, ["bucket", "block", *_LISTS])
 
 
 def _settle_owners(reports: pa.Table) -> pa.Table:
     """Answer each report with those of its anchors that several documents have."""
-    flagged, counts = arrays.flat_values(reports["hashes"])
+    (flagged, counts), (ids, _), (sections, _) = (arrays.flat_values(reports[c]) for c in _LISTS)
     order = np.argsort(flagged)
-    ids = arrays.flat_values(reports["owners"])[0][order]
     firsts, sizes = arrays.runs_of(flagged[order] >> 1)
-    least = np.repeat(np.minimum.reduceat(ids, firsts), sizes)
-    several = np.logical_or.reduceat((ids != least) | (flagged[order] & 1 == 1), firsts)
-    owners, shared = np.empty_like(least), np.empty(len(least), bool)
-    owners[order], shared[order] = least, np.repeat(several, sizes)
+    owners, sections, several = _earliest(ids[order], sections[order], firsts, sizes)
+    several |= flagged[order[firsts + sizes - 1]] & 1 == 1
+    anchor = np.empty_like(order)
+    anchor[order] = arrays.item_of(sizes)
+    shared = several[anchor]
     counts = np.add.reduceat(shared, arrays.bounds_of(counts)[:-1], dtype=np.int64)
-    answers = {
-        "block": reports["block"],
-        "hashes": arrays.list_array(flagged[shared] & ~1, counts),
-        "owners": arrays.list_array(owners[shared], counts),
-    }
-    return pa.table(answers).filter(counts > 0)
+    answers = flagged[shared] & ~1, owners[anchor[shared]], sections[anchor[shared]]
+    lists = (arrays.list_array(values, counts) for values in answers)
+    return pa.table([reports["block"], *lists], ["block", *_LISTS]).filter(counts > 0)
+
+
+def _earliest(
+    ids: np.ndarray, sections: np.ndarray, firsts: np.ndarray, sizes: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each run of sightings: the least id, its first section, and whether there are others."""
+    owners = np.minimum.reduceat(ids, firsts)
+    is_other = ids != np.repeat(owners, sizes)
+    own_sections = np.where(is_other, np.iinfo(sections.dtype).max, sections)
+    first_sections = np.minimum.reduceat(own_sections, firsts)
+    return owners, first_sections, np.logical_or.reduceat(is_other, firsts)
 
 
 def _cut_passages(block: pa.Table, answers: pa.Table, anchors: Anchors) -> pa.Table:
     data, bounds = arrays.flat_bytes(block["data"])
     starts, sizes, hashes = anchors.of(data, bounds)
-    answer = pc.index_in(hashes, pa.array(arrays.flat_values(answers["hashes"])[0]))
-    shared = answer.is_valid().to_numpy(zero_copy_only=False)
-    owners = arrays.flat_values(answers["owners"])[0][answer.drop_null().to_numpy()]
-    starts, sizes = starts[shared], sizes[shared]
+    answered, owners, sections = (arrays.flat_values(answers[name])[0] for name in _LISTS)
+    answer = pc.index_in(hashes, pa.array(answered)).fill_null(-1).to_numpy()
+    starts, sizes, answer = starts[answer >= 0], sizes[answer >= 0], answer[answer >= 0]
 
-    firsts, _ = arrays.runs_of(owners, starts - arrays.bounds_of(sizes)[:-1])
-    starts, sizes, owners = starts[firsts], np.add.reduceat(sizes, firsts), owners[firsts]
+    adjacent = starts - arrays.bounds_of(sizes)[:-1]
+    firsts, _ = arrays.runs_of(owners[answer], sections[answer], adjacent)
+    starts, sizes, answer = starts[firsts], np.add.reduceat(sizes, firsts), answer[firsts]
     parts = -(-sizes // _PASSAGE_WINDOWS)
     run, skipped = arrays.item_of(parts), _PASSAGE_WINDOWS * arrays.ranges(0, parts)
     n_bytes = np.minimum(sizes[run] - skipped, _PASSAGE_WINDOWS) + anchors.length - 1
     passages = _excerpts(block, data, bounds, starts[run] + skipped, n_bytes)
-    return pa.table({**passages, "owner": owners[run]})
+    return pa.table({**passages, "owner": owners[answer[run]], "section": sections[answer[run]]})
 
 
 def _matched(passages: DataFrame, length: int, sizes: TaskSizes) -> DataFrame:
@@ -181,7 +188,7 @@ def _matched(passages: DataFrame, length: int, sizes: TaskSizes) -> DataFrame:
 
     owned, later = passages.where("doc_id = owner"), passages.where("doc_id != owner")
     shards = math.ceil((owned.selectExpr("sum(length(data))").first()[0] or 1) / sizes.indexed)
-    shard = F.expr(f"pmod(xxhash64(owner), {shards})").alias("shard")
+    shard = F.expr(f"pmod(xxhash64(owner, section), {shards})").alias("shard")
     loads = later.groupBy(shard).agg(*named(lanes=f"ceil(sum(length(data)) / {sizes.streamed})"))
     own_lane = "array(pmod(xxhash64(doc_id, start), lanes))"
     lanes = f"if(doc_id = owner, sequence(0, lanes - 1), {own_lane})"
