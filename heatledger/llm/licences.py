@@ -11,6 +11,7 @@ wrapped over several lines stays whole.
 from __future__ import annotations
 
 import itertools
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from random import Random
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 
 from heatledger.functions.sql_text import let, literal, named
 from heatledger.llm.licence_templates import TEMPLATES, UNKNOWN, labelled_paragraphs
+from heatledger.llm.sampling import excerpts
 from heatledger.llm.tables import constant_table, stored
 from heatledger.operators.skew import semi_join
 
@@ -33,7 +35,7 @@ _DISTINCT_PAIRS = let("words", _WORDS, f"array_compact(array_distinct({_PAIRS}))
 _SHARE_OF_TEMPLATE = "try_divide(size(array_intersect(template, pairs)), size(template))"
 
 # Unlabelled paragraphs with these words might be notices, so they are not taken for plain text.
-_LEGAL_WORDS = "(?i)licen[cs]|copyright|rights|permi|public domain|redistribut|prohibited|cc0"
+_LEGAL_WORDS = re.compile("(?i)licen[cs]|copyright|rights|permi|public domain|redistribut|cc0")
 _EXCERPT_CHARACTERS = 400
 
 _SHARPNESSES = (0.5, 0.75, 1.0, 1.5, 2.0, 3.0)
@@ -65,18 +67,13 @@ def licence_examples(
 
     The plain text is one short excerpt from each of at most ``max_plain`` random documents.
     """
-    start = f"pmod(draw, greatest(length(text) - {_EXCERPT_CHARACTERS}, 0) + 1) + 1"
-    size = f"10 + pmod(xxhash64(draw), {_EXCERPT_CHARACTERS - 10})"
-    sample = (
-        docs.selectExpr("text", "xxhash64(doc_id, text) AS draw")
-        .where("text != ''")
-        .selectExpr("draw", f"make_valid_utf8(substring(text, {start}, {size})) AS excerpt")
-        .orderBy("draw")
-        .limit(max_plain)
-        .where(~F.col("excerpt").rlike(_LEGAL_WORDS))
-    )
-    plain = [excerpt for _, excerpt in sorted(sample.collect())]
-    examples = labelled_paragraphs(templates, plain, variants, Random(0))
+    random = Random(0)
+    plain = [
+        excerpt[: random.randint(10, _EXCERPT_CHARACTERS)]
+        for excerpt in excerpts(docs, max_plain, _EXCERPT_CHARACTERS)
+        if not _LEGAL_WORDS.search(excerpt)
+    ]
+    examples = labelled_paragraphs(templates, plain, variants, random)
     return constant_table(docs.sparkSession, examples, "paragraph string, family string")
 
 
