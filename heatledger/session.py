@@ -22,6 +22,8 @@ def build_session(
             "spark.sql.adaptive.enabled": "true",
             "spark.sql.adaptive.skewJoin.enabled": "true",
             "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+            # Decoding costs far more than opening a file, so small row groups get tasks too.
+            "spark.sql.files.openCostInBytes": "512k",
             "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
             **(settings or {}),
         }
