@@ -12,7 +12,12 @@ from pyspark.sql.types import ArrayType, StructType
 from heatledger.sources.tables import input_path
 from heatledger.sources.workspace import materialize
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+ARROW_BATCH_BYTES = 2**23
+
+_WHILE_WRITING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(ARROW_BATCH_BYTES),
+}
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -30,15 +35,18 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
     """Write rows to the shared folder and read them back.
 
     Nothing can need the shuffles behind a written table, so Spark is told to free them at once
-    rather than at some later garbage collection.
+    rather than at some later garbage collection. Python gets the rows in small batches, since the
+    JVM and the worker each hold a batch of texts several times over.
     """
     settings = rows.sparkSession.conf
-    former = settings.get(_RELEASE_SHUFFLES)
-    settings.set(_RELEASE_SHUFFLES, "true")
+    former = {name: settings.get(name) for name in _WHILE_WRITING}
     try:
+        for name, value in _WHILE_WRITING.items():
+            settings.set(name, value)
         return materialize(rows, purpose)
     finally:
-        settings.set(_RELEASE_SHUFFLES, former)
+        for name, value in former.items():
+            settings.set(name, value)
 
 
 def constant_table(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
