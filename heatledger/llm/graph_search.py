@@ -157,7 +157,7 @@ def _step(graph: NeighbourGraph, beams: DataFrame, beam: int) -> DataFrame:
     """Offer each query those neighbours of its fresh nodes that are good enough for its beam."""
     dimensions = graph.dimensions
 
-    def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[lists.Entries]:
         for batch in filter(len, batches):
             ids, counts = arrays.flat_values(batch["ids"])
             asked, parts = lists.directions(batch["code"], dimensions), []
@@ -166,7 +166,7 @@ def _step(graph: NeighbourGraph, beams: DataFrame, beam: int) -> DataFrame:
                 parts.append(np.einsum("ij,ij->i", np.repeat(asked[some], counts[some], 0), around))
             owners, floors = (np.repeat(batch[c].to_numpy(), counts) for c in ("owner", "floor"))
             offers = lists.Entries(owners, ids, np.concatenate(parts), np.ones(len(ids), bool))
-            yield offers.take(offers.scores > floors).best(beam).as_lists()
+            yield offers.take(offers.scores > floors)
 
     frontier = beams.selectExpr(
         "owner",
@@ -175,4 +175,4 @@ def _step(graph: NeighbourGraph, beams: DataFrame, beam: int) -> DataFrame:
         "explode(filter(ids, (id, i) -> fresh[i])) AS node",
     )
     reached = join_skewed(frontier, graph.neighbourhoods, ["node"], "inner")
-    return reached.mapInArrow(expand, lists.LISTS)
+    return reached.mapInArrow(lambda batches: lists.best_offers(expand(batches), beam), lists.LISTS)

@@ -27,7 +27,6 @@ HAS_DIRECTION = "square > 0 AND square < double('inf')"
 
 _INTRODUCTIONS = 6
 _MEMBERS_AT_ONCE = 2**13
-_OFFERS_AT_ONCE = 2**19
 
 
 @dataclass(frozen=True)
@@ -115,20 +114,16 @@ def _distinct_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 def _introductions(members: DataFrame, dimensions: int, each: int, degree: int) -> DataFrame:
     """Offer every member the ``each`` nearest others of its neighbourhood that it has not met."""
 
-    def introduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        offers: list[lists.Entries] = []
+    def introduce(batches: Iterator[pa.RecordBatch]) -> Iterator[lists.Entries]:
         for rows in _distinct_members(batches):
             firsts, sizes = arrays.runs_of(rows["centre"].to_numpy())
             for some in arrays.portions(sizes, _MEMBERS_AT_ONCE):
                 portion = rows.slice(firsts[some.start], sizes[some].sum())
-                offers.append(_local_join(portion, sizes[some], dimensions, each))
-            if sum(len(part.ids) for part in offers) >= _OFFERS_AT_ONCE:
-                yield lists.Entries.joined(offers).best(degree).as_lists()
-                offers = []
-        if offers:
-            yield lists.Entries.joined(offers).best(degree).as_lists()
-
-    return _by_centre(members).mapInArrow(introduce, lists.LISTS)
+                yield _local_join(portion, sizes[some], dimensions, each)
+
+    return _by_centre(members).mapInArrow(
+        lambda batches: lists.best_offers(introduce(batches), degree), lists.LISTS
+    )
 
 
 def _local_join(rows: pa.Table, sizes: np.ndarray, dimensions: int, each: int) -> lists.Entries:

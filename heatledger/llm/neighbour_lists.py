@@ -6,7 +6,7 @@ fresh until its own neighbours have been tried. Vectors travel as *codes*, a byt
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -17,6 +17,8 @@ from heatledger.llm import arrays
 
 LISTS = "owner bigint, ids array<bigint>, scores array<float>, fresh array<boolean>"
 
+_OFFERS_AT_ONCE = 2**19
+
 
 class Entries(NamedTuple):
     """The entries of many lists, side by side."""
@@ -60,6 +62,22 @@ class Entries(NamedTuple):
         return pa.record_batch([self.owners[firsts], *lists], ["owner", *self._fields[1:]])
 
 
+def best_offers(offers: Iterable[Entries], size: int) -> Iterator[pa.RecordBatch]:
+    """A task's offers as lists of each owner's best ``size``, however small the parts come.
+
+    A bounded number of them is held at a time, so an owner may get several lists.
+    """
+    held, count = [], 0
+    for part in offers:
+        held.append(part)
+        count += len(part.ids)
+        if count >= _OFFERS_AT_ONCE:
+            yield Entries.joined(held).best(size).as_lists()
+            held, count = [], 0
+    if count:
+        yield Entries.joined(held).best(size).as_lists()
+
+
 def encode(vectors: np.ndarray) -> np.ndarray:
     """Non-zero vectors as codes, each scaled so that its largest component fills the byte."""
     return np.rint(vectors / np.abs(vectors).max(axis=1, keepdims=True) * 127).astype(np.int8)
