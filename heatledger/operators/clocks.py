@@ -1,8 +1,9 @@
 """Telling wrong clocks from long silences, by the order in which readings arrived.
 
 Days with readings form *eras*, parted by pauses that no late delivery could bridge. The era with
-the most readings is trusted. An earlier one is real if it also arrived before that one began to,
-and a later one if it arrived after that one had ended. How long the pause is plays no part.
+the most reporting hours is trusted. Where another one arrived out of order with it, either that
+era's clock was wrong or some hours were delivered late, and whichever blames fewer hours is
+believed. How long the pause is plays no part.
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from heatledger.functions.sql_text import named
+from heatledger.functions.times import DAY_S
+from heatledger.operators.points import with_hour
 from heatledger.operators.skew import UP_TO_THIS_ROW, join_skewed, over
 from heatledger.schemas import DEVICE_DAY
 from heatledger.sources.workspace import materialize
@@ -23,42 +26,66 @@ LATE_DAYS = 7
 def trusted_days(points: DataFrame) -> DataFrame:
     """The days of each device whose time agrees with the order of ``reading_id``.
 
-    They must do so within the whole fleet, and within the device. A minor era that starts at the
-    epoch is a clock that was never set, wherever it arrived.
+    They must do so within the whole fleet. A device's era must also have arrived when the fleet's
+    readings of those hours did, or else be in order within the device. A minor era that starts at
+    the epoch is a clock that was never set, wherever it arrived.
     """
-    days = points.groupBy(*DEVICE_DAY).agg(
-        *named(first_id="min(reading_id)", last_id="max(reading_id)", readings="count(*)")
-    )
-    days = materialize(days.selectExpr("*", "first_id / 2 + last_id / 2 AS usual_id"), "days")
-    # A row per day of the calendar. Devices have a vote each, so a hot one cannot outvote the rest.
-    calendar = days.groupBy("reading_day").agg(
+    by_hour = with_hour(points).groupBy(*DEVICE_DAY, "hour_s")
+    figures = named(first_id="min(reading_id)", last_id="max(reading_id)", readings="count(*)")
+    hours = materialize(by_hour.agg(*figures), "arrivals")
+    # A row per hour of the calendar. Devices have a vote each, so a hot one can't outvote the rest.
+    calendar = hours.groupBy("reading_day", "hour_s").agg(
         *named(
+            usual_id="percentile_approx(first_id, 0.5)",
             first_id="min(first_id)",
             last_id="max(last_id)",
-            usual_id="avg(usual_id)",
-            readings="count(*)",
+            readings="sum(readings)",
+            votes="count(*)",
             fleet="min(0)",
         )
     )
-    in_fleet = _in_line(calendar, ["fleet"]).select("reading_day")
-    days = join_skewed(days, in_fleet, ["reading_day"], "semi")
-    return _in_line(days, ["device_id"]).select(*DEVICE_DAY)
+    far = f"RANGE BETWEEN UNBOUNDED PRECEDING AND {LATE_DAYS * DAY_S} PRECEDING"
+    in_fleet = _in_line(calendar, ["fleet"]).selectExpr(
+        "hour_s",
+        f"last(usual_id) {over(['fleet'], 'hour_s', far)} AS too_early",
+        f"last(usual_id) {over(['fleet'], 'hour_s DESC', far)} AS too_late",
+    )
+    hours = hours.selectExpr("*", "first_id AS usual_id", "1 AS votes")
+    hours = join_skewed(hours, in_fleet, ["hour_s"], "inner")
+    with_fleet = "ifnull(first_id > too_early, true) AND ifnull(first_id < too_late, true)"
+    return _in_line(hours, ["device_id"], with_fleet).select(*DEVICE_DAY).distinct()
+
 
+def _in_line(hours: DataFrame, keys: Sequence[str], on_time: str = "false") -> DataFrame:
+    """The hours of the eras that outweigh the main era's hours on their wrong side.
 
-def _in_line(days: DataFrame, keys: Sequence[str]) -> DataFrame:
-    pause = f"datediff(reading_day, lag(reading_day) {over(keys, 'reading_day')})"
-    so_far = over(keys, "reading_day", UP_TO_THIS_ROW)
+    An hour arrives with its first reading, which later ones cannot move. Only the main era's last
+    hour lasts until its last one. Nothing weighs against an hour that is known to be ``on_time``.
+    """
+    pause = f"datediff(reading_day, lag(reading_day) {over(keys, 'hour_s')})"
+    so_far = over(keys, "hour_s", UP_TO_THIS_ROW)
     era = over([*keys, "era"])
-    figures = f"""struct(sum(readings) {era} AS readings, era, min(first_id) {era} AS first_id,
-        max(last_id) {era} AS last_id, avg(usual_id) {era} AS usual_id,
-        abs(unix_date(min(reading_day) {era})) <= 1 AS is_unset)"""
+
+    def weight(counts: str, window: str) -> str:
+        sums = (f"sum(if({counts}, {name}, 0)) {window} {name}" for name in ("votes", "readings"))
+        return f"struct({', '.join(sums)})"
+
+    figures = f"""struct({weight("true", era)} AS weight, era, min(hour_s) {era} AS first_s,
+        max(hour_s) {era} AS last_s, abs(unix_date(min(reading_day) {era})) <= 1 AS is_unset)"""
+    before, after = (weight("era = main.era", over(keys, by)) for by in ("began", "ended DESC"))
     return (
-        days.selectExpr("*", f"{pause} AS pause")
+        hours.selectExpr("*", f"{pause} AS pause")
         .selectExpr("*", f"count_if(pause > {LATE_DAYS}) {so_far} AS era")
         .selectExpr("*", f"{figures} AS own")
         .selectExpr("*", f"max(own) {over(keys)} AS main")
-        .where(
-            """era = main.era OR NOT own.is_unset
-            AND if(era < main.era, own.usual_id < main.first_id, own.usual_id > main.last_id)"""
+        .selectExpr(
+            "*",
+            "if(hour_s = main.first_s, first_id, usual_id) AS began",
+            "if(hour_s = main.last_s, last_id, usual_id) AS ended",
         )
+        .selectExpr("*", f"{on_time} OR own.weight > if(era < main.era, {before}, {after}) AS fits")
+        .selectExpr("*", f"avg(int(fits)) {era} AS fitting")
+        # Lateness can put an earlier era's hours out of order, but never a later one's.
+        .selectExpr("*", "if(era < main.era, fitting >= 0.5, fitting > 0.5) AS is_real")
+        .where("era = main.era OR is_real AND NOT own.is_unset")
     )

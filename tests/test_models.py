@@ -203,6 +203,26 @@ def test_long_and_open_outages_are_estimated_in_full(spark):
     assert {row.estimated_temperature for row in rows} == {20.0}
 
 
+@pytest.mark.parametrize("late", [[10], [59], [3, 20, 57, 58, 59]])
+@pytest.mark.parametrize("alone", [True, False])
+def test_late_readings_from_before_an_outage_do_not_hide_its_end(spark, late, alone):
+    back = range(1000, 1008 if alone else 1001)
+    reports = [(hour, "a") for hour in [*range(60), *back] if hour not in late]
+    reports += [] if alone else [(hour, device) for hour in range(1002) for device in "bc"]
+    arrivals = enumerate([*sorted(reports), *((hour, "a") for hour in late)])
+    rows = estimates(spark, [(i, d, 20, (1, 2), APRIL_4 + h * HOUR) for i, (h, d) in arrivals])
+    assert sorted((r.device_id, r.hour_s, r.outage_hours, r.is_open) for r in rows) == [
+        ("a", APRIL_4 + hour * HOUR, 940, False) for hour in range(60, 1000)
+    ]
+
+
+def test_wrong_clocks_in_the_last_hour_or_on_days_of_the_fleet_make_no_outage(spark):
+    arrivals = [(APRIL_4 + hour * HOUR, device) for hour in range(600) for device in "ab"]
+    arrivals = sorted(arrivals + [(APRIL_4 + hour * HOUR, "c") for hour in range(500, 600)])
+    arrivals += [(APRIL_4, "c"), (2**31, "a"), (APRIL_4 + 599 * HOUR + 1, "a")]
+    assert estimates(spark, [(i, d, 20, (1, 2), s) for i, (s, d) in enumerate(arrivals)]) == []
+
+
 def test_wrong_clocks_make_no_outage(spark):
     sound = [(device, APRIL_4 + hour * HOUR) for hour in range(40) for device in "ab"]
     arrivals = [("a", 0), *sound[:30], ("a", 2**31), ("b", 10**9), ("c", 2**32), *sound[30:]]
