@@ -8,6 +8,7 @@ step of the descent is one aggregation that returns one number per domain.
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -28,6 +29,11 @@ _WORDS = r"split(replace(replace(replace(text, '\n', ' '), '\t', ' '), '\r', ' '
 _FEATURE = f"if(word != '', pmod(xxhash64(word), {FEATURES}), NULL)"
 _STEPS_PER_TABLE = 8
 
+# A domain is off its target if it misses it by more than this share of the whole mixture.
+_OFF_TARGET = 1e-3
+
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class DomainModel:
@@ -111,7 +117,7 @@ def mixing_rates(
     model: DomainModel,
     weights: Mapping[str, float] | None = None,
     total_tokens: float | None = None,
-    max_rate: float = 4.0,
+    max_rate: float = math.inf,
     max_steps: int = 64,
     tolerance: float = 1e-4,
     seed: int = 0,
@@ -119,9 +125,11 @@ def mixing_rates(
     """:func:`domain_posteriors` with each document's fitted ``rate`` and drawn ``n_copies``.
 
     ``weights`` are relative: equal if not given, and 0 for a domain that they do not name. The
-    mixture has ``total_tokens``, by default as many as the corpus. Rates lie between 0 and
-    ``max_rate``; targets that such rates cannot meet are approached by least squares. The descent
-    ends when a step moves no domain by more than ``tolerance`` of the total.
+    mixture has ``total_tokens``, by default as many as the corpus. Rates are never negative, and
+    have no upper bound unless ``max_rate`` sets one. Targets that such rates cannot meet are
+    approached by least squares. The descent ends when a step moves no domain by more than
+    ``tolerance`` of the total, or after ``max_steps``. If it ends off target, a warning gives each
+    domain's expected and target tokens.
 
     Equal rows are one document, whose rate holds for each of them. A null id is an id like any
     other. A document without words has rate 0.
@@ -143,10 +151,15 @@ def mixing_rates(
         # With each domain's error scaled by its mass, a full step can never overshoot.
         errors = [(e - t) / max(mass, 1) for e, t, mass in zip(expected, targets, available)]
         gradient = " + ".join(f"posteriors[{d}] * {e:.12f}D" for d, e in enumerate(errors))
-        moved = f"least(greatest(rate - ({gradient}), 0D), {float(max_rate)}D)"
-        rates, former = rates.withColumn("rate", F.expr(moved)), expected
+        moved = F.least(F.expr(f"greatest(rate - ({gradient}), 0D)"), F.lit(float(max_rate)))
+        rates, former = rates.withColumn("rate", moved), expected
         if step % _STEPS_PER_TABLE == 0:
             rates = stored(rates, "rates")
+    else:
+        expected = _expected_tokens(rates, len(shares))
+    if max(abs(e - t) for e, t in zip(expected, targets)) > _OFF_TARGET * total:
+        reached = (f"{d}: {e:.0f} of {t:.0f}" for d, e, t in zip(model.domains, expected, targets))
+        log.warning("the mixture misses its target tokens (%s)", ", ".join(reached))
     return rates.withColumn("rate", F.expr("if(n_tokens > 0, rate, 0D)")).selectExpr(
         "*", f"floor(n_rows * rate + {uniform(f'doc_id, variant, {seed}')}) AS n_copies"
     )

@@ -61,7 +61,10 @@ def test_odd_rows_and_targets_out_of_reach(spark, model):
     a, b, c = (text_of(random, domain) for domain in "abc")
     rows = [(1, None), (2, ""), (3, " \n"), (4, a), (4, a), (None, a), (5, b), (6, f"{c} " * 9000)]
     docs = documents(spark, rows)
-    fitted = mixing_rates(docs, model, {"a": 120, "b": 1000, "elsewhere": 5}, total_tokens=1120)
+    weights = {"a": 120, "b": 1000, "elsewhere": 5}
+    free = {row.doc_id: row.rate for row in mixing_rates(docs, model, weights, 1120).collect()}
+    assert free == pytest.approx({1: 0, 2: 0, 3: 0, 4: 2, None: 2, 5: 50, 6: 0}, abs=0.01)
+    fitted = mixing_rates(docs, model, weights, total_tokens=1120, max_rate=4)
     rates = {row.doc_id: row.rate for row in fitted.collect()}
     assert rates == pytest.approx({1: 0, 2: 0, 3: 0, 4: 2, None: 2, 5: 4, 6: 0}, abs=0.01)
     assert Counter(row.doc_id for row in resample(docs, fitted).collect()) == {4: 4, None: 2, 5: 4}
@@ -69,6 +72,15 @@ def test_odd_rows_and_targets_out_of_reach(spark, model):
         mixing_rates(docs, model, {"elsewhere": 1})
 
 
+def test_rare_domains_reach_their_share_or_a_warning_says_so(spark, model, caplog):
+    random = Random(5)
+    docs = documents(spark, enumerate(text_of(random, domain) for domain in "a" * 84 + "bbbbcc"))
+    assert expected_tokens(mixing_rates(docs, model).collect()) == pytest.approx([600] * 3, abs=1)
+    assert "misses its target" not in caplog.text
+    mixing_rates(docs, model, max_rate=4)
+    assert "a: 600 of 600, b: 320 of 600, c: 160 of 600" in caplog.text
+
+
 def test_empty_tables(spark, model):
     assert tuples(mixing_rates(documents(spark, []), model)) == []
     untrained = train_domain_model(table(spark, [], LABELLED))
