@@ -29,7 +29,7 @@ ENTRY_NODES = 1024
 BEAM = 384
 
 _STARTS = 16
-_RESCORED_PER_RESULT = 6
+_LEAST_BEAM_PER_RESULT = 6
 _SCORED_AT_ONCE = 2**13
 
 log = logging.getLogger(__name__)
@@ -44,7 +44,7 @@ def search_graph(
     own id. A wider ``beam`` finds more; the search ends when less than the share ``settled`` of the
     beams is fresh. The same queries are left out as vectors are from a graph.
     """
-    beam = max(beam, _RESCORED_PER_RESULT * k)
+    beam = max(beam, _LEAST_BEAM_PER_RESULT * k)
     queries = with_code(usable_vectors(queries, HAS_DIRECTION), graph.dimensions)
     queries = stored(queries.withColumnRenamed("vec_id", "owner"), "queries")
     beams = lists.empty_lists(queries)
@@ -52,7 +52,8 @@ def search_graph(
     while lists.fresh_share(beams) > settled:
         beams = stored(lists.improved(beams, _step(graph, beams, beam), beam), "beams")
 
-    found = beams.selectExpr("owner", f"explode(slice(ids, 1, {_RESCORED_PER_RESULT * k})) AS node")
+    # Codes cannot order nearly equal vectors, so any entry of a beam may be among the nearest.
+    found = beams.selectExpr("owner", "explode(ids) AS node")
     asked = queries.selectExpr("owner", "embedding AS query", "square AS query_square")
     cosine = f"{inner_product('query', 'embedding')} / (sqrt(query_square) * sqrt(square))"
     scored = join_skewed(found, graph.nodes, ["node"], "inner").join(asked, "owner")

@@ -94,6 +94,16 @@ def test_the_beam_widens_until_the_recall_is_reached(spark, caplog):
     assert "a beam of 128" in caplog.text
 
 
+def test_vectors_closer_than_their_codes_are_ordered_by_exact_cosine(spark):
+    random = np.random.default_rng(5)
+    centre = np.array([127, *random.integers(-100, 100, 15)])
+    points = (centre + random.uniform(-0.1, 0.1, (60, 16))).tolist()
+    rows = embeddings(spark, enumerate(points))
+    found = search_graph(build_neighbour_graph(rows, degree=60), rows, 5)
+    true = best_neighbours(dict(enumerate(points)), range(60), 5, cosine)
+    assert_same_rows(found.drop("score"), [row[:3] for row in true])
+
+
 def test_queries_need_not_be_in_the_graph(spark, indexed):
     vectors, _, graph = indexed
     nudged = [(10_000 + i, [x + 0.05 for x in vectors[i]]) for i in range(1, 40)]
