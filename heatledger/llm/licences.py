@@ -5,7 +5,8 @@ family, or ``unknown``. Its probabilities are calibrated on held-out paragraphs.
 once the paragraph also contains most word pairs of one of that family's templates.
 
 A paragraph ends at a blank line, or at a line break after a finished sentence, so a notice that is
-wrapped over several lines stays whole.
+wrapped over several lines stays whole. It may hold any number of notices, so every passage of it
+that lines up with a template is also classified and confirmed by itself.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heatledger.functions.sql_text import let, literal, named
-from heatledger.llm.licence_templates import TEMPLATES, UNKNOWN, labelled_paragraphs
+from heatledger.llm.licence_templates import RESERVATION, TEMPLATES, UNKNOWN, labelled_paragraphs
 from heatledger.llm.sampling import excerpts
 from heatledger.llm.tables import constant_table, stored
 from heatledger.operators.skew import semi_join
@@ -130,10 +131,11 @@ def scan_licences(
 ) -> DataFrame:
     """For every row: ``doc_id``, its confirmed ``licences`` in order, and its ``notices``.
 
-    A notice is a paragraph that the classifier gives to a family: its ``number`` from 0, the
-    ``family``, the ``probability``, its ``overlap`` with the nearest template and whether that has
-    ``confirmed`` it. A null or blank text has none. Repeated rows and rows without id are scanned
-    like any other.
+    A notice is a paragraph, or a passage of one, that the classifier gives to a family: the
+    paragraph's ``number`` from 0, the ``family``, the ``probability``, its ``overlap`` with the
+    nearest template and whether that has ``confirmed`` it. A paragraph has one notice for each of
+    its families. A null or blank text has none. Repeated rows and rows without id are scanned like
+    any other.
     """
     # Notices are keyed by content, so each row finds its own whatever its id is.
     texts = docs.selectExpr("doc_id", "xxhash64(doc_id, text) AS row_key", "text")
@@ -148,16 +150,27 @@ def scan_licences(
 
     templates = _template_table(docs.sparkSession, model.templates)
     templates = templates.selectExpr("family", f"{_DISTINCT_PAIRS} AS template")
-    notice = f"struct(number, family, probability, overlap, overlap >= {min_overlap} AS confirmed)"
-    notices = (
+    whole = (
         paragraphs(with_notices)
         .join(predicted, ["row_key", "number"])
         .selectExpr(*predicted.columns, f"{_DISTINCT_PAIRS} AS pairs")
         .join(F.broadcast(templates), "family")
         .groupBy(*predicted.columns)
         .agg(*named(overlap=f"max({_SHARE_OF_TEMPLATE})"))
+    )
+    passages = _passages(paragraphs(texts), model).where(F.col("overlap") >= min_overlap)
+    parts = classify_paragraphs(stored(passages, "licence-passages"), model)
+    parts = parts.where(is_notice & (F.col("family") == F.col("resembles")))
+
+    # A paragraph's own figures stand, unless only a passage confirms the family.
+    best = f"max(struct(overlap >= {min_overlap} confirmed, isnull(place), probability, overlap))"
+    notice = "struct(number, family, best.probability, best.overlap, best.confirmed) AS notice"
+    notices = (
+        whole.unionByName(parts, allowMissingColumns=True)
+        .groupBy("row_key", "number", "family")
+        .agg(*named(best=best, place="min(place)"))
         .groupBy("row_key")
-        .agg(*named(notices=f"sort_array(collect_list({notice}))"))
+        .agg(*named(notices=f"sort_array(collect_list(struct(number, place, {notice}))).notice"))
     )
     confirmed = "transform(filter(notices, n -> n.confirmed), n -> n.family)"
     return (
@@ -167,6 +180,42 @@ def scan_licences(
     )
 
 
+def _passages(paragraphs: DataFrame, model: LicenceModel) -> DataFrame:
+    """Lay a template over a paragraph wherever they share a word pair that no other family has.
+
+    The words that it covers are the new ``paragraph``. They have a ``place`` in the old one, and an
+    ``overlap`` with that template of the family which the passage ``resembles``.
+    """
+    spark = paragraphs.sparkSession
+    in_order = let("words", _WORDS, f"array_compact({_PAIRS})")
+    templates = _template_table(spark, model.templates).selectExpr("*", in_order).collect()
+    # A bare reservation of rights yields to the notice beside it, so only a paragraph can be one.
+    anchors = [
+        (pair, family, offset, len(pairs) + 1, sorted(set(pairs)))
+        for family, text, pairs in templates
+        if text not in RESERVATION
+        for offset, pair in enumerate(pairs)
+        if not any(pair in theirs for other, _, theirs in templates if other != family)
+    ]
+    reach = max((len(pairs) for *_, pairs in templates), default=0)
+    telling = ", ".join(map(literal, sorted({pair for pair, *_ in anchors}))) or "NULL"
+    pair = "concat(word, ' ', get(words, i + 1))"
+    around = f"slice(words, greatest(i - {reach}, 0) + 1, {2 * reach + 1})"
+    hit = f"if({pair} IN ({telling}), struct(i AS place, {pair} AS pair, {around} AS around), NULL)"
+    hits = let("words", _WORDS, f"array_compact(transform(words, (word, i) -> {hit}))")
+    columns = "pair string, resembles string, offset int, length int, template array<string>"
+    return (
+        paragraphs.selectExpr("row_key", "number", f"inline_outer({hits})")
+        .join(F.broadcast(constant_table(spark, anchors, columns)), "pair")
+        .selectExpr("*", f"least(place, {reach}) - offset AS start")
+        .selectExpr("*", "slice(around, greatest(start, 0) + 1, length + least(start, 0)) AS words")
+        .selectExpr("*", f"{_PAIRS} AS pairs", "array_join(words, ' ') AS paragraph")
+        .selectExpr(
+            "row_key", "number", "place", "resembles", f"{_SHARE_OF_TEMPLATE} overlap", "paragraph"
+        )
+    )
+
+
 def _template_table(spark: SparkSession, templates: Mapping[str, Sequence[str]]) -> DataFrame:
     rows = [(family, text) for family, texts in templates.items() for text in texts]
     return constant_table(spark, rows, "family string, paragraph string")

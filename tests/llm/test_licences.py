@@ -51,6 +51,22 @@ def test_unseen_wordings_in_documents(spark, model):
     assert not any(word in plan_of(scanned) for word in ("Python", "Arrow", "RDD"))
 
 
+def test_every_notice_of_one_paragraph_is_found(spark, model):
+    filler, tag = prose(Random(5), 40).replace("\n", " "), "SPDX-License-Identifier:"
+    # Texts made up for the test.
+    texts = {
+        f"{tag} MIT\n{tag} GPL": ["MIT", "GPL"],
+        f"{tag} LGPL {tag} BSD {tag} Zlib {tag} Apache-2.0": ["LGPL", "BSD", "Apache"],
+        f"{filler} Released under the MIT License. {filler} Licensed under CC BY-SA 4.0.": [
+            "MIT",
+            "CC-BY-SA",
+        ],
+        "Shared under the GNU\nLesser General Public License, version 3": ["LGPL"],
+    }
+    scanned = scan_licences(documents(spark, enumerate(texts)), model)
+    assert [row.licences for row in sorted(scanned.collect())] == list(texts.values())
+
+
 def test_held_out_accuracy_and_calibration(spark, model):
     random = Random(3)
     examples = labelled_paragraphs(TEMPLATES, [sentence(random) for _ in range(200)], 8, random)
