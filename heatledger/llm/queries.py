@@ -18,9 +18,10 @@ from heatledger.llm.neighbour_graph import build_neighbour_graph
 from heatledger.llm.packing import pack_best_fit
 from heatledger.llm.pii_patterns import PATTERN_KINDS
 from heatledger.llm.repeated_passages import remove_repeated_passages
-from heatledger.llm.tables import read_corpus_table
+from heatledger.llm.tables import read_corpus_table, stored
 from heatledger.llm.tokens import token_count
 from heatledger.llm.voronoi_join import quantized, top_inner_products
+from heatledger.operators.skew import join_skewed
 
 # A fifth of the documents, whose labels no model may learn from.
 HELD_OUT = "ifnull(crc32(binary(string(doc_id))) % 5 = 0, false)"
@@ -112,8 +113,14 @@ FROM documents LEFT JOIN edges USING (doc_id) GROUP BY doc_id"""
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each piece of each document lies in sequences of 2,048 tokens."""
-    return pack_documents(read_corpus_table(spark, data_dir, "documents"))
+    """Where each piece of each document lies in sequences of 2,048 tokens, near copies apart."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    # Texts are grouped under their hash, so a row finds its group even with a null or shared id.
+    groups = near_duplicate_groups(docs.selectExpr("xxhash64(text) AS doc_id", "text"))
+    groups = stored(groups.selectExpr("doc_id AS variant", "component_id AS cluster"), "clusters")
+    n_tokens, variant = token_count("text"), F.xxhash64("text")
+    sized = docs.select("doc_id", n_tokens.alias("n_tokens"), "source", variant.alias("variant"))
+    return pack_best_fit(join_skewed(sized, groups, ["variant"], "left"))
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

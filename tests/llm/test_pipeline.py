@@ -64,6 +64,16 @@ def test_each_stage_works_on_what_the_last_one_kept(spark, tmp_path, corpus):
     assert max(Counter((row.sequence_id, row.doc_id) for row in after["packing"]).values()) == 1
 
 
+def test_packing_alone_keeps_near_copies_apart(spark, tmp_path):
+    random = Random(2)
+    text = prose(random, 2)
+    copies = [(i, f"{text} Copy{n}.", "one", f"s{n}", 0) for n, i in enumerate([1, 2, 2, None])]
+    folder = write_folder(spark, tmp_path, [*copies, (9, prose(random, 2), "one", "s9", 0)], [])
+    pieces = queries.packed_sequences(spark, folder).collect()
+    assert len(pieces) == 5 and len({row.sequence_id for row in pieces}) == 4
+    assert len({row.sequence_id for row in pieces if row.doc_id != 9}) == 4
+
+
 def test_an_empty_folder_gives_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_folder(spark, tmp_path, [], [])).count() == 0
 
