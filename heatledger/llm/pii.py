@@ -6,6 +6,7 @@ they miss. Both run where the rows lie, so nothing is shuffled.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
 from random import Random
 
@@ -24,6 +25,7 @@ _SPANS = "array<struct<kind: string, start: bigint, end: bigint, by_pattern: boo
 _ARROW_SPAN = pa.struct(
     {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "by_pattern": pa.bool_()}
 )
+_FREE = re.compile(rb"\x00+")
 _PORTION_BYTES = 2**21
 _EXCERPT_CHARACTERS = 300
 _PLAIN_EXCERPT = "Please write to us, or call the office, if any of the figures below look wrong."
@@ -50,7 +52,8 @@ def find_personal_data(docs: DataFrame, model: Weights) -> DataFrame:
     """For every row, also a repeated one or one without id: ``doc_id`` and ``spans``.
 
     A span has ``kind``, ``start`` and ``end`` in code points, and ``by_pattern``. They are ordered
-    by kind, then start. The model's spans never overlap a pattern's. A null text has none.
+    by kind, then start. Of a model's span that overlaps a pattern's, the uncovered parts are given.
+    A null text has none.
     """
 
     @F.arrow_udf(_SPANS)
@@ -83,14 +86,16 @@ def _scanned(column: pa.Array, model: Weights) -> Iterator[tuple[str, list[tuple
             taken = bytearray(len(text) if tagged else 0)
             for _, start, end, _ in spans if tagged else ():
                 taken[start:end] = b"\1" * (end - start)
-            spans += [(*span, False) for span in tagged if not any(taken[span.start : span.end])]
+            for kind, start, end in tagged:
+                spans += [(kind, *part.span(), False) for part in _FREE.finditer(taken, start, end)]
             yield text, sorted(spans, key=lambda span: (KINDS.index(span[0]), span[1]))
 
 
 def _redacted(text: str, spans: list[tuple]) -> str:
-    parts, copied = [], 0
-    for kind, start, end, _ in sorted(spans, key=lambda span: span[1]):
-        if start >= copied:
+    parts, copied, after_pattern = [], 0, False
+    for kind, start, end, by_pattern in sorted(spans, key=lambda span: span[1]):
+        # What the model adds right beside a pattern's span belongs to the same value.
+        if not parts or start > copied or (start == copied and by_pattern and after_pattern):
             parts += text[copied:start], f"[{kind.upper()}]"
-        copied = max(copied, end)
+        copied, after_pattern = max(copied, end), by_pattern
     return "".join([*parts, text[copied:]])

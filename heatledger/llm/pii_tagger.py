@@ -14,13 +14,14 @@ from heatledger.llm.pii_patterns import KINDS, Span
 # Each window answers for its core and sees a margin on both sides of it.
 CORE, MARGIN = 336, 24
 
-# Nothing shorter identifies anyone, and a span must beat "outside" by this much per character.
-_SHORTEST_SPAN = 9
+# A span must beat "outside" by this much per character.
 _LEAST_LEAD = 0.5
 
-# Every kind has one of these. In a corpus, plain words outnumber spans so far that even rare
-# mistakes on them would swamp the true finds.
-_NO_PLAIN_WORD = re.compile(r"[0-9@]|[(\[]at[)\]]")
+# Plain words and small numbers outnumber spans so far that even rare mistakes on them would swamp
+# the true finds. A span that is short or has none of these marks therefore needs a clearer lead.
+_CLEAR_LEAD = 2.0
+_USUAL_LENGTH = 9
+_USUAL_MARK = re.compile(r"[0-9@]|[(\[]at[)\]]")
 
 _WINDOWS_AT_ONCE = 1000
 _TRAINING_SHAPE = (64, 64)
@@ -100,11 +101,14 @@ def _reconciled(text: str, claims: list[tuple]) -> list[Span]:
     return [
         Span(KINDS[leads.argmax()], int(start), int(end))
         for start, end, leads in joined
-        if end - start >= _SHORTEST_SPAN
-        and leads.sum() >= _LEAST_LEAD * (end - start)
-        and _NO_PLAIN_WORD.search(text, start, end)
+        if start < end and leads.sum() >= _needed_lead(text[start:end])
     ]
 
 
+def _needed_lead(value: str) -> float:
+    is_usual = len(value) >= _USUAL_LENGTH and _USUAL_MARK.search(value)
+    return (_LEAST_LEAD if is_usual else _CLEAR_LEAD) * len(value)
+
+
 def _symbols(text: str) -> np.ndarray:
     return _SYMBOL_OF.take(np.frombuffer(text.encode("utf-32-le"), "<i4"), mode="clip")

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from heatledger.llm import lstm_crf
 from heatledger.llm.pii import find_personal_data, redact_personal_data, train_pii_model
 from heatledger.llm.pii_examples import planted_example
-from heatledger.llm.pii_patterns import pattern_spans
+from heatledger.llm.pii_patterns import Span, pattern_spans
 from heatledger.llm.pii_tagger import CORE, tagged_spans
 from tests.llm import brute_force
 from tests.llm.samples import documents, prose
@@ -108,6 +108,23 @@ def test_overlapping_spans_are_redacted_as_one(spark, model):
     assert redact_personal_data(docs, model).first().text == "Ask [EMAIL] now"
 
 
+def test_short_wordy_and_partly_matched_values_are_redacted_whole(spark):
+    random = Random(5)
+    # Values made up for the test. A pattern matches only the start of the last one.
+    values = {"fe80::1": "ip", "jo at example dot org": "email", "10.0.0.1:8080": "ip"}
+    labelled = []
+    for value, kind in [*values.items()] * 400:
+        before = f"{prose(random, 1)} "
+        text = f"{before}{value} {prose(random, 1)}"
+        labelled.append((text, [Span(kind, len(before), len(before) + len(value))]))
+    corpus = documents(spark, enumerate(prose(random) for _ in range(100)))
+    model = train_pii_model(corpus, labelled, max_excerpts=400)
+    around = prose(random, 1)
+    docs = documents(spark, enumerate(f"{around} {value} {around}" for value in values))
+    redacted = [row.text for row in sorted(redact_personal_data(docs, model).collect())]
+    assert redacted == [f"{around} [{kind.upper()}] {around}" for kind in values.values()]
+
+
 def test_an_empty_corpus(spark):
     docs = documents(spark, [])
     assert tuples(find_personal_data(docs, train_pii_model(docs))) == []
