@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from heatledger.sources.files import Folder
 from heatledger.sources.tables import write_table
 
+STAGED_FILE_ROWS = 250_000
+
 _short_lived: ContextVar[list[str]] = ContextVar("short_lived")
 
 
@@ -43,6 +45,22 @@ def short_lived_tables(spark: SparkSession) -> Iterator[None]:
             Folder(spark, root).remove(name)
 
 
+@contextmanager
+def staged(rows: DataFrame, folder: str) -> Iterator[DataFrame]:
+    """Keep rows for the writes that share them, as small files in a new subfolder of ``folder``.
+
+    A cache would hold all that one task unpacks from its input as a single block. Files are dealt
+    to tasks anew, and each write reads only the columns that it needs.
+    """
+    spark, name = rows.sparkSession, f"staged-{uuid4().hex}"
+    path = f"{folder.rstrip('/')}/{name}"
+    try:
+        rows.write.option("maxRecordsPerFile", STAGED_FILE_ROWS).parquet(path, compression="zstd")
+        yield spark.read.schema(rows.schema).parquet(path)
+    finally:
+        Folder(spark, folder).remove(name)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows for the writes that share them. Blocks of a lost executor are computed again."""

@@ -19,7 +19,7 @@ from heatledger.schemas import DEVICE_DAY, DEVICE_SECOND
 from heatledger.sources.files import beside
 from heatledger.sources.keyed_table import KeyedTable, Layout
 from heatledger.sources.stores import BY_DEVICE
-from heatledger.sources.workspace import cached
+from heatledger.sources.workspace import staged
 from heatledger.streaming.runner import DEFAULT_INTERVAL, BatchWriter, start
 
 SESSIONS = Layout(
@@ -123,11 +123,11 @@ def silent_devices(
     clock = KeyedTable(spark, beside(table, "clock"), _TOPIC_CLOCK)
 
     def write(batch: DataFrame) -> None:
-        with cached(batch):
-            before, now = _clock_readings(clock, batch)
+        with staged(batch, checkpoint) as rows:
+            before, now = _clock_readings(clock, rows)
             if now is None:
                 return
-            _note_hearings(accepted(batch), spans)
+            _note_hearings(accepted(rows), spans)
         ends = spans.last_written().selectExpr("unix_micros(last_at) AS heard_micros", "device_id")
         heard.upsert(ends, unique=True)
         devices = ends.select("device_id")

@@ -37,7 +37,7 @@ from heatledger.sources.stores import (
     split_by_verdict,
 )
 from heatledger.sources.topics import Topic
-from heatledger.sources.workspace import cached, meanwhile
+from heatledger.sources.workspace import meanwhile, staged
 from heatledger.streaming.runner import start, start_with_quarantine, store_or_quarantine
 
 CATCH_UP = "catch-up"
@@ -128,10 +128,10 @@ def catch_up_ingest(
     progress = KeyedTable(spark, beside(store, "progress"), PROGRESS)
 
     def write(batch: DataFrame) -> None:
-        with cached(batch):
-            store_or_quarantine(batch, _text_writer(table, CATCH_UP), quarantine)
+        with staged(batch, checkpoint) as rows:
+            store_or_quarantine(rows, _text_writer(table, CATCH_UP), quarantine)
             signed = {"reader": F.lit(reader), "committed_at": F.current_timestamp()}
-            progress.upsert(end_offsets(batch).withColumns(signed), unique=True)
+            progress.upsert(end_offsets(rows).withColumns(signed), unique=True)
 
     messages = topic.stream_from(spark, checkpoint, committed_offsets(saved_offsets, reader))
     decoded = decode_readings(extract_payload(messages))

@@ -12,10 +12,13 @@ from pyspark.sql.streaming import StreamingQuery
 from heatledger.operators.decode import accepted
 from heatledger.sources.keyed_table import KeyedTable
 from heatledger.sources.stores import open_quarantine, quarantine_rejected
-from heatledger.sources.workspace import cached, meanwhile, short_lived_tables
+from heatledger.sources.workspace import meanwhile, short_lived_tables, staged
 
 DEFAULT_INTERVAL = "1 minute"
 
+# What one task reads of a staged batch. Unpacked, messages take about ten times as much.
+TASK_BYTES = 16 * 2**20
+
 BatchWriter = Callable[[DataFrame], object]
 
 log = logging.getLogger(__name__)
@@ -27,8 +30,9 @@ def start(
     """Call ``write`` on each batch. Spark saves a batch's progress only after it has returned."""
 
     def on_batch(batch: DataFrame, _: int) -> None:
-        # A batch is cached only briefly. The setting stays within the stream's own session.
+        # A batch is cached only briefly. The settings stay within the stream's own session.
         batch.sparkSession.conf.set("spark.sql.inMemoryColumnarStorage.compressed", "false")
+        batch.sparkSession.conf.set("spark.sql.files.maxPartitionBytes", TASK_BYTES)
         with short_lived_tables(batch.sparkSession):
             write(batch)
 
@@ -44,8 +48,7 @@ def start(
 
 
 def store_or_quarantine(decoded: DataFrame, write: BatchWriter, quarantine: KeyedTable) -> None:
-    """Call ``write`` on the accepted messages of a cached batch, and quarantine the others."""
-    # Counting fills the cache, or the two writes might each decode a partition on another executor.
+    """Call ``write`` on the accepted messages of a staged batch, and quarantine the others."""
     rejects, total = decoded.selectExpr("count(reason)", "count(*)").first()
     if not rejects:
         write(accepted(decoded))
@@ -67,7 +70,7 @@ def start_with_quarantine(
     quarantine = open_quarantine(decoded.sparkSession, table)
 
     def split(batch: DataFrame) -> None:
-        with cached(batch):
-            store_or_quarantine(batch, write, quarantine)
+        with staged(batch, checkpoint) as rows:
+            store_or_quarantine(rows, write, quarantine)
 
     return start(decoded, split, name, checkpoint, interval)
