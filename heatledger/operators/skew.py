@@ -8,6 +8,7 @@ the day of a one-per-second series; :func:`with_slices` makes one where no natur
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -21,6 +22,10 @@ from heatledger.sources.workspace import materialize
 MAX_BROADCAST_ROWS = 1_000_000
 BITMAP_WORDS = 1_000_000
 
+TASK_ROWS = 250_000
+_LEAST_TASK_ROWS = 20_000
+_MOST_TASKS = 2**16
+
 EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 UP_TO_THIS_ROW = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 
@@ -70,6 +75,22 @@ def semi_join(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     return join_skewed(sift(rows, wanted)[0], wanted, wanted.columns, "semi")
 
 
+def tasks_for(rows: DataFrame) -> int:
+    """Over how many tasks to spread these rows, so that more make more tasks, not larger ones."""
+    count, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
+    for_speed = min(count // _LEAST_TASK_ROWS, cores)
+    return min(max(math.ceil(count / TASK_ROWS), for_speed, 1), _MOST_TASKS)
+
+
+def in_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Deal rows to tasks of bounded size by ranges of a sort order.
+
+    Grouping by columns that include these needs no further shuffle. The rows are counted and
+    sampled first, so they should be cheap to read.
+    """
+    return rows.repartitionByRange(tasks_for(rows), *order)
+
+
 def with_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add the block column ``slice``: ranges of the sort order with about equally many rows.
 

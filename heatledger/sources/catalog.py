@@ -99,7 +99,8 @@ def _last_commit(table: KeyedTable) -> str:
 def _current_rows(table: KeyedTable) -> str:
     """A subquery for the latest row of each key.
 
-    Folders that do not count are not read, and only days with appended rows are shuffled.
+    Folders that do not count are not read, and only days with appended rows are shuffled. A folder
+    holds a key once, so ranking the rows, which Spark would begin before the shuffle, drops none.
     """
     table.declare_columns()
 
@@ -111,13 +112,14 @@ def _current_rows(table: KeyedTable) -> str:
     is_changed = f"array_contains((SELECT collect_set({day}) FROM appended), {day})"
     key = ", ".join(map(quoted, table.key))
     newest_first = ", ".join(f"{quoted(name)} DESC" for name in [*table.layout.version, "_write"])
+    has_newer = f"lag(true, 1, false) OVER (PARTITION BY {key} ORDER BY {newest_first})"
     return f"""(
         WITH latest AS {_last_commit(table)},
         files AS (SELECT * FROM parquet.{quoted(f"{table.path}/data")}),
         compacted AS {rows_in("state.partitions.folder")},
         appended AS {rows_in("state.appends")},
         versions AS (
-            SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY {newest_first}) AS _place
+            SELECT *, {has_newer} AS _outdated
             FROM (SELECT * FROM compacted WHERE {is_changed} UNION ALL SELECT * FROM appended))
-        SELECT *, 1 AS _place FROM compacted WHERE NOT {is_changed} AND NOT _deleted
-        UNION ALL SELECT * FROM versions WHERE _place = 1 AND NOT _deleted)"""
+        SELECT *, false AS _outdated FROM compacted WHERE NOT {is_changed} AND NOT _deleted
+        UNION ALL SELECT * FROM versions WHERE NOT _outdated AND NOT _deleted)"""

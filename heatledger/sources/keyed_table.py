@@ -20,7 +20,7 @@ from heatledger.functions.ranges import covering, overlap, within
 from heatledger.functions.sql_text import aliased, named
 from heatledger.functions.times import month_of
 from heatledger.operators.overwrite import last_write_wins
-from heatledger.operators.skew import semi_join, sift
+from heatledger.operators.skew import in_ranges, semi_join, sift
 from heatledger.sources.commits import Commit, Partition, last_commit, publish
 from heatledger.sources.files import Folder
 
@@ -197,13 +197,13 @@ class KeyedTable:
         if commit.number:
             self.upsert(rows, unique=True)
         else:
-            self._write_months(self._changes(self._fitted(rows)), commit)
+            self._write_months(self._by_month(self._changes(self._fitted(rows))), commit)
 
     def replace_months(
         self,
         based_on: Commit,
         months: Collection[str] = (),
-        change: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        change: Callable[[DataFrame], DataFrame] | None = None,
         **notes: int,
     ) -> None:
         """Rewrite ``months``, and those with appended rows, as ``change`` makes them.
@@ -216,8 +216,13 @@ class KeyedTable:
         touched = [partition for partition in based_on.partitions if partition.month in months]
         replaced = replace(based_on, partitions=touched)
         rows = self._scan(replaced.folders)
+        if change is None:
+            # One shuffle brings a key's versions together and lays the rows out by month.
+            rows = in_ranges(rows, sorted(self.key, key=lambda name: name != self.layout.day))
         rows = self._latest(rows) if _has_versions(replaced) else rows
-        rows = change(rows.selectExpr(*self._columns, "_deleted"))
+        rows = rows.selectExpr(*self._columns, "_deleted")
+        if change is not None:
+            rows = self._by_month(change(rows))
         kept = [partition for partition in based_on.partitions if partition.month not in months]
         rest = Commit(based_on.number, kept, (), {**based_on.notes, **notes})
         self._write_months(rows if self.layout.version else rows.where("NOT _deleted"), rest)
@@ -317,6 +322,11 @@ class KeyedTable:
         self._publish(replace(rest, appends=[*rest.appends, folder]))
         return folder
 
+    def _by_month(self, rows: DataFrame) -> DataFrame:
+        """Gather a small month into one task, and spread a large one over many."""
+        dated = rows.selectExpr("*", f"{self._month} AS _month")
+        return dated.hint("rebalance", "_month").drop("_month")
+
     def _write_months(self, rows: DataFrame, rest: Commit) -> None:
         write = self._write(rows, rest, by_month=True)
         folders = [f"{write}/{name}" for name in self._month_folders(write)]
@@ -335,11 +345,10 @@ class KeyedTable:
         rows = rows.selectExpr("*", *aliased(index), f"{reported} AS _reported")
         months = ["_month"] * by_month
         if by_month:
-            # Rebalancing gathers a small month into one file and spreads a large one over many.
-            rows = rows.selectExpr("*", f"{self._month} AS _month").hint("rebalance", "_month")
+            rows = rows.selectExpr("*", f"{self._month} AS _month")
         writer = rows.sortWithinPartitions(*months, *index, *self.layout.key).write
         writer.partitionBy(*months).option("parquet.page.row.count.limit", PAGE_ROWS)
-        writer.parquet(path if by_month else f"{path}/{_ANY_MONTH}")
+        writer.parquet(path if by_month else f"{path}/{_ANY_MONTH}", compression="zstd")
         return write
 
     def _month_folders(self, write: str) -> list[str]:
