@@ -11,6 +11,7 @@ from tests.support import QUERIES, SQL, assert_same_rows, duck
 STAGING = [
     "stream_both_formats",
     "device_table_stream",
+    "ingest_stream",
 ]
 
 
