@@ -12,6 +12,7 @@ STAGING = [
     "stream_both_formats",
     "device_table_stream",
     "ingest_stream",
+    "stream_hourly_close",
 ]
 
 
