@@ -103,12 +103,18 @@ def with_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
 def with_row_numbers(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str
 ) -> DataFrame:
-    """Number each key's rows from 0 in the given order, within slices and then across them."""
-    sliced, in_slice = with_slices(rows, keys, order), [*keys, "slice"]
-    earlier = f"ifnull(sum(count) {over(keys, 'slice', EARLIER_ROWS)}, 0) AS _earlier"
-    starts = sliced.groupBy(*in_slice).count().selectExpr(*in_slice, earlier)
-    number = f"_earlier + row_number() {over(in_slice, ', '.join(order))} - 1 AS {name}"
-    return sliced.join(starts, in_slice).selectExpr(*rows.columns, number)
+    """Number each key's rows from 0 in the given order, within slices and then across them.
+
+    Slices are numbered as they are written, so using the result needs no further sort.
+    """
+    ordered = in_ranges(rows, [*keys, *order]).sortWithinPartitions(*keys, *order)
+    marks = {"slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+    sliced, in_slice = materialize(ordered.withColumns(marks), "slices"), [*keys, "slice"]
+    sizes = sliced.groupBy(*in_slice).agg(*named(_size="count(*)", _first="min(_serial)"))
+    shift = f"ifnull(sum(_size) {over(keys, 'slice', EARLIER_ROWS)}, 0) - _first AS _shift"
+    shifts = materialize(sizes.selectExpr(*in_slice, shift), "shifts")
+    number = f"_serial + _shift AS {name}"
+    return sliced.join(broadcast_if_small(shifts), in_slice).selectExpr(*rows.columns, number)
 
 
 def with_day_overlap(series: DataFrame, reach_s: int | str) -> DataFrame:

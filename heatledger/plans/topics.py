@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from heatledger.operators import offsets, traffic
 from heatledger.operators.census import field_census
+from heatledger.operators.skew import tasks_for
 from heatledger.plans.inputs import caught_up, envelope_topic, flat_topic
 from heatledger.plans.shared_sql import (
     ENVELOPED,
@@ -61,8 +62,11 @@ def rekey_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the flat topic into 12 partitions by each message's own device, and read it back."""
     target = FolderTopic(f"{work_folder(spark, 'rekey')}/topic", partitions=12)
     copied = relays.rekey_topic(flat_topic(data_dir).read(spark), target)
+    messages = target.read(spark)
+    tasks = tasks_for(messages)
     origins = copied.select("source_partition", "source_offset", *POSITION)
-    return origins.join(target.read(spark), list(POSITION)).select(
+    origins, messages = (rows.repartition(tasks, *POSITION) for rows in (origins, messages))
+    return origins.join(messages, list(POSITION)).select(
         *origins.columns, "msg_key", "msg_value", "arrived_at"
     )
 

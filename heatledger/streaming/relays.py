@@ -16,6 +16,7 @@ from heatledger.operators.decode import (
     without_accepted_text,
 )
 from heatledger.operators.rows import encode_readings, with_arrival_day
+from heatledger.operators.skew import in_ranges
 from heatledger.operators.traffic import RETRY_WINDOW_S, first_sendings, with_retry_slot
 from heatledger.schemas import ARRIVAL_ORDER, POSITION
 from heatledger.sources.archive import Archive
@@ -91,7 +92,9 @@ def rekey_topic(messages: DataFrame, target: Topic) -> DataFrame | None:
 
     An unreadable message keeps its key. For a folder, the copies are returned with their origins.
     """
-    keyed = decode_readings(messages.dropDuplicates(list(POSITION)), "msg_value").selectExpr(
+    # Redeliveries are few, so sorting each whole input split to drop them early would not pay.
+    once = in_ranges(messages, POSITION).dropDuplicates(list(POSITION))
+    keyed = decode_readings(once, "msg_value").selectExpr(
         "msg_partition AS source_partition",
         "msg_offset AS source_offset",
         "coalesce(device_id, msg_key) AS msg_key",
