@@ -22,9 +22,9 @@ class Archive:
     path: str
 
     def forward(self, messages: DataFrame) -> None:
-        """Add messages to the folders of their arrival days."""
-        by_day = with_arrival_day(messages).hint("rebalance", "arrival_day")
-        appending(by_day).partitionBy("arrival_day").options(**_FORMAT).json(self.path)
+        """Add messages to the folders of their arrival days, a file for each task and day."""
+        dated = with_arrival_day(messages)
+        appending(dated).partitionBy("arrival_day").options(**_FORMAT).json(self.path)
 
     def forwarded(self, spark: SparkSession) -> DataFrame:
         """The archived messages and their ``arrival_day``. A damaged line is an error."""

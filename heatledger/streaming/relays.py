@@ -16,7 +16,7 @@ from heatledger.operators.decode import (
     without_accepted_text,
 )
 from heatledger.operators.rows import encode_readings, with_arrival_day
-from heatledger.operators.skew import in_ranges
+from heatledger.operators.skew import broadcast_if_small, in_ranges
 from heatledger.operators.traffic import RETRY_WINDOW_S, first_sendings, with_retry_slot
 from heatledger.schemas import ARRIVAL_ORDER, POSITION
 from heatledger.sources.archive import Archive
@@ -46,6 +46,8 @@ class ForwardOnce:
     append and the entry in that table would send a batch twice. So each batch first notes which
     entry it is about to make, and one that finds its own note is also checked against the target.
     So is the very first, since the target may be older than the checkpoint.
+
+    One shuffle of the texts both brings copies together and lays the messages out by arrival day.
     """
 
     def __init__(self, spark: SparkSession, target: Topic | Archive, checkpoint: str) -> None:
@@ -58,8 +60,9 @@ class ForwardOnce:
         if noted != entry:
             self._checkpoint.write_text("sending", entry)
         dated = with_arrival_day(messages)
-        known = self._sent.lookup(dated.select(*POSITION, "arrival_day").distinct())
-        with cached(dated.distinct().join(known, list(POSITION), "left_anti")) as fresh:
+        if not self._sent.is_new:
+            dated = _without(dated, self._sent.lookup(dated.select(*POSITION, "arrival_day")))
+        with cached(in_ranges(dated, ["arrival_day", *POSITION]).distinct()) as fresh:
             unsent = self._not_in_target(fresh) if entry in (noted, "1") else fresh
             self._target.forward(unsent.drop("arrival_day"))
             self._sent.upsert(fresh)
@@ -69,8 +72,13 @@ class ForwardOnce:
         present = self._target.forwarded(messages.sparkSession)
         if "arrival_day" not in present.columns:
             present = with_arrival_day(present)
-        present = present.where(F.col("arrival_day").isin(days))
-        return messages.join(present, list(POSITION), "left_anti")
+        return _without(messages, present.where(F.col("arrival_day").isin(days)))
+
+
+def _without(messages: DataFrame, known: DataFrame) -> DataFrame:
+    """The messages at other positions than the known ones. Unless those are many, no text moves."""
+    positions = materialize(known.select(*POSITION), "positions")
+    return messages.join(broadcast_if_small(positions), list(POSITION), "left_anti")
 
 
 def deliver_payloads(
