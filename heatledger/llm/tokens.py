@@ -9,6 +9,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -45,24 +46,59 @@ def token_count(text: Column | str, vocabulary: str | None = None) -> Column:
             counts = np.zeros(len(texts), np.int64)
             for some in arrays.portions(arrays.byte_lengths(texts), _PORTION_BYTES):
                 words, bounds = _words(*arrays.flat_bytes(texts[some]))
-                each = np.fromiter(map(known.__getitem__, words.dictionary.to_pylist()), np.int64)
+                each = known.of(words.dictionary)
                 counts[some] = np.diff(arrays.bounds_of(each[words.indices.to_numpy()])[bounds])
             yield pa.array(counts)
 
     return count(text)
 
 
-class _WordCounts(dict):
-    """The number of tokens of any word. A bounded number of words is remembered."""
+class _WordCounts:
+    """The number of tokens of any word. A bounded number of the most used words is remembered."""
 
     def __init__(self, encoding: tiktoken.Encoding) -> None:
         self._encode = encoding.encode_ordinary
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= _REMEMBERED_WORDS:
-            self.clear()
-        self[word] = count = len(self._encode(word.decode(errors="replace")))
-        return count
+        tokens = encoding.token_byte_values()
+        self._token_bytes = np.zeros(encoding.n_vocab, np.int64)
+        self._token_bytes[[*map(encoding.encode_single_token, tokens)]] = [*map(len, tokens)]
+        self._words = pa.array([], pa.binary())
+        self._counts, self._uses = np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def of(self, words: pa.Array) -> np.ndarray:
+        """The counts of distinct words."""
+        places = pc.index_in(words, self._words).fill_null(-1).to_numpy().astype(np.int64)
+        is_new = places < 0
+        new = words.filter(is_new)
+        places[is_new] = len(self._words) + np.arange(len(new))
+        self._words = pa.concat_arrays([self._words, new])
+        self._counts = np.concatenate([self._counts, self._tokenized(new)])
+        self._uses = np.concatenate([self._uses, np.zeros(len(new), np.int64)])
+        self._uses[places] += 1
+        counts = self._counts[places]
+        if len(self._words) > _REMEMBERED_WORDS:
+            kept = np.argsort(self._uses, kind="stable")[-_REMEMBERED_WORDS:]
+            self._words = self._words.take(kept)
+            self._counts, self._uses = self._counts[kept], self._uses[kept]
+        return counts
+
+    def _tokenized(self, words: pa.Array) -> np.ndarray:
+        """Words with a cut at both ends stay apart in any order, so they share a single call."""
+        data, bounds = arrays.flat_bytes(words)
+        together = (data[bounds[:-1]] == 0x20) & _is_visible(data[bounds[1:] - 1])
+        counts = np.zeros(len(words), np.int64)
+        joined, cuts = arrays.flat_bytes(words.filter(together))
+        try:
+            ends = np.cumsum(self._token_bytes[self._encode(joined.tobytes().decode())])
+            counts[together] = np.diff(np.searchsorted(ends, cuts, "right"))
+        except UnicodeDecodeError:
+            together[:] = False
+        others = words.filter(~together).to_pylist()
+        counts[~together] = [len(self._encode(word.decode(errors="replace"))) for word in others]
+        return counts
+
+
+def _is_visible(data: np.ndarray) -> np.ndarray:
+    return (data > 0x20) & (data < 0x7F)
 
 
 def _words(data: np.ndarray, bounds: np.ndarray) -> tuple[pa.DictionaryArray, np.ndarray]:
@@ -71,7 +107,7 @@ def _words(data: np.ndarray, bounds: np.ndarray) -> tuple[pa.DictionaryArray, np
     Each distinct word then needs to be tokenized only once.
     """
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = (data[1:] == 0x20) & (data[:-1] > 0x20) & (data[:-1] < 0x7F)
+    is_cut[1:-1] = (data[1:] == 0x20) & _is_visible(data[:-1])
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
     words = arrays.binary_array(data, np.diff(cuts)).dictionary_encode()

@@ -4,9 +4,11 @@ from collections import Counter, defaultdict
 from pathlib import Path
 from random import Random
 
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from heatledger.llm import tokens
 from heatledger.llm.packing import best_fit, pack_best_fit
 from heatledger.llm.tokens import default_vocabulary, encoding_of, token_count
 from tests.llm.samples import documents, prose, table
@@ -68,3 +70,22 @@ def test_token_counts_equal_the_tokenizers_own(spark):
     expected = [(i, len(encoding.encode_ordinary(text or ""))) for i, text in enumerate(texts)]
     counted = documents(spark, enumerate(texts)).select("doc_id", token_count("text"))
     assert_same_rows(counted, expected)
+
+
+def test_new_words_share_a_call_and_forgetting_changes_no_count(monkeypatch):
+    monkeypatch.setattr(tokens, "_REMEMBERED_WORDS", 50)
+    encoding = encoding_of(Path(default_vocabulary()).read_bytes())
+    encode, calls = encoding.encode_ordinary, []
+    monkeypatch.setattr(encoding, "encode_ordinary", lambda t: calls.append(t) or encode(t))
+    known = tokens._WordCounts(encoding)
+
+    def assert_counted(words):
+        expected = [len(encode(word.decode(errors="replace"))) for word in words]
+        assert known.of(pa.array(words, pa.binary())).tolist() == expected
+
+    inner = [f" {gap}é{i}'s".encode() for i in range(100) for gap in ("", " ", "\n")]
+    assert_counted([b"first", *inner, b" last\n"])
+    assert len(calls) == 3
+    # The damaged UTF-8 is made up for the test.
+    assert_counted([*inner[::-1], b" \xff\xfe!"])
+    assert_counted([])
