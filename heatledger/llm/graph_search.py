@@ -8,6 +8,7 @@ queries step together, and the graph never has to fit into one machine.
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,7 +22,7 @@ from heatledger.llm.neighbour_graph import HAS_DIRECTION, NeighbourGraph, with_c
 from heatledger.llm.sampling import sampled
 from heatledger.llm.tables import first_rows, stored
 from heatledger.llm.vectors import inner_product, ranked, usable_vectors
-from heatledger.operators.skew import join_skewed
+from heatledger.operators.skew import join_skewed, sift
 
 # Searches start at the nearest of this many random nodes, which travel with the job.
 ENTRY_NODES = 1024
@@ -30,7 +31,8 @@ BEAM = 384
 
 _STARTS = 16
 _LEAST_BEAM_PER_RESULT = 6
-_SCORED_AT_ONCE = 2**13
+_FIRST_REACH = 32
+_VISITS_AT_ONCE = 2**11
 
 log = logging.getLogger(__name__)
 
@@ -49,11 +51,22 @@ def search_graph(
     queries = stored(queries.withColumnRenamed("vec_id", "owner"), "queries")
     beams = lists.empty_lists(queries)
     beams = stored(lists.improved(beams, _starts(graph, queries), beam), "beams")
+    # Early entries are mostly displaced soon, so the first steps only go on from the best of them.
+    reach = _FIRST_REACH
     while lists.fresh_share(beams) > settled:
-        beams = stored(lists.improved(beams, _step(graph, beams, beam), beam), "beams")
-
-    # Codes cannot order nearly equal vectors, so any entry of a beam may be among the nearest.
-    found = beams.selectExpr("owner", "explode(ids) AS node")
+        offers = _step(graph, beams, beam, reach)
+        beams = stored(lists.improved(beams, offers, beam, reach), "beams")
+        reach = min(3 * reach, beam)
+
+    # Codes cannot order nearly equal vectors, so all that rounding may have put behind the k-th
+    # answer get an exact cosine. One entry may be the query itself.
+    error = sum(_rounding_error(rows, graph.dimensions) for rows in (graph.nodes, queries))
+    found = (
+        beams.selectExpr("*", f"{lists.floor_of(k + 1)} - {2 * error}D AS bar")
+        .selectExpr("owner", "bar", "inline(arrays_zip(ids, scores)) AS (node, coded)")
+        .where("coded >= bar")
+        .select("owner", "node")
+    )
     asked = queries.selectExpr("owner", "embedding AS query", "square AS query_square")
     cosine = f"{inner_product('query', 'embedding')} / (sqrt(query_square) * sqrt(square))"
     scored = join_skewed(found, graph.nodes, ["node"], "inner").join(asked, "owner")
@@ -65,20 +78,15 @@ def search_with_recall(
 ) -> DataFrame:
     """:func:`search_graph`, with the beam doubled until the measured recall is at least ``recall``.
 
-    If a wider beam finds no more, the graph itself is too sparse, and a warning says so.
+    The width is found on the sample that measures the recall, so the other queries are not searched
+    with beams that are too narrow. If a wider beam finds no more, the graph itself is too sparse,
+    and a warning says so.
     """
     exact = exact_sample(graph, queries, k)
-    reached = -1.0
-    while True:
-        found = stored(search_graph(graph, queries, k, beam), "neighbours")
-        before, reached = reached, measure_recall(found, exact)
-        log.info("a beam of %d has a recall of %.3f", beam, reached)
-        if reached >= recall:
-            return found
-        if reached <= before:
-            log.warning("recall stays at %.3f; build the graph with a higher degree", reached)
-            return found
-        beam *= 2
+    if queries.count() > 4 * len(exact):
+        sample = queries.where(F.col("vec_id").isin(list(exact)))
+        _, beam = _widened(graph, sample, k, exact, recall, beam)
+    return _widened(graph, queries, k, exact, recall, beam)[0]
 
 
 def exact_sample(
@@ -118,14 +126,35 @@ def measure_recall(found: DataFrame, exact: dict[int, list[float]]) -> float:
     return hits / sum(map(len, exact.values())) if exact else 1.0
 
 
+def _widened(
+    graph: NeighbourGraph,
+    queries: DataFrame,
+    k: int,
+    exact: dict[int, list[float]],
+    recall: float,
+    beam: int,
+) -> tuple[DataFrame, int]:
+    """The answers of the first beam that is wide enough, and its width."""
+    reached = -1.0
+    while True:
+        found = stored(search_graph(graph, queries, k, beam), "neighbours")
+        before, reached = reached, measure_recall(found, exact)
+        log.info("a beam of %d has a recall of %.3f", beam, reached)
+        if reached >= recall:
+            return found, beam
+        if reached <= before:
+            log.warning("recall stays at %.3f; build the graph with a higher degree", reached)
+            return found, beam
+        beam *= 2
+
+
 def _scores_by_query(answers: DataFrame) -> dict[int, list[float]]:
     return dict(answers.groupBy("query_id").agg(F.collect_list("score")).collect())
 
 
 def _answers(graph: NeighbourGraph, scored_nodes: DataFrame, k: int) -> DataFrame:
     """Rank the nodes' vectors. Of equal ones only k, and one for the query itself, can matter."""
-    members = first_rows(graph.vectors, "embedding", "vec_id", k + 1)
-    members = members.selectExpr("vec_id", "min(vec_id) OVER (PARTITION BY embedding) AS node")
+    members = first_rows(graph.vectors, "node", "vec_id", k + 1).select("vec_id", "node")
     scored = join_skewed(scored_nodes, members, ["node"], "inner")
     return ranked(scored.where("vec_id != query_id"), k)
 
@@ -154,26 +183,60 @@ def _starts(graph: NeighbourGraph, queries: DataFrame) -> DataFrame:
     return queries.select("owner", "code").mapInArrow(nearest_entries, lists.LISTS).union(own)
 
 
-def _step(graph: NeighbourGraph, beams: DataFrame, beam: int) -> DataFrame:
-    """Offer each query those neighbours of its fresh nodes that are good enough for its beam."""
+def _rounding_error(vectors: DataFrame, dimensions: int) -> float:
+    """The most that a cosine can change when one of these vectors is replaced by its code."""
+    largest = "greatest(array_max(v), -array_min(v))"
+    share = f"ifnull(try_divide({largest}, sqrt({inner_product('v', 'v')})), double('inf'))"
+    coded = vectors.selectExpr(f"slice(embedding, 1, {dimensions}) AS v")
+    step = (coded.selectExpr(f"max({share})").first()[0] or 0.0) / 127
+    single_precision = (dimensions + 4) * float(np.finfo(np.float32).eps)
+    return math.asin(min(step / 2 * math.sqrt(dimensions), 1)) + single_precision
+
+
+def _step(graph: NeighbourGraph, beams: DataFrame, beam: int, reach: int) -> DataFrame:
+    """Offer each query those neighbours of its fresh nodes that are good enough for its beam.
+
+    Only the first ``reach`` entries of a beam are visited. A neighbourhood is sorted in front of
+    its visitors, so it travels and is decoded once, however many they are.
+    """
     dimensions = graph.dimensions
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[lists.Entries]:
-        for batch in filter(len, batches):
-            ids, counts = arrays.flat_values(batch["ids"])
-            asked, parts = lists.directions(batch["code"], dimensions), []
-            for some in arrays.portions(counts, _SCORED_AT_ONCE):
-                around = lists.directions(batch["codes"][some], dimensions)
-                parts.append(np.einsum("ij,ij->i", np.repeat(asked[some], counts[some], 0), around))
-            owners, floors = (np.repeat(batch[c].to_numpy(), counts) for c in ("owner", "floor"))
-            offers = lists.Entries(owners, ids, np.concatenate(parts), np.ones(len(ids), bool))
-            yield offers.take(offers.scores > floors)
+        last: list[pa.RecordBatch] = []
+        for batch in batches:
+            for first in range(0, len(batch), _VISITS_AT_ONCE):
+                rows = pa.concat_batches([*last, batch.slice(first, _VISITS_AT_ONCE)])
+                places = rows.select(["node", "ids", "codes"]).drop_null()
+                visits = rows.select(["node", "owner", "code", "floor"]).drop_null()
+                is_place = rows["ids"].is_valid().to_numpy(zero_copy_only=False)
+                last = [rows.take(np.flatnonzero(is_place)[-1:])]
+                if len(places) and len(visits):
+                    yield _visited(places, visits, dimensions)
 
     frontier = beams.selectExpr(
         "owner",
         "code",
         f"{lists.floor_of(beam)} AS floor",
-        "explode(filter(ids, (id, i) -> fresh[i])) AS node",
+        f"explode(filter(slice(ids, 1, {reach}), (id, i) -> fresh[i])) AS node",
     )
-    reached = join_skewed(frontier, graph.neighbourhoods, ["node"], "inner")
+    wanted, _ = sift(graph.neighbourhoods, frontier.select("node"))
+    by_node = wanted.unionByName(frontier, allowMissingColumns=True).repartition("node")
+    reached = by_node.sortWithinPartitions("node", F.asc_nulls_first("owner"))
     return reached.mapInArrow(lambda batches: lists.best_offers(expand(batches), beam), lists.LISTS)
+
+
+def _visited(places: pa.RecordBatch, visits: pa.RecordBatch, dimensions: int) -> lists.Entries:
+    """What visitors find above their floors in the neighbourhoods; both are sorted by ``node``."""
+    ids, counts = arrays.flat_values(places["ids"])
+    around = lists.directions(places["codes"], dimensions)
+    asked = lists.directions(visits["code"], dimensions)
+    nodes, visited = places["node"].to_numpy(), visits["node"].to_numpy()
+    firsts, ends = (np.searchsorted(visited, nodes, side).tolist() for side in ("left", "right"))
+    starts = arrays.bounds_of(counts)
+    scores = np.full((len(visits), counts.max()), -np.inf, np.float32)
+    for first, end, start, count in zip(firsts, ends, starts.tolist(), counts.tolist()):
+        scores[first:end, :count] = asked[first:end] @ around[start : start + count].T
+    visit, other = np.nonzero(scores > visits["floor"].to_numpy()[:, None])
+    found = ids[starts[np.searchsorted(nodes, visited)][visit] + other]
+    owners = visits["owner"].to_numpy()[visit]
+    return lists.Entries(owners, found, scores[visit, other], np.ones(len(found), bool))

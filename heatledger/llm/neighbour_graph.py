@@ -4,6 +4,9 @@ A neighbour of a neighbour is likely to be a neighbour. Each pass joins every no
 directions, with the vectors at their far ends, and introduces those ends to each other. A
 neighbourhood has a bounded size, so a pass costs the same for each node, however large the table
 is. Equal vectors are one node, so copies neither crowd the lists nor cut the graph.
+
+From random neighbours alone, a larger table takes more passes and ends with a poorer graph. So the
+second pass introduces nodes that lie near the same pivot, and the descent goes on from there.
 """
 
 from __future__ import annotations
@@ -19,6 +22,7 @@ from pyspark.sql import functions as F
 
 from heatledger.llm import arrays
 from heatledger.llm import neighbour_lists as lists
+from heatledger.llm.sampling import sampled
 from heatledger.llm.tables import first_rows, stored
 from heatledger.llm.vectors import usable_vectors
 from heatledger.operators.skew import join_skewed
@@ -28,14 +32,21 @@ HAS_DIRECTION = "square > 0 AND square < double('inf')"
 _INTRODUCTIONS = 6
 _MEMBERS_AT_ONCE = 2**13
 
+# Pivots are a bounded sample of the nodes. Every node joins the cells of its nearest few.
+_LEAST_PIVOTS, _MOST_PIVOTS = 2**8, 2**13
+_CELLS_PER_NODE = 12
+_CELL_NODES = 2**11
+_HAND_NODES = 2**12
+_SCORES_AT_ONCE = 2**19
+
 
 @dataclass(frozen=True)
 class NeighbourGraph:
     """An index in three written tables.
 
-    ``vectors`` has every row, and ``nodes`` each distinct vector with its ``code``, under its least
-    id. ``neighbourhoods`` has each node with the ``ids`` and ``codes`` of those it is linked to, so
-    that a step of a search needs one join.
+    ``nodes`` has each distinct vector with its ``code``, under its least id, and ``vectors`` every
+    row with its ``node``. ``neighbourhoods`` has each node with the ``ids`` and ``codes`` of those
+    it is linked to, so that a step of a search needs one join.
     """
 
     vectors: DataFrame
@@ -58,6 +69,8 @@ def build_neighbour_graph(
     dimensions = vectors.selectExpr("max(size(embedding))").first()[0] or 1
     nodes = first_rows(vectors, "embedding", "vec_id").withColumnRenamed("vec_id", "node")
     nodes = stored(with_code(nodes.drop("rank"), dimensions), "nodes")
+    vectors = join_skewed(vectors, nodes.select("embedding", "node"), ["embedding"], "inner")
+    vectors = stored(vectors.select("vec_id", "embedding", "square", "node"), "members")
 
     # The first neighbourhoods are random: two deals, so that they overlap.
     n_nodes = nodes.count()
@@ -69,14 +82,19 @@ def build_neighbour_graph(
         "true AS fresh",
         "float(-2) AS floor",
     )
-    graph, each = lists.empty_lists(nodes.withColumnRenamed("node", "owner")), degree
-    for _ in range(max_passes or n_nodes.bit_length() + 1):
-        offers = _introductions(members, dimensions, each, degree)
-        graph, each = stored(lists.improved(graph, offers, degree), "graph"), _INTRODUCTIONS
-        members = _members(graph, degree)
+    graph = lists.empty_lists(nodes.withColumnRenamed("node", "owner"))
+    for done in range(max_passes or n_nodes.bit_length() + 1):
+        if done == 0:
+            offers = _introductions(members, dimensions, degree, degree)
+        elif done == 1:
+            offers = _cell_mates(nodes, n_nodes, dimensions, math.ceil(degree / 2))
+        else:
+            offers = _introductions(_members(graph, degree), dimensions, _INTRODUCTIONS, degree)
+        graph = stored(lists.improved(graph, offers, degree), "graph")
         if lists.fresh_share(graph) < settled:
             break
-    return NeighbourGraph(vectors, nodes, stored(_packed(members), "neighbourhoods"), dimensions)
+    neighbourhoods = stored(_packed(_members(graph, degree)), "neighbourhoods")
+    return NeighbourGraph(vectors, nodes, neighbourhoods, dimensions)
 
 
 def with_code(vectors: DataFrame, dimensions: int) -> DataFrame:
@@ -91,6 +109,52 @@ def with_code(vectors: DataFrame, dimensions: int) -> DataFrame:
     return vectors.withColumn("code", code(F.slice("embedding", 1, dimensions)))
 
 
+def _cell_mates(nodes: DataFrame, n_nodes: int, dimensions: int, each: int) -> DataFrame:
+    """Offer every node the ``each`` nearest others in each of its cells.
+
+    A crowded cell is dealt into several hands, so the work for one node stays bounded.
+    """
+    wanted = min(max(n_nodes * _CELLS_PER_NODE // _CELL_NODES, _LEAST_PIVOTS), _MOST_PIVOTS)
+    nodes = nodes.select("node", "code")
+    pivots = lists.directions(sampled(nodes, wanted, "node").toArrow()["code"], dimensions)
+
+    @F.arrow_udf("array<bigint>")
+    def cells(codes: pa.Array) -> pa.Array:
+        best, _ = _nearest(lists.directions(codes, dimensions), pivots, _CELLS_PER_NODE)
+        return arrays.list_array(best.ravel(), np.full(len(best), best.shape[1]))
+
+    def introduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in arrays.whole_groups(batches, "hand"):
+            for first, size in zip(*arrays.runs_of(rows["hand"].to_numpy())):
+                hand = rows.slice(first, size)
+                ids, vectors = hand["node"].to_numpy(), lists.directions(hand["code"], dimensions)
+                best, scores = _nearest(vectors, vectors, each + 1)
+                owners, fresh = np.repeat(ids, best.shape[1]), np.ones(best.size, bool)
+                offers = lists.Entries(owners, ids[best].ravel(), scores.ravel(), fresh)
+                yield offers.take(offers.ids != owners).as_lists()
+
+    placed = stored(nodes.withColumn("cells", cells("code")), "cells")
+    members = placed.selectExpr("node", "code", "explode(cells) AS cell")
+    part = f"pmod(xxhash64(node, cell), ceil(count / {_HAND_NODES}))"
+    dealt = members.join(F.broadcast(members.groupBy("cell").count()), "cell").selectExpr(
+        f"{part} * {wanted} + cell AS hand", "node", "code"
+    )
+    by_hand = dealt.repartition("hand").sortWithinPartitions("hand", "node")
+    return by_hand.mapInArrow(introduce, lists.LISTS)
+
+
+def _nearest(vectors: np.ndarray, among: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each vector, the places and scores of its ``count`` nearest, in no order."""
+    count = min(count, len(among))
+    places = np.empty((len(vectors), count), np.int64)
+    best = np.empty((len(vectors), count), np.float32)
+    for some in arrays.portions(np.full(len(vectors), len(among)), _SCORES_AT_ONCE):
+        scores = vectors[some] @ among.T
+        places[some] = np.argpartition(scores, -count)[:, -count:]
+        best[some] = np.take_along_axis(scores, places[some], 1)
+    return places, best
+
+
 def _members(graph: DataFrame, degree: int) -> DataFrame:
     """Each ``centre`` with its neighbours and the best ``degree`` nodes that have it as theirs."""
     edges = graph.selectExpr("owner", "inline(arrays_zip(ids, scores, fresh))")

@@ -101,9 +101,10 @@ def empty_lists(owners: DataFrame) -> DataFrame:
     return owners.selectExpr("owner", *nothing, "code")
 
 
-def improved(lists: DataFrame, offers: DataFrame, size: int) -> DataFrame:
-    """The best ``size`` entries of each owner; only those that came from ``offers`` are fresh.
+def improved(lists: DataFrame, offers: DataFrame, size: int, tried: int | None = None) -> DataFrame:
+    """The best ``size`` entries of each owner; those that came from ``offers`` are fresh.
 
+    If the offers stem from only the first ``tried`` entries of each list, later ones stay fresh.
     A list keeps its owner's ``code``, which saves a join in every pass. An owner's offers are
     folded in batch by batch, so a hub may get any number of them.
     """
@@ -124,7 +125,10 @@ def improved(lists: DataFrame, offers: DataFrame, size: int) -> DataFrame:
             yield finished(best.take(~goes_on))
         yield from map(finished, unfinished)
 
-    known = lists.selectExpr("* EXCEPT (fresh)", "array_repeat(false, size(ids)) AS fresh")
+    fresh = "array_repeat(false, size(ids))"
+    if tried:
+        fresh = f"concat(slice({fresh}, 1, {tried}), slice(fresh, {tried + 1}, {size}))"
+    known = lists.selectExpr("* EXCEPT (fresh)", f"{fresh} AS fresh")
     by_owner = offers.unionByName(known, allowMissingColumns=True).repartition("owner")
     return by_owner.sortWithinPartitions("owner").mapInArrow(fold, f"{LISTS}, code binary")
 

@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pytest
 
+from heatledger.llm import graph_search, neighbour_graph
 from heatledger.llm.graph_search import (
     exact_sample,
     measure_recall,
@@ -68,6 +69,24 @@ def test_descent_finds_most_true_neighbours(indexed):
     assert np.mean([vec_id in linked[query] for query, _, vec_id, _ in true]) > 0.85
 
 
+@pytest.mark.parametrize(("hand_nodes", "share"), [(4096, 0.9), (100, 0.7)])
+def test_two_passes_link_most_neighbours_without_clusters(spark, monkeypatch, hand_nodes, share):
+    monkeypatch.setattr(neighbour_graph, "_HAND_NODES", hand_nodes, raising=False)
+    vectors = dict(enumerate(np.random.default_rng(6).normal(size=(3000, 32)).tolist()))
+    graph = build_neighbour_graph(embeddings(spark, vectors.items()), degree=10, max_passes=2)
+    linked = dict(graph.neighbourhoods.select("node", "ids").collect())
+    assert sorted(linked) == list(vectors) and not any(i in linked[i] for i in linked)
+    true = best_neighbours(vectors, range(0, 3000, 100), 5, cosine)
+    assert np.mean([vec_id in linked[query] for query, _, vec_id, _ in true]) > share
+
+
+def test_visitors_of_a_node_may_span_many_batches(indexed, monkeypatch):
+    vectors, rows, graph = indexed
+    monkeypatch.setattr(graph_search, "_VISITS_AT_ONCE", 3)
+    found = search_graph(graph, rows.where("vec_id BETWEEN 1 AND 12"), 5, beam=128)
+    assert_same_rows(found, best_neighbours(vectors, range(1, 13), 5, cosine))
+
+
 def test_search_has_high_recall_exact_scores_and_ordered_ties(indexed):
     vectors, rows, graph = indexed
     result = search_graph(graph, rows.where("vec_id % 100 = 0 OR vec_id < 0"), 5, beam=32)
