@@ -10,6 +10,7 @@ from tests.support import QUERIES, SQL, assert_same_rows, duck
 
 STAGING = [
     "stream_both_formats",
+    "ask_typed_tables",
     "device_table_stream",
     "ingest_stream",
     "stream_hourly_close",
