@@ -2,9 +2,11 @@
 
 import pytest
 
+from heatledger.plans.inputs import flat_topic
 from heatledger.sources import workspace
 from heatledger.sources.workspace import staged
 from heatledger.streaming import runner
+from heatledger.streaming.ingest import resume_ingest
 from tests.odd_tables import APRIL_4, add_file, flat_message
 from tests.support import QUERIES, SQL, assert_same_rows, duck
 
@@ -54,3 +56,11 @@ def test_a_failed_write_leaves_nothing_staged_and_other_files_alone(spark, tmp_p
     with pytest.raises(ZeroDivisionError), staged(spark.range(5), str(tmp_path)) as rows:
         divmod(rows.count(), 0)
     assert [path.name for path in tmp_path.iterdir()] == ["offsets"]
+
+
+def test_a_restarted_ingest_keeps_its_tasks_bounded(spark, topics_dir, task_rows):
+    store, checkpoint = f"{topics_dir}/store", f"{topics_dir}/checkpoint"
+    for _ in range(2):
+        messages = flat_topic(topics_dir).stream(spark)
+        resume_ingest(messages, store, checkpoint, None).awaitTermination()
+    assert task_rows == [100] * 4
