@@ -21,6 +21,8 @@ def spark(tmp_path_factory):
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        # Beyond this many stages, Spark forgets skipped ones first, even those of running tests.
+        .config("spark.ui.retainedStages", "100000")
         .config("spark.driver.memory", "4g")
         .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -Xmn512m")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
