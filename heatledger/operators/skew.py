@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heatledger.functions.numbers import floor_div
@@ -77,8 +77,12 @@ def semi_join(rows: DataFrame, wanted: DataFrame) -> DataFrame:
 
 def tasks_for(rows: DataFrame) -> int:
     """Over how many tasks to spread these rows, so that more make more tasks, not larger ones."""
-    count, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
-    for_speed = min(count // _LEAST_TASK_ROWS, cores)
+    return tasks_for_count(rows.sparkSession, rows.count())
+
+
+def tasks_for_count(spark: SparkSession, count: int) -> int:
+    """:func:`tasks_for` rows that have been counted already."""
+    for_speed = min(count // _LEAST_TASK_ROWS, spark.sparkContext.defaultParallelism)
     return min(max(math.ceil(count / TASK_ROWS), for_speed, 1), _MOST_TASKS)
 
 

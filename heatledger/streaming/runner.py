@@ -4,21 +4,26 @@ from __future__ import annotations
 
 import logging
 import zlib
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from heatledger.operators.decode import accepted
+from heatledger.operators.skew import tasks_for_count
 from heatledger.sources.keyed_table import KeyedTable
 from heatledger.sources.stores import open_quarantine, quarantine_rejected
 from heatledger.sources.workspace import meanwhile, short_lived_tables, staged
 
 DEFAULT_INTERVAL = "1 minute"
 
-# What one task reads of a staged batch. Unpacked, messages take about ten times as much.
+# What one task reads of a staged or shuffled batch. Unpacked, that is up to ten times as much.
 TASK_BYTES = 16 * 2**20
 
+_SHUFFLE_TASKS = "spark.sql.shuffle.partitions"
+_SHUFFLE_TASK_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+
 BatchWriter = Callable[[DataFrame], object]
 
 log = logging.getLogger(__name__)
@@ -50,12 +55,13 @@ def start(
 def store_or_quarantine(decoded: DataFrame, write: BatchWriter, quarantine: KeyedTable) -> None:
     """Call ``write`` on the accepted messages of a staged batch, and quarantine the others."""
     rejects, total = decoded.selectExpr("count(reason)", "count(*)").first()
-    if not rejects:
-        write(accepted(decoded))
-        return
-    log.info("%d of %d messages go to %s", rejects, total, quarantine.path)
-    with meanwhile(decoded.sparkSession, quarantine_rejected, decoded, quarantine):
-        write(accepted(decoded))
+    with _shuffles_sized_for(decoded.sparkSession, total):
+        if not rejects:
+            write(accepted(decoded))
+            return
+        log.info("%d of %d messages go to %s", rejects, total, quarantine.path)
+        with meanwhile(decoded.sparkSession, quarantine_rejected, decoded, quarantine):
+            write(accepted(decoded))
 
 
 def start_with_quarantine(
@@ -74,3 +80,20 @@ def start_with_quarantine(
             store_or_quarantine(rows, write, quarantine)
 
     return start(decoded, split, name, checkpoint, interval)
+
+
+@contextmanager
+def _shuffles_sized_for(stream_session: SparkSession, rows: int) -> Iterator[None]:
+    """Let a larger batch be shuffled in more tasks, not larger ones.
+
+    Adaptive execution joins small partitions, but never splits those of a window or aggregation.
+    """
+    conf = stream_session.conf
+    usual = conf.get(_SHUFFLE_TASKS)
+    if conf.get(_SHUFFLE_TASK_BYTES, None) is None:
+        conf.set(_SHUFFLE_TASK_BYTES, TASK_BYTES)
+    conf.set(_SHUFFLE_TASKS, max(int(usual), tasks_for_count(stream_session, rows)))
+    try:
+        yield
+    finally:
+        conf.set(_SHUFFLE_TASKS, usual)
