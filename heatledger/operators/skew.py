@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heatledger.functions.numbers import floor_div
-from heatledger.functions.sql_text import named
+from heatledger.functions.sql_text import named, quoted
 from heatledger.functions.times import DAY_S
 from heatledger.sources.workspace import materialize
 
@@ -95,6 +95,14 @@ def in_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     return rows.repartitionByRange(tasks_for(rows), *order)
 
 
+def by_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Deal rows to tasks of bounded size by keys that have few rows each.
+
+    Grouping by these keys needs no further shuffle. The rows are counted first.
+    """
+    return rows.repartition(tasks_for(rows), *map(quoted, keys))
+
+
 def with_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add the block column ``slice``: ranges of the sort order with about equally many rows.
 

@@ -20,7 +20,7 @@ from heatledger.functions.ranges import covering, overlap, within
 from heatledger.functions.sql_text import aliased, named
 from heatledger.functions.times import month_of
 from heatledger.operators.overwrite import last_write_wins
-from heatledger.operators.skew import in_ranges, semi_join, sift
+from heatledger.operators.skew import by_key, in_ranges, semi_join, sift
 from heatledger.sources.commits import Commit, Partition, last_commit, publish
 from heatledger.sources.files import Folder
 
@@ -290,6 +290,10 @@ class KeyedTable:
     def _latest(self, rows: DataFrame) -> DataFrame:
         return last_write_wins(rows, self.key, [*self.layout.version, "_write"])
 
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        """The latest rows of whole folders. Each holds a key once, so no key crowds a task."""
+        return self._latest(by_key(rows, self.key))
+
     def _visible(self, rows: DataFrame) -> DataFrame:
         return rows.where("NOT _deleted").selectExpr(*self._columns)
 
@@ -308,7 +312,7 @@ class KeyedTable:
         self._remove(self._folded_away)
         commit, own, self._own_appends = self.commit, self._own_appends, []
         if commit.appends[-len(own) :] == own:
-            rows = self._latest(self._scan(own)).selectExpr(*self._columns, "_deleted")
+            rows = self._merged(self._scan(own)).selectExpr(*self._columns, "_deleted")
             self._write_folder(rows, replace(commit, appends=commit.appends[: -len(own)]))
         self._folded_away = self.superseded()
 

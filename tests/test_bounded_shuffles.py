@@ -1,13 +1,16 @@
 """More messages make more shuffle tasks, not larger ones, whatever number the session names."""
 
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from heatledger.operators import skew
-from heatledger.sources import workspace
-from heatledger.streaming import runner
+from heatledger.plans.inputs import flat_topic
+from heatledger.sources import keyed_table, workspace
+from heatledger.sources.keyed_table import KeyedTable
+from heatledger.streaming import ingest, runner
 from tests.odd_tables import APRIL_4, add_file, flat_message
 from tests.support import QUERIES, SQL, assert_same_rows, duck
 
@@ -52,3 +55,17 @@ def test_each_layout_is_written_in_bounded_tasks(narrow, tmp_path):
     assert max(rows_per_file(tmp_path)) <= MOST_ROWS
     assert narrow.conf.get("spark.sql.shuffle.partitions") == "1"
     assert narrow.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", None) is None
+
+
+def test_batches_of_a_large_fleet_are_joined_in_bounded_tasks(narrow, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "APPENDS_PER_FOLD", 2)
+    for temperature, numbers in enumerate([range(200), range(150, 400), range(10)]):
+        deliver(tmp_path, numbers, temperature)
+    messages = replace(flat_topic(tmp_path), files_per_batch=1).stream(narrow)
+    table = f"{tmp_path}/table"
+    ingest.device_table_stream(messages, table, f"{tmp_path}/checkpoint", None).awaitTermination()
+    devices = KeyedTable.open(narrow, table)
+    assert len(devices.commit.appends) == 2
+    expected = [(f"d{n}", 2 if n < 10 else int(n >= 150)) for n in range(400)]
+    assert_same_rows(devices.read().select("row_key", "data.temperature"), expected)
+    assert max(rows_per_file(tmp_path)) <= MOST_ROWS
