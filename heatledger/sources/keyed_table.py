@@ -109,7 +109,8 @@ class KeyedTable:
         """The current rows. Of compacted months, only keys that were changed since are shuffled."""
         commit = self.commit
         if not (commit.partitions and commit.appends):
-            return self._current(self._scan(commit.folders), commit)
+            rows = self._scan(commit.folders)
+            return self._visible(self._merged(rows) if _has_versions(commit) else rows)
         compacted = self._scan([partition.folder for partition in commit.partitions])
         appended = self._scan(commit.appends)
         changed, unchanged = sift(compacted, appended.select(*self.layout.key))

@@ -1,10 +1,12 @@
 """More messages make more shuffle tasks, not larger ones, whatever number the session names."""
 
+from collections import Counter
 from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrame
 
 from heatledger.operators import skew
 from heatledger.plans.inputs import flat_topic
@@ -47,6 +49,11 @@ def rows_per_file(folder: Path) -> list[int]:
     return [pq.read_metadata(path).num_rows for path in files]
 
 
+def most_rows_in_a_task(rows: DataFrame) -> int:
+    """The size of the largest partition."""
+    return max(Counter(rows.selectExpr("spark_partition_id()").collect()).values())
+
+
 def test_each_layout_is_written_in_bounded_tasks(narrow, tmp_path):
     deliver(tmp_path, range(400))
     answers = QUERIES["ask_typed_tables"](narrow, str(tmp_path))
@@ -69,3 +76,15 @@ def test_batches_of_a_large_fleet_are_joined_in_bounded_tasks(narrow, tmp_path,
     expected = [(f"d{n}", 2 if n < 10 else int(n >= 150)) for n in range(400)]
     assert_same_rows(devices.read().select("row_key", "data.temperature"), expected)
     assert max(rows_per_file(tmp_path)) <= MOST_ROWS
+
+
+def test_a_store_of_several_batches_is_read_in_bounded_tasks(narrow, tmp_path):
+    deliver(tmp_path, range(300), 20)
+    deliver(tmp_path, range(200, 400), 21)
+    messages = replace(flat_topic(tmp_path), files_per_batch=1).stream(narrow)
+    table = f"{tmp_path}/table"
+    ingest.ingest_stream(messages, table, f"{tmp_path}/checkpoint", None).awaitTermination()
+    rows = KeyedTable.open(narrow, table).read()
+    expected = [(f"d{n}", str(20 + (n >= 200))) for n in range(400)]
+    assert_same_rows(rows.select("device_id", "temperature"), expected)
+    assert most_rows_in_a_task(rows) <= MOST_ROWS
