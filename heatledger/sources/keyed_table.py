@@ -71,6 +71,7 @@ class KeyedTable:
         self._commits = Folder(spark, f"{self.path}/commits")
         self._own_appends: list[str] = []
         self._last_written: list[str] = []
+        self._last_session = spark
         self._folded_away: list[str] = []
 
         day = layout.day or "CAST(NULL AS DATE)"
@@ -145,8 +146,8 @@ class KeyedTable:
         return self._current(rows, commit).where(on_day)
 
     def last_written(self) -> DataFrame:
-        """The rows of the last upsert through this object, as read back."""
-        return self._visible(self._scan(self._last_written))
+        """The rows of the last upsert through this object, as read back by its session."""
+        return self._visible(self._scan(self._last_written, self._last_session))
 
     def months_with(self, rows: DataFrame) -> set[str]:
         """The months in which rows with these days lie."""
@@ -268,25 +269,28 @@ class KeyedTable:
         removals = delete.selectExpr(*needed, "true AS _deleted")
         return changes.unionByName(removals, allowMissingColumns=True)
 
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
+    def _scan(self, folders: Sequence[str], session: SparkSession | None = None) -> DataFrame:
+        """The rows of these folders. Work on them runs under the settings of ``session``."""
+        spark = session or self.spark
         indexes = "".join(f"_at_{name} int, " for name in self._index)
         columns = f"{self.layout.columns}, _deleted boolean, {indexes}_reported int, _write string"
         if not folders:
-            return self.spark.sql(f"SELECT inline(CAST(NULL AS array<struct<{columns}>>)) LIMIT 0")
-        reader = self.spark.read.schema(columns).option("basePath", f"{self.path}/data")
+            return spark.sql(f"SELECT inline(CAST(NULL AS array<struct<{columns}>>)) LIMIT 0")
+        reader = spark.read.schema(columns).option("basePath", f"{self.path}/data")
         return reader.parquet(*(f"{self.path}/data/{name}" for name in folders)).drop("_month")
 
     def _near(self, groups: DataFrame, commit: Commit) -> DataFrame:
         """All versions of the rows that share their month and index values with the groups."""
         index = {name: value for name, value in self._index.items() if name in groups.columns}
+        session = groups.sparkSession
         if not index:
-            return self._scan(commit.folders)
+            return self._scan(commit.folders, session)
         by_month = self.layout.day in index
         wanted = (f"collect_set({e})" for e in [*index.values(), *[self._month] * by_month])
         found = groups.selectExpr(*wanted).first()
         months = [p.folder for p in commit.partitions if not by_month or p.month in found[-1]]
         conditions = (within(f"_at_{name}", covering(values)) for name, values in zip(index, found))
-        return self._scan([*months, *commit.appends]).where(" AND ".join(conditions))
+        return self._scan([*months, *commit.appends], session).where(" AND ".join(conditions))
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         return last_write_wins(rows, self.key, [*self.layout.version, "_write"])
@@ -306,6 +310,7 @@ class KeyedTable:
         if len(self._own_appends) >= APPENDS_PER_FOLD:
             self._fold()
         self._last_written = [self._write_folder(changes, self.commit)]
+        self._last_session = changes.sparkSession
         self._own_appends += self._last_written
 
     def _fold(self) -> None:

@@ -12,7 +12,7 @@ from heatledger.operators import skew
 from heatledger.plans.inputs import flat_topic
 from heatledger.sources import keyed_table, workspace
 from heatledger.sources.keyed_table import KeyedTable
-from heatledger.streaming import ingest, runner
+from heatledger.streaming import ingest, runner, summaries
 from tests.odd_tables import APRIL_4, add_file, flat_message
 from tests.support import QUERIES, SQL, assert_same_rows, duck
 
@@ -88,3 +88,15 @@ def test_a_store_of_several_batches_is_read_in_bounded_tasks(narrow, tmp_path):
     expected = [(f"d{n}", str(20 + (n >= 200))) for n in range(400)]
     assert_same_rows(rows.select("device_id", "temperature"), expected)
     assert most_rows_in_a_task(rows) <= MOST_ROWS
+
+
+def test_hours_are_summed_and_corrected_in_bounded_tasks(narrow, tmp_path):
+    table, checkpoint = f"{tmp_path}/table", f"{tmp_path}/checkpoint"
+    for temperature in (20, 21):
+        deliver(tmp_path, range(400), temperature)
+        messages = flat_topic(tmp_path).stream(narrow)
+        summaries.hourly_close(messages, table, checkpoint, None).awaitTermination()
+    hours = KeyedTable.open(narrow, table).read().drop("reading_day")
+    assert_same_rows(hours, duck(tmp_path, SQL["stream_hourly_close"]))
+    assert sum(rows_per_file(tmp_path)) == 2 * 400
+    assert max(rows_per_file(tmp_path)) <= MOST_ROWS
