@@ -115,7 +115,7 @@ class KeyedTable:
         compacted = self._scan([partition.folder for partition in commit.partitions])
         appended = self._scan(commit.appends)
         changed, unchanged = sift(compacted, appended.select(*self.layout.key))
-        return self._visible(unchanged.union(self._latest(changed.union(appended))))
+        return self._visible(unchanged.union(self._merged(changed.union(appended))))
 
     def lookup(self, groups: DataFrame, *, with_deleted: bool = False) -> DataFrame:
         """The current rows that agree with some row of ``groups`` in all of its columns.

@@ -100,3 +100,18 @@ def test_hours_are_summed_and_corrected_in_bounded_tasks(narrow, tmp_path):
     assert_same_rows(hours, duck(tmp_path, SQL["stream_hourly_close"]))
     assert sum(rows_per_file(tmp_path)) == 2 * 400
     assert max(rows_per_file(tmp_path)) <= MOST_ROWS
+
+
+def test_a_replay_into_a_compacted_store_is_read_in_bounded_tasks(narrow, tmp_path):
+    table, checkpoint = f"{tmp_path}/table", f"{tmp_path}/checkpoint"
+
+    def resume() -> KeyedTable:
+        deliver(tmp_path, range(400))
+        messages = flat_topic(tmp_path).stream(narrow)
+        ingest.resume_ingest(messages, table, checkpoint, None).awaitTermination()
+        return KeyedTable.open(narrow, table)
+
+    resume().compact()
+    rows = resume().read()
+    assert_same_rows(rows.select("device_id", "temperature"), [(f"d{n}", 20) for n in range(400)])
+    assert most_rows_in_a_task(rows) <= MOST_ROWS
