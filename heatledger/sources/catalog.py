@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from heatledger.functions.numbers import cell_integer
 from heatledger.functions.sql_text import aliased, quoted
-from heatledger.functions.times import leading_date
+from heatledger.functions.times import leading_date, month_of
 from heatledger.operators.cells import rows_from_cells
 from heatledger.schemas import ARRIVAL_ORDER, CELL_OF_COLUMN, TEXT_COLUMNS
 from heatledger.sources.keyed_table import KeyedTable
@@ -15,6 +15,9 @@ from heatledger.sources.stores import EXPIRIES, TEXT_STORE, open_summaries
 _BOOKKEEPING = {*ARRIVAL_ORDER, "revision", "written_by", "key_day"}
 _COMMIT = "partitions array<struct<folder: string>>, appends array<string>, notes map<string, int>"
 
+# The day number of rows without a day, since a set holds no null.
+_NO_DAY = -(2**31)
+
 
 def register_table(table: KeyedTable, name: str) -> DataFrame:
     """Give a table of readings, in any layout, SQL names that follow all later writes to it.
@@ -99,8 +102,9 @@ def _last_commit(table: KeyedTable) -> str:
 def _current_rows(table: KeyedTable) -> str:
     """A subquery for the latest row of each key.
 
-    Folders that do not count are not read, and only days with appended rows are shuffled. A folder
-    holds a key once, so ranking the rows, which Spark would begin before the shuffle, drops none.
+    Folders that do not count are not read. Only days with appended rows are shuffled, and only
+    their months are opened to find them. A folder holds a key once, so ranking the rows, which
+    Spark would begin before the shuffle, drops none.
     """
     table.declare_columns()
 
@@ -108,8 +112,10 @@ def _current_rows(table: KeyedTable) -> str:
         own = "concat('_write=', _write, '/_month=', _month)"
         return f"(SELECT * FROM files WHERE array_contains((SELECT {folders} FROM latest), {own}))"
 
-    day = f"ifnull(unix_date({table.layout.day or 'NULL'}), 0)"
-    is_changed = f"array_contains((SELECT collect_set({day}) FROM appended), {day})"
+    day = f"ifnull(unix_date({table.layout.day or 'NULL'}), {_NO_DAY})"
+    is_changed = f"array_contains((SELECT days FROM touched), {day})"
+    month = month_of(f"date_from_unix_date(if(_day = {_NO_DAY}, NULL, _day))")
+    months = f"(SELECT transform(days, _day -> {month}) FROM touched)"
     key = ", ".join(map(quoted, table.key))
     newest_first = ", ".join(f"{quoted(name)} DESC" for name in [*table.layout.version, "_write"])
     has_newer = f"lag(true, 1, false) OVER (PARTITION BY {key} ORDER BY {newest_first})"
@@ -118,8 +124,11 @@ def _current_rows(table: KeyedTable) -> str:
         files AS (SELECT * FROM parquet.{quoted(f"{table.path}/data")}),
         compacted AS {rows_in("state.partitions.folder")},
         appended AS {rows_in("state.appends")},
+        touched AS (SELECT collect_set({day}) AS days FROM appended),
+        changed AS (
+            SELECT * FROM compacted WHERE array_contains({months}, _month) AND {is_changed}),
         versions AS (
             SELECT *, {has_newer} AS _outdated
-            FROM (SELECT * FROM compacted WHERE {is_changed} UNION ALL SELECT * FROM appended))
+            FROM (SELECT * FROM changed UNION ALL SELECT * FROM appended))
         SELECT *, false AS _outdated FROM compacted WHERE NOT {is_changed} AND NOT _deleted
         UNION ALL SELECT * FROM versions WHERE NOT _outdated AND NOT _deleted)"""

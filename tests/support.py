@@ -5,10 +5,11 @@ from __future__ import annotations
 import math
 import shutil
 import sys
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager, redirect_stdout
 from io import StringIO
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -69,11 +70,27 @@ def spoil(files: Iterable[Path]) -> None:
 def rows_scanned(spark: SparkSession, run: StreamingQuery) -> int:
     """Wait for a stream to catch up, and count the rows that its tasks have read."""
     run.awaitTermination()
+    return sum(stage.inputRecords() for stage in stages_of(spark, run.runId))
+
+
+def rows_read_by(spark: SparkSession, action: Callable[[], object]) -> int:
+    """Run an action, and count the rows that its tasks have read."""
+    group = uuid4().hex
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    return sum(stage.inputRecords() for stage in stages_of(spark, group))
+
+
+def stages_of(spark: SparkSession, job_group: str) -> list:
+    """Spark's figures for each stage of a group of jobs. A stream's group is its run id."""
     context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
     context.listenerBus().waitUntilEmpty()
-    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(run.runId))
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(job_group))
     stages = {stage for job in jobs for stage in job.stageIds}
-    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+    return [context.statusStore().lastStageAttempt(stage) for stage in stages]
 
 
 def plan_of(rows: DataFrame) -> str:
