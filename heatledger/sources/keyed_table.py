@@ -8,12 +8,13 @@ own statistics. A table has one writer at a time; a second one gets an error.
 from __future__ import annotations
 
 import json
+from collections import defaultdict
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
 from heatledger.functions.ranges import covering, overlap, within
@@ -328,7 +329,7 @@ class KeyedTable:
             _written_here.discard(path)
 
     def _write_folder(self, rows: DataFrame, rest: Commit) -> str:
-        folder = f"{self._write(rows, rest, by_month=False)}/{_ANY_MONTH}"
+        folder = f"{self._write(self._indexed(rows), rest, by_month=False)}/{_ANY_MONTH}"
         self._publish(replace(rest, appends=[*rest.appends, folder]))
         return folder
 
@@ -338,25 +339,30 @@ class KeyedTable:
         return dated.hint("rebalance", "_month").drop("_month")
 
     def _write_months(self, rows: DataFrame, rest: Commit) -> None:
+        """Write a folder per month. Its reported days are noted as the rows pass by."""
+        passed, reported = Observation(), defaultdict(list)
+        rows = self._indexed(rows).selectExpr("*", f"{self._month} AS _month")
+        rows = rows.observe(passed, *named(days="collect_set(struct(_month, _reported))"))
         write = self._write(rows, rest, by_month=True)
+        for month, day in passed.get["days"]:
+            reported[month].append(day)
+        added = [Partition(m, f"{write}/_month={m}", covering(reported[m])) for m in reported]
         folders = [f"{write}/{name}" for name in self._month_folders(write)]
         _written_here.update(f"{self.path}/data/{folder}" for folder in folders)
-        by_month = self._scan(folders).groupBy(*named(month=self._month))
-        reported = by_month.agg(*named(days="collect_set(_reported)")).collect()
-        added = [Partition(m, f"{write}/_month={m}", covering(days)) for m, days in reported]
         self._publish(replace(rest, partitions=[*rest.partitions, *added]))
 
-    def _write(self, rows: DataFrame, after: Commit, by_month: bool) -> str:
+    def _indexed(self, rows: DataFrame) -> DataFrame:
+        """Add the columns by whose statistics a read skips pages."""
+        index = {f"_at_{name}": value for name, value in self._index.items()}
+        reported = _wrapped(f"unix_date({self._reported_day})")
+        return rows.selectExpr("*", *aliased(index), f"{reported} AS _reported")
+
+    def _write(self, indexed: DataFrame, after: Commit, by_month: bool) -> str:
         write = f"_write={after.number + 1:010}-{uuid4().hex[:8]}"
         path = f"{self.path}/data/{write}"
         _written_here.add(path)
-        index = {f"_at_{name}": value for name, value in self._index.items()}
-        reported = _wrapped(f"unix_date({self._reported_day})")
-        rows = rows.selectExpr("*", *aliased(index), f"{reported} AS _reported")
-        months = ["_month"] * by_month
-        if by_month:
-            rows = rows.selectExpr("*", f"{self._month} AS _month")
-        writer = rows.sortWithinPartitions(*months, *index, *self.layout.key).write
+        months, index = ["_month"] * by_month, [f"_at_{name}" for name in self._index]
+        writer = indexed.sortWithinPartitions(*months, *index, *self.layout.key).write
         writer.partitionBy(*months).option("parquet.page.row.count.limit", PAGE_ROWS)
         writer.parquet(path if by_month else f"{path}/{_ANY_MONTH}", compression="zstd")
         return write

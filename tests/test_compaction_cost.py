@@ -1,10 +1,11 @@
 """Compacting a table moves its rows once, in tasks of bounded size."""
 
 import re
+from datetime import date
 
 from heatledger.operators import skew
 from heatledger.sources.keyed_table import KeyedTable, Layout
-from tests.support import assert_same_rows, plan_of
+from tests.support import assert_same_rows, plan_of, rows_read_by
 
 LAYOUT = Layout("id bigint, version int, day date", key=["id"], version=["version"], day="day")
 
@@ -27,3 +28,29 @@ def test_compaction_shuffles_once_and_keeps_the_latest_rows(spark, tmp_path, mon
     assert len(table.read().inputFiles()) in (4, 5)
     assert sorted(p.month for p in table.commit.partitions) == ["2020_03", "2020_04"]
     assert_same_rows(table.read().drop("day"), [(i, 1 + (i < 300)) for i in range(400)])
+
+
+def test_months_are_not_read_back_for_their_days(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), LAYOUT)
+    days = [None, date(1970, 1, 2), date(1970, 1, 2), date(1970, 1, 9), date(1970, 2, 1)]
+    rows = spark.createDataFrame([(i, None, day) for i, day in enumerate(days)], LAYOUT.columns)
+    assert rows_read_by(spark, lambda: table.load(rows)) == 0
+    assert {p.month: p.days for p in table.commit.partitions} == {
+        "none": [[65535, 65535]],
+        "1970_01": [[1, 1], [8, 8]],
+        "1970_02": [[31, 31]],
+    }
+    assert_same_rows(table.read(), rows)
+
+
+def test_no_rows_make_no_months(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), Layout(LAYOUT.columns, key=["id"], day="day"))
+    row = spark.createDataFrame([(None, 1, date(2020, 4, 4))], LAYOUT.columns)
+    table.load(row.where("version = 0"))
+    table.upsert(row.limit(0))
+    table.compact()
+    assert table.commit.folders == []
+    table.upsert(row)
+    table.upsert(row.limit(0), delete=row)
+    table.compact()
+    assert table.commit.folders == [] and table.read().count() == 0
