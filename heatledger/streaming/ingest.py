@@ -37,8 +37,13 @@ from heatledger.sources.stores import (
     split_by_verdict,
 )
 from heatledger.sources.topics import Topic
-from heatledger.sources.workspace import meanwhile, staged
-from heatledger.streaming.runner import start, start_with_quarantine, store_or_quarantine
+from heatledger.sources.workspace import meanwhile
+from heatledger.streaming.runner import (
+    staged_and_counted,
+    start,
+    start_with_quarantine,
+    store_or_quarantine,
+)
 
 CATCH_UP = "catch-up"
 
@@ -128,8 +133,8 @@ def catch_up_ingest(
     progress = KeyedTable(spark, beside(store, "progress"), PROGRESS)
 
     def write(batch: DataFrame) -> None:
-        with staged(batch, checkpoint) as rows:
-            store_or_quarantine(rows, _text_writer(table, CATCH_UP), quarantine)
+        with staged_and_counted(batch, checkpoint) as (rows, counts):
+            store_or_quarantine(rows, counts, _text_writer(table, CATCH_UP), quarantine)
             signed = {"reader": F.lit(reader), "committed_at": F.current_timestamp()}
             progress.upsert(end_offsets(rows).withColumns(signed), unique=True)
 

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import logging
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from heatledger.functions.sql_text import named
 from heatledger.operators.decode import accepted
 from heatledger.operators.skew import tasks_for_count
 from heatledger.sources.keyed_table import KeyedTable
@@ -52,9 +53,22 @@ def start(
     )
 
 
-def store_or_quarantine(decoded: DataFrame, write: BatchWriter, quarantine: KeyedTable) -> None:
+@contextmanager
+def staged_and_counted(
+    batch: DataFrame, checkpoint: str
+) -> Iterator[tuple[DataFrame, Mapping[str, int]]]:
+    """Stage a decoded batch, and count its ``rejects`` and its ``total`` as they are written."""
+    counts = Observation()
+    counted = batch.observe(counts, *named(rejects="count(reason)", total="count(*)"))
+    with staged(counted, checkpoint) as rows:
+        yield rows, counts.get
+
+
+def store_or_quarantine(
+    decoded: DataFrame, counts: Mapping[str, int], write: BatchWriter, quarantine: KeyedTable
+) -> None:
     """Call ``write`` on the accepted messages of a staged batch, and quarantine the others."""
-    rejects, total = decoded.selectExpr("count(reason)", "count(*)").first()
+    rejects, total = counts["rejects"], counts["total"]
     with _shuffles_sized_for(decoded.sparkSession, total):
         if not rejects:
             write(accepted(decoded))
@@ -76,8 +90,8 @@ def start_with_quarantine(
     quarantine = open_quarantine(decoded.sparkSession, table)
 
     def split(batch: DataFrame) -> None:
-        with staged(batch, checkpoint) as rows:
-            store_or_quarantine(rows, write, quarantine)
+        with staged_and_counted(batch, checkpoint) as (rows, counts):
+            store_or_quarantine(rows, counts, write, quarantine)
 
     return start(decoded, split, name, checkpoint, interval)
 

@@ -4,11 +4,12 @@ import pytest
 
 from heatledger.plans.inputs import flat_topic
 from heatledger.sources import workspace
+from heatledger.sources.keyed_table import KeyedTable
 from heatledger.sources.workspace import staged
 from heatledger.streaming import runner
 from heatledger.streaming.ingest import resume_ingest
 from tests.odd_tables import APRIL_4, add_file, flat_message
-from tests.support import QUERIES, SQL, assert_same_rows, duck
+from tests.support import QUERIES, SQL, assert_same_rows, duck, rows_scanned
 
 STAGING = [
     "stream_both_formats",
@@ -64,3 +65,16 @@ def test_a_restarted_ingest_keeps_its_tasks_bounded(spark, topics_dir, task_rows
         messages = flat_topic(topics_dir).stream(spark)
         resume_ingest(messages, store, checkpoint, None).awaitTermination()
     assert task_rows == [100] * 4
+
+
+@pytest.mark.parametrize(("good", "bad"), [(40, 10), (40, 0), (0, 10), (0, 0)])
+def test_a_staged_batch_is_not_read_just_to_count_it(spark, tmp_path, good, bad):
+    # Made-up messages, each delivered twice. The bad ones have a null or an empty text.
+    texts = [flat_message("a", n, (1, 2), APRIL_4 + n) for n in range(good)]
+    texts += [None, ""] * (bad // 2)
+    messages = 2 * [(n, 0, "t", None, text, 0, 1) for n, text in enumerate(texts)]
+    add_file(tmp_path, "device_messages", messages)
+    run = resume_ingest(flat_topic(tmp_path).stream(spark), f"{tmp_path}/t", f"{tmp_path}/c", None)
+    assert rows_scanned(spark, run) <= (3 if bad else 2) * len(messages)
+    assert KeyedTable.open(spark, f"{tmp_path}/t").read().count() == good
+    assert KeyedTable.open(spark, f"{tmp_path}/t_quarantine").read().count() == bad
