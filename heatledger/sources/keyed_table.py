@@ -79,6 +79,7 @@ class KeyedTable:
         self._month, self._reported_day = month_of(day), layout.reported_day or day
         by_day = {layout.day: f"unix_date({layout.day})"} if layout.day else {}
         self._index = {name: _wrapped(value) for name, value in {**by_day, **layout.index}.items()}
+        self._index_columns = {f"_at_{name}": value for name, value in self._index.items()}
 
         declared = json.dumps(asdict(layout))
         if not self._folder.has(_LAYOUT_FILE):
@@ -218,12 +219,13 @@ class KeyedTable:
         months = {*months, *self.months_with(self._scan(based_on.appends))}
         touched = [partition for partition in based_on.partitions if partition.month in months]
         replaced = replace(based_on, partitions=touched)
-        rows = self._scan(replaced.folders)
+        rows, place = self._scan(replaced.folders).select(*self._columns, "_deleted", "_write"), []
         if change is None:
-            # One shuffle brings a key's versions together and lays the rows out by month.
+            # One shuffle and one sort bring a key's versions together and lay out the files.
             rows = in_ranges(rows, sorted(self.key, key=lambda name: name != self.layout.day))
-        rows = self._latest(rows) if _has_versions(replaced) else rows
-        rows = rows.selectExpr(*self._columns, "_deleted")
+            rows, place = self._placed(rows), ["_month", *self._index_columns]
+        rows = self._latest(rows, place) if _has_versions(replaced) else rows
+        rows = rows.drop("_write")
         if change is not None:
             rows = self._by_month(change(rows))
         kept = [partition for partition in based_on.partitions if partition.month not in months]
@@ -293,8 +295,9 @@ class KeyedTable:
         conditions = (within(f"_at_{name}", covering(values)) for name, values in zip(index, found))
         return self._scan([*months, *commit.appends], session).where(" AND ".join(conditions))
 
-    def _latest(self, rows: DataFrame) -> DataFrame:
-        return last_write_wins(rows, self.key, [*self.layout.version, "_write"])
+    def _latest(self, rows: DataFrame, place: Sequence[str] = ()) -> DataFrame:
+        """Each key's latest row, sorted first by the columns ``place``, which follow from it."""
+        return last_write_wins(rows, [*place, *self.key], [*self.layout.version, "_write"])
 
     def _merged(self, rows: DataFrame) -> DataFrame:
         """The latest rows of whole folders. Each holds a key once, so no key crowds a task."""
@@ -336,12 +339,11 @@ class KeyedTable:
     def _by_month(self, rows: DataFrame) -> DataFrame:
         """Gather a small month into one task, and spread a large one over many."""
         dated = rows.selectExpr("*", f"{self._month} AS _month")
-        return dated.hint("rebalance", "_month").drop("_month")
+        return self._placed(dated.hint("rebalance", "_month").drop("_month"))
 
     def _write_months(self, rows: DataFrame, rest: Commit) -> None:
-        """Write a folder per month. Its reported days are noted as the rows pass by."""
+        """Write placed rows into a folder per month, and note its reported days as they pass."""
         passed, reported = Observation(), defaultdict(list)
-        rows = self._indexed(rows).selectExpr("*", f"{self._month} AS _month")
         rows = rows.observe(passed, *named(days="collect_set(struct(_month, _reported))"))
         write = self._write(rows, rest, by_month=True)
         for month, day in passed.get["days"]:
@@ -353,16 +355,19 @@ class KeyedTable:
 
     def _indexed(self, rows: DataFrame) -> DataFrame:
         """Add the columns by whose statistics a read skips pages."""
-        index = {f"_at_{name}": value for name, value in self._index.items()}
         reported = _wrapped(f"unix_date({self._reported_day})")
-        return rows.selectExpr("*", *aliased(index), f"{reported} AS _reported")
+        return rows.selectExpr("*", *aliased(self._index_columns), f"{reported} AS _reported")
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        """Add those columns, and the month that names a row's folder."""
+        return self._indexed(rows).selectExpr("*", f"{self._month} AS _month")
 
     def _write(self, indexed: DataFrame, after: Commit, by_month: bool) -> str:
         write = f"_write={after.number + 1:010}-{uuid4().hex[:8]}"
         path = f"{self.path}/data/{write}"
         _written_here.add(path)
-        months, index = ["_month"] * by_month, [f"_at_{name}" for name in self._index]
-        writer = indexed.sortWithinPartitions(*months, *index, *self.layout.key).write
+        months = ["_month"] * by_month
+        writer = indexed.sortWithinPartitions(*months, *self._index_columns, *self.layout.key).write
         writer.partitionBy(*months).option("parquet.page.row.count.limit", PAGE_ROWS)
         writer.parquet(path if by_month else f"{path}/{_ANY_MONTH}", compression="zstd")
         return write

@@ -54,3 +54,17 @@ def test_no_rows_make_no_months(spark, tmp_path):
     table.upsert(row.limit(0), delete=row)
     table.compact()
     assert table.commit.folders == [] and table.read().count() == 0
+
+
+def test_one_sort_finds_the_latest_rows_and_orders_the_files(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), LAYOUT)
+    days = {None: date(2020, 4, 2), 1: date(2020, 4, 2), 2: date(2020, 4, 1)}
+    for version in (2, None, 2, 1):
+        rows = [(key, version, day) for key, day in days.items()]
+        table.upsert(spark.createDataFrame(rows, LAYOUT.columns))
+    table.compact()
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    write = spark._jsparkSession.sharedState().statusStore().executionsList().last()
+    plan = write.physicalPlanDescription().partition("Initial Plan")[0]
+    assert "WriteFiles" in plan and plan.count("Sort [") == 1
+    assert table.read().collect() == [(key, 2, days[key]) for key in (2, None, 1)]
