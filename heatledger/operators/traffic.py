@@ -94,20 +94,18 @@ def first_sendings(slotted: DataFrame) -> DataFrame:
     """Positions of the messages with a text that did not also arrive in the preceding minute.
 
     Within a slot, all but the first message with a text are retries, and the first is one if the
-    previous slot's last is close enough. So a text that floods the topic shrinks to one row per
-    minute before any shuffle.
+    previous slot's last is close enough. Each message hands its time on to the next slot, so one
+    aggregation finds both. A text that floods the topic shrinks to one row per minute before the
+    shuffle.
     """
-    slots = (
-        slotted.where("digest IS NOT NULL")
-        .groupBy("digest", "slot")
-        .agg(*named(first=f"min(struct({', '.join(ARRIVAL_ORDER)}))", last_at="max(arrived_at)"))
-    )
-    handed_on = "stack(2, slot, first, NULL, slot + 1, NULL, last_at) AS (slot, first, before_at)"
+    own = f"slot, struct({', '.join(ARRIVAL_ORDER)}), NULL"
+    handed_on = "slot + 1, NULL, arrived_at"
     pause = "unix_micros(first.arrived_at) - unix_micros(before_at)"
     return (
-        slots.selectExpr("digest", handed_on)
+        slotted.where("digest IS NOT NULL")
+        .selectExpr("digest", f"stack(2, {own}, {handed_on}) AS (slot, first, before_at)")
         .groupBy("digest", "slot")
-        .agg(*named(first="max(first)", before_at="max(before_at)"))
+        .agg(*named(first="min(first)", before_at="max(before_at)"))
         .where(f"first IS NOT NULL AND (before_at IS NULL OR {pause} > {RETRY_WINDOW_S * MICROS})")
         .select("first.msg_partition", "first.msg_offset")
     )

@@ -4,11 +4,12 @@ import random
 
 import pytest
 
+from heatledger.operators.traffic import first_sendings, with_retry_slot
 from heatledger.plans.inputs import flat_topic
 from heatledger.sources.keyed_table import KeyedTable
 from heatledger.streaming import relays
 from tests.odd_tables import add_file
-from tests.support import SQL, assert_same_rows, duck, settings, stages_of
+from tests.support import SQL, assert_same_rows, duck, frame, plan_of, settings, stages_of
 
 
 def clean(spark, folder, *messages: tuple):
@@ -44,3 +45,13 @@ def test_null_texts_copies_and_late_originals(spark, tmp_path, monkeypatch, task
         _, cleaned = clean(spark, tmp_path, *batch)
         expected = duck(tmp_path, SQL["stream_drop_retries"])
         assert_same_rows(cleaned.select(expected.column_names), expected)
+
+
+def test_first_sendings_are_found_in_one_shuffle_that_a_flood_does_not_crowd(spark):
+    flood = [(n, 0, "t", None, "a", n * 10**5, 1) for n in range(1000)]
+    others = [(0, 1, "t", None, "a", 0, 1), (1, 1, "t", None, "a", 160 * 10**6, 1)]
+    messages = frame(spark, "device_messages", [*flood, *others, (2, 1, "t", None, None, 0, 1)])
+    originals = first_sendings(with_retry_slot(messages))
+    plan = plan_of(originals)
+    assert plan.count(") Exchange") == 1 and plan.index("partial_min") < plan.index(") Exchange")
+    assert_same_rows(originals, [(0, 0), (1, 1)])
