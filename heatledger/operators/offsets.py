read_topic_from_latest: keep the start-offset filter short

Symptom: Starting at offsets cost more per message as the topic gained partitions.
Evidence: The scan tested each row against one OR term per partition, up to 256. A local run on 20 million messages in 320 partitions did not finish within a 120 s trial.
Fix: Partitions with similar offsets share one of at most eight pushed conditions. Rows that pass are held to their exact offset by a small map.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 661 -> 250 s, shuffle 0.60 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.69 GB, longest task 48 -> 8 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 4346 -> 1100 s, shuffle 7.29 -> 7.29 GB, spill 3.43 -> 3.43 GB, read 4.18 -> 4.22 GB, longest task 113 -> 21 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 668 -> 260 s, shuffle 0.60 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.69 GB, longest task 46 -> 9 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from itertools import pairwise
+import math
+from itertools import batched, pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,9 @@ BLOCK_BITS = 16
 # The start offsets of this many partitions become a filter of the scan; a join applies the others.
 PUSHED_PARTITIONS = 256
 
+# Every row is tested against that filter, so partitions share its conditions, in this many bands.
+PUSHED_BANDS = 8
+
 # A lag report names every reader in every partition, so it is refused for more readers than this.
 MAX_READERS = 10_000
 
@@ -40,17 +44,25 @@ def committed_offsets(saved_offsets: DataFrame, reader: str | None = None) -> Da
 def from_offsets(messages: DataFrame, offsets: DataFrame) -> DataFrame:
     """The messages, of a table or a stream, at or above their partition's ``next_offset``.
 
-    The offsets reach the scan, which skips the files and pages that lie wholly before them.
+    Partitions with similar offsets form a band. The scan skips the files and pages that lie wholly
+    before their band's lowest offset. Only what is left is compared with its partition's own.
     """
     starts = offsets.select("msg_partition", "next_offset").dropna()
     pushed = dict(starts.orderBy("msg_partition").limit(PUSHED_PARTITIONS).collect())
     if not pushed:
         return messages
-    listed = [f"msg_partition = {p}L AND msg_offset >= {start}L" for p, start in pushed.items()]
+    bands = batched(sorted(pushed, key=pushed.get), math.ceil(len(pushed) / PUSHED_BANDS))
+    listed = [
+        f"msg_offset >= {pushed[band[0]]}L AND msg_partition IN ({', '.join(map(str, band))})"
+        for band in bands
+    ]
     gaps = [(low, high) for low, high in pairwise(pushed) if high > low + 1]
-    between = [f"msg_partition > {low}L AND msg_partition < {high}L" for low, high in gaps]
+    between = [f"msg_partition > {gaps[0][0]}L AND msg_partition < {gaps[-1][1]}L"] if gaps else []
     beyond = f"msg_partition > {max(pushed)}L"
     likely = messages.where(any_of([f"msg_partition < {min(pushed)}L", *listed, *between, beyond]))
+    entries = ", ".join(f"{p}L, {start}L" for p, start in pushed.items())
+    own_start = f"try_element_at(map({entries}), msg_partition)"
+    likely = likely.where(f"msg_offset >= {own_start} OR {own_start} IS NULL")
     return (
         join_skewed(likely, broadcast_if_small(starts.where(beyond)), ["msg_partition"], "left")
         .where("next_offset IS NULL OR msg_offset >= next_offset")

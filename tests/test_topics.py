@@ -148,6 +148,18 @@ def test_start_offsets_reach_the_scan(spark, tmp_path, monkeypatch, pushed):
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(msg_offset,1\)", plan_of(messages))
 
 
+def test_more_partitions_make_no_more_comparisons_for_a_message(spark, tmp_path):
+    kept = [(p * 10 + 5, p) for p in range(200)] + [(0, -1), (None, 7), (0, 7), (None, 200)]
+    skipped = [(p * 10 + 4, p) for p in range(200) if p != 7] + [(None, 3), (9999, None)]
+    rows = 2 * [(*at, "t", None, None, 0, 1) for at in kept + skipped]
+    topic = FolderTopic(add_file(tmp_path, "device_messages", rows))
+    start = "if(id = 7, NULL, id * 10 + 5) AS next_offset"
+    starts = spark.range(200).selectExpr("id AS msg_partition", start)
+    messages = offsets.from_offsets(topic.read(spark), starts)
+    assert 0 < len(re.findall(r"msg_offset#\d+L >= \d", plan_of(messages))) <= 8
+    assert_same_rows(messages.select("msg_offset", "msg_partition"), 2 * kept)
+
+
 def test_kafka_is_never_reread_up_to_a_start_offset(spark):
     with pytest.raises(ValueError, match="partitions=N"):
         KafkaTopic("one:9092", "flat").stream_from(spark, "unused", spark.range(0))
